@@ -1,0 +1,28 @@
+"""Describing a listing to a linear model."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.ml.feature import FeatureHasher
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from verandah.functions.text import folded
+
+HOME = ("property_type", "bedrooms", "bathrooms", "carspaces")
+# Categories are hashed into this many weights, so a model's size does not grow with the data.
+WEIGHTS = 2**16
+
+
+def with_features(
+    listings: DataFrame, categories: Sequence[str], numbers: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Add the sparse vector `features`.
+
+    Case and padding of a category do not matter, and null is a category of its own. A null number
+    counts as 0.
+    """
+    inputs = {f"_{name}": F.expr(f"coalesce(string({name}), '')") for name in categories}
+    inputs = {name: folded(text) for name, text in inputs.items()}
+    inputs |= {f"_{name}": value.cast("double") for name, value in (numbers or {}).items()}
+    hasher = FeatureHasher(numFeatures=WEIGHTS, inputCols=list(inputs), outputCol="features")
+    return hasher.transform(listings.withColumns(inputs)).drop(*inputs)
