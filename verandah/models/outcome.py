@@ -1,41 +1,42 @@
-"""Which listings sell: a logistic regression on type, rooms, place and agency."""
+"""Which listings sell, judged by their type, rooms, place and agency."""
 
+import math
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verandah.functions.dates import midnight
 from verandah.listings.history import URL, is_sold
-from verandah.models.features import HOME, with_features
+from verandah.models.ridge import HOME, Ridge
 from verandah.operators.shaping import require_not_null
 from verandah.sources.scratch import materialize
 
 # The price is no input: whether one is disclosed depends on the outcome.
 CATEGORIES = (*HOME, "state", "city", "postcode", "agency_id", "agency_name")
-# The inverse of the variance that a category's effect on the log odds is expected to have.
-PRIOR_PRECISION = 8.0
-MAX_ITERATIONS = 25
+# One outcome says little, so a category needs dozens of them to move its estimate.
+SHRINKAGE = 40.0
 
 
 def predict_outcomes(listings: DataFrame, cut: date) -> DataFrame:
     """Whether each listing from `cut` on `sold`, and the `probability` learnt from those before."""
-    outcomes = materialize(
-        require_not_null(listings, "result").select(
-            URL, "execution_time", is_sold().alias("sold"), *CATEGORIES
-        )
-    )
+    reported = require_not_null(listings, "result").withColumn("sold", is_sold())
+    outcomes = materialize(reported.select(URL, "execution_time", "sold", *CATEGORIES))
     is_earlier = F.col("execution_time") < midnight(cut)
-    described = with_features(outcomes, CATEGORIES).withColumn("label", F.col("sold").cast("double"))
-    training, later = described.where(is_earlier), described.where(~is_earlier)
-
-    size, rate = training.agg(F.count("*"), F.avg("label")).first()
-    if rate in (None, 0.0, 1.0):
-        return later.select(URL, "sold", F.lit(rate).cast("double").alias("probability"))
-    regression = LogisticRegression(
-        regParam=PRIOR_PRECISION / size, standardization=False, maxIter=MAX_ITERATIONS
-    )
-    scored = regression.fit(training).transform(later)
-    return scored.select(URL, "sold", vector_to_array("probability")[1].alias("probability"))
+    training = outcomes.where(is_earlier).withColumn("label", F.col("sold").cast("double"))
+    model = Ridge(training, CATEGORIES, numbers={}, shrinkage=SHRINKAGE)
+    probability = _as_probability(F.col("prediction"), base_rate=model.mean)
+    later = model.predict(outcomes.where(~is_earlier))
+    return later.select(URL, "sold", probability.alias("probability"))
+
+
+def _as_probability(linear: Column, base_rate: float | None) -> Column:
+    """Map a linear estimate onto the logistic curve that has its value and slope at the base rate.
+
+    This is the first Newton step of a logistic regression, and keeps the result inside (0, 1).
+    """
+    if base_rate in (None, 0.0, 1.0):
+        return linear
+    slope = base_rate * (1 - base_rate)
+    log_odds = math.log(base_rate / (1 - base_rate)) + (linear - base_rate) / slope
+    return 1 / (1 + F.exp(-log_odds))

@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,16 +10,14 @@ from verandah.codes import MEDIAN_METRICS
 from verandah.functions.dates import midnight, period_start
 from verandah.functions.text import upper_code
 from verandah.listings.history import URL, is_sold
-from verandah.models.features import HOME, with_features
+from verandah.models.ridge import HOME, Ridge
 from verandah.operators.joins import enrich
 from verandah.sources.scratch import materialize
 
 CATEGORIES = (*HOME, "state", "city", "postcode", "suburb")
 # A price this many times above or below its postcode's median is taken for a typing error.
 TYPING_ERROR_FACTOR = 5.0
-# Roughly, the number of average sales with which every category's own sales are diluted.
 SHRINKAGE = 1.0
-MAX_ITERATIONS = 30
 
 
 def with_valuation(listings: DataFrame, census: DataFrame, is_training: Column) -> DataFrame:
@@ -33,29 +30,11 @@ def with_valuation(listings: DataFrame, census: DataFrame, is_training: Column)
     homes = listings.select(URL, "execution_time", "price", *CATEGORIES).fillna({"postcode": ""})
     described = materialize(enrich(homes, figures, ["postcode"]))
     training = _without_typing_errors(described.where(is_training & (F.col("price") > 0)))
-    training = training.withColumn("label", F.log("price"))
-
-    measures = {metric.column: F.log(metric.column) for metric in MEDIAN_METRICS}
-    measures["year"] = F.unix_date(F.to_date("execution_time")) / 365.25
-    seen = training.agg(
-        F.expr("count(*) AS size"),
-        F.expr("stddev_pop(label) AS spread"),
-        F.expr("min(label) AS lowest"),
-        F.expr("max(label) AS highest"),
-        *(F.avg(value).alias(name) for name, value in measures.items()),
-    ).first()
-    if seen.lowest == seen.highest:
-        return described.withColumn("valuation", F.exp(F.lit(seen.lowest).cast("double")))
-
-    # Centred, so that a missing figure counts as an average one.
-    centred = {name: value - (seen[name] or 0.0) for name, value in measures.items()}
-    regression = LinearRegression(
-        regParam=SHRINKAGE * seen.spread / seen.size, standardization=False, maxIter=MAX_ITERATIONS
-    )
-    model = regression.fit(with_features(training, CATEGORIES, centred))
-    log_value = F.least(F.greatest("prediction", F.lit(seen.lowest)), F.lit(seen.highest))
-    scored = model.transform(with_features(described, CATEGORIES, centred))
-    return scored.select(*described.columns, F.exp(log_value).alias("valuation"))
+    numbers = {metric.column: F.log(metric.column) for metric in MEDIAN_METRICS}
+    numbers["year"] = F.unix_date(F.to_date("execution_time")) / 365.25
+    model = Ridge(training.withColumn("label", F.log("price")), CATEGORIES, numbers, SHRINKAGE)
+    log_value = F.least(F.greatest("prediction", F.lit(model.lowest)), F.lit(model.highest))
+    return model.predict(described).select(*described.columns, F.exp(log_value).alias("valuation"))
 
 
 def predict_prices(sales: DataFrame, census: DataFrame, cut: date) -> DataFrame:

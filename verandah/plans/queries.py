@@ -26,7 +26,7 @@ from verandah.plans.warehouse import LISTINGS, Warehouse
 from verandah.session import side_by_side
 from verandah.sources import replay
 from verandah.sources.captures import read_capture, read_feed
-from verandah.sources.landing import PAYLOAD, land_append, scan_lines
+from verandah.sources.landing import PAYLOAD, LandingZone, land_append, scan_lines
 from verandah.sources.scratch import materialize, scratch_path
 from verandah.sources.tables import PartitionedTable
 
@@ -271,7 +271,7 @@ def daily_run_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh.daily_run(
         read_capture(spark, data_dir, "listing_responses"),
         read_capture(spark, data_dir, "census_responses"),
-        scratch_path(spark, "landing"),
+        LandingZone(scratch_path(spark, "landing")),
         warehouse,
     )
     return warehouse.table("gold", "property_details").read()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from verandah.plans import bronze, gold, silver, sync
 from verandah.plans.warehouse import LISTINGS, Warehouse
 from verandah.session import side_by_side
+from verandah.sources.landing import LandingZone
 
 
 def refresh_silver(listings: str | DataFrame, census_folder: str, warehouse: Warehouse) -> None:
@@ -41,13 +42,15 @@ def refresh_warehouse(listings: str | DataFrame, census_folder: str, warehouse:
 
 
 def daily_run(
-    listing_responses: DataFrame, census_responses: DataFrame, landing: str, warehouse: Warehouse
+    listing_responses: DataFrame,
+    census_responses: DataFrame,
+    landing: LandingZone,
+    warehouse: Warehouse,
 ) -> None:
-    """Land new responses in `<landing>/listings` and `<landing>/census`, then refresh."""
-    listings_folder, census_folder = f"{landing}/listings", f"{landing}/census"
+    """Land both services' new responses, then refresh the warehouse."""
     syncs = [
-        partial(sync.sync_listings, listing_responses, listings_folder),
-        partial(sync.sync_census, census_responses, census_folder),
+        partial(sync.sync_listings, listing_responses, landing.listings),
+        partial(sync.sync_census, census_responses, landing.census),
     ]
     side_by_side(warehouse.spark, syncs)
-    refresh_warehouse(listings_folder, census_folder, warehouse)
+    refresh_warehouse(landing.listings, landing.census, warehouse)

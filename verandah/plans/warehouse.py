@@ -4,7 +4,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from verandah import schemas
 from verandah.operators.shaping import stack
@@ -37,20 +37,26 @@ class Warehouse:
         """The one table that is merged into instead of replaced, with a partition per period."""
         return PartitionedTable(self.spark, *self._location("silver", LISTINGS), partition_by=period)
 
+    def tables(self) -> dict[tuple[str, str], Table]:
+        """All tables, by layer and name."""
+        keys = ((layer, name) for layer, names in schemas.WAREHOUSE.items() for name in names)
+        return {key: self.table(*key) for key in keys}
+
+    def register(self) -> None:
+        """Name the stored tables in a session whose catalog does not know them yet."""
+        for table in self.tables().values():
+            if table.exists():
+                table.register()
+
     def row_counts(self) -> DataFrame:
         """`layer`, `table_name` and `row_count` of every table."""
         return stack(
-            self.table(layer, name)
-            .read()
-            .select(
-                F.lit(layer).alias("layer"),
-                F.lit(name).alias("table_name"),
-                F.count("*").alias("row_count"),
+            table.read().selectExpr(
+                f"'{layer}' AS layer", f"'{name}' AS table_name", "count(*) AS row_count"
             )
-            for layer, tables in schemas.WAREHOUSE.items()
-            for name in tables
+            for (layer, name), table in self.tables().items()
         )
 
-    def _location(self, layer: str, name: str) -> tuple:
+    def _location(self, layer: str, name: str) -> tuple[str, T.StructType, str]:
         schema = schemas.WAREHOUSE[layer][name]
         return f"{self.root}/{layer}/{name}", schema, f"{self.prefix}{layer}.{name}"

@@ -5,6 +5,7 @@ file may also be stored in parts, in a folder `file_path=<its path>`, and keeps
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,23 @@ _FILES = {"pathGlobFilter": "{*.jsonl,part-*.txt}", "recursiveFileLookup": "true
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+@dataclass(frozen=True)
+class LandingZone:
+    """The two feeds' landing folders under one root."""
+
+    root: str
+
+    @property
+    def listings(self) -> str:
+        """Grows with every sync."""
+        return f"{self.root}/listings"
+
+    @property
+    def census(self) -> str:
+        """Has one subfolder per metric, which every sync replaces."""
+        return f"{self.root}/census"
+
+
 def envelope(payload: Column, record_id: Column, emitted_at: Column, *extra: str) -> Column:
     """The line that lands a payload, which must be JSON text without line breaks."""
     stamps = F.struct(

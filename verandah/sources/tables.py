@@ -12,14 +12,17 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
 from verandah.operators.shaping import cast_columns, empty_frame
-from verandah.sources.folders import folder_entries, folder_exists
+from verandah.sources.folders import folder_entries, folder_exists, qualified
 
 Partition = date | int
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table that is read and replaced as a whole. Rows are cast to its schema on the way in."""
+    """A table that is read and replaced as a whole. Rows are cast to its schema on the way in.
+
+    `name` has the form `database.table`.
+    """
 
     spark: SparkSession
     path: str
@@ -44,29 +47,39 @@ class Table:
             self.replace(empty_frame(self.spark, self.schema))
 
     def replace(self, rows: DataFrame) -> None:
-        """Make these rows the table's only content."""
+        """Make these rows the table's only content, and point its name at them."""
         writer = self._writer(rows).mode("overwrite")
         if self.name is None:
-            writer.save()
+            writer.save(self.path)
         else:
             self._create_database()
-            writer.saveAsTable(self.name)
+            writer.saveAsTable(self.name, path=qualified(self.spark, self.path))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the table."""
-        self._writer(rows).mode("append").save()
-        self.spark.catalog.refreshByPath(self.path)
-        if self.name is not None and self.spark.catalog.tableExists(self.name):
+        self._writer(rows).mode("append").save(self.path)
+        self.register()
+
+    def register(self) -> None:
+        """Let SQL see the table's current files under its name, if it has one."""
+        if self.name is not None:
+            self._declare()
             self.spark.catalog.refreshTable(self.name)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return cast_columns(rows, self.schema).write.format("parquet").option("path", self.path)
+        return cast_columns(rows, self.schema).write.format("parquet")
 
     def _create_database(self) -> None:
         database = self.name.rpartition(".")[0]
-        if database:
-            parent = self.path.rpartition("/")[0]
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{at}}", at=parent)
+        parent = qualified(self.spark, self.path).rpartition("/")[0]
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{at}}", at=parent)
+
+    def _declare(self, clauses: str = "") -> None:
+        if not self.spark.catalog.tableExists(self.name):
+            self._create_database()
+            definition = f"{self.name} ({self.schema.toDDL()}) USING parquet {clauses}"
+            location = qualified(self.spark, self.path)
+            self.spark.sql(f"CREATE TABLE {definition} LOCATION {{at}}", at=location)
 
 
 @dataclass(frozen=True)
@@ -102,14 +115,20 @@ class PartitionedTable(Table):
 
         The old files stay until all new ones are written, so the rows may come from this table.
         """
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
-        self._update_catalog()
+        self._writer(rows).mode("overwrite").save(self.path, partitionOverwriteMode="dynamic")
+        self.register()
 
     def replace_partition(self, partition: Partition, rows: DataFrame) -> None:
         """Make the rows, which may be none, the content of one partition. Nothing is shuffled."""
         stored = T.StructType([f for f in self.schema if f.name != self.partition_by])
         cast_columns(rows, stored).write.mode("overwrite").parquet(self._folder(partition))
-        self._update_catalog()
+        self.register()
+
+    def register(self) -> None:
+        """Let SQL see the table's current partitions under its name, if it has one."""
+        if self.name is not None:
+            self._declare(f"PARTITIONED BY ({self.partition_by})")
+            self.spark.catalog.recoverPartitions(self.name)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives few files per partition, yet splits a large one over many tasks.
@@ -120,17 +139,6 @@ class PartitionedTable(Table):
     def _folder(self, partition: Partition) -> str:
         return f"{self.path}/{self.partition_by}={partition}"
 
-    def _update_catalog(self) -> None:
-        if self.name is None:
-            return
-        self._create_database()
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) USING parquet "
-            f"PARTITIONED BY ({self.partition_by}) LOCATION {{at}}",
-            at=self.path,
-        )
-        self.spark.catalog.recoverPartitions(self.name)
-
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the unnamed table at `path` with the rows, and read it back."""
