@@ -9,9 +9,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from verandah import schemas
+from verandah.operators.joins import BROADCAST_BYTES_SETTING
+from verandah.operators.skew import HOT_KEY_ROWS_SETTING
 
 Rows = DataFrame | pa.Table | Iterable[tuple]
 
+# Makes a handful of rows count as a hot key, and everything as too large to broadcast.
+SKEW_SETTINGS = {
+    HOT_KEY_ROWS_SETTING: "3",
+    BROADCAST_BYTES_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process database with one view per captured table in the folder."""
@@ -38,7 +47,7 @@ def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> N
         assert _columns(actual) == _columns(expected), (_columns(actual), _columns(expected))
     ours, theirs = (sorted(as_tuples(rows), key=_sort_key) for rows in (actual, expected))
     for row, other in zip(ours, theirs):
-        same = len(row) == len(other) and all(_same(a, b, tolerance) for a, b in zip(row, other))
+        same = row == other or all(_same(a, b, tolerance) for a, b in zip(row, other, strict=True))
         assert same, f"{row} != {other} ({len(ours)} and {len(theirs)} rows)"
     assert len(ours) == len(theirs), f"unmatched: {(ours[len(theirs) :] + theirs[len(ours) :])[:5]}"
 

@@ -15,7 +15,8 @@ def agency_dimension(records: DataFrame) -> DataFrame:
     """One current record per numeric agency id, although names change and some rows lack them."""
 
     def latest(column: str) -> Column:
-        return F.max_by(column, F.when(F.isnotnull(column), F.struct(*SIGHTING_ORDER))).alias(column)
+        order = F.when(F.isnotnull(column), F.struct(*SIGHTING_ORDER))
+        return F.max_by(column, order).alias(column)
 
     details = ("agency_name", "agency_profile_page_url")
     identified = require_not_null(with_numeric_agency(records), "agency_id")

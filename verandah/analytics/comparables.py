@@ -99,7 +99,10 @@ def _nearest_within(
     )
     distance = geo.surface_distance(*(F.expr(f"{axis} - other_{axis}") for axis in geo.AXES))
     pairs = visits.join(gridded, [*_CELL, "other_day"]).select(
-        *_SPOT, "comparable_url", "comparable_price", F.round(distance).cast("int").alias("distance_m")
+        *_SPOT,
+        "comparable_url",
+        "comparable_price",
+        F.round(distance).cast("int").alias("distance_m"),
     )
     in_range = pairs.where(F.col("distance_m") <= radius)
     return top_per_key(in_range, _SPOT, ["distance_m", "comparable_url"], count, "nearness")

@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from verandah.analytics.prices import median_prices
 from verandah.census.decoding import sound
-from verandah.census.figures import RESPONSE_ORDER, postcode_figures, state_abbreviation, wide_by_state
+from verandah.census.figures import (
+    RESPONSE_ORDER,
+    postcode_figures,
+    state_abbreviation,
+    wide_by_state,
+)
 from verandah.codes import INCOME, METRICS
 from verandah.functions.text import upper_code
 from verandah.listings.history import URL
@@ -25,13 +30,13 @@ def with_one_census_match(history: DataFrame, census: DataFrame) -> DataFrame:
     """
     figures = F.struct(F.col("state").alias("census_state"), *(metric.column for metric in METRICS))
     candidate = F.struct(F.isnull("state").alias("unnamed"), figures.alias("figures"))
-    per_state = wide_by_state(census).groupBy("postcode", state_abbreviation().alias("abbreviation"))
+    per_state = wide_by_state(census).groupBy("postcode", state_abbreviation().alias("code"))
     # The map has at most one entry per state abbreviation.
     choices = (
         per_state.agg(F.min(candidate).alias("candidate"))
         .groupBy("postcode")
         .agg(
-            F.expr("map_from_entries(collect_list(struct(abbreviation, candidate.figures))) AS by_state"),
+            F.expr("map_from_entries(collect_list(struct(code, candidate.figures))) AS by_state"),
             F.expr("min(candidate).figures AS fallback"),
         )
     )

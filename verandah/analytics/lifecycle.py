@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from verandah.functions.dates import period_start
 from verandah.functions.text import folded, upper_code
 from verandah.listings.history import SIGHTING_ORDER, URL, is_sold
+from verandah.operators.ranking import summarise_by_key
 from verandah.operators.sequences import following, in_order, previous, sum_before, total
 from verandah.operators.shaping import require_not_null
 from verandah.operators.skew import find_hot_keys
@@ -15,24 +16,18 @@ def listing_lifecycle(records: DataFrame) -> DataFrame:
     """One row per listing: when it was seen, how it began and ended, and when it first sold."""
     order = F.struct(*SIGHTING_ORDER)
     priced_order = F.when(F.isnotnull("price"), order)
-    # A listing has at most one entry per calendar week in this set.
-    weeks = F.collect_set(period_start("execution_time", "week"))
-    return (
-        _sightings(records)
-        .distinct()
-        .groupBy(F.xxhash64(URL).alias("hash"), URL)
-        .agg(
-            F.min("execution_time").alias("first_seen"),
-            F.max("execution_time").alias("last_seen"),
-            F.min_by("result", order).alias("first_result"),
-            F.max_by("result", order).alias("last_result"),
-            F.count("*").alias("sightings"),
-            F.size(weeks).cast("bigint").alias("weeks_seen"),
-            F.min_by("price", priced_order).alias("first_price"),
-            F.max_by("price", priced_order).alias("last_price"),
-            F.min(F.when(is_sold(), F.col("execution_time"))).alias("sold_at"),
-        )
-        .drop("hash")
+    return summarise_by_key(
+        _sightings(records).distinct(),
+        [URL],
+        F.min("execution_time").alias("first_seen"),
+        F.max("execution_time").alias("last_seen"),
+        F.min_by("result", order).alias("first_result"),
+        F.max_by("result", order).alias("last_result"),
+        F.count("*").alias("sightings"),
+        F.size(_weeks_seen()).cast("bigint").alias("weeks_seen"),
+        F.min_by("price", priced_order).alias("first_price"),
+        F.max_by("price", priced_order).alias("last_price"),
+        F.min(F.when(is_sold(), F.col("execution_time"))).alias("sold_at"),
     )
 
 
@@ -74,8 +69,10 @@ def result_transitions(records: DataFrame) -> DataFrame:
     # A redelivered record follows its copy with the same result, so it adds no transition.
     sightings = require_not_null(_sightings(records), "result").drop("price")
     before = previous(F.struct("result", "execution_time"))
-    moves = in_order(sightings, [URL], SIGHTING_ORDER, before=before).where("result <> before.result")
-    pairs = moves.groupBy(F.expr("before.result AS from_result"), F.expr("result AS to_result")).agg(
+    steps = in_order(sightings, [URL], SIGHTING_ORDER, before=before)
+    move = (F.expr("before.result AS from_result"), F.expr("result AS to_result"))
+    moves = steps.where("result <> before.result")
+    pairs = moves.groupBy(*move).agg(
         F.count("*").alias("transitions"),
         F.count_distinct(URL).alias("listings"),
         F.avg(F.datediff("execution_time", "before.execution_time")).alias("mean_days"),
@@ -86,10 +83,9 @@ def result_transitions(records: DataFrame) -> DataFrame:
 
 def weekly_snapshot_changes(records: DataFrame) -> DataFrame:
     """Each city's listings per week against the week before: added, returned, continuing, gone."""
-    # A listing has at most one entry per calendar week in this set.
-    seen = F.sort_array(F.collect_set(period_start("execution_time", "week"))).alias("weeks")
-    listings = require_not_null(records, URL).groupBy(F.xxhash64(URL), folded("city").alias("city"), URL)
-    weeks = listings.agg(seen).selectExpr(
+    sightings = require_not_null(records, URL).withColumn("city", folded("city"))
+    seen = F.sort_array(_weeks_seen()).alias("weeks")
+    weeks = summarise_by_key(sightings, ["city", URL], seen).selectExpr(
         "city",
         """inline(transform(weeks, (week, i) -> struct(
                week,
@@ -99,7 +95,8 @@ def weekly_snapshot_changes(records: DataFrame) -> DataFrame:
                get(weeks, i + 1) IS DISTINCT FROM week + 7 AS leaves)))""",
     )
     changes = weeks.selectExpr(
-        "city", "stack(2, week, arrival, IF(leaves, week + 7, NULL), 'gone') AS (week_start, change)"
+        "city",
+        "stack(2, week, arrival, IF(leaves, week + 7, NULL), 'gone') AS (week_start, change)",
     )
     kinds = ("added", "returned", "continuing", "gone")
     return (
@@ -134,3 +131,8 @@ def weekly_clearance_rate(history: DataFrame) -> DataFrame:
 
 def _sightings(records: DataFrame) -> DataFrame:
     return require_not_null(records, URL).select(URL, *SIGHTING_ORDER, "result", "price")
+
+
+def _weeks_seen() -> Column:
+    # However often a listing is sighted, this set is no larger than the calendar.
+    return F.collect_set(period_start("execution_time", "week"))

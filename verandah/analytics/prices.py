@@ -28,7 +28,7 @@ def median_prices(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def rollup(sales: DataFrame) -> DataFrame:
     """Counts and prices per `SEGMENT` and at each coarser level; `depth` is the keys in use."""
-    # Rolling up the finest groups, rather than the sales, reads each sale once instead of four times.
+    # A rollup copies its input once per level, so it gets the finest groups instead of the sales.
     finest = _coded(sales, SEGMENT).groupBy(*SEGMENT).agg(
         F.count("*").alias("count"),
         exact_sum("price").alias("sum"),
@@ -56,7 +56,8 @@ def monthly_trend(sales: DataFrame) -> DataFrame:
     """The monthly median per state and type, as a ratio to one and to twelve months earlier."""
     market = ("state", "property_type")
     dated = _coded(sales, market).withColumn("month_start", period_start("execution_time", "month"))
-    months = Window.partitionBy(*market).orderBy(12 * F.year("month_start") + F.month("month_start"))
+    month_number = 12 * F.year("month_start") + F.month("month_start")
+    months = Window.partitionBy(*market).orderBy(month_number)
 
     def ratio(back: int) -> Column:
         return F.col("median_price") / F.max("median_price").over(months.rangeBetween(-back, -back))
@@ -73,7 +74,8 @@ def against_trailing_mean(sales: DataFrame, days: int = 90) -> DataFrame:
         )
     )
     # The window slides over daily totals, so even the busiest postcode has one row per day.
-    earlier = Window.partitionBy("postcode").orderBy(F.unix_date("sale_date")).rangeBetween(-days, -1)
+    by_day = Window.partitionBy("postcode").orderBy(F.unix_date("sale_date"))
+    earlier = by_day.rangeBetween(-days, -1)
     daily = dated.groupBy("postcode", "sale_date").agg(
         F.count("*").alias("count"), exact_sum("price").alias("sum")
     )
@@ -106,7 +108,7 @@ def outliers(sales: DataFrame, factor: float = 5.0, min_peers: int = 5) -> DataF
     price, median = F.col("price").cast("double"), F.col("median_price")
     direction = F.when(price > factor * median, "high").when(factor * price < median, "low")
     judged = enrich(placed, medians, peers, "inner").select(
-        *placed.columns, F.col("sale_count").alias("peer_count"), median, direction.alias("direction")
+        *placed.columns, F.expr("sale_count AS peer_count"), median, direction.alias("direction")
     )
     return require_not_null(judged, "direction")
 

@@ -35,7 +35,8 @@ def property_identity(records: DataFrame) -> DataFrame:
     A corrected address changes the URL under one id, and a resale changes the id under one
     address. A property is named after its lowest URL.
     """
-    spellings = require_not_null(records, URL).select(URL, "id", address().alias("address")).distinct()
+    sightings = require_not_null(records, URL)
+    spellings = sightings.select(URL, "id", address().alias("address")).distinct()
     links = F.array(F.col("id").cast("string"), F.to_json("address"))
     memberships = materialize(spellings.select(URL, F.explode(links).alias("link")))
     linked = linked_groups(require_not_null(memberships, "link"), URL, "link")
@@ -46,5 +47,6 @@ def property_identity(records: DataFrame) -> DataFrame:
         memberships.select(URL)
         .distinct()
         .join(members, URL, "left")
-        .selectExpr(URL, f"coalesce(root, {URL}) AS property_key", "coalesce(url_count, 1) AS url_count")
+        .selectExpr(URL, f"coalesce(root, {URL}) AS property_key", "url_count")
+        .fillna({"url_count": 1})
     )

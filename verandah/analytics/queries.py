@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verandah.analytics import agencies, comparables, demographics, lifecycle, prices, properties, sketches
+from verandah.analytics import (
+    agencies,
+    comparables,
+    demographics,
+    lifecycle,
+    prices,
+    properties,
+    sketches,
+)
 from verandah.census.decoding import decode_by_name
 from verandah.census.inputs import read_census, read_cubes
 from verandah.codes import INCOME, RENT

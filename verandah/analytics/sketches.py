@@ -45,12 +45,15 @@ def rolling_listing_counts(sketches: DataFrame, weeks: int = 13) -> DataFrame:
     )
 
 
-def price_percentiles(history: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90)) -> DataFrame:
+def price_percentiles(
+    history: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90)
+) -> DataFrame:
     """Approximate price percentiles per state and property type, one row for each."""
     market = [upper_code(name).alias(name) for name in ("state", "property_type")]
     prices = F.percentile_approx("price", [percent / 100 for percent in percents], RANK_ACCURACY)
     groups = priced_results(history).groupBy(*market).agg(
-        F.count("*").alias("row_count"), F.map_from_arrays(F.lit(list(percents)), prices).alias("prices")
+        F.count("*").alias("row_count"),
+        F.map_from_arrays(F.lit(list(percents)), prices).alias("prices"),
     )
     rows = groups.select("*", F.explode("prices").alias("percent", "approx_price"))
     return rows.select("state", "property_type", "percent", "row_count", "approx_price")

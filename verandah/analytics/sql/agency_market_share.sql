@@ -1,5 +1,6 @@
 WITH agencies AS (
-    SELECT upper(trim(state, ' ')) AS state, date_trunc('quarter', sale_date)::DATE AS quarter_start,
+    SELECT upper(trim(state, ' ')) AS state,
+           date_trunc('quarter', sale_date)::DATE AS quarter_start,
            upper(trim(agency_name, ' ')) AS agency_name,
            count(*) AS sale_count, avg(price) AS mean_price
     FROM ({{sales}})

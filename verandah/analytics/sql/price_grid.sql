@@ -1,5 +1,6 @@
 WITH placed AS (
-    SELECT floor(latitude * 100)::INTEGER AS cell_y, floor(longitude * 100)::INTEGER AS cell_x, price
+    SELECT floor(latitude * 100)::INTEGER AS cell_y, floor(longitude * 100)::INTEGER AS cell_x,
+           price
     FROM ({{located_sales}})
 ), cells AS (
     SELECT cell_y, cell_x, count(*) AS sale_count, median(price) AS median_price

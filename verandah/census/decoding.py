@@ -4,13 +4,14 @@ Every message carries its own code lists, so keys are looked up inside the messa
 then exploded. Decoding therefore needs no shuffle, and no code list is copied per observation.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verandah.census.messages import carried_columns, with_measure
-from verandah.functions.text import matches
+from verandah.functions import json_text
+from verandah.operators.tally import Tally
 
 MESSAGE_FAULTS = ("unreadable", "no_observations", "missing_dimension")
 KEY_FAULTS = ("short_key", "not_a_number", "out_of_range")
@@ -20,6 +21,8 @@ PLACE_DIMENSIONS = {"state": "STATE", "postcode": "REGION"}
 # Where those dimensions usually stand, by the number of dimensions in the message.
 PLACE_POSITIONS = {5: {"state": 3, "postcode": 1}, 6: {"state": 4, "postcode": 2}}
 
+_IS_DIGITS = r"RLIKE r'\A[0-9]+\z'"
+
 
 def decode_by_name(cubes: DataFrame, dimensions: Mapping[str, str] = PLACE_DIMENSIONS) -> DataFrame:
     """Label each observation from the first dimensions with the given ids.
@@ -50,28 +53,25 @@ def sound(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.isnull("fault")).drop("fault")
 
 
-def fault_counts() -> dict[str, Column]:
-    """Aggregates that count the decoded rows by outcome, for a `Tally`."""
-    by_fault = {fault: F.expr(f"count_if(fault = '{fault}')") for fault in MESSAGE_FAULTS + KEY_FAULTS}
-    return {"sound": F.count_if(F.isnull("fault"))} | by_fault
+def fault_tally(decoded: DataFrame) -> Tally:
+    """Counts the decoded rows by outcome."""
+    faults = {name: F.expr(f"count_if(fault = '{name}')") for name in MESSAGE_FAULTS + KEY_FAULTS}
+    return Tally(decoded, faults=list(faults), sound=F.count_if(F.isnull("fault")), **faults)
 
 
 def decode_all_dimensions(cubes: DataFrame) -> DataFrame:
     """One row per observation and dimension, for keys with one valid piece per dimension."""
-
-    def code(piece: Column, dimension: Column) -> Column:
-        found = F.get(dimension["values"], _index(piece))
-        return F.struct(dimension["id"].alias("dimension_id"), found.alias("code"))
-
-    def decoded(observation: Column) -> Column:
-        # `zip_with` pads the shorter side with nulls, so a key of the wrong length lacks a code.
-        codes = F.zip_with(F.split(observation["key"], ":"), "cube.dimensions", code)
-        return observation.withField("codes", codes)
-
     carried = carried_columns(cubes)
-    observations = cubes.select(
+    # `zip_with` pads the shorter side with nulls, so a key of the wrong length lacks a code.
+    observations = cubes.selectExpr(
         *carried,
-        F.inline(F.transform("cube.observations", decoded)).alias("observation_key", "entry", "codes"),
+        f"""inline(transform(cube.observations, o -> struct(
+                o.key AS observation_key,
+                o.value AS entry,
+                zip_with(split(o.key, ':'), cube.dimensions, (piece, d) -> struct(
+                    d.id AS dimension_id,
+                    get(d.values, IF(piece {_IS_DIGITS}, try_cast(piece AS int), NULL)) AS code
+                )) AS codes)))""",
     )
     valid = with_measure(observations.where("forall(codes, c -> c.code IS NOT NULL)"))
     spread = valid.select(
@@ -93,16 +93,11 @@ def nest_as_json(observations: DataFrame) -> DataFrame:
 
     Observations without a postcode have no name to be filed under and are left out.
     """
-    figure = F.to_json(F.create_map("metric", "value"))
-    state = F.to_json(F.create_map(F.lit("state"), "state"))
-    frame = F.to_json(F.create_map("postcode", F.lit(0)))
-    document = F.concat(
-        F.left(frame, F.length(frame) - len("0}")),
-        F.left(figure, F.length(figure) - len("}")),
-        F.lit(","),
-        F.substr(state, F.lit(2)),
-        F.lit("}"),
+    figure = json_text.object_of(
+        (F.col("metric"), json_text.literal(F.col("value"))),
+        (F.lit("state"), json_text.literal(F.col("state"))),
     )
+    document = json_text.object_of((F.col("postcode"), figure))
     return observations.where(F.isnotnull("postcode")).withColumn("document", document)
 
 
@@ -113,52 +108,54 @@ def _decode(cubes: DataFrame, positions: Mapping[str, Column]) -> DataFrame:
     with one of the `MESSAGE_FAULTS` gives a single row instead, without an `observation_key`.
     """
     carried = carried_columns(cubes)
-    wanted = F.array(*(position.cast("int") for position in positions.values()))
-    prepared = cubes.withColumn("_positions", wanted).selectExpr(
+    axes = {
+        f"_{column}": F.struct(
+            position.cast("int").alias("at"),
+            F.get("cube.dimensions", position.cast("int"))["values"].alias("codes"),
+        )
+        for column, position in positions.items()
+    }
+    prepared = cubes.withColumns(axes).selectExpr(
         *carried,
+        *axes,
         "cube.observations",
-        """CASE WHEN cube IS NULL THEN 'unreadable'
-                WHEN array_size(cube.observations) = 0 THEN 'no_observations'
-                WHEN exists(_positions, p -> p IS NULL) THEN 'missing_dimension' END AS fault""",
-        """transform(
-               _positions, p -> struct(p AS position, get(cube.dimensions, p).values.name AS labels)
-           ) AS _axes""",
+        f"""CASE WHEN cube IS NULL THEN 'unreadable'
+                 WHEN array_size(cube.observations) = 0 THEN 'no_observations'
+                 WHEN {_any("{axis}.at IS NULL", axes)} THEN 'missing_dimension' END AS fault""",
     )
 
-    def look_up(key: Column, axis: Column) -> Column:
-        piece = F.get(F.split(key, ":"), axis["position"])
-        return F.struct(piece.alias("piece"), axis["labels"].alias("labels"))
-
-    def outcome(found: Column) -> Column:
-        piece, labels = found["piece"], found["labels"]
-        index = _index(piece)
-        severity = (
-            F.when(index < F.array_size(labels), None)
-            .when(piece.isNull(), KEY_FAULTS.index("short_key"))
-            .when(~matches(piece, "[0-9]+"), KEY_FAULTS.index("not_a_number"))
-            .otherwise(KEY_FAULTS.index("out_of_range"))
-        )
-        return F.struct(F.get(labels, index).alias("label"), severity.alias("severity"))
-
-    def decoded(observation: Column) -> Column:
-        found = F.transform("_axes", lambda axis: look_up(observation["key"], axis))
-        return observation.withField("pieces", F.transform(found, outcome))
-
-    observations = F.when(F.isnull("fault"), F.transform("observations", decoded))
-    exploded = prepared.select(
-        *carried, "fault", F.inline_outer(observations).alias("observation_key", "entry", "pieces")
+    # Only the look-up needs the code lists. Keys are judged after the explode, in generated code.
+    piece = "substring_index(substring_index(o.key, ':', {axis}.at + 1), ':', -1)"
+    label = f"get({{axis}}.codes, try_cast({piece} AS int)).name"
+    labels = (label.format(axis=axis) for axis in axes)
+    labelled = f"transform(observations, o -> struct(o.key, o.value, {', '.join(labels)}))"
+    exploded = prepared.selectExpr(
+        *carried,
+        "fault",
+        *(f"struct({axis}.at, array_size({axis}.codes) AS size) AS {axis}" for axis in axes),
+        f"IF(fault IS NULL, {labelled}, NULL) AS labelled",
+    ).select(
+        *carried,
+        "fault",
+        *axes,
+        F.inline_outer("labelled").alias("observation_key", "entry", *positions),
     )
-    key_fault = F.get(F.lit(list(KEY_FAULTS)), F.array_min("pieces.severity"))
-    return with_measure(
-        exploded.select(
-            *carried,
-            "observation_key",
-            *(F.expr(f"pieces[{i}].label AS {column}") for i, column in enumerate(positions)),
-            "entry",
-            F.coalesce("fault", key_fault).alias("fault"),
-        )
+
+    piece = "get(_pieces, {axis}.at)"
+    in_range = f"try_cast({piece} AS int) < {{axis}}.size"
+    judged = exploded.withColumn("_pieces", F.split("observation_key", ":")).selectExpr(
+        *carried,
+        "observation_key",
+        *positions,
+        "entry",
+        f"""CASE WHEN fault IS NOT NULL THEN fault
+                 WHEN {_any(f"{piece} IS NULL", axes)} THEN 'short_key'
+                 WHEN {_any(f"{piece} NOT {_IS_DIGITS}", axes)} THEN 'not_a_number'
+                 WHEN {_any(f"({in_range}) IS NOT TRUE", axes)} THEN 'out_of_range' END AS fault""",
     )
+    return with_measure(judged)
 
 
-def _index(piece: Column) -> Column:
-    return F.when(matches(piece, "[0-9]+"), piece.try_cast("int"))
+def _any(condition: str, axes: Iterable[str]) -> str:
+    """SQL for whether the condition holds with one of the axes in place of `{axis}`."""
+    return " OR ".join(condition.format(axis=axis) for axis in axes)

@@ -54,7 +54,8 @@ def wide_by_state(census: DataFrame) -> DataFrame:
 
 def postcode_figures(census: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFrame:
     """One row per postcode with the mean of each metric, over all states that it lies in."""
-    return require_not_null(census, "postcode").groupBy("postcode").agg(*_per_metric(F.avg, metrics))
+    postcodes = require_not_null(census, "postcode").groupBy("postcode")
+    return postcodes.agg(*_per_metric(F.avg, metrics))
 
 
 def response_figures(decoded: DataFrame) -> DataFrame:

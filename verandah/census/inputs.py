@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from verandah.census.figures import census_rows, decode_landing
 from verandah.census.messages import parse_cube
 from verandah.codes import METRICS, Metric
-from verandah.sources.captures import read_capture
+from verandah.sources.captures import read_capture, read_documents
 
 
 def read_census(
@@ -19,4 +19,4 @@ def read_census(
 
 def read_cubes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every captured census response with its parsed cube."""
-    return parse_cube(read_capture(spark, data_dir, "census_responses"), "body")
+    return parse_cube(read_documents(spark, data_dir, "census_responses"), "body")

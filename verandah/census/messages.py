@@ -14,15 +14,14 @@ from verandah.functions.text import matches
 
 CUBE = "cube"
 
-_MESSAGE_TYPE = """struct<
+_MESSAGE_FIELDS = """
     meta: struct<id: string>,
     data: struct<
         dataSets: array<struct<observations: map<string, variant>>>,
         structure: struct<
             name: string,
             dimensions: struct<observation: array<struct<
-                id: string, values: array<struct<id: string, name: string>>>>>>>>"""
-_BEFORE_MEASURE = r'(?<=\w)"\s*+:\s*+\[\s*+'
+                id: string, values: array<struct<id: string, name: string>>>>>>>"""
 
 
 def parse_cube(rows: DataFrame, text: str, member: str | None = None) -> DataFrame:
@@ -32,11 +31,12 @@ def parse_cube(rows: DataFrame, text: str, member: str | None = None) -> DataFra
     `title`, `data_set_count`, `dimensions` and the first data set's `observations`.
     """
     carried = [name for name in rows.columns if name != text]
-    exact = rows.withColumn(text, json_text.keep_number_spelling(F.col(text), _BEFORE_MEASURE))
+    exact = rows.withColumn(text, json_text.quote_leading_numbers(F.col(text)))
     if member is None:
-        message = json_text.parse_object(F.col(text), _MESSAGE_TYPE)
+        message = json_text.parse_object(F.col(text), _MESSAGE_FIELDS)
     else:
-        message = json_text.parse_object(F.col(text), f"`{member}` {_MESSAGE_TYPE}")[member]
+        envelope = json_text.parse_object(F.col(text), f"`{member}`: struct<{_MESSAGE_FIELDS}>")
+        message = envelope[member]
     entries = json_text.distinct_entries(F.expr("get(_message.data.dataSets, 0).observations"))
     cube = F.struct(
         F.expr("_message.meta.id AS message_id"),
@@ -51,7 +51,7 @@ def parse_cube(rows: DataFrame, text: str, member: str | None = None) -> DataFra
 
 def is_message(text: Column) -> Column:
     """Whether the text is a message, without building its cube."""
-    return json_text.parse_object(text, "data struct<>")["data"].isNotNull()
+    return json_text.parse_object(text, "data: struct<>")["data"].isNotNull()
 
 
 def carried_columns(cubes: DataFrame) -> list[str]:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from verandah.census import decoding, figures, messages
 from verandah.census.inputs import read_census, read_cubes
-from verandah.operators.tally import Tally
 from verandah.sources.scratch import materialize, scratch_path
 from verandah.sources.tables import store
 
@@ -71,8 +70,8 @@ def census_wide_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_observations(decoded: DataFrame) -> DataFrame:
     """Store the sound observations and log what was left out, in one pass over the messages."""
-    tally = Tally(decoded, **decoding.fault_counts())
+    tally = decoding.fault_tally(decoded)
     observations = decoding.sound(tally.rows).select(*_OBSERVATION, *figures.CELL, "value")
     stored = store(observations, scratch_path(decoded.sparkSession, "census-observations"))
-    tally.report("census decoding", faults=decoding.MESSAGE_FAULTS + decoding.KEY_FAULTS)
+    tally.report("census decoding")
     return stored

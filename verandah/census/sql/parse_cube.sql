@@ -8,7 +8,7 @@ SELECT response_id, metric, document IS NOT NULL AS is_message,
        len(json_extract(document, '$.data.dataSets[*]'))::INTEGER AS data_set_count,
        len(dimensions)::INTEGER AS dimension_count,
        CASE WHEN is_message
-            THEN coalesce(array_to_string([json_extract_string(d, 'id') FOR d IN dimensions], ','), '')
+            THEN coalesce(array_to_string([(d ->> 'id') FOR d IN dimensions], ','), '')
             END AS dimension_ids,
        len(json_extract(document, '$.data.dataSets[0].observations.*')) AS observation_count
 FROM parts

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from verandah.catalog import all_queries
 from verandah.listings.records import parse_lines, readable_records
+from verandah.operators.shaping import unwrap_envelope
 from verandah.plans import maintenance, refresh
 from verandah.plans.warehouse import LISTINGS, Warehouse
 from verandah.session import start_session
-from verandah.sources.captures import read_capture
-from verandah.sources.landing import LandingZone, stream_lines
+from verandah.sources.captures import read_documents
+from verandah.sources.landing import PAYLOAD, LandingZone, scan_jsonl, stream_lines
 from verandah.streaming.tables import SilverListings
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -33,8 +34,8 @@ _OPTIONS = {
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the captured responses, then refresh the warehouse."""
     refresh.daily_run(
-        read_capture(spark, args.data, "listing_responses"),
-        read_capture(spark, args.data, "census_responses"),
+        read_documents(spark, args.data, "listing_responses"),
+        read_documents(spark, args.data, "census_responses"),
         LandingZone(args.landing),
         Warehouse(spark, args.warehouse),
     )
@@ -65,6 +66,13 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.repair(Warehouse(spark, args.warehouse).silver_listings())
 
 
+def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the landed listings with all their fields, declared or not, as Spark infers them."""
+    payloads = unwrap_envelope(scan_jsonl(spark, LandingZone(args.landing).listings), PAYLOAD)
+    payloads.printSchema()
+    _deliver(payloads, args.output)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a statement over the warehouse's tables, such as gold.average_price."""
     Warehouse(spark, args.warehouse).register()
@@ -99,6 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     add("stream", _stream, "--landing", "--warehouse", "--checkpoint")
     add("backfill", _backfill, "--warehouse", "--first", "--last")
     add("repair", _repair, "--warehouse")
+    add("inspect", _inspect, "--landing", "--output")
     add("sql", _sql, "--warehouse", "--output").add_argument("statement")
     query = add("query", _query, "--data", "--output")
     query.add_argument("name", choices=all_queries(), metavar="name", help="see `verandah list`")

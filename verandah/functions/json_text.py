@@ -15,28 +15,45 @@ from verandah.functions.text import matches
 
 NUMBER_PATTERN = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "end of document"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "flaw",
+}
+_END = "end_of_document"
 # What follows a string's opening quote, up to and including its closing one.
 _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
 _MARK = "~"
+_GAP = r"\s{0,16}"
 # The numbers that the parser respells when it hands them over as text: all but plain integers.
 _RESPELT_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0"
 
 
-def parse_object(text: Column, fields: str) -> Column:
-    """The given fields (DDL) of one complete JSON object, and null for any other text.
+def parse_flawless(text: Column, fields: str) -> Column:
+    """The fields (`name: type, ...`) of one complete JSON object in which all have their type.
 
-    A member of the wrong type is null and spoils no other.
+    Any other text gives null. This takes a single parse.
     """
-    # The object is complete exactly if the parser goes on to a closing element placed after it.
-    items = F.from_json(
-        F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]')),
-        f"array<struct<`{_END}`:boolean>>",
-        _STRICT,
+    return let(_closed_item(text, f"{fields},"), lambda item: item.dropFields(_END))
+
+
+def parse_tolerantly(text: Column, fields: str) -> Column:
+    """Like `parse_flawless`, but an object or array that turns out to be none is merely null.
+
+    All other fields must be strings or variants, which accept any value. This is three times
+    as slow, so it suits the few texts that `parse_flawless` has refused.
+    """
+    kind = f"struct<{fields}>"
+    # A variant confines a wrong type to its own list element, but cannot hold a repeated key.
+    values = F.coalesce(
+        F.try_variant_get(F.try_parse_json(text), "$", kind), F.from_json(text, kind, _STRICT)
     )
-    complete = F.to_json(items, {"ignoreNullFields": "true"}) == f'[{{}},{{"{_END}":true}}]'
-    return F.when(complete, F.from_json(text, fields, _STRICT))
+    return F.when(_closed_item(text, "").isNotNull(), values)
+
+
+def parse_object(text: Column, fields: str) -> Column:
+    """The result of `parse_tolerantly`, at the speed of `parse_flawless` for most texts."""
+    return F.coalesce(parse_flawless(text, fields), parse_tolerantly(text, fields))
 
 
 def array_objects(text: Column) -> Column:
@@ -61,7 +78,7 @@ def member_types(text: Column, member: str) -> Column:
     The type is string, integer, decimal, boolean, object, array or null.
     """
     name = _MARK + member
-    inner = parse_object(_mark_strings(text), f"`{name}` map<string,string>")[name]
+    inner = parse_flawless(_mark_strings(text), f"`{name}`: map<string,string>")[name]
     return F.transform(
         distinct_entries(inner),
         lambda entry: F.struct(
@@ -89,9 +106,19 @@ def distinct_entries(members: Column) -> Column:
     return let(F.map_entries(members), distinct)
 
 
-def keep_number_spelling(text: Column, after: str) -> Column:
-    """Quote the numbers that follow the pattern `after`, so that `1.50` is not read as `1.5`."""
-    return F.regexp_replace(text, f"({after})({_RESPELT_NUMBER})", '$1"$2"')
+def may_be_respelt(parsed_text: Column) -> Column:
+    """Whether text from the parser looks like its own spelling of a number, such as `1.5`."""
+    return F.rlike(parsed_text, F.lit(r'\A(?:-?\d+\.\d|0\z|"-?Infinity)'))
+
+
+def quote_member_numbers(text: Column, members: Sequence[str]) -> Column:
+    """Quote the numbers that the named members hold, so that `1.50` is not read as `1.5`."""
+    return _quote_numbers(text, ":", before=rf'"(?:{"|".join(members)})"{_GAP}')
+
+
+def quote_leading_numbers(text: Column) -> Column:
+    """Like `quote_member_numbers`, for the first element of every array that a member holds."""
+    return _quote_numbers(text, "[", before=rf'\w"{_GAP}:{_GAP}')
 
 
 def with_members(compact_object: Column, **members: Column) -> Column:
@@ -105,11 +132,34 @@ def with_members(compact_object: Column, **members: Column) -> Column:
     return _object_of(F.array_remove(F.array(_inside(rest), _inside(added)), ""))
 
 
+def literal(value: Column) -> Column:
+    """A value as JSON text; null is written `null`."""
+    return _inside(F.to_json(F.array(value)))
+
+
+def object_of(*members: tuple[Column, Column]) -> Column:
+    """A JSON object from pairs of a name and JSON text, for names that differ from row to row."""
+    return _object_of(F.array(*(_member(name, text) for name, text in members)))
+
+
 def one_line(text: Column) -> Column:
     """Valid JSON without its line breaks, which can only stand between tokens."""
     return F.regexp_replace(text, r"[\r\n]+", " ")
 
 
+def _closed_item(text: Column, fields: str) -> Column:
+    """Parse the text as a list's first item. It is complete if the parser reaches the second."""
+
+    def first_of_two(parsed: Column) -> Column:
+        items = parsed["items"]
+        whole = F.isnull(parsed["flaw"]) & (F.array_size(items) == 2) & F.get(items, 1)[_END]
+        return F.when(whole, F.get(items, 0))
+
+    closed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":true}}]}}'))
+    schema = f"items array<struct<{fields} {_END}: boolean>>, flaw string"
+    return let(F.from_json(closed, schema, _STRICT), first_of_two)
+
+
 def _array_elements(text: Column) -> Column:
     closed = F.concat(F.lit("["), text, F.lit(f',["{_END}"]]'))
     return let(
@@ -120,6 +170,13 @@ def _array_elements(text: Column) -> Column:
     )
 
 
+def _quote_numbers(text: Column, opener: str, before: str) -> Column:
+    # Nearly every place fails on the opener or on the number, so the costly look back comes last.
+    number = rf"\s*+({_RESPELT_NUMBER})"
+    pattern = rf"\{opener}(?={number})(?<={before}\{opener}){number}"
+    return F.regexp_replace(text, pattern, f'{opener}"$1"')
+
+
 def _mark_strings(text: Column) -> Column:
     """Begin every string with a mark, which survives parsing and shows that it was quoted."""
     return F.regexp_replace(text, rf'\G([^"]*+")({_STRING_REST})', f"$1{_MARK}$2")
@@ -142,13 +199,10 @@ def _marked_type(value: Column) -> Column:
 
 
 def _without(compact_object: Column, names: Sequence[str]) -> Column:
-    def quoted(text: Column) -> Column:
-        return _inside(F.to_json(F.array(text)))
-
     def written(entry: Column) -> Column:
         value = F.coalesce(entry["value"], F.lit("null"))
-        literal = F.when(value.startswith(_MARK), quoted(value)).otherwise(value)
-        return F.concat(quoted(entry["key"]), F.lit(":"), literal)
+        text = F.when(value.startswith(_MARK), literal(value)).otherwise(value)
+        return _member(entry["key"], text)
 
     entries = F.map_entries(F.from_json(_mark_strings(compact_object), "map<string,string>"))
     kept = F.filter(entries, lambda entry: ~entry["key"].isin([_MARK + name for name in names]))
@@ -159,5 +213,9 @@ def _inside(bracketed: Column) -> Column:
     return let(bracketed, lambda text: F.substr(text, F.lit(2), F.length(text) - 2))
 
 
+def _member(name: Column, text: Column) -> Column:
+    return F.concat(literal(name), F.lit(":"), text)
+
+
 def _object_of(members: Column) -> Column:
     return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))

@@ -4,8 +4,6 @@ The service shows a result for up to a week, so the feed sights a listing again
 Of several sightings, the one fetched last is current, and then the one with the highest id.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,27 +32,30 @@ def address() -> Column:
     return F.when(complete, F.struct(*parts))
 
 
-def with_history_columns(records: DataFrame) -> DataFrame:
-    """Add the `identifier` and the fetch week, as its ISO number and as its Monday."""
+def with_week(records: DataFrame) -> DataFrame:
+    """Add the week of the fetch, as its ISO number and as its Monday."""
     return records.withColumns(
         {
-            "identifier": composite_key(URL, "result"),
             "week_of_year": F.weekofyear("execution_time"),
             "week_start": period_start("execution_time", "week"),
         }
     )
 
 
-def weekly_history(
-    records: DataFrame, period: str = "week_start", newest: Sequence[str] = SIGHTING_ORDER
-) -> DataFrame:
+def with_identifier(records: DataFrame) -> DataFrame:
+    """Add `identifier`: URL and result in one text, null if either is."""
+    return records.withColumn("identifier", composite_key(URL, "result"))
+
+
+def weekly_history(records: DataFrame, period: str = "week_start") -> DataFrame:
     """The current sighting of each URL, result and week, among the records with a postcode.
 
     With `week_of_year` as the period, equal weeks of different years fall together.
     """
-    located = with_history_columns(require_not_null(records, "postcode"))
-    current = dedup_by_key(located.drop("identifier"), [URL, "result", period], newest)
-    return current.withColumn("identifier", composite_key(URL, "result"))
+    # The records that one response landed share its id; of those, the later element is current.
+    newest = [name for name in (*SIGHTING_ORDER, "element_index") if name in records.columns]
+    located = with_week(require_not_null(records, "postcode"))
+    return with_identifier(dedup_by_key(located, [URL, "result", period], newest))
 
 
 def with_numeric_agency(listings: DataFrame) -> DataFrame:

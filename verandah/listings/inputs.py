@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from verandah.listings.history import sales, weekly_history, with_history_columns
+from verandah.listings.history import sales, weekly_history, with_identifier, with_week
 from verandah.sources.captures import read_capture, read_feed
 
 
@@ -18,4 +18,4 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver rows that an earlier deployment left, with the columns that silver derives."""
-    return with_history_columns(read_capture(spark, data_dir, "listing_store"))
+    return with_identifier(with_week(read_capture(spark, data_dir, "listing_store")))

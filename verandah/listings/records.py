@@ -1,12 +1,15 @@
 """From the listing service's JSON to typed, flat records."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from verandah import schemas
 from verandah.functions import json_text
 from verandah.functions.dates import ISO_TIME_FORMAT, parse_iso_time
-from verandah.functions.evaluation import once
+from verandah.functions.evaluation import let, once
 from verandah.sources.landing import PAYLOAD, envelope
 
 
@@ -15,21 +18,22 @@ def _camel_case(name: str) -> str:
     return first + "".join(word.capitalize() for word in others)
 
 
-_MEMBERS = {
-    name: _camel_case(name) for name in schemas.LISTING_FIELDS if name not in schemas.COORDINATES
-} | {"city": "city"}
-_TYPES = schemas.LISTING_FIELDS | {"city": schemas.TEXT}
-_TEXT_MEMBERS = [member for name, member in _MEMBERS.items() if _TYPES[name] == schemas.TEXT]
-
-DECLARED_MEMBERS = (*_MEMBERS.values(), "geoLocation", "execution_time")
-RECORD_COLUMNS = ("record_id", "element_index", *_TYPES, "execution_time")
-
-# Numbers are read as variants, which accept any JSON value and remember what kind it was.
-_ENVELOPE_FIELDS = (
-    f"record_id variant, element_index variant, {PAYLOAD} struct<"
-    + "".join(f"{m}: {'string' if m in _TEXT_MEMBERS else 'variant'}, " for m in _MEMBERS.values())
-    + "geoLocation: struct<latitude: variant, longitude: variant>, execution_time: string>"
+_FIELDS = schemas.LISTING_FIELDS | {"city": schemas.TEXT, "execution_time": schemas.TEXT}
+# Where each field stands in a payload.
+_PATHS = (
+    {name: _camel_case(name) for name in _FIELDS}
+    | {name: f"geoLocation.{name}" for name in schemas.COORDINATES}
+    | {"execution_time": "execution_time"}
+)
+_PAYLOAD = schemas.layout(
+    **{_PATHS[name]: kind for name, kind in _FIELDS.items() if name not in schemas.COORDINATES},
+    geoLocation=schemas.layout(**schemas.COORDINATES),
 )
+_ENVELOPE = schemas.layout(record_id=schemas.LONG, element_index=schemas.INT, **{PAYLOAD: _PAYLOAD})
+_TEXT_MEMBERS = [member.name for member in _PAYLOAD if member.dataType == schemas.TEXT]
+
+DECLARED_MEMBERS = tuple(_PAYLOAD.names)
+RECORD_COLUMNS = ("record_id", "element_index", *_FIELDS)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -37,26 +41,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     `fault` is null for a readable line: one complete JSON object whose payload is an object.
     Otherwise it is `blank`, `malformed` or `no_payload`. A missing field, a mistyped number or
-    an unreadable time is null and spoils nothing else.
+    an unreadable time is null and spoils nothing else. A number in a text field keeps its spelling.
     """
-    text_field = rf'"(?:{"|".join(_TEXT_MEMBERS)})"\s*+:\s*+'
-    text = json_text.keep_number_spelling(F.col("line"), after=text_field)
-    parsed = lines.withColumn("_text", text).select(
-        *lines.columns,
-        once(json_text.parse_object(F.col("_text"), _ENVELOPE_FIELDS)).alias("_envelope"),
-    )
-    payload = f"_envelope.{PAYLOAD}"
-    paths = _MEMBERS | {name: f"geoLocation.{name}" for name in schemas.COORDINATES}
-    typed = parsed.selectExpr(
+    line = F.col("line")
+    parsed = F.coalesce(_read_regular(line), _read_irregular(line))
+    typed = lines.withColumn("_envelope", once(parsed)).selectExpr(
         *lines.columns,
-        f"""CASE WHEN {payload} IS NOT NULL THEN NULL
+        f"""CASE WHEN _envelope.{PAYLOAD} IS NOT NULL THEN NULL
                  WHEN _envelope IS NOT NULL THEN 'no_payload'
                  WHEN trim(line) = '' THEN 'blank'
                  ELSE 'malformed' END AS fault""",
-        f"{_typed('_envelope.record_id', schemas.LONG)} AS record_id",
-        f"try_cast({_typed('_envelope.element_index', schemas.LONG)} AS int) AS element_index",
-        *(f"{_typed(f'{payload}.{paths[name]}', kind)} AS {name}" for name, kind in _TYPES.items()),
-        f"{payload}.execution_time",
+        "_envelope.record_id",
+        "_envelope.element_index",
+        *(f"_envelope.{PAYLOAD}.{path} AS {name}" for name, path in _PATHS.items()),
     )
     return typed.withColumn("execution_time", parse_iso_time(F.col("execution_time")))
 
@@ -98,11 +95,34 @@ def _iso_text(time: Column) -> Column:
     return F.to_csv(F.struct(time), {"timestampNTZFormat": ISO_TIME_FORMAT})
 
 
-def _typed(value: str, kind: object) -> str:
-    """SQL for a parsed member as its declared type, null if JSON held another kind of value."""
-    if kind == schemas.LONG:
-        return f"IF(schema_of_variant({value}) = 'BIGINT', CAST({value} AS bigint), NULL)"
-    if kind == schemas.DOUBLE:
-        is_number = f"schema_of_variant({value}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
-        return f"IF({is_number}, CAST({value} AS double), NULL)"
-    return value
+def _read_regular(line: Column) -> Column:
+    """The envelope of a line that needs no special care, which nearly all are; otherwise null."""
+
+    def unless_respelt(parsed: Column) -> Column:
+        payload = parsed[PAYLOAD]
+        texts = F.array(*(payload[member] for member in _TEXT_MEMBERS))
+        return F.when(F.exists(texts, json_text.may_be_respelt), None).otherwise(parsed)
+
+    return let(json_text.parse_flawless(line, _field_list(_ENVELOPE)), unless_respelt)
+
+
+def _read_irregular(line: Column) -> Column:
+    """Read numbers as variants, which take any JSON value and remember what kind it was."""
+    lenient = re.sub(r":(bigint|int|double)\b", ":variant", _field_list(_ENVELOPE))
+    quoted = json_text.quote_member_numbers(line, _TEXT_MEMBERS)
+    parsed = let(quoted, lambda text: json_text.parse_tolerantly(text, lenient))
+    return let(parsed, lambda value: _typed(value, _ENVELOPE))
+
+
+def _typed(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.StructType):
+        fields = (_typed(value[field.name], field.dataType).alias(field.name) for field in kind)
+        return F.when(F.isnotnull(value), F.struct(*fields))
+    if kind == schemas.TEXT:
+        return value
+    accepted = "^(BIGINT|DECIMAL|DOUBLE)" if kind == schemas.DOUBLE else "^BIGINT"
+    return F.when(F.schema_of_variant(value).rlike(accepted), value.try_cast(kind))
+
+
+def _field_list(schema: T.StructType) -> str:
+    return ", ".join(field.simpleString() for field in schema)

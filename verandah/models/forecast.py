@@ -14,14 +14,15 @@ from verandah.functions.dates import period_start
 from verandah.functions.text import folded
 from verandah.listings.history import URL, is_sold
 from verandah.operators.shaping import require_not_null
+from verandah.sources.scratch import materialize
 
 QUARTER = 13
 YEAR = 52
 # Weights of last year's weeks, by their distance from the one that is forecast.
 SEASON_WEIGHTS = {-2: 1, -1: 2, 0: 3, 1: 2, 2: 1}
-# Growth and clearance rate are diluted with this many ordinary listings, which steadies small cities.
+# Growth and clearance rate are diluted with this many ordinary listings, to steady small cities.
 PRIOR_LISTINGS = 50
-# The 90th percentile of the standard normal distribution.
+# Four in five values of a normal distribution lie within this many deviations of its mean.
 _Z_80 = 1.2816
 
 
@@ -41,40 +42,67 @@ def weekly_results(records: DataFrame) -> DataFrame:
 
 def forecast_sales(records: DataFrame, weeks: int = QUARTER) -> DataFrame:
     """Expected sales, an 80% range and the clearance rate, for the weeks after the last fetch's."""
-    last_day = records.select(F.to_date(F.max("execution_time"))).first()[0] or date.today()
-    last_week = last_day - timedelta(days=last_day.weekday())
-    calendar = _calendar(weekly_results(records), last_day, last_week + timedelta(weeks=weeks))
+    results = materialize(weekly_results(records))
+    return _forecast(results, _last_fetch(records), weeks).drop("recent_mean")
 
-    city = Window.partitionBy("city")
-    by_week = city.orderBy("week_start")
-    last_year = {offset: F.lag("sold", YEAR - offset).over(by_week) for offset in SEASON_WEIGHTS}
-    season = F.try_divide(
-        sum(w * F.zeroifnull(last_year[offset]) for offset, w in SEASON_WEIGHTS.items()),
-        sum(w * last_year[offset].isNotNull().cast("int") for offset, w in SEASON_WEIGHTS.items()),
+
+def backtest(records: DataFrame, weeks: int = QUARTER) -> DataFrame:
+    """Per city, how a forecast made before the last finished weeks compares with what followed.
+
+    `flat_error` is what repeating the preceding quarter's mean would have been off by, and
+    `range_coverage` the share of weeks that fell inside the forecast's range.
+    """
+    last_day = _last_fetch(records)
+    last_sunday = last_day - timedelta(days=last_day.isoweekday() % 7)
+    origin = last_sunday - timedelta(weeks=weeks)
+    results = materialize(weekly_results(records))
+    forecast = _forecast(results.where(F.col("week_start") <= origin), origin, weeks)
+    compared = forecast.join(results, ["city", "week_start"], "left").fillna({"sold": 0})
+    return compared.groupBy("city").agg(
+        F.expr("sum(sold) AS actual_total"),
+        F.expr("sum(forecast_sales) AS forecast_total"),
+        F.expr("avg(abs(forecast_sales - sold)) AS weekly_error"),
+        F.expr("avg(abs(recent_mean - sold)) AS flat_error"),
+        F.expr("avg(int(sold BETWEEN sales_low AND sales_high)) AS range_coverage"),
     )
-    lagged = calendar.withColumns(
+
+
+def _last_fetch(records: DataFrame) -> date:
+    return records.select(F.to_date(F.max("execution_time"))).first()[0] or date.today()
+
+
+def _forecast(results: DataFrame, last_day: date, weeks: int) -> DataFrame:
+    by_week = Window.partitionBy("city").orderBy("week_start")
+    lagged = _calendar(results, last_day, weeks).withColumns(
         {
-            "weeks_ahead": (F.datediff("week_start", F.lit(last_week)) / 7).cast("int"),
-            "year_before": last_year[0],
-            "season": season,
+            "year_before": F.lag("sold", YEAR).over(by_week),
+            "season": _season(),
             "step": F.col("sold") - F.lag("sold").over(by_week),
+            "is_recent": F.col("weeks_ahead") >= -QUARTER,
         }
     )
 
-    def recent(aggregate: str, condition: str = "true") -> Column:
-        name, value = aggregate.rstrip(")").split("(")
-        return F.expr(f"{name}(IF(weeks_ahead >= -{QUARTER} AND {condition}, {value}, NULL))").over(city)
+    city = Window.partitionBy("city")
 
-    paired = "sold + year_before IS NOT NULL"
-    growth = (recent("sum(sold)", paired) + PRIOR_LISTINGS) / (recent("sum(year_before)", paired) + PRIOR_LISTINGS)
-    usual_rate = F.try_divide(F.sum("sold").over(city), F.sum("reported").over(city))
+    def diluted(column: str, condition: str, prior: Column | int = 1) -> Column:
+        recent = F.expr(f"sum(IF(is_recent AND {condition}, {column}, 0))").over(city)
+        return recent + PRIOR_LISTINGS * prior
+
+    known, paired = "sold IS NOT NULL", "sold + year_before IS NOT NULL"
+    # Growth that only part of a quarter attests is believed in proportion.
+    attested = F.expr(f"count_if(is_recent AND {paired})").over(city) / QUARTER
+    ratio = diluted("sold", paired) / diluted("year_before", paired)
+    growth = ratio ** F.least(attested, F.lit(1))
+    recent_mean = F.expr("avg(IF(is_recent, sold, NULL))").over(city)
+    usual_rate = F.sum("sold").over(city) / F.sum("reported").over(city)
     # Counts scatter at least like a Poisson process, and more if successive weeks say so.
-    dispersion = F.try_divide(F.expr("avg(step * step)").over(city), 2 * F.avg("sold").over(city))
+    scatter = F.try_divide(F.expr("avg(step * step)").over(city), 2 * F.avg("sold").over(city))
     fitted = lagged.withColumns(
         {
-            "sales": F.coalesce(F.col("season") * F.coalesce(growth, F.lit(1)), recent("avg(sold)")),
-            "rate": (recent("sum(sold)") + PRIOR_LISTINGS * usual_rate) / (recent("sum(reported)") + PRIOR_LISTINGS),
-            "dispersion": F.greatest(dispersion, F.lit(1)),
+            "recent_mean": recent_mean,
+            "sales": F.coalesce(F.col("season") * growth, recent_mean),
+            "rate": diluted("sold", known, usual_rate) / diluted("reported", known),
+            "dispersion": F.greatest(scatter, F.lit(1)),
         }
     )
     margin = f"{_Z_80} * sqrt(dispersion * sales)"
@@ -86,16 +114,34 @@ def forecast_sales(records: DataFrame, weeks: int = QUARTER) -> DataFrame:
         f"greatest(sales - {margin}, 0) AS sales_low",
         f"sales + {margin} AS sales_high",
         "rate AS forecast_clearance_rate",
+        "recent_mean",
+    )
+
+
+def _season() -> Column:
+    """The weighted mean of the known weeks around the same week a year earlier."""
+    by_week = Window.partitionBy("city").orderBy("week_start")
+    weeks = [(w, F.lag("sold", YEAR - gap).over(by_week)) for gap, w in SEASON_WEIGHTS.items()]
+    return F.try_divide(
+        sum(weight * F.zeroifnull(sold) for weight, sold in weeks),
+        sum(weight * sold.isNotNull().cast("int") for weight, sold in weeks),
     )
 
 
-def _calendar(results: DataFrame, last_day: date, until: date) -> DataFrame:
-    """Every week of each city up to `until`: zeros for quiet weeks, nulls for unfinished ones.
+def _calendar(results: DataFrame, last_day: date, weeks: int) -> DataFrame:
+    """Each city's weeks up to the horizon: zeros for quiet weeks, nulls for unfinished ones.
 
     A city's first week always counts, so that there is something to go on.
     """
-    weeks = F.explode(F.sequence("first_week", F.lit(until), F.expr("INTERVAL 7 DAYS")))
-    spans = results.groupBy("city").agg(F.min("week_start").alias("first_week"))
-    dense = spans.withColumn("week_start", weeks).join(results, ["city", "week_start"], "left")
-    known = (F.date_add("week_start", 6) <= last_day) | (F.col("week_start") == F.col("first_week"))
-    return dense.withColumns({name: F.when(known, F.zeroifnull(name)) for name in ("reported", "sold")})
+    last_week = F.lit(last_day - timedelta(days=last_day.weekday()))
+    first = (F.datediff(F.min("week_start"), last_week) / 7).cast("int").alias("first")
+    dense = (
+        results.groupBy("city")
+        .agg(first)
+        .withColumn("weeks_ahead", F.explode(F.sequence("first", F.lit(weeks))))
+        .withColumn("week_start", F.date_add(last_week, 7 * F.col("weeks_ahead")))
+        .join(results, ["city", "week_start"], "left")
+    )
+    known = (F.date_add("week_start", 6) <= last_day) | F.expr("weeks_ahead = first")
+    counts = ("reported", "sold")
+    return dense.withColumns({name: F.when(known, F.zeroifnull(name)) for name in counts})

@@ -34,16 +34,19 @@ def agency_premiums(sales: DataFrame, penalty: float = 10.0) -> DataFrame:
         return agencies.withColumn("premium", F.lit(1.0))
 
     observed = cells.select(
-        F.array(agency, postcode).alias("effects"), (F.col("log_price") - mean).alias("label"), "weight"
+        F.array(agency, postcode).alias("effects"),
+        (F.col("log_price") - mean).alias("label"),
+        "weight",
     )
     # The penalty is one more weighted observation per effect, which says that it is 0.
     priors = (
         observed.select(F.explode("effects").alias("effect"))
         .distinct()
-        .select(F.array("effect").alias("effects"), F.lit(0.0).alias("label"), F.lit(penalty).alias("weight"))
+        .selectExpr("array(effect) AS effects", "0D AS label", f"double({penalty}) AS weight")
     )
     design = materialize(observed.unionByName(priors))
-    encoder = CountVectorizer(inputCol="effects", outputCol="features", vocabSize=_NO_LIMIT).fit(design)
+    vectorizer = CountVectorizer(inputCol="effects", outputCol="features", vocabSize=_NO_LIMIT)
+    encoder = vectorizer.fit(design)
     regression = LinearRegression(
         weightCol="weight", fitIntercept=False, solver="l-bfgs", tol=0.0, maxIter=_NO_LIMIT
     )

@@ -15,7 +15,9 @@ from verandah import schemas
 from verandah.functions.dates import period_start
 
 BASE_VALUE = 100.0
-_SCHEMA = schemas.layout(month_start=schemas.DATE, pair_count=schemas.LONG, index_value=schemas.DOUBLE)
+_SCHEMA = schemas.layout(
+    month_start=schemas.DATE, pair_count=schemas.LONG, index_value=schemas.DOUBLE
+)
 
 
 def repeat_sales_index(repeat_sales: DataFrame, max_change: float = 2.0) -> DataFrame:
@@ -29,7 +31,8 @@ def repeat_sales_index(repeat_sales: DataFrame, max_change: float = 2.0) -> Data
         period_start("sale_date", "month").alias("sold"),
         F.log("price_ratio").alias("growth"),
     )
-    links = pairs.where("bought < sold").groupBy("bought", "sold").agg(F.count("*"), F.sum("growth"))
+    months = pairs.where("bought < sold").groupBy("bought", "sold")
+    links = months.agg(F.count("*"), F.sum("growth"))
     return repeat_sales.sparkSession.createDataFrame(_solve(links.collect()), _SCHEMA)
 
 

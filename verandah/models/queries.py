@@ -57,6 +57,11 @@ def forecast_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_sales(read_feed(spark, data_dir))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far off the forecast of 13 weeks ago was in each city, beside a flat forecast."""
+    return forecast.backtest(read_feed(spark, data_dir))
+
+
 def _sold_with_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = with_last_disclosed_price(read_feed(spark, data_dir))
     return valuation.sold_with_prices(listings, read_census(spark, data_dir, MEDIAN_METRICS))

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOME = ("property_type", "bedrooms", "bathrooms", "carspaces")
-# Categories are hashed into this many weights, so a model's size does not grow with the data.
-WEIGHTS = 2**16
+# Categories are hashed into several times as many weights, so that few collide, up to a bound.
+WEIGHTS_PER_CATEGORY = 16
+MAX_WEIGHTS = 2**20
 MAX_ITERATIONS = 20
 
 
@@ -28,7 +29,9 @@ class Ridge:
         numbers: Mapping[str, Column],
         shrinkage: float,
     ) -> None:
+        texts = {f"_{name}": F.expr(f"coalesce(lower(trim({name})), '')") for name in categories}
         seen = training.agg(
+            sum(map(F.approx_count_distinct, texts.values())).alias("categories"),
             F.expr("count(*) AS size"),
             F.expr("avg(label) AS mean"),
             F.expr("stddev(label) AS spread"),
@@ -37,10 +40,13 @@ class Ridge:
             *(F.avg(value).alias(f"_{name}") for name, value in numbers.items()),
         ).first()
         self.mean, self.lowest, self.highest = seen.mean, seen.lowest, seen.highest
-        self._inputs = {
-            **{f"_{name}": F.expr(f"coalesce(lower(trim({name})), '')") for name in categories},
-            **{f"_{name}": value - (seen[f"_{name}"] or 0.0) for name, value in numbers.items()},
-        }
+        centred = {f"_{name}": value - (seen[f"_{name}"] or 0.0) for name, value in numbers.items()}
+        self._inputs = texts | centred
+        self._hasher = FeatureHasher(
+            numFeatures=min(WEIGHTS_PER_CATEGORY * (seen.categories + 64), MAX_WEIGHTS),
+            inputCols=list(self._inputs),
+            outputCol="features",
+        )
         self._model = None
         if seen.lowest != seen.highest:
             # Spark penalises the mean squared error of a label that it scales to unit variance.
@@ -58,5 +64,4 @@ class Ridge:
         return self._model.transform(self._with_features(rows)).select(*rows.columns, "prediction")
 
     def _with_features(self, rows: DataFrame) -> DataFrame:
-        hasher = FeatureHasher(numFeatures=WEIGHTS, inputCols=[*self._inputs], outputCol="features")
-        return hasher.transform(rows.withColumns(self._inputs))
+        return self._hasher.transform(rows.withColumns(self._inputs))

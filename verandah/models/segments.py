@@ -27,10 +27,18 @@ def postcode_segments(census: DataFrame, count: int = 8) -> DataFrame:
         return complete.select("postcode", F.lit(0).alias("segment"))
 
     points = VectorAssembler(inputCols=columns, outputCol="figures").transform(complete)
-    scaled = StandardScaler(inputCol="figures", outputCol="features", withMean=True).fit(points).transform(points)
+    scaler = StandardScaler(inputCol="figures", outputCol="features", withMean=True)
+    scaled = scaler.fit(points).transform(points)
     # An unlucky start can leave a segment empty.
     for seed in _SEEDS:
-        kmeans = KMeans(k=count, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="segment")
+        kmeans = KMeans(
+            k=possible,
+            seed=seed,
+            solver="row",
+            maxIter=MAX_ITERATIONS,
+            tol=TOLERANCE,
+            predictionCol="segment",
+        )
         model = kmeans.fit(scaled)
         if sum(size > 0 for size in model.summary.clusterSizes) == possible:
             break

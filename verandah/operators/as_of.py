@@ -26,7 +26,8 @@ def as_of_join(
         F.struct(*update_order).alias("_tie"),
         F.struct(*added).alias("_update"),
     )
-    timeline = facts.withColumn("_is_fact", F.lit(True)).unionByName(known, allowMissingColumns=True)
+    flagged = facts.withColumn("_is_fact", F.lit(True))
+    timeline = flagged.unionByName(known, allowMissingColumns=True)
     carried = in_order(
         materialize(timeline), keys, [at, "_is_fact", "_tie"], _latest=previous(F.col("_update"))
     )

@@ -56,13 +56,16 @@ def _condense(histogram: DataFrame, keys: Sequence[str], tail: int) -> DataFrame
     ranked = in_order(histogram, keys, ["value"], place=sum_before(one), places=total(one))
     block = F.expr(f"IF(place < {tail} OR place >= places - {tail}, place, {tail}) AS block")
     blocks = ranked.groupBy(*keys, "sweeps", block).agg(
-        F.min("value").alias("low"), F.max("value").alias("high"), *moments.totals("value", "copies")
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        *moments.totals("value", weight="copies"),
     )
     summary = F.expr(
-        "struct(low, high, count, mean, coalesce(deviation * deviation * (count - 1), 0) AS squares)"
+        "struct(low, high, count, mean, coalesce(pow(deviation, 2) * (count - 1), 0) AS squares)"
     )
     summarised = moments.with_mean_and_deviation(blocks)
-    return summarised.groupBy(*keys, "sweeps").agg(F.sort_array(F.collect_list(summary)).alias("blocks"))
+    in_one_row = F.sort_array(F.collect_list(summary)).alias("blocks")
+    return summarised.groupBy(*keys, "sweeps").agg(in_one_row)
 
 
 def _sweep_blocks(groups: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
@@ -113,7 +116,7 @@ def _fit(blocks: Column, sigmas: float) -> Column:
     def around(mean: Column) -> Column:
         squares = added(lambda b: b["squares"] + b["count"] * (b["mean"] - mean) ** 2)
         limit = sigmas**2 * squares
-        return F.struct(count.cast("bigint").alias("count"), mean.alias("mean"), limit.alias("limit"))
+        return F.struct(count.cast("long").alias("count"), mean.alias("mean"), limit.alias("limit"))
 
     return let(added(lambda block: block["count"] * block["mean"]) / count, around)
 

@@ -48,13 +48,16 @@ def salted_join(
     return join_on(spread, replicated, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
-def enrich(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def enrich(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Attach a lookup table's columns to the facts. A repeated lookup key multiplies its facts.
 
     The lookup is computed and measured first. Up to `spark.verandah.broadcastBytes` it is
     broadcast, and the facts are not shuffled at all; beyond that, the join is salted.
     """
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(lookup.columns)
+    overhead = _BYTES_PER_FIELD * len(lookup.columns)
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + overhead
     measured = Tally(lookup, size=F.sum(row_bytes))
     stored = materialize(measured.rows)
     limit = int(facts.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))

@@ -19,6 +19,11 @@ class RepeatedKeyError(ValueError):
     """The source of a merge holds a key twice, so it is unclear which row should win."""
 
 
+def high_water_mark(rows: DataFrame, period: str) -> Partition | None:
+    """The newest period among the rows, if any. A `PartitionedTable` finds its own faster."""
+    return rows.agg(F.max(period)).first()[0]
+
+
 def since_high_water(rows: DataFrame, period: str, mark: Partition | None) -> DataFrame:
     """The rows from the mark's period onwards, or all with a period if there is no mark yet.
 

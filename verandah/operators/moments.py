@@ -34,7 +34,9 @@ def totals(value: str, weight: str | None = None) -> list[Column]:
         "sum_high_low": f"{high} * {low}",
         "sum_low_low": f"CAST({low} * {low} AS decimal(18,0))",
     }
-    sums = (f"sum(CAST({term} * {times} AS decimal(38,0))) AS {name}" for name, term in terms.items())
+    sums = (
+        f"sum(CAST({term} * {times} AS decimal(38,0))) AS {name}" for name, term in terms.items()
+    )
     return [F.expr(aggregate) for aggregate in (f"sum({times}) AS count", *sums)]
 
 
@@ -60,10 +62,11 @@ def with_mean_and_deviation(groups: DataFrame) -> DataFrame:
     def product(a: str, b: str) -> str:
         return f"(sum_{a}_{b} - _{a} * sum_{b} - _{b} * sum_{a} + _{a} * _{b} * count)"
 
-    leading = f"try_add(try_multiply({product('high', 'high')}, {BASE}), 2 * {product('high', 'low')})"
-    exact = f"try_add(try_multiply({leading}, {BASE}), {product('low', 'low')})"
+    highs, mixed, lows = product("high", "high"), product("high", "low"), product("low", "low")
+    leading = f"try_add(try_multiply({highs}, {BASE}), 2 * {mixed})"
+    exact = f"try_add(try_multiply({leading}, {BASE}), {lows})"
     # Beyond 38 digits the low parts no longer reach the precision of a double.
-    vast = f"(double({product('high', 'high')}) * {BASE} + 2 * {product('high', 'low')}) * {BASE}"
+    vast = f"(double({highs}) * {BASE} + 2 * {mixed}) * {BASE}"
     squares = f"coalesce(double({exact}), {vast}) - _rest * _rest / count"
     return centred.select(
         *groups.columns,

@@ -18,7 +18,8 @@ def with_row_position(rows: DataFrame, order: Sequence[Column | str], position:
     Each range of the order is numbered by its own task and shifted by the size of the ranges
     before it. The result keeps the order, across its partitions and within each.
     """
-    numbered = materialize(rows.orderBy(*order).withColumn(position, F.monotonically_increasing_id()))
+    ranges = rows.orderBy(*order)
+    numbered = materialize(ranges.withColumn(position, F.monotonically_increasing_id()))
     part = F.shiftright(position, _PLACE_BITS).cast("int")
     sizes = dict(numbered.groupBy(part).count().collect())
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)

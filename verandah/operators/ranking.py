@@ -1,4 +1,4 @@
-"""The first rows of every key.
+"""Reducing every key to its first rows, or to one summary.
 
 Spark applies a limit on `row_number` in each map task as well as after the shuffle, so a key
 sends at most that many rows per task, however many it has.
@@ -19,6 +19,11 @@ def keyed_window(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(F.xxhash64(*keys), *keys)
 
 
+def summarise_by_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """A grouping for aggregates over text or structs, which make Spark sort; see `keyed_window`."""
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
 ) -> DataFrame:

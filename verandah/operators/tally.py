@@ -1,6 +1,7 @@
 """Counting rows while a job writes them, instead of reading the input again."""
 
 import logging
+from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
@@ -9,9 +10,13 @@ log = logging.getLogger(__name__)
 
 
 class Tally:
-    """Aggregates that are computed as a side effect of the first action on `rows`."""
+    """Aggregates that are computed as a side effect of the first action on `rows`.
 
-    def __init__(self, rows: DataFrame, **aggregates: Column) -> None:
+    `faults` names those that count something unwanted.
+    """
+
+    def __init__(self, rows: DataFrame, faults: Sequence[str] = (), **aggregates: Column) -> None:
+        self._faults = faults
         self._unobserved = rows
         self._aggregates = [value.alias(name) for name, value in aggregates.items()]
         self._observation = Observation()
@@ -26,9 +31,9 @@ class Tally:
         # Adaptive execution discards a stage that yields no rows, and its observations with it.
         return observed or self._unobserved.agg(*self._aggregates).first().asDict()
 
-    def report(self, job: str, faults: tuple[str, ...] = ()) -> dict[str, int]:
-        """Log and return the result; as a warning if one of the `faults` counts is above zero."""
+    def report(self, job: str) -> dict[str, int]:
+        """Log and return the result; as a warning if there were faults."""
         counts = self.result()
-        level = logging.WARNING if any(counts[name] for name in faults) else logging.INFO
+        level = logging.WARNING if any(counts[name] for name in self._faults) else logging.INFO
         log.log(level, "%s: %s", job, ", ".join(f"{name}={n}" for name, n in counts.items()))
         return counts

@@ -70,7 +70,10 @@ def performance_from_totals(totals: DataFrame) -> DataFrame:
     """`property_performance` from each group's `moments.TOTALS`."""
     return _labelled(
         moments.with_mean_and_deviation(totals).selectExpr(
-            *PERFORMANCE_KEY, "round(mean) AS average_price", "round(deviation) AS std_price", "count"
+            *PERFORMANCE_KEY,
+            "round(mean) AS average_price",
+            "round(deviation) AS std_price",
+            "count",
         )
     )
 

@@ -58,7 +58,8 @@ class PerformanceMart:
         versions = materialize(paired.withColumn("new", F.greatest("old", "new")))
 
         if batch_id not in self.ledger.partitions():
-            self.ledger.replace_partitions(_effect(versions).withColumn("batch_id", F.lit(batch_id)))
+            entry = _effect(versions).withColumn("batch_id", F.lit(batch_id))
+            self.ledger.replace_partitions(entry)
         self.counted.replace_partitions(versions.select(*HISTORY_KEY, "new.*"))
 
         totals = self.ledger.read().groupBy(*gold.PERFORMANCE_KEY).agg(*moments.added_totals())

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from verandah import schemas
 from verandah.listings.history import HISTORY_KEY, SIGHTING_ORDER, with_numeric_agency
 from verandah.operators.joins import join_on
-from verandah.operators.merge import merge_with_actions, partitions_of
+from verandah.operators.merge import high_water_mark, merge_with_actions, partitions_of
+from verandah.operators.ranking import summarise_by_key
+from verandah.operators.shaping import flatten_struct
 from verandah.plans.silver import pending_listings
 from verandah.sources.scratch import materialize
 from verandah.sources.tables import PartitionedTable
@@ -43,13 +45,10 @@ def repair(silver: PartitionedTable) -> DataFrame:
     Returns the surviving rows, each with the number of `removed_rows` that shared its key.
     """
     values = [name for name in silver.schema.names if name not in HISTORY_KEY]
-    by_key = silver.read().groupBy(*HISTORY_KEY)
-    survivors = materialize(
-        by_key.agg(
-            F.max_by(F.struct(*values), F.struct(*SIGHTING_ORDER)).alias("row"),
-            (F.count("*") - 1).alias("removed_rows"),
-        ).select(*HISTORY_KEY, "row.*", "removed_rows")
-    )
+    current = F.max_by(F.struct(*values), F.struct(*SIGHTING_ORDER)).alias("row")
+    removed = (F.count("*") - 1).alias("removed_rows")
+    per_key = summarise_by_key(silver.read(), HISTORY_KEY, current, removed)
+    survivors = materialize(flatten_struct(per_key, "row"))
     if affected := partitions_of(survivors.where("removed_rows > 0"), silver):
         silver.replace_partitions(survivors.where(F.col(silver.partition_by).isin(*affected)))
     return survivors
@@ -62,8 +61,8 @@ def reconcile(stored: DataFrame, history: DataFrame) -> DataFrame:
     `repeated` (stored more than once) and `changed` (a listing field differs).
     """
     fields = F.struct(*(name for name in schemas.LISTING_FIELDS if name not in HISTORY_KEY))
-    have = stored.groupBy(*HISTORY_KEY).agg(
-        F.count("*").alias("stored_rows"), F.any_value(fields).alias("have")
+    have = summarise_by_key(
+        stored, HISTORY_KEY, F.count("*").alias("stored_rows"), F.any_value(fields).alias("have")
     )
     want = with_numeric_agency(history).select(*HISTORY_KEY, fields.alias("want"))
     compared = join_on(have, want, HISTORY_KEY, "full", nulls_match=True).selectExpr(
@@ -75,3 +74,18 @@ def reconcile(stored: DataFrame, history: DataFrame) -> DataFrame:
         "coalesce(stored_rows, 0) AS stored_rows",
     )
     return compared.where(F.isnotnull("status"))
+
+
+def drift_by_week(stored: DataFrame, history: DataFrame) -> DataFrame:
+    """`reconcile` counted per week, and whether only a backfill would bring the week in line.
+
+    The next incremental load adds and updates rows from silver's newest week onwards. It does
+    not reach earlier weeks, and it removes nothing.
+    """
+    mark = high_water_mark(stored, "week_start")
+    statuses = ("missing", "changed", "repeated", "extra")
+    counts = (F.expr(f"count_if(status = '{status}') AS {status}_keys") for status in statuses)
+    weeks = reconcile(stored, history).groupBy("week_start").agg(*counts)
+    passed_over = F.lit(False) if mark is None else F.col("week_start") < mark
+    surplus = F.expr("repeated_keys + extra_keys > 0")
+    return weeks.withColumn("needs_backfill", passed_over | surplus)

@@ -25,7 +25,7 @@ from verandah.plans.incremental_mart import PerformanceMart
 from verandah.plans.warehouse import LISTINGS, Warehouse
 from verandah.session import side_by_side
 from verandah.sources import replay
-from verandah.sources.captures import read_capture, read_feed
+from verandah.sources.captures import read_capture, read_documents, read_feed
 from verandah.sources.landing import PAYLOAD, LandingZone, land_append, scan_lines
 from verandah.sources.scratch import materialize, scratch_path
 from verandah.sources.tables import PartitionedTable
@@ -59,11 +59,15 @@ def sync_listings(
 ) -> DataFrame:
     """Land the listing responses in several syncs and return the records then in the folder."""
     folder = scratch_path(spark, "listings-landing")
-    responses = read_capture(spark, data_dir, "listing_responses")
+    responses = read_documents(spark, data_dir, "listing_responses")
     for delivery in replay.deliveries(responses, "fetched_at", cuts):
         sync.sync_listings(delivery, folder)
     return readable_records(parse_lines(scan_lines(spark, folder))).selectExpr(
-        "record_id AS response_id", "element_index", "city", "execution_time", *schemas.LISTING_FIELDS
+        "record_id AS response_id",
+        "element_index",
+        "city",
+        "execution_time",
+        *schemas.LISTING_FIELDS,
     )
 
 
@@ -72,7 +76,7 @@ def sync_census(
 ) -> DataFrame:
     """Land the census responses in several syncs and return each metric's landed line."""
     folder = scratch_path(spark, "census-landing")
-    responses = read_capture(spark, data_dir, "census_responses")
+    responses = read_documents(spark, data_dir, "census_responses")
     for delivery in replay.deliveries(responses, "fetched_at", cuts):
         sync.sync_census(delivery, folder)
     lines = scan_lines(spark, folder).selectExpr(
@@ -150,8 +154,16 @@ def reconcile_listing_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.reconcile(read_store(spark, data_dir), read_history(spark, data_dir))
 
 
+def silver_drift_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weeks in which an existing silver table is wrong, and which of them need a backfill."""
+    return maintenance.drift_by_week(read_store(spark, data_dir), read_history(spark, data_dir))
+
+
 def backfill_weeks(
-    spark: SparkSession, data_dir: str, first: date = date(2023, 1, 2), last: date = date(2023, 3, 27)
+    spark: SparkSession,
+    data_dir: str,
+    first: date = date(2023, 1, 2),
+    last: date = date(2023, 3, 27),
 ) -> DataFrame:
     """Rebuild a range of weeks in an existing silver table from the feed."""
     table = _adopted_store(spark, data_dir)
@@ -162,7 +174,8 @@ def backfill_weeks(
 
 def reset_slim_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset silver listings to the narrow 17-column layout and reload it."""
-    return silver.reset_slim_listings(read_history(spark, data_dir), Warehouse.scratch(spark)).read()
+    slim = silver.reset_slim_listings(read_history(spark, data_dir), Warehouse.scratch(spark))
+    return slim.read()
 
 
 def silver_census_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +185,8 @@ def silver_census_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(
         warehouse.table("silver", name)
         .read()
-        .selectExpr(f"'{name}' AS table_name", "state", "state_abbr", "postcode", f"{name} AS value")
+        .selectExpr(f"'{name}' AS table_name", "*")
+        .withColumnRenamed(name, "value")
         for name in (metric.silver_table for metric in METRICS)
     )
 
@@ -223,7 +237,8 @@ def incremental_property_performance(
 ) -> DataFrame:
     """Keep the property performance mart current from each delivery's changes alone."""
     mart = PerformanceMart(Warehouse.scratch(spark))
-    for batch_id, batch in enumerate(replay.deliveries(read_feed(spark, data_dir), "landed_at", cuts)):
+    batches = replay.deliveries(read_feed(spark, data_dir), "landed_at", cuts)
+    for batch_id, batch in enumerate(batches):
         mart.apply(batch, batch_id)
     return mart.read()
 
@@ -269,8 +284,8 @@ def daily_run_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole daily run, from both services' responses to the property details mart."""
     warehouse = Warehouse.scratch(spark)
     refresh.daily_run(
-        read_capture(spark, data_dir, "listing_responses"),
-        read_capture(spark, data_dir, "census_responses"),
+        read_documents(spark, data_dir, "listing_responses"),
+        read_documents(spark, data_dir, "census_responses"),
         LandingZone(scratch_path(spark, "landing")),
         warehouse,
     )
@@ -280,7 +295,7 @@ def daily_run_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_over_views(
     spark: SparkSession, data_dir: str, statement: str = HIGH_RENT_OFFER
 ) -> DataFrame:
-    """Answer SQL over `listing_history` and `census_rows`; by default, what high-rent areas offer."""
+    """Answer SQL over `listing_history` and `census_rows`; by default, on high-rent areas."""
     return views.sql_over_views(
         spark,
         statement,
@@ -296,7 +311,7 @@ def sorted_listing_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _listings_landing(spark: SparkSession, data_dir: str) -> str:
     folder = scratch_path(spark, "listings-landing")
-    land_append(read_capture(spark, data_dir, "listing_lines"), folder)
+    land_append(read_documents(spark, data_dir, "listing_lines"), folder)
     return folder
 
 

@@ -25,7 +25,8 @@ def refresh_silver(listings: str | DataFrame, census_folder: str, warehouse: War
             bronze.load_listing_files(listings, warehouse)
         else:
             bronze.load_listing_records(listings, warehouse)
-        silver.load_listings(warehouse.table("bronze", LISTINGS).read(), warehouse.silver_listings())
+        history = warehouse.table("bronze", LISTINGS).read()
+        silver.load_listings(history, warehouse.silver_listings())
 
     def census_branch() -> None:
         bronze.load_census_files(census_folder, warehouse)

@@ -26,12 +26,13 @@ def sync_listings(
     """
     tally = Tally(
         parse_responses(responses),
+        faults=["not_an_array", "unknown_city"],
         responses=F.count("*"),
         not_an_array=F.count_if(F.isnull("elements")),
         unknown_city=F.count_if(~F.trim("city").isin(*cities)),
     )
     land_append(ingest_array_responses(tally.rows), folder)
-    return tally.report("listings sync", faults=("not_an_array", "unknown_city"))
+    return tally.report("listings sync")
 
 
 def ingest_document_responses(messages: DataFrame) -> DataFrame:
@@ -52,8 +53,9 @@ def sync_census(responses: DataFrame, folder: str) -> dict[str, int]:
     """
     tally = Tally(
         responses.withColumn("is_message", once(is_message(F.col("body")))),
+        faults=["not_a_message"],
         responses=F.count("*"),
         not_a_message=F.count_if(~F.col("is_message")),
     )
     land_overwrite(ingest_document_responses(tally.rows.where("is_message")), folder, by="metric")
-    return tally.report("census sync", faults=("not_a_message",))
+    return tally.report("census sync")

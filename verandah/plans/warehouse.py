@@ -35,7 +35,8 @@ class Warehouse:
 
     def silver_listings(self, period: str = "week_start") -> PartitionedTable:
         """The one table that is merged into instead of replaced, with a partition per period."""
-        return PartitionedTable(self.spark, *self._location("silver", LISTINGS), partition_by=period)
+        location = self._location("silver", LISTINGS)
+        return PartitionedTable(self.spark, *location, partition_by=period)
 
     def tables(self) -> dict[tuple[str, str], Table]:
         """All tables, by layer and name."""

@@ -6,18 +6,19 @@ from pyspark.sql import functions as F
 from verandah.codes import AGE, MEDIAN_METRICS
 from verandah.functions.dates import period_start, seconds_between
 from verandah.functions.text import folded, matches, non_blank
-from verandah.listings.history import HISTORY_KEY, URL, weekly_history, with_history_columns
+from verandah.listings.history import HISTORY_KEY, URL, weekly_history, with_week
 from verandah.operators.joins import enrich
 from verandah.operators.shaping import require_not_null
 
 
 def row_count_audit(records: DataFrame) -> DataFrame:
     """Per week, how many rows landed and how many bronze dropped, superseded and kept."""
+    kept_key = F.when(F.isnotnull("postcode"), F.struct(URL, "result"))
     weeks = records.groupBy(period_start("execution_time", "week").alias("week_start")).agg(
         F.count("*").alias("landed_rows"),
         F.count_distinct("record_id").alias("distinct_records"),
         F.count("postcode").alias("rows_with_postcode"),
-        F.count_distinct(F.when(F.isnotnull("postcode"), F.struct(URL, "result"))).alias("kept_rows"),
+        F.count_distinct(kept_key).alias("kept_rows"),
     )
     return weeks.selectExpr(
         "*",
@@ -32,7 +33,8 @@ def text_column_profile(rows: DataFrame) -> DataFrame:
     values = rows.unpivot([], names, "column_name", "value").groupBy("column_name", "value").count()
     # A weightless row per column, so that an empty table is profiled too.
     every_column = rows.sparkSession.sql(
-        "SELECT explode(:names) AS column_name, string(NULL) AS value, 0L AS count", {"names": F.lit(names)}
+        "SELECT explode(:names) AS column_name, string(NULL) AS value, 0L AS count",
+        {"names": F.lit(names)},
     )
     return (
         values.unionByName(every_column)
@@ -54,15 +56,17 @@ def late_rows(records: DataFrame) -> DataFrame:
 
     `would_win` tells whether the record belongs in the history, so that silver is wrong without it.
     """
-    located = with_history_columns(require_not_null(records, "postcode"))
+    located = with_week(require_not_null(records, "postcode"))
     landed = located.withColumn("landed_on", F.to_date("landed_at"))
     # This window has one row per calendar day.
     earlier_days = Window.orderBy("landed_on").rowsBetween(Window.unboundedPreceding, -1)
-    marks = landed.groupBy("landed_on").agg(F.max(F.max("week_start")).over(earlier_days).alias("mark"))
+    days = landed.groupBy("landed_on").agg(F.max("week_start").alias("newest"))
+    marks = days.select("landed_on", F.max("newest").over(earlier_days).alias("mark"))
     late = (
         enrich(landed, marks, ["landed_on"], "inner")
         .where("week_start < mark")
-        .selectExpr("record_id", *HISTORY_KEY, "mark", "datediff(landed_on, execution_time) AS days_late")
+        .withColumn("days_late", F.datediff("landed_on", "execution_time"))
+        .select("record_id", *HISTORY_KEY, "mark", "days_late")
         .distinct()
     )
     winners = weekly_history(records).select("record_id", F.lit(True).alias("would_win"))
@@ -89,7 +93,9 @@ def daily_sync_health(records: DataFrame) -> DataFrame:
     return calendar.selectExpr(
         "city",
         "date_add(day, gap) AS fetch_date",
-        *(f"IF(gap = 0, {name}, 0) AS {name}" for name in ("fetch_count", "record_count", "redelivered")),
+        "IF(gap = 0, fetch_count, 0) AS fetch_count",
+        "IF(gap = 0, record_count, 0) AS record_count",
+        "IF(gap = 0, redelivered, 0) AS redelivered",
         "IF(gap = 0, delay, NULL) AS max_delay_seconds",
         "gap AS days_since_fetch",
     )

@@ -1,10 +1,14 @@
-"""Checks of the landed listing lines."""
+"""Checks of captured responses and of the landing folders."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from verandah.census.messages import catalogue, parse_cube
+from verandah.codes import KNOWN_CITIES, METRICS
 from verandah.functions import json_text
-from verandah.listings.records import DECLARED_MEMBERS, parse_lines
+from verandah.listings.records import DECLARED_MEMBERS, parse_lines, parse_responses
+from verandah.operators.joins import enrich
+from verandah.operators.ranking import first_record_per_source
 from verandah.sources.landing import PAYLOAD
 
 
@@ -31,3 +35,43 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
                 WHEN execution_time IS NULL THEN 'bad_time' END AS reason""",
     )
     return judged.where(F.isnotnull("reason"))
+
+
+def listing_response_audit(responses: DataFrame) -> DataFrame:
+    """What a sync makes of each response: its `status`, and the elements it lands and skips."""
+    flagged = responses.withColumns(
+        {"answered": F.isnotnull("body"), "known_city": F.trim("city").isin(*KNOWN_CITIES)}
+    )
+    return parse_responses(flagged).selectExpr(
+        "response_id",
+        "city",
+        "fetched_at",
+        "known_city",
+        """CASE WHEN NOT answered THEN 'no_answer'
+                WHEN elements IS NULL THEN 'not_an_array'
+                WHEN array_size(elements) = 0 THEN 'empty'
+                ELSE 'usable' END AS status""",
+        "coalesce(array_size(array_compact(elements)), 0) AS record_count",
+        "coalesce(array_size(filter(elements, e -> e IS NULL)), 0) AS skipped_count",
+    )
+
+
+def census_landing_inventory(lines: DataFrame) -> DataFrame:
+    """Each landed census file with what it holds, and its `role`.
+
+    Of a metric's files the warehouse reads only the `current` one, so a `leftover` that sorts
+    after it is ignored even if it is newer. Files of other metrics are `unused`.
+    """
+    files = catalogue(parse_cube(lines, "line", member=PAYLOAD)).groupBy("metric", "file_path")
+    contents = files.agg(
+        F.count("*").alias("line_count"),
+        F.count_if("is_message").alias("message_count"),
+        F.zeroifnull(F.sum("observation_count")).alias("observation_count"),
+    )
+    first = first_record_per_source(lines, "metric").selectExpr("metric", "file_path AS first_file")
+    role = (
+        F.when(~F.col("metric").isin([metric.name for metric in METRICS]), "unused")
+        .when(F.expr("file_path = first_file"), "current")
+        .otherwise("leftover")
+    )
+    return enrich(contents, first, ["metric"]).select(*contents.columns, role.alias("role"))

@@ -8,23 +8,34 @@ from verandah.listings.history import URL
 from verandah.listings.inputs import read_history
 from verandah.operators.shaping import reject_unknown_values
 from verandah.quality import feed_checks, landing_checks
-from verandah.sources.captures import read_capture, read_feed
+from verandah.sources.captures import read_capture, read_documents, read_feed
 from verandah.sources.scratch import scratch_path
 from verandah.sources.tables import store
 
 
 def infer_landing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that landed payloads really hold, and which of them are declared."""
-    return landing_checks.observed_schema(read_capture(spark, data_dir, "listing_lines"))
+    return landing_checks.observed_schema(read_documents(spark, data_dir, "listing_lines"))
 
 
 def quarantine_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every landed line that cannot reach silver in a quarantine table, with the reason."""
-    rejected = landing_checks.rejected_lines(read_capture(spark, data_dir, "listing_lines"))
+    rejected = landing_checks.rejected_lines(read_documents(spark, data_dir, "listing_lines"))
     rows = rejected.select("line_id", "file_path", "reason", "line")
     return store(rows, scratch_path(spark, "quarantine"))
 
 
+def listing_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each captured listing response: whether it is usable and how many records it lands."""
+    responses = read_documents(spark, data_dir, "listing_responses")
+    return landing_checks.listing_response_audit(responses)
+
+
+def census_landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed census file: what it holds, and whether the warehouse reads it."""
+    return landing_checks.census_landing_inventory(read_capture(spark, data_dir, "census_landing"))
+
+
 def reject_unknown_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that were requested for a city outside the allow-list; none if all is well."""
     offenders = reject_unknown_values(read_feed(spark, data_dir), "city", KNOWN_CITIES)

@@ -11,6 +11,18 @@ def read_capture(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.CAPTURES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A capture of JSON texts, in at least one partition per core.
+
+    JSON compresses so well that a capture worth many cores of parsing may fit in one file split.
+    """
+    documents = read_capture(spark, data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    if documents.rdd.getNumPartitions() >= cores:
+        return documents
+    return documents.repartition(cores, documents.columns[0])
+
+
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing feed as flat records, one per listing, fetch and delivery."""
     return flatten_struct(read_capture(spark, data_dir, "listing_feed"), "geo_location")

@@ -24,6 +24,12 @@ def qualified(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings under which Spark lists many folders in one wave of tasks, not in a task each."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+
+
 def _locate(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

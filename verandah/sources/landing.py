@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 from verandah import schemas
 from verandah.functions.dates import as_instant
 from verandah.operators.shaping import empty_frame, stack
-from verandah.sources.folders import folder_entries
+from verandah.session import temporary_settings
+from verandah.sources.folders import folder_entries, folder_exists, listing_settings
 
 PAYLOAD = "payload"
 
@@ -68,11 +69,14 @@ def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """`scan_lines` as a stream that reads each file once."""
-    return _as_lines(spark.readStream.options(**_FILES).text(folder))
+    with temporary_settings(spark, listing_settings(spark)):
+        return _as_lines(spark.readStream.options(**_FILES).text(folder))
 
 
 def scan_metric_lines(spark: SparkSession, folder: str, metrics: Sequence[str]) -> DataFrame:
-    """The lines of each metric's subfolder, named `<metric>` or `metric=<metric>`, if it has one."""
+    """The lines in the metrics' subfolders, which are named `<metric>` or `metric=<metric>`."""
+    if not folder_exists(spark, folder):
+        raise FileNotFoundError(f"there is no landing folder {folder}")
     found = [
         scan_lines(spark, f"{folder}/{entry}").withColumn("metric", F.lit(metric))
         for entry in folder_entries(spark, folder)

@@ -141,7 +141,6 @@ class PartitionedTable(Table):
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the unnamed table at `path` with the rows, and read it back."""
-    table = Table(rows.sparkSession, path, rows.schema)
-    table.replace(rows)
-    return table.read()
+    """Write the rows as a new table at `path`, which must not exist yet, and read it back."""
+    rows.write.parquet(path)
+    return Table(rows.sparkSession, path, rows.schema).read()

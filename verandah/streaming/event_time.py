@@ -13,13 +13,13 @@ from verandah import schemas
 from verandah.functions.dates import as_instant, as_utc_reading, midnight
 from verandah.functions.text import folded
 from verandah.listings.history import URL, is_sold
+from verandah.operators.joins import enrich
 from verandah.operators.merge import merge_newest
 from verandah.operators.moments import exact_mean
 from verandah.operators.ranking import top_per_key
 from verandah.operators.sequences import in_order, previous
 from verandah.operators.shaping import require_not_null
 from verandah.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, TEXT, TIME
-from verandah.session import temporary_settings
 from verandah.sources.scratch import materialize
 from verandah.sources.tables import PartitionedTable
 from verandah.streaming.runner import append_to_folder, for_each_batch, table_by_batch
@@ -81,8 +81,6 @@ class ListingSpells:
     """Each listing's spells on the market. A spell ends once `QUIET` passes without a sighting."""
 
     QUIET = timedelta(hours=240)
-    # Merging sessions before the shuffle keeps a much-sighted listing from flooding one task.
-    _SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -97,14 +95,14 @@ class ListingSpells:
             .groupBy(URL, spell)
             .agg(F.count("*").alias("count"), F.max("price").alias("max"))
         )
-        with temporary_settings(self.spark, self._SETTINGS):
-            append_to_folder(self._described(spells), self.checkpoint, self.closed)
+        append_to_folder(self._described(spells), self.checkpoint, self.closed)
 
     def read(self) -> DataFrame:
         """The closed spells, and the open ones as they stand in the stream's state."""
         state = self.spark.read.format("statestore").load(self.checkpoint)
         still_open = self._described(state.select("value.*"))
-        return self.spark.read.schema(still_open.schema).parquet(self.closed).unionByName(still_open)
+        closed = self.spark.read.schema(still_open.schema).parquet(self.closed)
+        return closed.unionByName(still_open)
 
     def _described(self, sessions: DataFrame) -> DataFrame:
         return sessions.select(
@@ -160,7 +158,7 @@ class SoldAfterFailing:
                 "sold_price": F.col("price"),
             }
         )
-        self.moments.replace_partition(batch_id, self._per_moment(sightings))
+        self.moments.replace_partition(batch_id, _per_moment(sightings))
         arrived = self.moments.read_partitions([batch_id])
         first_day = arrived.select(F.min(F.to_date("execution_time"))).first()[0]
         if first_day is None:
@@ -168,26 +166,28 @@ class SoldAfterFailing:
 
         since = midnight(first_day) - self.PATIENCE
         recent = self.moments.read().where(F.col("execution_time") >= since)
-        listings = materialize(arrived.select(URL).distinct())
-        timeline = materialize(self._per_moment(recent.join(listings, URL, "semi")))
+        concerned = enrich(recent, arrived.select(URL).distinct(), [URL], "semi")
+        timeline = materialize(_per_moment(concerned))
         last_unsold = previous(F.when(F.col("unsold"), F.col("execution_time")))
         paired = in_order(timeline, [URL], ["execution_time"], unsold_at=last_unsold)
-        matched = require_not_null(paired, "sold_record").withColumnRenamed("execution_time", "sold_at")
-        in_time = matched.where(F.expr("sold_at - unsold_at") <= self.PATIENCE)
-        self.matches.replace_partition(batch_id, self._first(in_time))
+        sold = require_not_null(paired, "sold_record").selectExpr("*", "execution_time AS sold_at")
+        in_time = sold.where(F.expr("sold_at - unsold_at") <= self.PATIENCE)
+        self.matches.replace_partition(batch_id, _first_matches(in_time))
 
     def read(self) -> DataFrame:
         """One row per listing: its first matching sale and the last failure before that."""
-        return self._first(self.matches.read_or_empty()).select(URL, "unsold_at", "sold_at", "sold_price")
-
-    @staticmethod
-    def _per_moment(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(URL, "execution_time").agg(
-            F.bool_or("unsold").alias("unsold"),
-            F.min("sold_record").alias("sold_record"),
-            F.min_by("sold_price", "sold_record").alias("sold_price"),
-        )
+        first = _first_matches(self.matches.read_or_empty())
+        return first.select(URL, "unsold_at", "sold_at", "sold_price")
+
+
+def _per_moment(rows: DataFrame) -> DataFrame:
+    """Per listing and fetch, whether it was reported unsold, and its first report as sold."""
+    return rows.groupBy(URL, "execution_time").agg(
+        F.bool_or("unsold").alias("unsold"),
+        F.min("sold_record").alias("sold_record"),
+        F.min_by("sold_price", "sold_record").alias("sold_price"),
+    )
+
 
-    @staticmethod
-    def _first(matches: DataFrame) -> DataFrame:
-        return top_per_key(matches, [URL], ["sold_at", "sold_record", F.desc("unsold_at")], 1, "_rank")
+def _first_matches(matches: DataFrame) -> DataFrame:
+    return top_per_key(matches, [URL], ["sold_at", "sold_record", F.desc("unsold_at")], 1, "_rank")

@@ -63,14 +63,18 @@ def stream_current_listings(
     return job.read()
 
 
-def stream_city_activity(spark: SparkSession, data_dir: str, cuts: Sequence[date] = CUTS) -> DataFrame:
+def stream_city_activity(
+    spark: SparkSession, data_dir: str, cuts: Sequence[date] = CUTS
+) -> DataFrame:
     """Count each city's records and sales in sliding 14-day windows."""
     job = CityActivity(spark, scratch_path(spark, "city-activity"))
     _replay(read_feed(spark, data_dir).select(*_SIGHTING, "city"), "landed_at", cuts, job.catch_up)
     return job.read()
 
 
-def stream_listing_spells(spark: SparkSession, data_dir: str, cuts: Sequence[date] = CUTS) -> DataFrame:
+def stream_listing_spells(
+    spark: SparkSession, data_dir: str, cuts: Sequence[date] = CUTS
+) -> DataFrame:
     """Split each listing's sightings into spells that end after ten quiet days."""
     job = ListingSpells(spark, scratch_path(spark, "listing-spells"))
     _replay(read_feed(spark, data_dir).select(*_SIGHTING, URL), "landed_at", cuts, job.catch_up)
@@ -98,7 +102,9 @@ def stream_census_enrichment(
     return job.read()
 
 
-def stream_census_figures(spark: SparkSession, data_dir: str, cuts: Sequence[date] = CUTS) -> DataFrame:
+def stream_census_figures(
+    spark: SparkSession, data_dir: str, cuts: Sequence[date] = CUTS
+) -> DataFrame:
     """Decode census responses as they arrive and keep each cell's newest figure."""
     job = CensusFigures(spark, scratch_path(spark, "census-figures"))
     _replay(read_capture(spark, data_dir, "census_responses"), "fetched_at", cuts, job.catch_up)

@@ -25,7 +25,9 @@ class LandingRouter:
             execution_time=TIME,
             **schemas.LISTING_FIELDS,
         )
-        self.rejects = table_by_batch(spark, f"{folder}/rejects", file_path=TEXT, fault=TEXT, line=TEXT)
+        self.rejects = table_by_batch(
+            spark, f"{folder}/rejects", file_path=TEXT, fault=TEXT, line=TEXT
+        )
         self.checkpoint = f"{folder}/checkpoint"
 
     def catch_up(self, lines: DataFrame) -> None:

@@ -7,21 +7,35 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from verandah import schemas
+from verandah.session import temporary_settings
+from verandah.sources.folders import listing_settings
 from verandah.sources.tables import PartitionedTable
 
 BATCH_ID = "batch_id"
 
+_SETTINGS = {
+    # Expired state can wait for the next run's data; a batch of its own would double every run.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Merging sessions before the shuffle keeps a key with many rows from flooding one task.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+
 
 def for_each_batch(
-    stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None], mode: str = "append"
+    stream: DataFrame,
+    checkpoint: str,
+    apply: Callable[[DataFrame, int], None],
+    mode: str = "append",
 ) -> None:
     """Hand each new batch and its id to `apply`, which sees a batch again after a failure."""
-    _catch_up(stream.writeStream.outputMode(mode).foreachBatch(apply), checkpoint)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(apply)
+    _catch_up(stream.sparkSession, writer, checkpoint)
 
 
 def append_to_folder(stream: DataFrame, checkpoint: str, folder: str) -> None:
     """Append the stream's new rows to a Parquet folder, exactly once."""
-    _catch_up(stream.writeStream.format("parquet").option("path", folder), checkpoint)
+    writer = stream.writeStream.format("parquet").option("path", folder)
+    _catch_up(stream.sparkSession, writer, checkpoint)
 
 
 def table_by_batch(spark: SparkSession, path: str, **columns: T.DataType) -> PartitionedTable:
@@ -30,6 +44,8 @@ def table_by_batch(spark: SparkSession, path: str, **columns: T.DataType) -> Par
     return PartitionedTable(spark, path, schema, partition_by=BATCH_ID)
 
 
-def _catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+    # A query copies the session's settings when it starts.
+    with temporary_settings(spark, _SETTINGS | listing_settings(spark)):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()

@@ -1,15 +1,21 @@
 """Streams that keep a table current. No row is too late for them, and order does not matter."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verandah import schemas
 from verandah.census import decoding, figures
 from verandah.census.messages import parse_cube
-from verandah.listings.history import HISTORY_KEY, SIGHTING_ORDER, URL, weekly_history, with_numeric_agency
+from verandah.listings.history import (
+    HISTORY_KEY,
+    SIGHTING_ORDER,
+    URL,
+    weekly_history,
+    with_numeric_agency,
+)
 from verandah.operators.merge import merge_newest, partitions_of
+from verandah.operators.ranking import summarise_by_key
 from verandah.operators.shaping import require_not_null
-from verandah.operators.tally import Tally
 from verandah.schemas import DOUBLE, LONG, TEXT, TIME
 from verandah.sources.scratch import materialize
 from verandah.sources.tables import PartitionedTable
@@ -30,7 +36,7 @@ class SilverListings:
 
     def apply(self, records: DataFrame, batch_id: int) -> None:
         """Merge one batch, rewriting only its weeks. A late row never replaces a newer one."""
-        listings = with_numeric_agency(weekly_history(records))
+        listings = with_numeric_agency(weekly_history(require_not_null(records, "execution_time")))
         merge_newest(self.table, listings, HISTORY_KEY, SIGHTING_ORDER)
 
     def read(self) -> DataFrame:
@@ -45,7 +51,13 @@ class CurrentListings:
     a few weeks, so a batch rewrites recent partitions and spares the rest.
     """
 
-    _STATE = {"last_seen": TIME, "state_record": LONG, "result": TEXT, "postcode": TEXT, "agency_name": TEXT}
+    _STATE = {
+        "last_seen": TIME,
+        "state_record": LONG,
+        "result": TEXT,
+        "postcode": TEXT,
+        "agency_name": TEXT,
+    }
     _PRICE = {"price_seen_at": TIME, "price_record": LONG, "last_known_price": LONG}
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -91,7 +103,9 @@ class CurrentListings:
 
     def _summarise(self, rows: DataFrame) -> DataFrame:
         """Reduce summaries of a listing to one. Both structs begin with their sighting order."""
-        listings = rows.groupBy(F.xxhash64(URL), URL).agg(
+        listings = summarise_by_key(
+            rows,
+            [URL],
             F.min("first_seen").alias("first_seen"),
             F.max(F.struct(*self._STATE)).alias("state"),
             F.max(F.struct(*self._PRICE)).alias("price"),
@@ -111,7 +125,8 @@ class CensusFigures:
             fetched_at=TIME,
             metric_hash=LONG,
         )
-        self.table = PartitionedTable(spark, f"{folder}/figures", schema, partition_by="metric_hash")
+        path = f"{folder}/figures"
+        self.table = PartitionedTable(spark, path, schema, partition_by="metric_hash")
         self.checkpoint = f"{folder}/checkpoint"
 
     def catch_up(self, responses: DataFrame) -> None:
@@ -120,15 +135,11 @@ class CensusFigures:
 
     def apply(self, responses: DataFrame, batch_id: int) -> None:
         """Merge one batch, rewriting only its metrics, and log what could not be decoded."""
-        tally = Tally(decoding.decode_by_name(parse_cube(responses, "body")), **decoding.fault_counts())
-        cells = figures.response_figures(tally.rows).withColumn("metric_hash", _metric_hash())
+        tally = decoding.fault_tally(decoding.decode_by_name(parse_cube(responses, "body")))
+        cells = figures.response_figures(tally.rows).withColumn("metric_hash", F.crc32("metric"))
         merge_newest(self.table, cells, figures.CELL, figures.RESPONSE_ORDER)
-        tally.report(f"census batch {batch_id}", faults=decoding.MESSAGE_FAULTS + decoding.KEY_FAULTS)
+        tally.report(f"census batch {batch_id}")
 
     def read(self) -> DataFrame:
         """One row per cell."""
         return self.table.read_or_empty().drop("metric_hash")
-
-
-def _metric_hash() -> Column:
-    return F.crc32("metric")
