@@ -5,18 +5,20 @@ Three things keep the work close to linear instead:
 
 * Sales of one kind, place and day (a *spot*) have the same comparables, so they search once, and
   only their first few URLs can be anyone's comparable.
-* The search starts at a radius that suits the density, and widens only for spots that have not
-  found enough yet.
+* A spot in a crowded area starts with a small radius on a fine grid, and searches further only
+  if it has not found enough.
 * A spot is joined only to those days of the grid cells around it that fall in its period.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verandah.functions import geo
 from verandah.listings.history import URL
 from verandah.operators.joins import enrich, salted_join
-from verandah.operators.ranking import top_per_key
+from verandah.operators.ranking import summarise_by_key, top_per_key
 from verandah.operators.shaping import require_not_null, stack
 from verandah.sources.scratch import materialize
 
@@ -24,8 +26,7 @@ CELL_MATES = 64
 _RADIUS_STEP = 4
 
 _KIND = ["property_type", "bedrooms"]
-_SPOT = [*_KIND, *geo.AXES, "day"]
-_CELL = [*_KIND, *(f"cell_{axis}" for axis in geo.AXES)]
+_SPOT = [*geo.AXES, *_KIND, "day"]
 
 
 def nearest_comparables(
@@ -38,7 +39,7 @@ def nearest_comparables(
     """Each sale's `count` nearest sales of the same type and bedrooms from the `days` before it.
 
     Distances are rounded to metres, and ties go to the lower URL. `cell_mates` is the crowding at
-    which the search starts on a finer grid; it affects only the speed.
+    which a search starts on a finer grid; it affects only the speed.
     """
     is_located = geo.is_located(F.col("latitude"), F.col("longitude"))
     located = materialize(
@@ -49,73 +50,95 @@ def nearest_comparables(
         .select(*_SPOT, URL, "price")
     )
     candidates = materialize(top_per_key(located, _SPOT, [URL], count, "place"))
-    searching = candidates.where("place = 1").select(*_SPOT)
-
-    found = []
-    for radius in _inner_radii(candidates, radius_m, days, cell_mates):
-        near = materialize(_nearest_within(searching, candidates, radius, days, count))
-        satisfied = near.where(F.col("nearness") == count).select(*_SPOT)
-        found.append(near.join(satisfied, _SPOT, "semi"))
-        searching = materialize(searching.join(satisfied, _SPOT, "anti"))
-    found.append(_nearest_within(searching, candidates, radius_m, days, count))
-
-    matched = salted_join(located.drop("price"), stack(found), _SPOT, "inner")
-    return matched.select(URL, "nearness", "comparable_url", "comparable_price", "distance_m")
-
-
-def _inner_radii(candidates: DataFrame, radius: int, days: int, cell_mates: int) -> list[int]:
-    """The smaller radii to try first, from one at which a candidate shares its cell with few."""
-    radii = []
-    while radius >= _RADIUS_STEP:
-        cells = _with_cell(candidates, radius).groupBy(*_CELL, F.expr(f"day DIV {days}")).count()
-        crowding = cells.selectExpr("sum(double(count) * count) / sum(count)").first()[0]
-        if crowding is None or crowding <= cell_mates:
-            break
-        radius //= _RADIUS_STEP
-        radii.insert(0, radius)
-    return radii
-
-
-def _nearest_within(
+    spots = materialize(_starting_radii(candidates, radius_m, days, cell_mates))
+
+    finished, unsatisfied = [], spots.limit(0)
+    smallest = spots.agg(F.min("radius")).first()[0] or radius_m
+    for radius in reversed([r for r in _radii(radius_m) if r >= smallest]):
+        searching = stack([spots.where(F.col("radius") == radius), unsatisfied]).select(*_SPOT)
+        searched = _search(searching, candidates, radius, days, count)
+        if radius < radius_m:
+            stored, has_enough = materialize(searched), F.array_size("nearest") == count
+            searched, unsatisfied = stored.where(has_enough), stored.where(~has_enough)
+        finished.append(searched)
+
+    matched = salted_join(located.drop("price"), stack(finished), _SPOT, "inner")
+    return matched.select(URL, F.inline("nearest"))
+
+
+def _radii(radius: int) -> list[int]:
+    """The radius and its successive fractions, down to a metre or so."""
+    return [radius, *(_radii(radius // _RADIUS_STEP) if radius >= _RADIUS_STEP else [])]
+
+
+def _starting_radii(candidates: DataFrame, radius: int, days: int, cell_mates: int) -> DataFrame:
+    """Each spot with the `radius` next below the smallest on whose grid its cell is crowded."""
+    on_all_grids = candidates.withColumn("grid", F.explode(F.lit(_radii(radius))))
+    period = F.expr(f"day DIV {days}")
+    placed = on_all_grids.withColumn("cell", F.xxhash64(_own_cell(F.col("grid")), period))
+    crowded = placed.groupBy("cell").count().where(F.col("count") > cell_mates)
+    finer = F.expr(f"IF(count IS NULL, {radius}, nullif(grid DIV {_RADIUS_STEP}, 0))")
+    spots = enrich(placed.where("place = 1"), crowded, ["cell"]).groupBy(*_SPOT)
+    return spots.agg(F.coalesce(F.min(finer), F.lit(radius)).alias("radius"))
+
+
+def _search(
     spots: DataFrame, candidates: DataFrame, radius: int, days: int, count: int
 ) -> DataFrame:
-    gridded = _with_cell(candidates, radius).selectExpr(
-        *_CELL,
+    """Each spot with the array of its `nearest` candidates within the radius, up to `count`."""
+    grid = F.lit(radius)
+    others = candidates.withColumn("cell", _own_cell(grid))
+    # A cell has at most one entry per calendar day in this set.
+    calendars = others.groupBy("cell").agg(F.collect_set("day").alias("sale_days"))
+    visits = enrich(_cells_around(spots, grid), calendars, ["cell"], "inner").selectExpr(
+        *_SPOT, "cell", "explode(sale_days) AS sale_day"
+    )
+    wanted = visits.where(f"day - sale_day BETWEEN 1 AND {days}").selectExpr(
+        *_SPOT, "xxhash64(cell, sale_day) AS visit"
+    )
+    offered = others.selectExpr(
+        *_KIND,
+        "xxhash64(cell, day) AS visit",
         *(f"{axis} AS other_{axis}" for axis in geo.AXES),
-        "day AS other_day",
         f"{URL} AS comparable_url",
         "price AS comparable_price",
     )
-    around = spots
-    for axis in geo.AXES:
-        low, high = (_cell_of(F.col(axis) + side * _reach(radius), radius) for side in (-1, 1))
-        around = around.withColumn(f"cell_{axis}", F.explode(F.sequence(low, high)))
-
-    # A cell has at most one entry per calendar day in this set.
-    calendars = gridded.groupBy(*_CELL).agg(F.collect_set("other_day").alias("sale_days"))
-    visits = enrich(around, calendars, _CELL, "inner").selectExpr(
-        *around.columns,
-        f"explode(filter(sale_days, sold -> day - sold BETWEEN 1 AND {days})) AS other_day",
-    )
     distance = geo.surface_distance(*(F.expr(f"{axis} - other_{axis}") for axis in geo.AXES))
-    pairs = visits.join(gridded, [*_CELL, "other_day"]).select(
-        *_SPOT,
-        "comparable_url",
-        "comparable_price",
-        F.round(distance).cast("int").alias("distance_m"),
+    found = ["comparable_url", "comparable_price", "distance_m"]
+    pairs = (
+        wanted.join(offered, ["visit", *_KIND])
+        .withColumn("distance_m", F.floor(distance + 0.5).cast("int"))
+        .where(F.col("distance_m") <= radius)
+        .select(*_SPOT, *found)
     )
-    in_range = pairs.where(F.col("distance_m") <= radius)
-    return top_per_key(in_range, _SPOT, ["distance_m", "comparable_url"], count, "nearness")
+    best = top_per_key(pairs, _SPOT, ["distance_m", "comparable_url"], count, "nearness")
+    entries = best.select(*_SPOT, F.struct("nearness", *found).alias("entry"))
+    nearest = F.collect_list("entry").alias("nearest")
+    return summarise_by_key(stack([entries, spots]), _SPOT, nearest)
 
 
-def _reach(radius: int) -> int:
+def _cells_around(spots: DataFrame, radius: Column) -> DataFrame:
+    """Each spot once for every `cell` within its reach: two along each axis."""
+    indexes = {axis: f"index_{axis}" for axis in geo.AXES}
+    for axis, index in indexes.items():
+        low, high = (_cell_index(F.col(axis) + side * _reach(radius), radius) for side in (-1, 1))
+        spots = spots.withColumn(index, F.explode(F.sequence(low, high)))
+    return spots.select(*_SPOT, _cell(radius, list(indexes.values())).alias("cell"))
+
+
+def _reach(radius: Column) -> Column:
     """How far to look so as to see everything whose rounded distance is within the radius."""
     return radius + 1
 
 
-def _cell_of(metres: Column, radius: int) -> Column:
+def _cell_index(metres: Column, radius: Column) -> Column:
     return F.floor(metres / (2 * _reach(radius)))
 
 
-def _with_cell(rows: DataFrame, radius: int) -> DataFrame:
-    return rows.withColumns({f"cell_{axis}": _cell_of(F.col(axis), radius) for axis in geo.AXES})
+def _cell(radius: Column, indexes: Sequence[Column | str]) -> Column:
+    """A key for a cell of the radius's grid. A collision only adds pairs that are then refused."""
+    return F.xxhash64(*_KIND, radius, *indexes)
+
+
+def _own_cell(radius: Column) -> Column:
+    return _cell(radius, [_cell_index(F.col(axis), radius) for axis in geo.AXES])

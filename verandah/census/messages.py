@@ -5,6 +5,8 @@ each with its own list of codes, and a sparse map of observations. An observatio
 `0:17:0:2:0`, has one index into each dimension's codes.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,22 +33,9 @@ def parse_cube(rows: DataFrame, text: str, member: str | None = None) -> DataFra
     `title`, `data_set_count`, `dimensions` and the first data set's `observations`.
     """
     carried = [name for name in rows.columns if name != text]
-    exact = rows.withColumn(text, json_text.quote_leading_numbers(F.col(text)))
-    if member is None:
-        message = json_text.parse_object(F.col(text), _MESSAGE_FIELDS)
-    else:
-        envelope = json_text.parse_object(F.col(text), f"`{member}`: struct<{_MESSAGE_FIELDS}>")
-        message = envelope[member]
-    entries = json_text.distinct_entries(F.expr("get(_message.data.dataSets, 0).observations"))
-    cube = F.struct(
-        F.expr("_message.meta.id AS message_id"),
-        F.expr("_message.data.structure.name AS title"),
-        F.expr("coalesce(array_size(_message.data.dataSets), 0) AS data_set_count"),
-        F.expr("coalesce(_message.data.structure.dimensions.observation, array()) AS dimensions"),
-        F.coalesce(entries, F.array()).alias("observations"),
-    )
-    parsed = exact.select(*carried, once(message).alias("_message"))
-    return parsed.select(*carried, once(F.when(F.isnotnull("_message.data"), cube)).alias(CUBE))
+    exact = rows.select(*carried, json_text.quote_leading_numbers(F.col(text)).alias("_text"))
+    parsed = exact.select(*carried, _message(member).alias("_message"))
+    return parsed.select(*carried, _cube().alias(CUBE))
 
 
 def is_message(text: Column) -> Column:
@@ -111,3 +100,24 @@ def dimension_dictionary(cubes: DataFrame) -> DataFrame:
         "code.id AS code_id",
         "code.name AS label",
     )
+
+
+@cache
+def _message(member: str | None) -> Column:
+    text = F.col("_text")
+    if member is None:
+        return once(json_text.parse_object(text, _MESSAGE_FIELDS))
+    return once(json_text.parse_object(text, f"`{member}`: struct<{_MESSAGE_FIELDS}>")[member])
+
+
+@cache
+def _cube() -> Column:
+    entries = json_text.distinct_entries(F.expr("get(_message.data.dataSets, 0).observations"))
+    cube = F.struct(
+        F.expr("_message.meta.id AS message_id"),
+        F.expr("_message.data.structure.name AS title"),
+        F.expr("coalesce(array_size(_message.data.dataSets), 0) AS data_set_count"),
+        F.expr("coalesce(_message.data.structure.dimensions.observation, array()) AS dimensions"),
+        F.coalesce(entries, F.array()).alias("observations"),
+    )
+    return once(F.when(F.isnotnull("_message.data"), cube))

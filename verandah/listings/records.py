@@ -1,6 +1,7 @@
 """From the listing service's JSON to typed, flat records."""
 
 import re
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,9 +44,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Otherwise it is `blank`, `malformed` or `no_payload`. A missing field, a mistyped number or
     an unreadable time is null and spoils nothing else. A number in a text field keeps its spelling.
     """
-    line = F.col("line")
-    parsed = F.coalesce(_read_regular(line), _read_irregular(line))
-    typed = lines.withColumn("_envelope", once(parsed)).selectExpr(
+    typed = lines.withColumn("_envelope", _parsed_envelope()).selectExpr(
         *lines.columns,
         f"""CASE WHEN _envelope.{PAYLOAD} IS NOT NULL THEN NULL
                  WHEN _envelope IS NOT NULL THEN 'no_payload'
@@ -95,6 +94,13 @@ def _iso_text(time: Column) -> Column:
     return F.to_csv(F.struct(time), {"timestampNTZFormat": ISO_TIME_FORMAT})
 
 
+@cache
+def _parsed_envelope() -> Column:
+    """Built once, since building it takes as long as parsing tens of thousands of lines."""
+    line = F.col("line")
+    return once(F.coalesce(_read_regular(line), _read_irregular(line)))
+
+
 def _read_regular(line: Column) -> Column:
     """The envelope of a line that needs no special care, which nearly all are; otherwise null."""
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verandah.operators.sequences import in_order, previous
-from verandah.operators.shaping import require_not_null
+from verandah.operators.shaping import require_not_null, stack
 from verandah.sources.scratch import materialize
 
 
@@ -26,8 +26,7 @@ def as_of_join(
         F.struct(*update_order).alias("_tie"),
         F.struct(*added).alias("_update"),
     )
-    flagged = facts.withColumn("_is_fact", F.lit(True))
-    timeline = flagged.unionByName(known, allowMissingColumns=True)
+    timeline = stack([facts.withColumn("_is_fact", F.lit(True)), known])
     carried = in_order(
         materialize(timeline), keys, [at, "_is_fact", "_tie"], _latest=previous(F.col("_update"))
     )

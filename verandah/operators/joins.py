@@ -20,11 +20,13 @@ _BYTES_PER_FIELD = 8
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool = False
 ) -> DataFrame:
-    """Join on same-named keys, which appear once in the result. Null keys may match each other."""
+    """Join on keys of equal names and types, which appear once in the result. Nulls may match."""
     if not nulls_match:
         return left.join(right, list(keys), how)
     twins = {key: f"_right_{key}" for key in keys}
-    same = reduce(and_, (F.equal_null(key, twin) for key, twin in twins.items()))
+    # The hash goes first so that a merge join sorts fast, as in `ranking.keyed_window`.
+    same_hash = F.xxhash64(*twins) == F.xxhash64(*twins.values())
+    same = reduce(and_, (F.equal_null(key, twin) for key, twin in twins.items()), same_hash)
     joined = left.join(right.withColumnsRenamed(twins), same, how)
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})

@@ -4,13 +4,15 @@ Null keys match each other throughout; otherwise every run would insert their ro
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verandah.operators.joins import join_on, salted_join
+from verandah.operators.joins import join_on
 from verandah.operators.ranking import dedup_by_key
-from verandah.operators.shaping import cast_columns
+from verandah.operators.shaping import cast_columns, flatten_struct, stack
+from verandah.operators.skew import find_hot_keys
 from verandah.sources.scratch import materialize
 from verandah.sources.tables import Partition, PartitionedTable
 
@@ -39,17 +41,29 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     repeated. The other target rows are `kept`, and the other source rows `inserted`.
     """
     values = [name for name in target.columns if name not in keys]
-    incoming = source.select(*keys, F.struct(*values).alias("_new"))
-    matched = F.isnotnull("_new")
-    existing = salted_join(target, incoming, keys, "left", nulls_match=True).select(
+    old = target.select(*keys, F.struct(*values).alias("_old"))
+    new = cast_columns(source, target.schema).select(*keys, F.struct(*values).alias("_new"))
+    join = partial(join_on, keys=keys, nulls_match=True)
+    if hot := find_hot_keys(target, keys):
+        # The source has at most one row per hot key, so their target rows need not move at all.
+        hot_old, hot_new = old.where(hot.holds_row()), new.where(hot.holds_row())
+        paired = stack(
+            [
+                join(old.where(~hot.holds_row()), new.where(~hot.holds_row()), how="full"),
+                join(hot_old, F.broadcast(hot_new), how="left"),
+                join(hot_new, hot_old.select(*keys).distinct(), how="anti"),
+            ]
+        )
+    else:
+        paired = join(old, new, how="full")
+    merged = paired.selectExpr(
         *keys,
-        F.coalesce("_new", F.struct(*values)).alias("_row"),
-        F.when(matched, "updated").otherwise("kept").alias("action"),
-    )
-    added = join_on(source, target.select(*keys).distinct(), keys, "anti", nulls_match=True)
-    return _labelled(added.select(*target.columns), "inserted").unionByName(
-        existing.select(*keys, "_row.*", "action")
+        "coalesce(_new, _old) AS _row",
+        """CASE WHEN _old IS NULL THEN 'inserted'
+                WHEN _new IS NULL THEN 'kept'
+                ELSE 'updated' END AS action""",
     )
+    return flatten_struct(merged, "_row").select(*target.columns, "action")
 
 
 def merge_into(table: PartitionedTable, source: DataFrame, keys: Sequence[str]) -> None:

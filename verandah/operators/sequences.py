@@ -94,9 +94,10 @@ def in_order(
 def _in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:
+    slices = shuffle_partitions(rows.sparkSession)
     # The input partition comes last in the range key, so that even exact copies are parted.
     ranges = rows.withColumn("_slice", F.spark_partition_id()).repartitionByRange(
-        shuffle_partitions(rows.sparkSession), *keys, *order, "_slice"
+        slices, *keys, *order, "_slice"
     )
     # Range bounds are sampled, so the slices must be fixed before they are read twice.
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
@@ -112,8 +113,9 @@ def _in_slices(
         *(m.over(F.col(name), over_slices).alias(across[name]) for name, m in measures.items()),
     )
 
+    one_per_task = sliced.repartitionById(slices, "_slice")
     # There is at most one summary per shuffle partition plus one per hot key.
-    joined = join_on(sliced, F.broadcast(carried), slice_keys, "inner", nulls_match=True)
+    joined = join_on(one_per_task, F.broadcast(carried), slice_keys, "inner", nulls_match=True)
     within = keyed_window(slice_keys).orderBy(*order)
     results = {
         name: m.combine(m.over(m.value, within), F.col(across[name]))

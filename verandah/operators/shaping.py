@@ -47,5 +47,5 @@ def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more frames with the same column names."""
-    return reduce(lambda above, below: above.unionByName(below), frames)
+    """All rows of one or more frames, by column name. A column that a frame lacks is null."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)

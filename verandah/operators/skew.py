@@ -1,4 +1,4 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Finding and spreading the keys that hold too many rows for one task."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from verandah.session import shuffle_partitions
+
 HOT_KEY_ROWS_SETTING = "spark.verandah.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 1_000
@@ -35,3 +37,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).count()
     largest = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     return HotKeys(tuple(keys), tuple(row["hash"] for row in largest))
+
+
+def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each key's rows into one task, but leave a hot key's as spread out as they are."""
+    hot = find_hot_keys(rows, keys)
+    salt = F.when(hot.holds_row(), F.spark_partition_id())
+    tasks = shuffle_partitions(rows.sparkSession)
+    return rows.withColumn("_salt", salt).repartition(tasks, *keys, "_salt").drop("_salt")

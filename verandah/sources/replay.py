@@ -26,8 +26,7 @@ def snapshots(rows: DataFrame, arrival: str, cuts: Sequence[date]) -> list[DataF
 
 def restore_files(lines: DataFrame, folder: str, under: Sequence[str] = ()) -> None:
     """Land captured lines so that each is read back with its original `file_path`."""
-    by = [*under, "file_path"]
-    land_append(lines.hint("rebalance", *by), folder, by)
+    land_append(lines, folder, by=[*under, "file_path"])
 
 
 def replay_stream(

@@ -37,7 +37,11 @@ def distinct_events(records: DataFrame) -> DataFrame:
     # Spark drops a row that lies exactly on the watermark, hence the extra second.
     delay = f"{MAX_DELAY.total_seconds() + 1:.0f} seconds"
     events = on_time(records).withColumn("event_time", as_instant(F.col("execution_time")))
-    return events.withWatermark("event_time", delay).dropDuplicates(["record_id", "event_time"])
+    key = ["record_id", "event_time"]
+    # A stream's deduplication has no map-side step, so a flood of one record's copies is first
+    # thinned out per input partition, in many tasks.
+    salted = events.withWatermark("event_time", delay).withColumn("salt", F.spark_partition_id())
+    return salted.dropDuplicates([*key, "salt"]).drop("salt").dropDuplicates(key)
 
 
 class CityActivity:

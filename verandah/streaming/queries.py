@@ -14,6 +14,7 @@ from verandah.census.figures import postcode_figures
 from verandah.census.inputs import read_census
 from verandah.codes import MEDIAN_METRICS
 from verandah.listings.history import URL
+from verandah.operators.skew import cluster_by
 from verandah.plans.warehouse import Warehouse
 from verandah.sources import replay
 from verandah.sources.captures import read_capture, read_feed
@@ -48,7 +49,7 @@ def stream_landing_files(
     job = LandingRouter(spark, scratch_path(spark, "routed-lines"))
     early = F.col("file_path") < resume_at
     for delivery in (lines.where(early), lines.where(~early)):
-        replay.restore_files(delivery, landing)
+        replay.restore_files(cluster_by(delivery, ["file_path"]), landing)
         job.catch_up(stream_lines(spark, landing))
     return job.read()
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from verandah import schemas
 from verandah.listings.history import URL
 from verandah.listings.records import parse_lines
-from verandah.operators.shaping import require_not_null
+from verandah.operators.shaping import require_not_null, stack
 from verandah.schemas import LONG, TEXT, TIME
 from verandah.sources.scratch import materialize
 from verandah.streaming.runner import append_to_folder, for_each_batch, table_by_batch
@@ -46,7 +46,7 @@ class LandingRouter:
         records = self.records.read_or_empty().select("file_path", "price")
         rejects = self.rejects.read_or_empty().select("file_path", "fault")
         return (
-            records.unionByName(rejects, allowMissingColumns=True)
+            stack([records, rejects])
             .groupBy("file_path")
             .agg(
                 F.count_if(F.isnull("fault")).alias("record_count"),
