@@ -68,7 +68,8 @@ def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [f"{value:.6e}" if isinstance(value, float) else "" for value in row]
+    floats = [value if isinstance(value, float) else math.nan for value in row]
+    return exact, [f"{value:.6e}" for value in floats], [f"{value:.12e}" for value in floats]
 
 
 def _same(a: object, b: object, tolerance: float) -> bool:

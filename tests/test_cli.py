@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from tests.builders import land, line, place_message, write_captures
+from tests.builders import land, place_message, write_captures
 from verandah.cli import main
 
 
@@ -27,6 +27,9 @@ def test_a_day_in_the_life_of_a_warehouse(spark, tmp_path, capsys):
     def listing(url, **members):
         return {"propertyDetailsUrl": url, "postcode": "3000"} | members
 
+    def line(payload):
+        return json.dumps({"_raw-data": payload})
+
     def urls(table):
         capsys.readouterr()
         main(["sql", f"SELECT sort_array(array_agg(property_details_url)) FROM {table}", *stored])
@@ -39,7 +42,7 @@ def test_a_day_in_the_life_of_a_warehouse(spark, tmp_path, capsys):
         listing_responses=[(1, "Sydney", fetched, json.dumps([listing("u1", landArea=220)]))],
         census_responses=[(2, "med_age_persons", fetched, ages)],
     )
-    landing = ["--landing", str(tmp_path / "landing")]
+    landing = ["--landing", str(tmp_path / "landing"), "--payload", "_raw-data"]
     stored = ["--warehouse", str(tmp_path / "warehouse")]
 
     main(["daily", "--data", data, *landing, *stored])
@@ -59,3 +62,8 @@ def test_a_day_in_the_life_of_a_warehouse(spark, tmp_path, capsys):
     main(["stream", *landing, *stored, "--checkpoint", str(tmp_path / "checkpoint")])
     spark.sql("DROP TABLE silver.sales_listings")
     assert "[u1, u2, u3]" in urls("silver.sales_listings")
+
+    for command in (["sync", "--data", data], ["listings", *stored], ["census", *stored]):
+        main([*command, *landing])
+    main(["gold", *stored])
+    assert spark.table("gold.listing_count").first().listing_count == 3

@@ -55,7 +55,7 @@ def test_only_one_complete_object_is_parsed(spark):
     assert parsed == [("x",)] * len(good) + [None] * len(bad)
 
 
-def test_damaged_objects_are_judged_as_python_judges_them(spark, objects):
+def test_damaged_objects_are_refused_exactly_when_python_refuses_them(spark, objects):
     def is_object(text):
         try:
             return isinstance(json.loads(text), dict)

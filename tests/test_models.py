@@ -125,16 +125,18 @@ def test_hidden_prices_are_recovered_one_by_one_and_in_total(spark, data_dir):
     assert estimate[correctly_typed].sum() == pytest.approx(price[correctly_typed].sum(), rel=0.05)
 
 
-def test_turnover_estimates_only_what_was_never_disclosed(spark, no_census):
+def test_turnover_estimates_what_was_never_disclosed_or_was_mistyped(spark, no_census):
     rows = [
         record("shown once", "2023-05-01", price=500),
         record("shown once", "2023-05-02"),
+        record("usual", "2023-05-02", price=500),
+        record("mistyped", "2023-05-02", price=500_000),
         record("withheld", "2023-05-02"),
         record("zero", "2023-05-02", price=0),
         record("unsold", "2023-05-02", result="AUPI", price=9),
     ]
     sold = valuation.sold_with_prices(with_last_disclosed_price(records(spark, rows)), no_census)
-    expected = [("NSW", date(2023, 5, 1), 3, 2, 500.0, 1_000.0, 1_500.0)]
+    expected = [("NSW", date(2023, 5, 1), 5, 2, 1, 1_000.0, 1_500.0, 2_500.0)]
     assert as_tuples(valuation.monthly_turnover(sold)) == expected
 
 

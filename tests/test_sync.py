@@ -8,7 +8,7 @@ from tests.support import as_tuples, assert_same_rows, data_files, duckdb_over
 from verandah import definitions, schemas
 from verandah.listings.records import parse_lines
 from verandah.plans import queries, sync
-from verandah.sources.landing import scan_lines
+from verandah.sources.landing import LandingZone, scan_lines
 
 MONDAY, TUESDAY = datetime(2023, 5, 1, 6), datetime(2023, 5, 2, 6, 0, 0, 120)
 
@@ -24,16 +24,17 @@ def parsed(spark, *texts):
 def test_listings_are_stamped_appended_and_reported(spark, tmp_path, caplog):
     def run(*responses):
         rows = frame(spark, responses, schemas.CAPTURES["listing_responses"])
-        return sync.sync_listings(rows, str(tmp_path))
+        return sync.sync_listings(rows, LandingZone(str(tmp_path)))
 
     own = {"id": 1, "city": "Own", "execution_time": 5, "extra": {"city": "Kept", "note": "a\nb"}}
     body = json.dumps([None, own], indent=2)
     first = run((7, " Melbourne", MONDAY, body), (8, "Sydney", MONDAY, body[:-1]))
     second = run((9, "Darwin", TUESDAY, "[{}]"), (10, "Sydney", TUESDAY, None))
 
-    assert first == {"responses": 2, "not_an_array": 1, "unknown_city": 0}
-    assert second == {"responses": 2, "not_an_array": 1, "unknown_city": 1}
-    assert "unknown_city=1" in caplog.text
+    common = {"responses": 2, "not_an_array": 1}
+    assert first == common | {"unknown_city": 0, "unknown_city_names": []}
+    assert second == common | {"unknown_city": 1, "unknown_city_names": ["Darwin"]}
+    assert "Darwin" in caplog.text
     payloads = {(e["record_id"], e["element_index"]): e["payload"] for e in landed(spark, tmp_path)}
     assert payloads == {
         (7, 1): own | {"city": "Melbourne", "execution_time": "2023-05-01T06:00:00.000000"},
@@ -44,13 +45,13 @@ def test_listings_are_stamped_appended_and_reported(spark, tmp_path, caplog):
 def test_a_census_sync_replaces_only_the_metrics_with_a_message(spark, tmp_path):
     def run(*responses):
         rows = frame(spark, responses, schemas.CAPTURES["census_responses"])
-        return sync.sync_census(rows, str(tmp_path))
+        return sync.sync_census(rows, LandingZone(str(tmp_path)))
 
     def body(value):
         return json.dumps(place_message([("Victoria", "3000", value)]), indent=1)
 
     run((1, "age", MONDAY, body(30)), (2, "rent", MONDAY, body(400)))
-    age_files = data_files(tmp_path / "metric=age")
+    age_files = data_files(tmp_path / "census/metric=age")
     report = run(
         (3, "age", TUESDAY, body(31)[:-5]),
         (4, "rent", TUESDAY, body(410)),

@@ -69,7 +69,7 @@ def stored_as_is(spark, warehouse, rows):
 
 
 def test_a_refresh_fills_all_tables_and_a_rerun_changes_none(spark, zone, warehouse):
-    refresh.refresh_warehouse(zone.listings, zone.census, warehouse)
+    refresh.refresh_warehouse(zone, warehouse)
 
     sizes = {(layer, name): count for layer, name, count in warehouse.row_counts().collect()}
     assert len(sizes) == 19
@@ -99,19 +99,19 @@ def test_a_refresh_fills_all_tables_and_a_rerun_changes_none(spark, zone, wareho
     assert ("Bolt", None, "NT", 0) in first["gold", "agencies"]
     assert ("NT", "0800", "Cedar", None, 0) in first["gold", "status_results"]
 
-    refresh.refresh_warehouse(zone.listings, zone.census, warehouse)
+    refresh.refresh_warehouse(zone, warehouse)
     assert contents(warehouse) == first
 
 
 def test_bronze_reports_what_it_left_out(zone, warehouse):
-    listings = bronze.load_listing_files(zone.listings, warehouse)
+    listings = bronze.load_listing_files(zone, warehouse)
     assert listings == {"unreadable": 1, "records": 11, "with_postcode": 10}
-    census = bronze.load_census_files(zone.census, warehouse)
+    census = bronze.load_census_files(zone, warehouse)
     assert {name: n for name, n in census.items() if n} == {"sound": 16, "unreadable": 1}
 
 
 def test_matching_on_the_state_too_stops_border_postcodes_multiplying(zone, warehouse):
-    bronze.load_census_files(zone.census, warehouse)
+    bronze.load_census_files(zone, warehouse)
     tables = {m: warehouse.table("bronze", m.bronze_table).read() for m in MEDIAN_METRICS}
     assert silver.census_combined(tables, keys=["state", "postcode"]).count() == len(FIGURES)
 
@@ -121,15 +121,16 @@ def test_gold_stays_as_it_was_until_a_run_gets_through_silver(spark, zone, wareh
         return as_tuples(warehouse.table("gold", "listing_count").read())
 
     one, two = record("u1"), record("u2")
-    refresh.refresh_warehouse(records(spark, [one]), zone.census, warehouse)
+    missing = LandingZone(f"{zone.root}/missing")
+    refresh.refresh_warehouse(zone, warehouse, records(spark, [one]))
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        refresh.refresh_warehouse(f"{zone.root}/missing", zone.census, warehouse)
+        refresh.refresh_warehouse(missing, warehouse)
     with pytest.raises(FileNotFoundError):
-        refresh.refresh_warehouse(records(spark, [one, two]), f"{zone.root}/missing", warehouse)
+        refresh.refresh_warehouse(missing, warehouse, records(spark, [one, two]))
     assert warehouse.silver_listings().read().count() == 2
     assert listing_counts() == [("NSW", "2000", 1)]
 
-    refresh.refresh_warehouse(records(spark, [one, two]), zone.census, warehouse)
+    refresh.refresh_warehouse(zone, warehouse, records(spark, [one, two]))
     assert listing_counts() == [("NSW", "2000", 2)]
 
 

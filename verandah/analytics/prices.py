@@ -107,10 +107,10 @@ def outliers(sales: DataFrame, factor: float = 5.0, min_peers: int = 5) -> DataF
     medians = median_prices(placed, peers).where(F.col("sale_count") >= min_peers)
     price, median = F.col("price").cast("double"), F.col("median_price")
     direction = F.when(price > factor * median, "high").when(factor * price < median, "low")
-    judged = enrich(placed, medians, peers, "inner").select(
+    checked = enrich(placed, medians, peers, "inner").select(
         *placed.columns, F.expr("sale_count AS peer_count"), median, direction.alias("direction")
     )
-    return require_not_null(judged, "direction")
+    return require_not_null(checked, "direction")
 
 
 def clipped_means(sales: DataFrame, sigmas: float = 3.0) -> DataFrame:

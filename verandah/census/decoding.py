@@ -4,24 +4,36 @@ Every message carries its own code lists, so keys are looked up inside the messa
 then exploded. Decoding therefore needs no shuffle, and no code list is copied per observation.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verandah.census.messages import carried_columns, with_measure
 from verandah.functions import json_text
+from verandah.functions.evaluation import once
 from verandah.operators.tally import Tally
 
+_IS_DIGITS = r"RLIKE r'\A[0-9]+\z'"
+_PIECE_TESTS = {
+    "short_key": "{piece} IS NULL",
+    "not_a_number": "{piece} NOT " + _IS_DIGITS,
+    "out_of_range": "(try_cast({piece} AS int) < {size}) IS NOT TRUE",
+}
+
 MESSAGE_FAULTS = ("unreadable", "no_observations", "missing_dimension")
-KEY_FAULTS = ("short_key", "not_a_number", "out_of_range")
+KEY_FAULTS = tuple(_PIECE_TESTS)
 
 # The id of the dimension that each decoded column is read from.
 PLACE_DIMENSIONS = {"state": "STATE", "postcode": "REGION"}
 # Where those dimensions usually stand, by the number of dimensions in the message.
 PLACE_POSITIONS = {5: {"state": 3, "postcode": 1}, 6: {"state": 4, "postcode": 2}}
 
-_IS_DIGITS = r"RLIKE r'\A[0-9]+\z'"
+_LABELLED_OBSERVATIONS = """
+    transform(observations, o -> struct(o.key, o.value, transform(axes, axis -> get(
+        axis.codes,
+        try_cast(substring_index(substring_index(o.key, ':', axis.at + 1), ':', -1) AS int)
+    ).name)))"""
 
 
 def decode_by_name(cubes: DataFrame, dimensions: Mapping[str, str] = PLACE_DIMENSIONS) -> DataFrame:
@@ -108,54 +120,38 @@ def _decode(cubes: DataFrame, positions: Mapping[str, Column]) -> DataFrame:
     with one of the `MESSAGE_FAULTS` gives a single row instead, without an `observation_key`.
     """
     carried = carried_columns(cubes)
-    axes = {
-        f"_{column}": F.struct(
-            position.cast("int").alias("at"),
-            F.get("cube.dimensions", position.cast("int"))["values"].alias("codes"),
-        )
-        for column, position in positions.items()
-    }
-    prepared = cubes.withColumns(axes).selectExpr(
+    wanted = F.array(*positions.values()).cast("array<int>")
+    # An axis is a wanted dimension: where its piece stands in a key, and its codes.
+    prepared = cubes.withColumn("wanted", wanted).selectExpr(
         *carried,
-        *axes,
         "cube.observations",
-        f"""CASE WHEN cube IS NULL THEN 'unreadable'
-                 WHEN array_size(cube.observations) = 0 THEN 'no_observations'
-                 WHEN {_any("{axis}.at IS NULL", axes)} THEN 'missing_dimension' END AS fault""",
+        "transform(wanted, at -> struct(at, get(cube.dimensions, at).values AS codes)) AS axes",
+        """CASE WHEN cube IS NULL THEN 'unreadable'
+                WHEN array_size(cube.observations) = 0 THEN 'no_observations'
+                WHEN exists(wanted, at -> at IS NULL) THEN 'missing_dimension' END AS fault""",
     )
-
-    # Only the look-up needs the code lists. Keys are judged after the explode, in generated code.
-    piece = "substring_index(substring_index(o.key, ':', {axis}.at + 1), ':', -1)"
-    label = f"get({{axis}}.codes, try_cast({piece} AS int)).name"
-    labels = (label.format(axis=axis) for axis in axes)
-    labelled = f"transform(observations, o -> struct(o.key, o.value, {', '.join(labels)}))"
-    exploded = prepared.selectExpr(
-        *carried,
-        "fault",
-        *(f"struct({axis}.at, array_size({axis}.codes) AS size) AS {axis}" for axis in axes),
-        f"IF(fault IS NULL, {labelled}, NULL) AS labelled",
-    ).select(
+    # Only the look-up needs the code lists. Keys are checked after the explode, in generated code.
+    looked_up = prepared.selectExpr(
         *carried,
         "fault",
-        *axes,
-        F.inline_outer("labelled").alias("observation_key", "entry", *positions),
+        "transform(axes, axis -> struct(axis.at, array_size(axis.codes) AS size)) AS _bounds",
+        f"IF(fault IS NULL, {_LABELLED_OBSERVATIONS}, NULL) AS labelled",
     )
-
-    piece = "get(_pieces, {axis}.at)"
-    in_range = f"try_cast({piece} AS int) < {{axis}}.size"
-    judged = exploded.withColumn("_pieces", F.split("observation_key", ":")).selectExpr(
+    observations = F.inline_outer("labelled").alias("observation_key", "entry", "_labels")
+    exploded = looked_up.select(*carried, "fault", "_bounds", observations)
+    decoded = exploded.withColumn("_pieces", once(F.split("observation_key", ":"))).select(
         *carried,
         "observation_key",
-        *positions,
+        *(F.get("_labels", axis).alias(column) for axis, column in enumerate(positions)),
         "entry",
-        f"""CASE WHEN fault IS NOT NULL THEN fault
-                 WHEN {_any(f"{piece} IS NULL", axes)} THEN 'short_key'
-                 WHEN {_any(f"{piece} NOT {_IS_DIGITS}", axes)} THEN 'not_a_number'
-                 WHEN {_any(f"({in_range}) IS NOT TRUE", axes)} THEN 'out_of_range' END AS fault""",
+        F.coalesce("fault", *_key_faults(len(positions))).alias("fault"),
     )
-    return with_measure(judged)
+    return with_measure(decoded)
 
 
-def _any(condition: str, axes: Iterable[str]) -> str:
-    """SQL for whether the condition holds with one of the axes in place of `{axis}`."""
-    return " OR ".join(condition.format(axis=axis) for axis in axes)
+def _key_faults(axes: int) -> Iterator[Column]:
+    """For each of `KEY_FAULTS` in turn and each axis, the fault's name if it applies."""
+    for fault, test in _PIECE_TESTS.items():
+        for axis in range(axes):
+            piece, size = f"get(_pieces, _bounds[{axis}].at)", f"_bounds[{axis}].size"
+            yield F.when(F.expr(test.format(piece=piece, size=size)), fault)

@@ -25,11 +25,13 @@ def state_abbreviation(state: str = "state") -> Column:
     return map_codes(F.col(state), STATE_ABBREVIATIONS, OTHER_STATE)
 
 
-def decode_landing(lines: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFrame:
+def decode_landing(
+    lines: DataFrame, metrics: Sequence[Metric] = METRICS, member: str = PAYLOAD
+) -> DataFrame:
     """Decode the first landed line of each metric; further lines and files are leftovers."""
     wanted = lines.where(F.col("metric").isin([metric.name for metric in metrics]))
     first = first_record_per_source(wanted, "metric").select("metric", "line")
-    return decode_by_name(parse_cube(first, "line", member=PAYLOAD))
+    return decode_by_name(parse_cube(first, "line", member))
 
 
 def census_rows(decoded: DataFrame) -> DataFrame:

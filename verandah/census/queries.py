@@ -48,12 +48,12 @@ def validate_cubes(spark: SparkSession, data_dir: str) -> DataFrame:
     return faults.selectExpr(*_OBSERVATION, "metric", "fault AS reason")
 
 
-def nest_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def nest_as_json(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export the sound observations as JSON lines, each a document filed under its postcode."""
     observations = decoding.sound(decoding.decode_by_name(read_cubes(spark, data_dir)))
     nested = decoding.nest_as_json(observations)
     documents = materialize(nested.select(*_OBSERVATION, "postcode", "state", "value", "document"))
-    documents.select("document").write.text(scratch_path(spark, "census-documents"))
+    documents.select("document").write.text(folder or scratch_path(spark, "census-documents"))
     return documents
 
 

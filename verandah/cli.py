@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from verandah.catalog import all_queries
 from verandah.listings.records import parse_lines, readable_records
 from verandah.operators.shaping import unwrap_envelope
-from verandah.plans import maintenance, refresh
+from verandah.plans import gold, maintenance, refresh, sync
 from verandah.plans.warehouse import LISTINGS, Warehouse
 from verandah.session import start_session
 from verandah.sources.captures import read_documents
@@ -23,6 +23,7 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 _OPTIONS = {
     "--data": {"required": True, "help": "folder of captured Parquet tables"},
     "--landing": {"required": True, "help": "folder that holds listings/ and census/"},
+    "--payload": {"default": PAYLOAD, "help": "envelope member that holds a landed record"},
     "--warehouse": {"required": True, "help": "folder that holds bronze/, silver/ and gold/"},
     "--checkpoint": {"required": True, "help": "folder in which the stream keeps its progress"},
     "--first": {"required": True, "type": date.fromisoformat, "help": "Monday of the first week"},
@@ -33,25 +34,39 @@ _OPTIONS = {
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the captured responses, then refresh the warehouse."""
-    refresh.daily_run(
-        read_documents(spark, args.data, "listing_responses"),
-        read_documents(spark, args.data, "census_responses"),
-        LandingZone(args.landing),
-        Warehouse(spark, args.warehouse),
-    )
+    refresh.daily_run(*_responses(spark, args), _landing(args), Warehouse(spark, args.warehouse))
+
+
+def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land the captured responses."""
+    sync.sync_both(*_responses(spark, args), _landing(args))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh all 19 tables from the landing folders."""
-    landing = LandingZone(args.landing)
-    refresh.refresh_warehouse(landing.listings, landing.census, Warehouse(spark, args.warehouse))
+    refresh.refresh_warehouse(_landing(args), Warehouse(spark, args.warehouse))
+
+
+def _listings(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Refresh bronze and silver listings only."""
+    refresh.refresh_listings(_landing(args), Warehouse(spark, args.warehouse))
+
+
+def _census(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Refresh the bronze and silver census tables only."""
+    refresh.refresh_census(_landing(args), Warehouse(spark, args.warehouse))
+
+
+def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the six marts from silver."""
+    gold.refresh(Warehouse(spark, args.warehouse))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fold newly landed listing files into silver, and stop when caught up."""
-    lines = stream_lines(spark, LandingZone(args.landing).listings)
+    lines = stream_lines(spark, _landing(args).listings)
     job = SilverListings(Warehouse(spark, args.warehouse).silver_listings(), args.checkpoint)
-    job.catch_up(readable_records(parse_lines(lines)))
+    job.catch_up(readable_records(parse_lines(lines, args.payload)))
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -68,7 +83,7 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the landed listings with all their fields, declared or not, as Spark infers them."""
-    payloads = unwrap_envelope(scan_jsonl(spark, LandingZone(args.landing).listings), PAYLOAD)
+    payloads = unwrap_envelope(scan_jsonl(spark, _landing(args).listings), args.payload)
     payloads.printSchema()
     _deliver(payloads, args.output)
 
@@ -84,6 +99,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(all_queries()[args.name](spark, args.data), args.output)
 
 
+def _responses(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
+    return [read_documents(spark, args.data, f"{feed}_responses") for feed in ("listing", "census")]
+
+
+def _landing(args: argparse.Namespace) -> LandingZone:
+    return LandingZone(args.landing, args.payload)
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output is None:
         result.show(truncate=60)
@@ -102,12 +125,17 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(option, **_OPTIONS[option])
         return command
 
-    add("daily", _daily, "--data", "--landing", "--warehouse")
-    add("refresh", _refresh, "--landing", "--warehouse")
-    add("stream", _stream, "--landing", "--warehouse", "--checkpoint")
+    landing = ("--landing", "--payload")
+    add("daily", _daily, "--data", *landing, "--warehouse")
+    add("sync", _sync, "--data", *landing)
+    add("refresh", _refresh, *landing, "--warehouse")
+    add("listings", _listings, *landing, "--warehouse")
+    add("census", _census, *landing, "--warehouse")
+    add("gold", _gold, "--warehouse")
+    add("stream", _stream, *landing, "--warehouse", "--checkpoint")
     add("backfill", _backfill, "--warehouse", "--first", "--last")
     add("repair", _repair, "--warehouse")
-    add("inspect", _inspect, "--landing", "--output")
+    add("inspect", _inspect, *landing, "--output")
     add("sql", _sql, "--warehouse", "--output").add_argument("statement")
     query = add("query", _query, "--data", "--output")
     query.add_argument("name", choices=all_queries(), metavar="name", help="see `verandah list`")

@@ -29,6 +29,11 @@ class Metric(NamedTuple):
     silver_table: str
     column: str
 
+    @property
+    def key(self) -> str:
+        """The column of its bronze table that holds each row's hash."""
+        return f"{self.bronze_table}_key"
+
 
 # The five census metrics that the warehouse keeps.
 AGE = Metric("med_age_persons", "med_age", "median_age", "median_age")

@@ -30,29 +30,28 @@ _PAYLOAD = schemas.layout(
     **{_PATHS[name]: kind for name, kind in _FIELDS.items() if name not in schemas.COORDINATES},
     geoLocation=schemas.layout(**schemas.COORDINATES),
 )
-_ENVELOPE = schemas.layout(record_id=schemas.LONG, element_index=schemas.INT, **{PAYLOAD: _PAYLOAD})
 _TEXT_MEMBERS = [member.name for member in _PAYLOAD if member.dataType == schemas.TEXT]
 
 DECLARED_MEMBERS = tuple(_PAYLOAD.names)
 RECORD_COLUMNS = ("record_id", "element_index", *_FIELDS)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add `RECORD_COLUMNS` and `fault` to landed lines.
+def parse_lines(lines: DataFrame, member: str = PAYLOAD) -> DataFrame:
+    """Add `RECORD_COLUMNS` and `fault` to landed lines, whose envelopes hold the payload `member`.
 
     `fault` is null for a readable line: one complete JSON object whose payload is an object.
     Otherwise it is `blank`, `malformed` or `no_payload`. A missing field, a mistyped number or
     an unreadable time is null and spoils nothing else. A number in a text field keeps its spelling.
     """
-    typed = lines.withColumn("_envelope", _parsed_envelope()).selectExpr(
+    typed = lines.withColumn("_envelope", _parsed_envelope(member)).selectExpr(
         *lines.columns,
-        f"""CASE WHEN _envelope.{PAYLOAD} IS NOT NULL THEN NULL
+        f"""CASE WHEN _envelope.`{member}` IS NOT NULL THEN NULL
                  WHEN _envelope IS NOT NULL THEN 'no_payload'
                  WHEN trim(line) = '' THEN 'blank'
                  ELSE 'malformed' END AS fault""",
         "_envelope.record_id",
         "_envelope.element_index",
-        *(f"_envelope.{PAYLOAD}.{path} AS {name}" for name, path in _PATHS.items()),
+        *(f"_envelope.`{member}`.{path} AS {name}" for name, path in _PATHS.items()),
     )
     return typed.withColumn("execution_time", parse_iso_time(F.col("execution_time")))
 
@@ -68,7 +67,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     return responses.withColumn("elements", elements).drop("body")
 
 
-def ingest_array_responses(parsed: DataFrame) -> DataFrame:
+def ingest_array_responses(parsed: DataFrame, member: str = PAYLOAD) -> DataFrame:
     """One landing `line` per object in the responses that `parse_responses` has read.
 
     The payload keeps all its members, declared or not, and is stamped with the requested city
@@ -85,7 +84,8 @@ def ingest_array_responses(parsed: DataFrame) -> DataFrame:
     payload = json_text.with_members(
         F.col("element"), city=F.trim("city"), execution_time=_iso_text(fetched_at)
     )
-    line = envelope(payload, F.col("response_id"), fetched_at, "element_index")
+    stamps = (F.col("response_id"), fetched_at, F.col("element_index"))
+    line = envelope(payload, *stamps, member=member)
     return elements.where(F.isnotnull("element")).select(line.alias("line"))
 
 
@@ -95,29 +95,24 @@ def _iso_text(time: Column) -> Column:
 
 
 @cache
-def _parsed_envelope() -> Column:
+def _parsed_envelope(member: str) -> Column:
     """Built once, since building it takes as long as parsing tens of thousands of lines."""
     line = F.col("line")
-    return once(F.coalesce(_read_regular(line), _read_irregular(line)))
-
-
-def _read_regular(line: Column) -> Column:
-    """The envelope of a line that needs no special care, which nearly all are; otherwise null."""
+    schema = schemas.layout(record_id=schemas.LONG, element_index=schemas.INT, **{member: _PAYLOAD})
+    fields = ", ".join(f"`{field.name}`:{field.dataType.simpleString()}" for field in schema)
 
     def unless_respelt(parsed: Column) -> Column:
-        payload = parsed[PAYLOAD]
-        texts = F.array(*(payload[member] for member in _TEXT_MEMBERS))
+        texts = F.array(*(parsed[member][name] for name in _TEXT_MEMBERS))
         return F.when(F.exists(texts, json_text.may_be_respelt), None).otherwise(parsed)
 
-    return let(json_text.parse_flawless(line, _field_list(_ENVELOPE)), unless_respelt)
-
+    regular = let(json_text.parse_flawless(line, fields), unless_respelt)
 
-def _read_irregular(line: Column) -> Column:
-    """Read numbers as variants, which take any JSON value and remember what kind it was."""
-    lenient = re.sub(r":(bigint|int|double)\b", ":variant", _field_list(_ENVELOPE))
+    # The few other lines are read again, with numbers as variants. A variant takes any JSON value
+    # and remembers what kind it was.
+    variants = re.sub(r":(bigint|int|double)\b", ":variant", fields)
     quoted = json_text.quote_member_numbers(line, _TEXT_MEMBERS)
-    parsed = let(quoted, lambda text: json_text.parse_tolerantly(text, lenient))
-    return let(parsed, lambda value: _typed(value, _ENVELOPE))
+    irregular = let(quoted, lambda text: json_text.parse_tolerantly(text, variants))
+    return once(F.coalesce(regular, let(irregular, lambda value: _typed(value, schema))))
 
 
 def _typed(value: Column, kind: T.DataType) -> Column:
@@ -128,7 +123,3 @@ def _typed(value: Column, kind: T.DataType) -> Column:
         return value
     accepted = "^(BIGINT|DECIMAL|DOUBLE)" if kind == schemas.DOUBLE else "^BIGINT"
     return F.when(F.schema_of_variant(value).rlike(accepted), value.try_cast(kind))
-
-
-def _field_list(schema: T.StructType) -> str:
-    return ", ".join(field.simpleString() for field in schema)

@@ -5,6 +5,7 @@ around the same week a year earlier, scaled by how the last quarter compares wit
 Without a year of history the last quarter's mean is used. All windows have one row per week.
 """
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -73,11 +74,12 @@ def _last_fetch(records: DataFrame) -> date:
 
 def _forecast(results: DataFrame, last_day: date, weeks: int) -> DataFrame:
     by_week = Window.partitionBy("city").orderBy("week_start")
+    neighbours = F.lag("sold").over(by_week) + F.lead("sold").over(by_week)
     lagged = _calendar(results, last_day, weeks).withColumns(
         {
             "year_before": F.lag("sold", YEAR).over(by_week),
             "season": _season(),
-            "step": F.col("sold") - F.lag("sold").over(by_week),
+            "bend": F.abs(2 * F.col("sold") - neighbours),
             "is_recent": F.col("weeks_ahead") >= -QUARTER,
         }
     )
@@ -95,8 +97,10 @@ def _forecast(results: DataFrame, last_day: date, weeks: int) -> DataFrame:
     growth = ratio ** F.least(attested, F.lit(1))
     recent_mean = F.expr("avg(IF(is_recent, sold, NULL))").over(city)
     usual_rate = F.sum("sold").over(city) / F.sum("reported").over(city)
-    # Counts scatter at least like a Poisson process, and more if successive weeks say so.
-    scatter = F.try_divide(F.expr("avg(step * step)").over(city), 2 * F.avg("sold").over(city))
+    # Counts scatter at least like a Poisson process, and more if successive weeks say so. A second
+    # difference is free of the season's slope and has six times the variance of one week.
+    variance = math.pi / 2 * F.avg("bend").over(city) ** 2 / 6
+    scatter = F.try_divide(variance, F.avg("sold").over(city))
     fitted = lagged.withColumns(
         {
             "recent_mean": recent_mean,

@@ -1,4 +1,4 @@
-"""Which listings sell, judged by their type, rooms, place and agency."""
+"""Which listings sell, going by their type, rooms, place and agency."""
 
 import math
 from datetime import date

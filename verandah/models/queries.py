@@ -44,11 +44,11 @@ def postcode_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_withheld_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated price for every sold listing that never disclosed one."""
-    return _sold_with_prices(spark, data_dir).where("price IS NULL").drop("price")
+    return _sold_with_prices(spark, data_dir).where("price IS NULL").drop("price", "price_status")
 
 
 def market_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The value of all sales per state and month, with withheld prices estimated."""
+    """The value of all sales per state and month, with withheld and mistyped prices estimated."""
     return valuation.monthly_turnover(_sold_with_prices(spark, data_dir))
 
 

@@ -12,10 +12,11 @@ from verandah.functions.text import upper_code
 from verandah.listings.history import URL, is_sold
 from verandah.models.ridge import HOME, Ridge
 from verandah.operators.joins import enrich
+from verandah.operators.quantiles import exact_quantiles
 from verandah.sources.scratch import materialize
 
 CATEGORIES = (*HOME, "state", "city", "postcode", "suburb")
-# A price this many times above or below its postcode's median is taken for a typing error.
+# A price this many times above or below what is usual is taken for a typing error.
 TYPING_ERROR_FACTOR = 5.0
 SHRINKAGE = 1.0
 
@@ -45,11 +46,17 @@ def predict_prices(sales: DataFrame, census: DataFrame, cut: date) -> DataFrame:
 
 
 def sold_with_prices(listings: DataFrame, census: DataFrame) -> DataFrame:
-    """Every sold listing with its disclosed `price`, or else an `estimated_price`.
+    """Every sold listing with its `price` and `estimated_price`, and which of them to believe.
 
-    `listings` has one row per listing, with a null price if it never disclosed one.
+    `listings` has one row per listing, with a null price if it never disclosed one. The
+    `price_status` is `disclosed`, `withheld`, or `mistyped` if the price is far off the estimate.
     """
     valued = with_valuation(listings.where(is_sold()), census, F.isnotnull("price"))
+    status = (
+        F.when(F.isnull("price"), "withheld")
+        .when(_is_plausible(against="valuation"), "disclosed")
+        .otherwise("mistyped")
+    )
     return valued.select(
         URL,
         F.to_date("execution_time").alias("sale_date"),
@@ -58,23 +65,30 @@ def sold_with_prices(listings: DataFrame, census: DataFrame) -> DataFrame:
         "property_type",
         "bedrooms",
         "price",
-        F.when(F.isnull("price"), F.round("valuation")).alias("estimated_price"),
+        F.round("valuation").alias("estimated_price"),
+        status.alias("price_status"),
     )
 
 
 def monthly_turnover(sold: DataFrame) -> DataFrame:
-    """Disclosed, estimated and total value of the `sold_with_prices`, per state and month."""
+    """The value of the `sold_with_prices` per state and month.
+
+    Mistyped prices are estimated too, since a single one can outweigh a whole month's sales.
+    """
     months = sold.groupBy("state", period_start("sale_date", "month").alias("month_start")).agg(
         F.count("*").alias("sale_count"),
-        F.expr("count_if(price IS NULL) AS withheld_count"),
-        F.expr("coalesce(sum(double(price)), 0) AS disclosed_value"),
-        F.expr("coalesce(sum(estimated_price), 0) AS estimated_value"),
+        F.expr("count_if(price_status = 'withheld') AS withheld_count"),
+        F.expr("count_if(price_status = 'mistyped') AS mistyped_count"),
+        F.expr("sum(IF(price_status = 'disclosed', price, 0D)) AS disclosed_value"),
+        F.expr("sum(IF(price_status = 'disclosed', 0D, estimated_price)) AS estimated_value"),
     )
     return months.selectExpr("*", "disclosed_value + estimated_value AS turnover")
 
 
+def _is_plausible(against: str) -> Column:
+    return (F.col("price") / F.col(against)).between(1 / TYPING_ERROR_FACTOR, TYPING_ERROR_FACTOR)
+
+
 def _without_typing_errors(sales: DataFrame) -> DataFrame:
-    medians = sales.groupBy("postcode").agg(F.percentile_approx("price", 0.5, 100).alias("median"))
-    ratio = F.col("price") / F.col("median")
-    plausible = ratio.between(1 / TYPING_ERROR_FACTOR, TYPING_ERROR_FACTOR)
-    return enrich(sales, medians, ["postcode"], "inner").where(plausible)
+    medians = exact_quantiles(sales, ["postcode"], "price", median=0.5).select("postcode", "median")
+    return enrich(sales, medians, ["postcode"], "inner").where(_is_plausible(against="median"))

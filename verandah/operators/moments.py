@@ -60,6 +60,7 @@ def with_mean_and_deviation(groups: DataFrame) -> DataFrame:
     )
 
     def product(a: str, b: str) -> str:
+        """The sum over all values of (part a - the centre's) * (part b - the centre's)."""
         return f"(sum_{a}_{b} - _{a} * sum_{b} - _{b} * sum_{a} + _{a} * _{b} * count)"
 
     highs, mixed, lows = product("high", "high"), product("high", "low"), product("low", "low")

@@ -58,11 +58,11 @@ def sync_listings(
     spark: SparkSession, data_dir: str, cuts: Sequence[date] = (date(2023, 7, 1),)
 ) -> DataFrame:
     """Land the listing responses in several syncs and return the records then in the folder."""
-    folder = scratch_path(spark, "listings-landing")
+    landing = _empty_landing(spark)
     responses = read_documents(spark, data_dir, "listing_responses")
     for delivery in replay.deliveries(responses, "fetched_at", cuts):
-        sync.sync_listings(delivery, folder)
-    return readable_records(parse_lines(scan_lines(spark, folder))).selectExpr(
+        sync.sync_listings(delivery, landing)
+    return readable_records(parse_lines(scan_lines(spark, landing.listings))).selectExpr(
         "record_id AS response_id",
         "element_index",
         "city",
@@ -75,11 +75,11 @@ def sync_census(
     spark: SparkSession, data_dir: str, cuts: Sequence[date] = (date(2024, 3, 25),)
 ) -> DataFrame:
     """Land the census responses in several syncs and return each metric's landed line."""
-    folder = scratch_path(spark, "census-landing")
+    landing = _empty_landing(spark)
     responses = read_documents(spark, data_dir, "census_responses")
     for delivery in replay.deliveries(responses, "fetched_at", cuts):
-        sync.sync_census(delivery, folder)
-    lines = scan_lines(spark, folder).selectExpr(
+        sync.sync_census(delivery, landing)
+    lines = scan_lines(spark, landing.census).selectExpr(
         "from_json(line, 'metric string, record_id bigint, fetched_at string') AS stamps",
         "line",
         "line AS text",
@@ -103,15 +103,19 @@ def bronze_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_listings_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild bronze listings from landed files, despite broken lines and mistyped fields."""
-    warehouse = Warehouse.scratch(spark)
-    bronze.load_listing_files(_listings_landing(spark, data_dir), warehouse)
+    landing, warehouse = _empty_landing(spark), Warehouse.scratch(spark)
+    _restore_listing_files(spark, data_dir, landing)
+    bronze.load_listing_files(landing, warehouse)
     return warehouse.table("bronze", LISTINGS).read().drop("record_id")
 
 
 def bronze_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the landed census files into the five bronze tables, returned stacked."""
     warehouse = _with_bronze_census(Warehouse.scratch(spark), data_dir)
-    return stack(warehouse.table("bronze", metric.bronze_table).read() for metric in METRICS)
+    return stack(
+        warehouse.table("bronze", m.bronze_table).read().withColumnRenamed(m.key, "row_key")
+        for m in METRICS
+    )
 
 
 def silver_listings(
@@ -262,9 +266,10 @@ def refresh_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take both landing folders through to gold; returns the size of each of the 19 tables."""
-    landings = (partial(land, spark, data_dir) for land in (_listings_landing, _census_landing))
-    warehouse = Warehouse.scratch(spark)
-    refresh.refresh_warehouse(*side_by_side(spark, landings), warehouse)
+    landing, warehouse = _empty_landing(spark), Warehouse.scratch(spark)
+    restores = (_restore_listing_files, _restore_census_files)
+    side_by_side(spark, (partial(restore, spark, data_dir, landing) for restore in restores))
+    refresh.refresh_warehouse(landing, warehouse)
     return warehouse.row_counts()
 
 
@@ -272,11 +277,12 @@ def resume_warehouse_refresh(
     spark: SparkSession, data_dir: str, cut: date = LOAD_CUTS[-1]
 ) -> DataFrame:
     """Refresh, stop the next refresh before gold and restart it; returns the listing counts."""
-    warehouse, census_folder = Warehouse.scratch(spark), _census_landing(spark, data_dir)
+    landing, warehouse = _empty_landing(spark), Warehouse.scratch(spark)
+    _restore_census_files(spark, data_dir, landing)
     earlier, everything = replay.snapshots(read_feed(spark, data_dir), "landed_at", [cut])
-    refresh.refresh_warehouse(earlier, census_folder, warehouse)
-    refresh.refresh_silver(everything, census_folder, warehouse)
-    refresh.refresh_warehouse(everything, census_folder, warehouse)
+    refresh.refresh_warehouse(landing, warehouse, earlier)
+    refresh.refresh_silver(landing, warehouse, everything)
+    refresh.refresh_warehouse(landing, warehouse, everything)
     return warehouse.table("gold", "listing_count").read()
 
 
@@ -286,7 +292,7 @@ def daily_run_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh.daily_run(
         read_documents(spark, data_dir, "listing_responses"),
         read_documents(spark, data_dir, "census_responses"),
-        LandingZone(scratch_path(spark, "landing")),
+        _empty_landing(spark),
         warehouse,
     )
     return warehouse.table("gold", "property_details").read()
@@ -304,25 +310,31 @@ def sql_over_views(
     )
 
 
-def sorted_listing_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def sorted_listing_export(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Export the whole history in one global order, with each row's position."""
-    return export.export_sorted(read_history(spark, data_dir), scratch_path(spark, "export"))
+    history = read_history(spark, data_dir)
+    return export.export_sorted(history, folder or scratch_path(spark, "export"))
+
+
+def _empty_landing(spark: SparkSession) -> LandingZone:
+    return LandingZone(scratch_path(spark, "landing"))
 
 
-def _listings_landing(spark: SparkSession, data_dir: str) -> str:
-    folder = scratch_path(spark, "listings-landing")
-    land_append(read_documents(spark, data_dir, "listing_lines"), folder)
-    return folder
+def _restore_listing_files(spark: SparkSession, data_dir: str, landing: LandingZone) -> None:
+    land_append(read_documents(spark, data_dir, "listing_lines"), landing.listings)
 
 
-def _census_landing(spark: SparkSession, data_dir: str) -> str:
-    folder = scratch_path(spark, "census-landing")
-    replay.restore_files(read_capture(spark, data_dir, "census_landing"), folder, under=["metric"])
-    return folder
+def _restore_census_files(spark: SparkSession, data_dir: str, landing: LandingZone) -> None:
+    lines = read_capture(spark, data_dir, "census_landing")
+    replay.restore_files(lines, landing.census, under=["metric"])
 
 
 def _with_bronze_census(warehouse: Warehouse, data_dir: str) -> Warehouse:
-    bronze.load_census_files(_census_landing(warehouse.spark, data_dir), warehouse)
+    landing = _empty_landing(warehouse.spark)
+    _restore_census_files(warehouse.spark, data_dir, landing)
+    bronze.load_census_files(landing, warehouse)
     return warehouse
 
 

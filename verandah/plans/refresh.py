@@ -14,31 +14,40 @@ from verandah.session import side_by_side
 from verandah.sources.landing import LandingZone
 
 
-def refresh_silver(listings: str | DataFrame, census_folder: str, warehouse: Warehouse) -> None:
-    """Take both feeds through bronze into silver, side by side. Gold is not touched.
+def refresh_listings(
+    landing: LandingZone, warehouse: Warehouse, records: DataFrame | None = None
+) -> None:
+    """Take the landed listing files, or else the given flat records, through bronze into silver."""
+    if records is None:
+        bronze.load_listing_files(landing, warehouse)
+    else:
+        bronze.load_listing_records(records, warehouse)
+    silver.load_listings(warehouse.table("bronze", LISTINGS).read(), warehouse.silver_listings())
 
-    `listings` is a landing folder, or flat records that have been parsed already.
-    """
 
-    def listings_branch() -> None:
-        if isinstance(listings, str):
-            bronze.load_listing_files(listings, warehouse)
-        else:
-            bronze.load_listing_records(listings, warehouse)
-        history = warehouse.table("bronze", LISTINGS).read()
-        silver.load_listings(history, warehouse.silver_listings())
+def refresh_census(landing: LandingZone, warehouse: Warehouse) -> None:
+    """Take the landed census files through bronze into silver."""
+    bronze.load_census_files(landing, warehouse)
+    loads = (silver.load_census_metrics, silver.load_census_combined)
+    side_by_side(warehouse.spark, (partial(load, warehouse) for load in loads))
 
-    def census_branch() -> None:
-        bronze.load_census_files(census_folder, warehouse)
-        loads = (silver.load_census_metrics, silver.load_census_combined)
-        side_by_side(warehouse.spark, (partial(load, warehouse) for load in loads))
 
-    side_by_side(warehouse.spark, [listings_branch, census_branch])
+def refresh_silver(
+    landing: LandingZone, warehouse: Warehouse, records: DataFrame | None = None
+) -> None:
+    """`refresh_listings` and `refresh_census`, side by side. Gold is not touched."""
+    branches = [
+        partial(refresh_listings, landing, warehouse, records),
+        partial(refresh_census, landing, warehouse),
+    ]
+    side_by_side(warehouse.spark, branches)
 
 
-def refresh_warehouse(listings: str | DataFrame, census_folder: str, warehouse: Warehouse) -> None:
+def refresh_warehouse(
+    landing: LandingZone, warehouse: Warehouse, records: DataFrame | None = None
+) -> None:
     """Write all 19 tables. Gold is rebuilt only once both silver branches have succeeded."""
-    refresh_silver(listings, census_folder, warehouse)
+    refresh_silver(landing, warehouse, records)
     gold.refresh(warehouse)
 
 
@@ -49,9 +58,5 @@ def daily_run(
     warehouse: Warehouse,
 ) -> None:
     """Land both services' new responses, then refresh the warehouse."""
-    syncs = [
-        partial(sync.sync_listings, listing_responses, landing.listings),
-        partial(sync.sync_census, census_responses, landing.census),
-    ]
-    side_by_side(warehouse.spark, syncs)
-    refresh_warehouse(landing.listings, landing.census, warehouse)
+    sync.sync_both(listing_responses, census_responses, landing)
+    refresh_warehouse(landing, warehouse)

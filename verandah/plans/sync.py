@@ -1,6 +1,7 @@
 """Landing the two services' captured responses."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,41 +13,48 @@ from verandah.functions import json_text
 from verandah.functions.evaluation import once
 from verandah.listings.records import ingest_array_responses, parse_responses
 from verandah.operators.ranking import dedup_by_key
-from verandah.operators.tally import Tally
-from verandah.sources.landing import envelope, land_append, land_overwrite
+from verandah.operators.tally import Report, Tally, commonest
+from verandah.session import side_by_side
+from verandah.sources.landing import PAYLOAD, LandingZone, envelope, land_append, land_overwrite
 
 
 def sync_listings(
-    responses: DataFrame, folder: str, cities: Collection[str] = KNOWN_CITIES
-) -> dict[str, int]:
+    responses: DataFrame, landing: LandingZone, cities: Collection[str] = KNOWN_CITIES
+) -> Report:
     """Append one line per listing in the responses to the landing folder.
 
     Responses that are no JSON array land nothing. Those for other cities do land, since their
     listings are real. Both are counted in the returned report.
     """
+    is_unknown = ~F.trim("city").isin(*cities)
     tally = Tally(
         parse_responses(responses),
         faults=["not_an_array", "unknown_city"],
         responses=F.count("*"),
         not_an_array=F.count_if(F.isnull("elements")),
-        unknown_city=F.count_if(~F.trim("city").isin(*cities)),
+        unknown_city=F.count_if(is_unknown),
+        unknown_city_names=commonest(F.when(is_unknown, F.trim("city"))),
     )
-    land_append(ingest_array_responses(tally.rows), folder)
+    land_append(ingest_array_responses(tally.rows, landing.payload), landing.listings)
     return tally.report("listings sync")
 
 
-def ingest_document_responses(messages: DataFrame) -> DataFrame:
+def ingest_document_responses(messages: DataFrame, member: str = PAYLOAD) -> DataFrame:
     """`metric` and landing `line` for the newest of each metric's responses."""
     newest = dedup_by_key(messages, ["metric"], RESPONSE_ORDER)
-    stamped = newest.withColumns(
-        {"emitted": F.col("fetched_at"), "fetched_at": F.col("fetched_at").cast("string")}
+    fetched_at = F.col("fetched_at")
+    line = envelope(
+        json_text.one_line(F.col("body")),
+        F.col("response_id"),
+        fetched_at,
+        F.col("metric"),
+        fetched_at.cast("string").alias("fetched_at"),
+        member=member,
     )
-    payload = json_text.one_line(F.col("body"))
-    line = envelope(payload, F.col("response_id"), F.col("emitted"), "metric", "fetched_at")
-    return stamped.select("metric", line.alias("line"))
+    return newest.select("metric", line.alias("line"))
 
 
-def sync_census(responses: DataFrame, folder: str) -> dict[str, int]:
+def sync_census(responses: DataFrame, landing: LandingZone) -> Report:
     """Replace each metric's landing folder with its newest message.
 
     A metric without a message keeps its folder, so a failed fetch never wipes out a good one.
@@ -57,5 +65,12 @@ def sync_census(responses: DataFrame, folder: str) -> dict[str, int]:
         responses=F.count("*"),
         not_a_message=F.count_if(~F.col("is_message")),
     )
-    land_overwrite(ingest_document_responses(tally.rows.where("is_message")), folder, by="metric")
+    lines = ingest_document_responses(tally.rows.where("is_message"), landing.payload)
+    land_overwrite(lines, landing.census, by="metric")
     return tally.report("census sync")
+
+
+def sync_both(listings: DataFrame, census: DataFrame, landing: LandingZone) -> list[Report]:
+    """Land the responses of both services, side by side."""
+    syncs = [partial(sync_listings, listings, landing), partial(sync_census, census, landing)]
+    return side_by_side(listings.sparkSession, syncs)

@@ -28,13 +28,13 @@ def observed_schema(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that cannot reach silver, each with the first `reason` that applies."""
-    judged = parse_lines(lines).selectExpr(
+    checked = parse_lines(lines).selectExpr(
         *lines.columns,
         """CASE WHEN fault IS NOT NULL THEN fault
                 WHEN postcode IS NULL THEN 'no_postcode'
                 WHEN execution_time IS NULL THEN 'bad_time' END AS reason""",
     )
-    return judged.where(F.isnotnull("reason"))
+    return checked.where(F.isnotnull("reason"))
 
 
 def listing_response_audit(responses: DataFrame) -> DataFrame:

@@ -81,9 +81,10 @@ SLIM_LISTINGS = layout(
     insert_datetime=T.TimestampType(),
 )
 
-BRONZE = {"sales_listings": BRONZE_LISTINGS} | {
-    metric.bronze_table: layout(row_key=TEXT, metric=TEXT, state=TEXT, postcode=TEXT, value=LONG)
-    for metric in METRICS
+_OBSERVATION = {"metric": TEXT, "state": TEXT, "postcode": TEXT, "value": LONG}
+BRONZE = {
+    "sales_listings": BRONZE_LISTINGS,
+    **{metric.bronze_table: layout(**{metric.key: TEXT}, **_OBSERVATION) for metric in METRICS},
 }
 
 _PLACE = {"state": TEXT, "state_abbr": TEXT, "postcode": TEXT}

@@ -25,9 +25,13 @@ _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class LandingZone:
-    """The two feeds' landing folders under one root."""
+    """The two feeds' landing folders under one root.
+
+    `payload` is the envelope member that holds the record; ingestion tools differ in that.
+    """
 
     root: str
+    payload: str = PAYLOAD
 
     @property
     def listings(self) -> str:
@@ -40,7 +44,9 @@ class LandingZone:
         return f"{self.root}/census"
 
 
-def envelope(payload: Column, record_id: Column, emitted_at: Column, *extra: str) -> Column:
+def envelope(
+    payload: Column, record_id: Column, emitted_at: Column, *extra: Column, member: str = PAYLOAD
+) -> Column:
     """The line that lands a payload, which must be JSON text without line breaks."""
     stamps = F.struct(
         record_id.alias("record_id"),
@@ -48,7 +54,7 @@ def envelope(payload: Column, record_id: Column, emitted_at: Column, *extra: str
         *extra,
     )
     unclosed = F.regexp_replace(F.to_json(stamps), r"\}\z", "")
-    return F.concat(unclosed, F.lit(f',"{PAYLOAD}":'), payload, F.lit("}"))
+    return F.concat(unclosed, F.lit(f',"{member}":'), payload, F.lit("}"))
 
 
 def land_append(lines: DataFrame, folder: str, by: Sequence[str] = ()) -> None:
@@ -67,10 +73,11 @@ def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _as_lines(spark.read.options(**_FILES).text(folder))
 
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """`scan_lines` as a stream that reads each file once."""
+def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = 2**40) -> DataFrame:
+    """`scan_lines` as a stream that reads each file once, working off a backlog in batches."""
     with temporary_settings(spark, listing_settings(spark)):
-        return _as_lines(spark.readStream.options(**_FILES).text(folder))
+        files = spark.readStream.options(**_FILES, maxBytesPerTrigger=batch_bytes)
+        return _as_lines(files.text(folder))
 
 
 def scan_metric_lines(spark: SparkSession, folder: str, metrics: Sequence[str]) -> DataFrame:

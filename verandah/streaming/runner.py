@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from verandah import schemas
-from verandah.session import temporary_settings
+from verandah.session import is_local, shuffle_partitions, temporary_settings
 from verandah.sources.folders import listing_settings
 from verandah.sources.tables import PartitionedTable
 
@@ -45,7 +45,12 @@ def table_by_batch(spark: SparkSession, path: str, **columns: T.DataType) -> Par
 
 
 def _catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+    settings = _SETTINGS | listing_settings(spark)
+    if is_local(spark):
+        # Every partition keeps state files of its own, and small ones are never coalesced.
+        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
     # A query copies the session's settings when it starts.
-    with temporary_settings(spark, _SETTINGS | listing_settings(spark)):
+    with temporary_settings(spark, settings):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
