@@ -19,7 +19,7 @@ from verandah.operators.clipping import sigma_clip
 from verandah.operators.components import linked_groups
 from verandah.operators.merge import high_water_mark, since_high_water, upsert
 from verandah.operators.ordering import with_row_position
-from verandah.operators.quantiles import exact_quantiles
+from verandah.operators.quantiles import exact_quantiles, with_bands
 from verandah.operators.ranking import dedup_by_key, first_record_per_source
 from verandah.operators.skew import find_hot_keys
 from verandah.operators.tally import Tally
@@ -177,6 +177,18 @@ def test_quantiles_equal_numpys(spark, either_plan):
     )
 
 
+def test_equal_values_share_a_band(spark, either_plan):
+    rng = random.Random(8)
+    rows = [(key, rng.randrange(12)) for key in skewed_keys(rng, 300)]
+    banded = with_bands(frame(spark, rows, "key string, value int"), ["key"], "value", 4, "band")
+    groups = grouped(rows)
+    expected = [
+        (key, value, 1 + 4 * sum(other < value for other in groups[key]) // len(groups[key]))
+        for key, value in rows
+    ]
+    assert_same_rows(banded, expected)
+
+
 def test_moments_stay_exact_at_the_limits_of_64_bits_and_after_retraction(spark):
     top = 2**63 - 1
     groups = {

@@ -1,12 +1,13 @@
 """Listings and sales against the census figures of their postcodes."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verandah.analytics.prices import median_prices
 from verandah.census.decoding import sound
 from verandah.census.figures import (
     RESPONSE_ORDER,
+    metric_figures,
     postcode_figures,
     state_abbreviation,
     wide_by_state,
@@ -16,6 +17,7 @@ from verandah.functions.text import upper_code
 from verandah.listings.history import URL
 from verandah.operators.as_of import as_of_join
 from verandah.operators.joins import enrich
+from verandah.operators.quantiles import with_bands
 from verandah.operators.shaping import require_not_null
 from verandah.sources.scratch import materialize
 
@@ -65,15 +67,12 @@ def affordability(sales: DataFrame, census: DataFrame) -> DataFrame:
 
 def price_by_income_decile(sales: DataFrame, census: DataFrame) -> DataFrame:
     """Sales and their median price in ten bands of postcodes ranked by family income."""
-    incomes = postcode_figures(census, [INCOME]).where("median_income > 0")
-    # These windows hold the postcodes of a single census message.
-    poorer = F.rank().over(Window.orderBy("median_income")) - 1
-    decile = 1 + F.floor(10 * poorer / F.count("*").over(Window.partitionBy()))
-    banded = materialize(incomes.withColumn("decile", decile.cast("int")))
+    incomes = metric_figures(census.where(F.col("metric") == INCOME.name)).where("figure > 0")
+    banded = materialize(with_bands(incomes, ["metric"], "figure", bands=10, name="decile"))
     bands = banded.groupBy("decile").agg(
         F.count("*").alias("postcode_count"),
-        F.min("median_income").alias("min_income"),
-        F.max("median_income").alias("max_income"),
+        F.min("figure").alias("min_income"),
+        F.max("figure").alias("max_income"),
     )
     banded_sales = enrich(sales.select("postcode", "price"), banded, ["postcode"], "inner")
     medians = median_prices(banded_sales, ["decile"])
@@ -85,17 +84,14 @@ def price_correlation(sales: DataFrame, census: DataFrame) -> DataFrame:
     stated = require_not_null(sales, "state").select(
         upper_code("state").alias("state"), "postcode", F.log("price").alias("log_price")
     )
-    wide = enrich(stated, postcode_figures(census), ["postcode"], "inner")
-    figures = [F.col(metric.column).alias(metric.name) for metric in METRICS]
-    pairs = wide.unpivot(["state", "log_price"], figures, "metric", "figure")
+    pairs = enrich(stated, metric_figures(census), ["postcode"], "inner")
     # `corr` fails on a constant column, which here simply has no correlation.
     correlation = F.expr(
         """IF(min(figure) < max(figure) AND min(log_price) < max(log_price),
               try_divide(covar_pop(figure, log_price), stddev_pop(figure) * stddev_pop(log_price)),
               NULL) AS correlation"""
     )
-    by_metric = require_not_null(pairs, "figure").groupBy("state", "metric")
-    return by_metric.agg(F.count("*").alias("pair_count"), correlation)
+    return pairs.groupBy("state", "metric").agg(F.count("*").alias("pair_count"), correlation)
 
 
 def with_rent_as_of_sale(sales: DataFrame, decoded_rents: DataFrame) -> DataFrame:

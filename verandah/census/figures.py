@@ -60,6 +60,12 @@ def postcode_figures(census: DataFrame, metrics: Sequence[Metric] = METRICS) ->
     return postcodes.agg(*_per_metric(F.avg, metrics))
 
 
+def metric_figures(census: DataFrame) -> DataFrame:
+    """`postcode_figures` in long form: one `figure` per metric and postcode that has one."""
+    known = require_not_null(census, "postcode", "value")
+    return known.groupBy("metric", "postcode").agg(F.avg("value").alias("figure"))
+
+
 def response_figures(decoded: DataFrame) -> DataFrame:
     """Each response's `value` for each cell: the largest of its sound observations there."""
     return sound(decoded).groupBy(*CELL, *RESPONSE_ORDER).agg(F.max("value").alias("value"))

@@ -11,13 +11,10 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from verandah import schemas
 from verandah.functions.dates import period_start
 
 BASE_VALUE = 100.0
-_SCHEMA = schemas.layout(
-    month_start=schemas.DATE, pair_count=schemas.LONG, index_value=schemas.DOUBLE
-)
+_RESULT = "array<struct<month_start: date, pair_count: bigint, index_value: double>>"
 
 
 def repeat_sales_index(repeat_sales: DataFrame, max_change: float = 2.0) -> DataFrame:
@@ -33,7 +30,8 @@ def repeat_sales_index(repeat_sales: DataFrame, max_change: float = 2.0) -> Data
     )
     months = pairs.where("bought < sold").groupBy("bought", "sold")
     links = months.agg(F.count("*"), F.sum("growth"))
-    return repeat_sales.sparkSession.createDataFrame(_solve(links.collect()), _SCHEMA)
+    index = F.array(*(F.struct(*map(F.lit, month)) for month in _solve(links.collect())))
+    return repeat_sales.sparkSession.tvf.inline(index.cast(_RESULT))
 
 
 def _solve(links: Sequence[Row]) -> list[tuple[date, int, float]]:

@@ -1,12 +1,13 @@
-"""Exact quantiles of groups of any size."""
+"""Exact quantiles and quantile bands of groups of any size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verandah.operators.sequences import in_order, sum_before, total
+from verandah.operators.sequences import in_order, previous, sum_before, total
 from verandah.operators.shaping import require_not_null
+from verandah.operators.skew import find_hot_keys
 from verandah.sources.scratch import materialize
 
 
@@ -37,3 +38,21 @@ def exact_quantiles(
         F.sum(F.col(value).cast("decimal(19,0)") * copies).alias("sum"),
         *(quantile(fraction).alias(name) for name, fraction in fractions.items()),
     )
+
+
+def with_bands(
+    rows: DataFrame, keys: Sequence[str], value: str, bands: int, name: str
+) -> DataFrame:
+    """Number each key's rows into equally large bands from 1, by ascending non-null value.
+
+    A row's band follows from how many rows have a lower value. Unlike with `ntile`, equal values
+    therefore share a band.
+    """
+    present, one = materialize(require_not_null(rows, value)), F.lit(1)
+    hot = find_hot_keys(present, keys)
+    measures = {"_before": previous(F.col(value)), "_at": sum_before(one), "_n": total(one)}
+    ranked = in_order(present, keys, [value], hot, **measures)
+    first_of_equals = F.expr(f"IF(`{value}` = _before, NULL, _at)")
+    carried = in_order(ranked, keys, [value, "_at"], hot, _first=previous(first_of_equals))
+    lower = carried.withColumn("_lower", F.coalesce(first_of_equals, "_first"))
+    return lower.selectExpr(*rows.columns, f"int(1 + {bands} * _lower DIV _n) AS `{name}`")
