@@ -101,7 +101,7 @@ def merge_newest(
 def read_overlap(table: PartitionedTable, rows: DataFrame) -> DataFrame:
     """The stored rows of the partitions into which the given rows fall."""
     stored = set(table.partitions())
-    return table.read_partitions(stored and stored & partitions_of(rows, table))
+    return table.read_partitions(stored & partitions_of(rows, table) if stored else ())
 
 
 def partitions_of(rows: DataFrame, table: PartitionedTable) -> set[Partition]:

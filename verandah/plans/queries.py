@@ -30,6 +30,7 @@ from verandah.sources.landing import PAYLOAD, LandingZone, land_append, scan_lin
 from verandah.sources.scratch import materialize, scratch_path
 from verandah.sources.tables import PartitionedTable
 
+# The days on which a replayed load runs before the final one, unless the caller chooses others.
 LOAD_CUTS = (date(2023, 3, 15), date(2023, 11, 15))
 
 HIGH_RENT_OFFER = """

@@ -25,6 +25,7 @@ from verandah.streaming.event_time import CityActivity, ListingSpells, SoldAfter
 from verandah.streaming.routing import CensusEnrichment, LandingRouter
 from verandah.streaming.tables import CensusFigures, CurrentListings, SilverListings
 
+# The day on which a replayed stream stops and resumes, unless the caller chooses others.
 CUTS = (date(2023, 11, 15),)
 
 _SIGHTING = ("record_id", "landed_at", "execution_time", "result", "price")
@@ -38,16 +39,14 @@ def stream_listings(spark: SparkSession, data_dir: str, cuts: Sequence[date] = C
     return job.read().drop("record_id")
 
 
-def stream_landing_files(
-    spark: SparkSession, data_dir: str, resume_at: str = "listings/2023_11_15"
-) -> DataFrame:
+def stream_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route landed lines to a record and a reject table; returns the tally per file.
 
-    The files whose path sorts before `resume_at` are delivered first.
+    The capture has no arrival times, so the file whose path sorts last is the second delivery.
     """
     lines, landing = read_capture(spark, data_dir, "listing_lines"), scratch_path(spark, "landing")
     job = LandingRouter(spark, scratch_path(spark, "routed-lines"))
-    early = F.col("file_path") < resume_at
+    early = F.col("file_path") < lines.agg(F.max("file_path")).first()[0]
     for delivery in (lines.where(early), lines.where(~early)):
         replay.restore_files(cluster_by(delivery, ["file_path"]), landing)
         job.catch_up(stream_lines(spark, landing))
