@@ -144,6 +144,13 @@ def test_scratch_paths_are_fresh_and_shared(spark):
     assert first != second and first.startswith(scratch.shared_folder(spark))
 
 
+def test_a_loops_size_estimate_does_not_compound(spark):
+    state = spark.range(100)
+    for _ in range(4):
+        state = scratch.materialize_step(state.join(state, "id"))
+    assert state._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 100_000
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

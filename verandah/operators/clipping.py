@@ -16,7 +16,7 @@ from verandah.operators import moments
 from verandah.operators.joins import enrich
 from verandah.operators.sequences import in_order, sum_before, total
 from verandah.operators.shaping import require_not_null, stack
-from verandah.sources.scratch import materialize
+from verandah.sources.scratch import materialize, materialize_step
 
 TAIL_VALUES = 4_096
 _SWEEPS_PER_PASS = 200
@@ -34,7 +34,7 @@ def sigma_clip(
     histogram = materialize(counted.agg(F.count("*").alias("copies")))
     remaining, outcomes = histogram.withColumn("sweeps", F.lit(0)), []
     while True:
-        swept = materialize(_sweep_blocks(_condense(remaining, keys, tail), keys, sigmas))
+        swept = materialize_step(_sweep_blocks(_condense(remaining, keys, tail), keys, sigmas))
         outcomes.append(swept.where("settled").select(*keys, "fit.count", "fit.mean", "sweeps"))
         unsettled = swept.where("NOT settled")
         if unsettled.isEmpty():

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verandah.operators.joins import enrich
-from verandah.sources.scratch import materialize
+from verandah.sources.scratch import materialize, materialize_step
 
 
 def linked_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
@@ -22,7 +22,7 @@ def linked_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
     spokes = enrich(memberships, lowest, [link], "inner").selectExpr(f"`{node}` AS high", "low")
     edges = materialize(spokes.where("high > low").distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = materialize_step(_small_star(materialize(_large_star(edges))))
     return edges.selectExpr(f"high AS `{node}`", "low AS root")
 
 

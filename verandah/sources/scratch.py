@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from verandah.session import is_local
+from verandah.sources.tables import store
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -32,3 +33,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, cutting their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_step(rows: DataFrame) -> DataFrame:
+    """`materialize` for the state of a loop, as a table whose real size Spark can see.
+
+    A checkpoint keeps the size that Spark estimated for it. Every self-join squares that number,
+    so after a dozen steps merely multiplying it would take longer than the job.
+    """
+    return store(rows, scratch_path(rows.sparkSession, "step"))
