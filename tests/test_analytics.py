@@ -95,7 +95,7 @@ def test_the_widening_search_finds_what_all_pairs_would(spark, tmp_path, cell_ma
 
     def sale(number):
         centre = rng.choice([(-33.87, 151.2), (-33.87, 151.2), (-16.5, 180), (89.9999, 0)])
-        spread = rng.choice([0, 0.00001, 0.0003, 0.005, 0.03])
+        spread = rng.choice([0, 0.000001, 0.000003, 0.00001, 0.0003, 0.005, 0.03])
         latitude, longitude = (rng.gauss(degrees, spread) for degrees in centre)
         place = {"latitude": min(latitude, 90), "longitude": (longitude + 180) % 360 - 180}
         sold = datetime(2023, 1, 1) + timedelta(days=rng.choice([0, 0, 1, 180, rng.randrange(400)]))

@@ -1,16 +1,18 @@
 """The nearest recent sales of the same kind of home: an exact nearest-neighbour search.
 
 Pairing all sales within range of each other would grow with the square of the market's density.
-Three things keep the work close to linear instead:
+Four things keep the work close to linear instead:
 
 * Sales of one kind, place and day (a *spot*) have the same comparables, so they search once, and
   only their first few URLs can be anyone's comparable.
 * A spot in a crowded area starts with a small radius on a fine grid, and searches further only
   if it has not found enough.
+* Where many sales lie within half a metre, so that only URLs decide, the lowest are tried first.
 * A spot is joined only to those days of the grid cells around it that fall in its period.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +21,13 @@ from verandah.functions import geo
 from verandah.listings.history import URL
 from verandah.operators.joins import enrich, salted_join
 from verandah.operators.ranking import summarise_by_key, top_per_key
+from verandah.operators.sequences import in_order, sum_before
 from verandah.operators.shaping import require_not_null, stack
-from verandah.sources.scratch import materialize
+from verandah.sources.scratch import materialize, materialize_step
 
 CELL_MATES = 64
 _RADIUS_STEP = 4
+_DEPTH_STEP = 8
 
 _KIND = ["property_type", "bedrooms"]
 _SPOT = [*geo.AXES, *_KIND, "day"]
@@ -52,23 +56,25 @@ def nearest_comparables(
     candidates = materialize(top_per_key(located, _SPOT, [URL], count, "place"))
     spots = materialize(_starting_radii(candidates, radius_m, days, cell_mates))
 
-    finished, unsatisfied = [], spots.limit(0)
-    smallest = spots.agg(F.min("radius")).first()[0] or radius_m
-    for radius in reversed([r for r in _radii(radius_m) if r >= smallest]):
-        searching = stack([spots.where(F.col("radius") == radius), unsatisfied]).select(*_SPOT)
-        searched = _search(searching, candidates, radius, days, count)
-        if radius < radius_m:
-            stored, has_enough = materialize(searched), F.array_size("nearest") == count
-            searched, unsatisfied = stored.where(has_enough), stored.where(~has_enough)
-        finished.append(searched)
+    smallest = spots.agg(F.coalesce(F.min("radius"), F.lit(radius_m))).first()[0]
+    finished, searching = [], spots.where(F.col("radius") == smallest).select(*_SPOT)
+    if smallest == 0:
+        finished, searching = _settle_ties(searching, candidates, days, count, cell_mates)
+    for radius, wider in pairwise(r for r in reversed(_radii(radius_m)) if r >= smallest):
+        searched = materialize(_search(searching, candidates, radius, days, count))
+        has_enough = F.array_size("nearest") == count
+        finished.append(searched.where(has_enough))
+        starting = spots.where(F.col("radius") == wider)
+        searching = stack([searched.where(~has_enough), starting]).select(*_SPOT)
+    finished.append(_search(searching, candidates, radius_m, days, count))
 
     matched = salted_join(located.drop("price"), stack(finished), _SPOT, "inner")
     return matched.select(URL, F.inline("nearest"))
 
 
 def _radii(radius: int) -> list[int]:
-    """The radius and its successive fractions, down to a metre or so."""
-    return [radius, *(_radii(radius // _RADIUS_STEP) if radius >= _RADIUS_STEP else [])]
+    """The radius and its successive fractions, down to 0."""
+    return [radius, *(_radii(radius // _RADIUS_STEP) if radius else [])]
 
 
 def _starting_radii(candidates: DataFrame, radius: int, days: int, cell_mates: int) -> DataFrame:
@@ -77,9 +83,36 @@ def _starting_radii(candidates: DataFrame, radius: int, days: int, cell_mates: i
     period = F.expr(f"day DIV {days}")
     placed = on_all_grids.withColumn("cell", F.xxhash64(_own_cell(F.col("grid")), period))
     crowded = placed.groupBy("cell").count().where(F.col("count") > cell_mates)
-    finer = F.expr(f"IF(count IS NULL, {radius}, nullif(grid DIV {_RADIUS_STEP}, 0))")
+    finer = F.expr(f"IF(count IS NULL, {radius}, grid DIV {_RADIUS_STEP})")
     spots = enrich(placed.where("place = 1"), crowded, ["cell"]).groupBy(*_SPOT)
-    return spots.agg(F.coalesce(F.min(finer), F.lit(radius)).alias("radius"))
+    return spots.agg(F.min(finer).alias("radius"))
+
+
+def _settle_ties(
+    spots: DataFrame, candidates: DataFrame, days: int, count: int, cell_mates: int
+) -> tuple[list[DataFrame], DataFrame]:
+    """Search at distance 0 among ever more of each cell's lowest URLs.
+
+    A spot is settled once it has found enough URLs that are lower than any left out around it.
+    Returns the results of those spots, and the other spots.
+    """
+    radius = F.lit(0)
+    placed = candidates.withColumn("cell", _own_cell(radius))
+    ranked = materialize(in_order(placed, ["cell"], [URL], rank=sum_before(F.lit(1))))
+    deepest = ranked.agg(F.max("rank")).first()[0] or 0
+    last_found = f"get(nearest, {count - 1}).comparable_url"
+    is_settled = F.expr(f"{last_found} IS NOT NULL AND coalesce({last_found} < left_out, true)")
+
+    settled, depth = [], max(cell_mates, count)
+    while depth <= deepest:
+        next_in_line = ranked.where(F.col("rank") == depth).select("cell", URL)
+        around = enrich(_cells_around(spots, radius), next_in_line, ["cell"], "inner")
+        left_out = around.groupBy(*_SPOT).agg(F.min(URL).alias("left_out"))
+        found = _search(spots, ranked.where(F.col("rank") < depth), 0, days, count)
+        searched = materialize_step(found.join(left_out, _SPOT, "left"))
+        settled.append(searched.where(is_settled))
+        spots, depth = searched.where(~is_settled).select(*_SPOT), depth * _DEPTH_STEP
+    return settled, spots
 
 
 def _search(
@@ -113,7 +146,7 @@ def _search(
     )
     best = top_per_key(pairs, _SPOT, ["distance_m", "comparable_url"], count, "nearness")
     entries = best.select(*_SPOT, F.struct("nearness", *found).alias("entry"))
-    nearest = F.collect_list("entry").alias("nearest")
+    nearest = F.sort_array(F.collect_list("entry")).alias("nearest")
     return summarise_by_key(stack([entries, spots]), _SPOT, nearest)
 
 
@@ -128,7 +161,7 @@ def _cells_around(spots: DataFrame, radius: Column) -> DataFrame:
 
 def _reach(radius: Column) -> Column:
     """How far to look so as to see everything whose rounded distance is within the radius."""
-    return radius + 1
+    return radius + 0.501
 
 
 def _cell_index(metres: Column, radius: Column) -> Column:
