@@ -17,7 +17,7 @@ from verandah.analytics.properties import repeat_sales
 from verandah.census.inputs import read_census
 from verandah.listings.history import URL, sales, with_last_disclosed_price
 from verandah.listings.inputs import read_sales
-from verandah.models import forecast, outcome, price_index, queries, segments, valuation
+from verandah.models import forecast, outcome, premium, price_index, queries, segments, valuation
 
 CUT = date(2024, 1, 1)
 
@@ -37,7 +37,8 @@ def table(data_dir, definition):
         return database.sql(definitions.load(definition)).df()
 
 
-def test_premiums_solve_the_penalised_least_squares_problem(spark, data_dir):
+@pytest.mark.parametrize("direct_limit", [0, 1_500])
+def test_premiums_solve_the_penalised_least_squares_problem(spark, data_dir, direct_limit):
     sold = table(data_dir, "sales").dropna(subset=["agency_name", "postcode"])
     sold["agency"] = sold.agency_name.str.strip(" ").str.upper()
     sold = sold[sold.agency != ""]
@@ -49,7 +50,8 @@ def test_premiums_solve_the_penalised_least_squares_problem(spark, data_dir):
         (agency, count, math.exp(effects[f"agency_{agency}"]))
         for agency, count in Counter(sold.agency).items()
     ]
-    assert_same_rows(queries.agency_price_premium(spark, data_dir), expected, tolerance=1e-7)
+    found = premium.agency_premiums(read_sales(spark, data_dir), direct_limit=direct_limit)
+    assert_same_rows(found, expected, tolerance=1e-7)
 
 
 def test_the_index_is_the_least_squares_fit_of_all_pairs(spark, data_dir):

@@ -42,6 +42,15 @@ def test_listings_are_stamped_appended_and_reported(spark, tmp_path, caplog):
     }
 
 
+def test_a_number_in_a_text_field_keeps_its_spelling_through_a_sync(spark, tmp_path):
+    response = (1, "Sydney", MONDAY, '[{"unitNumber": 1.50, "postcode": 800, "price": 1e6}]')
+    responses = frame(spark, [response], schemas.CAPTURES["listing_responses"])
+    sync.sync_listings(responses, LandingZone(str(tmp_path)))
+    landed_records = parse_lines(scan_lines(spark, str(tmp_path)))
+    fields = landed_records.select("unit_number", "postcode", "price")
+    assert as_tuples(fields) == [("1.50", "800", None)]
+
+
 def test_a_census_sync_replaces_only_the_metrics_with_a_message(spark, tmp_path):
     def run(*responses):
         rows = frame(spark, responses, schemas.CAPTURES["census_responses"])

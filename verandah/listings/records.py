@@ -63,8 +63,9 @@ def readable_records(parsed: DataFrame) -> DataFrame:
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Replace `body` with its `elements`, which is null unless it is one complete JSON array."""
-    elements = once(json_text.array_objects(F.col("body")))
-    return responses.withColumn("elements", elements).drop("body")
+    body = F.col("body")
+    exact = responses.withColumn("body", json_text.quote_member_numbers(body, _TEXT_MEMBERS))
+    return exact.withColumn("elements", once(json_text.array_objects(body))).drop("body")
 
 
 def ingest_array_responses(parsed: DataFrame, member: str = PAYLOAD) -> DataFrame:

@@ -12,11 +12,14 @@ from verandah.sources.scratch import materialize
 _NO_LIMIT = 2**31 - 1
 
 
-def agency_premiums(sales: DataFrame, penalty: float = 10.0) -> DataFrame:
+def agency_premiums(
+    sales: DataFrame, penalty: float = 10.0, direct_limit: int = 1_500
+) -> DataFrame:
     """Each agency's `sale_count` and `premium`, the factor by which it lifts prices.
 
     Centred log prices are explained by one effect per agency and one per postcode. The effects
-    minimise the squared error plus `penalty` times their own squares.
+    minimise the squared error plus `penalty` times their own squares. Up to `direct_limit`
+    effects are solved for in one pass; more are found iteratively, to about seven digits.
     """
     named = sales.withColumn("agency_name", F.upper(non_blank("agency_name")))
     agency, postcode = F.expr("'agency ' || agency_name"), F.expr("'postcode ' || postcode")
@@ -47,8 +50,9 @@ def agency_premiums(sales: DataFrame, penalty: float = 10.0) -> DataFrame:
     design = materialize(observed.unionByName(priors))
     vectorizer = CountVectorizer(inputCol="effects", outputCol="features", vocabSize=_NO_LIMIT)
     encoder = vectorizer.fit(design)
+    solver = "normal" if priors.count() <= direct_limit else "l-bfgs"
     regression = LinearRegression(
-        weightCol="weight", fitIntercept=False, solver="l-bfgs", tol=0.0, maxIter=_NO_LIMIT
+        weightCol="weight", fitIntercept=False, solver=solver, tol=0.0, maxIter=_NO_LIMIT
     )
     model = regression.fit(encoder.transform(design))
     effects = model.transform(encoder.transform(agencies.withColumn("effects", F.array(agency))))
