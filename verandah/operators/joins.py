@@ -15,6 +15,7 @@ from verandah.sources.scratch import materialize
 BROADCAST_BYTES_SETTING = "spark.verandah.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 8
+_STREAM_SALTS = 32
 
 
 def join_on(
@@ -39,12 +40,15 @@ def salted_join(
     """An inner, left, semi or anti join that spreads the left side's hot keys over many tasks.
 
     Only the right rows of those keys are replicated. The salt is a row's input partition, which
-    parts exact copies too and is the same when a lost task runs again.
+    parts exact copies too and is the same when a lost task runs again. A stream's hot keys are
+    not known in advance, so all its keys are spread, over fewer tasks.
     """
-    hot = find_hot_keys(left, keys)
-    if not hot:
+    if left.isStreaming:
+        salts = F.lit(_STREAM_SALTS)
+    elif hot := find_hot_keys(left, keys):
+        salts = F.when(hot.holds_row(), shuffle_partitions(left.sparkSession)).otherwise(1)
+    else:
         return join_on(left, right, keys, how, nulls_match)
-    salts = F.when(hot.holds_row(), shuffle_partitions(left.sparkSession)).otherwise(1)
     spread = left.withColumn("_salt", F.spark_partition_id() % salts)
     replicated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(spread, replicated, [*keys, "_salt"], how, nulls_match).drop("_salt")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from verandah import schemas
 from verandah.listings.history import URL
 from verandah.listings.records import parse_lines
+from verandah.operators.joins import enrich
 from verandah.operators.shaping import require_not_null, stack
 from verandah.schemas import LONG, TEXT, TIME
 from verandah.sources.scratch import materialize
@@ -62,14 +63,14 @@ class CensusEnrichment:
     _KEPT = ("record_id", URL, "postcode", "price")
 
     def __init__(self, figures: DataFrame, folder: str) -> None:
-        """`figures` has one row per postcode. Read from a table, it is broadcast if it is small."""
+        """`figures` has one row per postcode. It is read afresh at the start of every run."""
         self.figures = figures
         self.output = f"{folder}/enriched"
         self.checkpoint = f"{folder}/checkpoint"
 
     def catch_up(self, records: DataFrame) -> None:
         """Process the stream's new records and stop."""
-        enriched = require_not_null(records, "postcode").join(self.figures, "postcode", "left")
+        enriched = enrich(require_not_null(records, "postcode"), self.figures, ["postcode"])
         columns = [*self._KEPT, *self.figures.drop("postcode").columns]
         append_to_folder(enriched.select(*columns), self.checkpoint, self.output)
 
