@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verandah.census.messages import catalogue, parse_cube
+from verandah.census.messages import catalogue, is_message, parse_cube
 from verandah.codes import KNOWN_CITIES, METRICS
 from verandah.functions import json_text
+from verandah.functions.dates import as_instant
 from verandah.listings.records import DECLARED_MEMBERS, parse_lines, parse_responses
 from verandah.operators.joins import enrich
 from verandah.operators.ranking import first_record_per_source
@@ -56,22 +57,32 @@ def listing_response_audit(responses: DataFrame) -> DataFrame:
     )
 
 
-def census_landing_inventory(lines: DataFrame) -> DataFrame:
-    """Each landed census file with what it holds, and its `role`.
+def census_landing_inventory(lines: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each landed census file with what it holds, its `role`, and whether it `is_stale`.
 
     Of a metric's files the warehouse reads only the `current` one, so a `leftover` that sorts
-    after it is ignored even if it is newer. Files of other metrics are `unused`.
+    after it is ignored even if it is newer. Files of other metrics are `unused`. A file is stale
+    if the captured responses hold a newer message for its metric than it does.
     """
-    files = catalogue(parse_cube(lines, "line", member=PAYLOAD)).groupBy("metric", "file_path")
+    stamped = lines.selectExpr("*", "from_json(line, 'emitted_at bigint').emitted_at AS emitted_at")
+    files = catalogue(parse_cube(stamped, "line", member=PAYLOAD)).groupBy("metric", "file_path")
     contents = files.agg(
         F.count("*").alias("line_count"),
         F.count_if("is_message").alias("message_count"),
         F.zeroifnull(F.sum("observation_count")).alias("observation_count"),
+        F.expr("max(emitted_at) FILTER (WHERE is_message) AS emitted_at"),
     )
     first = first_record_per_source(lines, "metric").selectExpr("metric", "file_path AS first_file")
+    messages = responses.where(is_message(F.col("body")))
+    newest = messages.groupBy("metric").agg(F.max("fetched_at").alias("newest_fetched_at"))
+
     role = (
         F.when(~F.col("metric").isin([metric.name for metric in METRICS]), "unused")
         .when(F.expr("file_path = first_file"), "current")
         .otherwise("leftover")
     )
-    return enrich(contents, first, ["metric"]).select(*contents.columns, role.alias("role"))
+    fetched = F.unix_millis(as_instant(F.col("newest_fetched_at")))
+    is_stale = F.coalesce(fetched > F.col("emitted_at"), fetched.isNotNull())
+    described = enrich(contents, first.join(newest, "metric", "left"), ["metric"])
+    findings = {"role": role, "is_stale": is_stale}
+    return described.withColumns(findings).drop("first_file", "emitted_at")

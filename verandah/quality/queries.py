@@ -32,8 +32,10 @@ def listing_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def census_landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each landed census file: what it holds, and whether the warehouse reads it."""
-    return landing_checks.census_landing_inventory(read_capture(spark, data_dir, "census_landing"))
+    """Each landed census file: whether the warehouse reads it, and whether it is out of date."""
+    lines = read_capture(spark, data_dir, "census_landing")
+    responses = read_documents(spark, data_dir, "census_responses")
+    return landing_checks.census_landing_inventory(lines, responses)
 
 
 def reject_unknown_cities(spark: SparkSession, data_dir: str) -> DataFrame:
