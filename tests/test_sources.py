@@ -58,6 +58,24 @@ def test_a_named_table_follows_every_write(spark, tmp_path, rows, name):
     assert spark.table(name).isEmpty() and table.read().isEmpty()
 
 
+def test_a_table_outlives_a_failed_replacement_but_not_an_empty_one(spark, tmp_path, rows, name):
+    table = Table(spark, str(tmp_path / "a table"), SCHEMA, name)
+    table.replace(rows([("a", 1, FIRST)]))
+    table.replace(table.read().withColumn("value", F.col("value") + 1))
+    with pytest.raises(Exception, match="made-up failure"):
+        table.replace(table.read().withColumn("value", F.raise_error("made-up failure")))
+    assert as_tuples(spark.table(name)) == [("a", 2, FIRST)]
+    table.replace(table.read().where("value < 0"))
+    assert spark.table(name).isEmpty() and table.read().isEmpty()
+
+
+def test_a_name_follows_its_table_to_a_new_place(spark, tmp_path, rows, name):
+    for value in (1, 2):
+        Table(spark, str(tmp_path / str(value)), SCHEMA, name).replace(rows([("a", value, FIRST)]))
+        assert as_tuples(spark.table(name)) == [("a", value, FIRST)]
+    assert data_files(tmp_path / "1")
+
+
 def test_a_merge_rewrites_only_its_partitions_and_can_be_repeated(spark, weekly, rows):
     spared = data_files(f"{weekly.path}/week={FIRST}")
     source = rows([(None, 2, SECOND), ("c", 2, THIRD)])

@@ -172,6 +172,7 @@ def test_the_slim_layout_replaces_whatever_was_stored(spark, warehouse):
     table = silver.reset_slim_listings(weekly_history(records(spark, rows)), warehouse)
     slim = spark.table(table.name)
 
+    assert data_files(table.path) == data_files(table.location)
     assert slim.schema == schemas.SLIM_LISTINGS and len(slim.columns) == 17
     assert slim.where("insert_datetime IS NOT NULL").select("listing_sk").distinct().count() == 4
     assert_same_rows(

@@ -39,6 +39,7 @@ def reset_slim_listings(history: DataFrame, warehouse: Warehouse) -> Table:
     """Discard silver listings, recreate it in the narrow layout and load the history into it."""
     wide = warehouse.silver_listings()
     slim = Table(warehouse.spark, wide.path, schemas.SLIM_LISTINGS, wide.name)
+    wide.create(replace=True)
     slim.create(replace=True)
     derived = {
         "listing_sk": surrogate_key(*HISTORY_KEY),

@@ -16,7 +16,10 @@ LISTINGS = "sales_listings"
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables stored at `<root>/<layer>/<table>` and named `<prefix><layer>.<table>`."""
+    """Tables stored at `<root>/<layer>/<table>` and named `<prefix><layer>.<table>`.
+
+    Warehouses that share a catalog need different prefixes.
+    """
 
     spark: SparkSession
     root: str

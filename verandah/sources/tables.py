@@ -1,7 +1,8 @@
 """Parquet tables at fixed locations, optionally known to the catalog by name.
 
-Writes go through Spark's commit protocol, so a lost executor leaves no partial files. A table
-takes one writer at a time, and readers may see it incomplete while a write replaces it.
+Rows are replaced by Spark's dynamic partition overwrite, which writes the new files aside and swaps
+them in at the end. A failed job therefore leaves a table as it was, and a table can be rebuilt
+from its own rows. The swap itself is not atomic, and a table takes one writer at a time.
 """
 
 from collections.abc import Collection
@@ -9,6 +10,7 @@ from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from verandah.operators.shaping import cast_columns, empty_frame
@@ -16,11 +18,14 @@ from verandah.sources.folders import folder_entries, folder_exists, qualified
 
 Partition = date | int
 
+_SLOT, _CURRENT = "version", "current"
+
 
 @dataclass(frozen=True)
 class Table:
     """A table that is read and replaced as a whole. Rows are cast to its schema on the way in.
 
+    Its files lie in a single partition folder, `location`, so that they can be swapped like one.
     `name` has the form `database.table`.
     """
 
@@ -29,13 +34,18 @@ class Table:
     schema: T.StructType
     name: str | None = None
 
+    @property
+    def location(self) -> str:
+        """The folder from which the table is read."""
+        return f"{self.path}/{_SLOT}={_CURRENT}"
+
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return folder_exists(self.spark, self.path)
+        return folder_exists(self.spark, self.location)
 
     def read(self) -> DataFrame:
         """The stored rows. Fails if the table is missing."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(self.location)
 
     def read_or_empty(self) -> DataFrame:
         """The stored rows, or none if the table is missing, as on a first run."""
@@ -44,27 +54,36 @@ class Table:
     def create(self, replace: bool = False) -> None:
         """Create the table empty. An existing one is left alone, unless `replace` is set."""
         if replace or not self.exists():
-            self.replace(empty_frame(self.spark, self.schema))
+            self._overwrite(empty_frame(self.spark, self.schema))
 
     def replace(self, rows: DataFrame) -> None:
-        """Make these rows the table's only content, and point its name at them."""
-        writer = self._writer(rows).mode("overwrite")
-        if self.name is None:
-            writer.save(self.path)
-        else:
-            self._create_database()
-            writer.saveAsTable(self.name, path=qualified(self.spark, self.path))
+        """Make these rows the table's only content."""
+        before = set(folder_entries(self.spark, self.location))
+        slotted = cast_columns(rows, self.schema).withColumn(_SLOT, F.lit(_CURRENT))
+        _swap_in(slotted.write.partitionBy(_SLOT), self.path)
+        if set(folder_entries(self.spark, self.location)) == before:
+            # There were no rows, and so no folder to swap in.
+            self.create(replace=True)
+        self.register()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the table."""
-        self._writer(rows).mode("append").save(self.path)
+        self._writer(rows).mode("append").save(self.location)
         self.register()
 
     def register(self) -> None:
         """Let SQL see the table's current files under its name, if it has one."""
         if self.name is not None:
             self._declare()
-            self.spark.catalog.refreshTable(self.name)
+
+    def _overwrite(self, rows: DataFrame) -> None:
+        """Start the table afresh, in the catalog too."""
+        writer = self._writer(rows).mode("overwrite")
+        if self.name is None:
+            writer.save(self.location)
+        else:
+            self._create_database()
+            writer.saveAsTable(self.name, path=qualified(self.spark, self.location))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return cast_columns(rows, self.schema).write.format("parquet")
@@ -75,10 +94,13 @@ class Table:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{at}}", at=parent)
 
     def _declare(self, clauses: str = "") -> None:
-        if not self.spark.catalog.tableExists(self.name):
+        location = qualified(self.spark, self.location)
+        if self.spark.catalog.tableExists(self.name):
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {{at}}", at=location)
+            self.spark.catalog.refreshTable(self.name)
+        else:
             self._create_database()
             definition = f"{self.name} ({self.schema.toDDL()}) USING parquet {clauses}"
-            location = qualified(self.spark, self.path)
             self.spark.sql(f"CREATE TABLE {definition} LOCATION {{at}}", at=location)
 
 
@@ -91,6 +113,11 @@ class PartitionedTable(Table):
 
     partition_by: str = field(kw_only=True)
 
+    @property
+    def location(self) -> str:
+        """The folder that holds the partitions."""
+        return self.path
+
     def partitions(self) -> list[Partition]:
         """The values that have a folder, in ascending order."""
         is_date = isinstance(self.schema[self.partition_by].dataType, T.DateType)
@@ -110,12 +137,13 @@ class PartitionedTable(Table):
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*(self._folder(partition) for partition in sorted(stored)))
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in the rows, and no others.
+    def replace(self, rows: DataFrame) -> None:
+        """Discard all partitions and then write the rows, as when a table is first taken over."""
+        self._overwrite(rows)
 
-        The old files stay until all new ones are written, so the rows may come from this table.
-        """
-        self._writer(rows).mode("overwrite").save(self.path, partitionOverwriteMode="dynamic")
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that occur in the rows, and no others."""
+        _swap_in(self._writer(rows), self.path)
         self.register()
 
     def replace_partition(self, partition: Partition, rows: DataFrame) -> None:
@@ -143,4 +171,8 @@ class PartitionedTable(Table):
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as a new table at `path`, which must not exist yet, and read it back."""
     rows.write.parquet(path)
-    return Table(rows.sparkSession, path, rows.schema).read()
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _swap_in(partitioned: DataFrameWriter, path: str) -> None:
+    partitioned.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
