@@ -89,19 +89,22 @@ def merge_with_actions(
 def merge_newest(
     table: PartitionedTable, source: DataFrame, keys: Sequence[str], newest: Sequence[str]
 ) -> None:
-    """Keep each key's newest row among those stored and those in the source.
+    """Keep each key's newest row among those stored and those of a source with unique keys.
 
     The outcome does not depend on the order in which sources arrive, or on how often.
     """
-    arrived = materialize(cast_columns(source, table.schema))
-    stored = read_overlap(table, arrived)
-    table.replace_partitions(dedup_by_key(stored.unionByName(arrived), keys, newest))
+    merged = arrived = materialize(cast_columns(source, table.schema))
+    if overlap := stored_partitions_of(arrived, table):
+        overlaps = F.col(table.partition_by).isin(*overlap)
+        rivals = stack([table.read_partitions(overlap), arrived.where(overlaps)])
+        merged = stack([dedup_by_key(rivals, keys, newest), arrived.where(~overlaps)])
+    table.replace_partitions(merged)
 
 
-def read_overlap(table: PartitionedTable, rows: DataFrame) -> DataFrame:
-    """The stored rows of the partitions into which the given rows fall."""
+def stored_partitions_of(rows: DataFrame, table: PartitionedTable) -> set[Partition]:
+    """Those of `partitions_of` the rows that the table already has."""
     stored = set(table.partitions())
-    return table.read_partitions(stored & partitions_of(rows, table) if stored else ())
+    return stored & partitions_of(rows, table) if stored else stored
 
 
 def partitions_of(rows: DataFrame, table: PartitionedTable) -> set[Partition]:

@@ -7,7 +7,7 @@ from verandah import schemas
 from verandah.listings.history import HISTORY_KEY, SIGHTING_ORDER, priced_results, weekly_history
 from verandah.operators import moments
 from verandah.operators.joins import join_on
-from verandah.operators.merge import read_overlap
+from verandah.operators.merge import stored_partitions_of
 from verandah.plans import gold
 from verandah.plans.warehouse import Warehouse
 from verandah.sources.scratch import materialize
@@ -53,8 +53,9 @@ class PerformanceMart:
         ledger entry is written first and only once, and the other steps can be repeated.
         """
         arrived = materialize(weekly_history(records).select(*self.counted.schema.names))
-        before = _versions(read_overlap(self.counted, arrived), "old")
-        paired = join_on(before, _versions(arrived, "new"), HISTORY_KEY, "full", nulls_match=True)
+        counted = self.counted.read_partitions(stored_partitions_of(arrived, self.counted))
+        old, new = _versions(counted, "old"), _versions(arrived, "new")
+        paired = join_on(old, new, HISTORY_KEY, "full", nulls_match=True)
         versions = materialize(paired.withColumn("new", F.greatest("old", "new")))
 
         if batch_id not in self.ledger.partitions():

@@ -14,7 +14,7 @@ from verandah.listings.history import (
     with_numeric_agency,
 )
 from verandah.operators.merge import merge_newest, partitions_of
-from verandah.operators.ranking import summarise_by_key
+from verandah.operators.ranking import dedup_by_key, summarise_by_key
 from verandah.operators.shaping import require_not_null
 from verandah.schemas import DOUBLE, LONG, TEXT, TIME
 from verandah.sources.scratch import materialize
@@ -137,7 +137,8 @@ class CensusFigures:
         """Merge one batch, rewriting only its metrics, and log what could not be decoded."""
         tally = decoding.fault_tally(decoding.decode_by_name(parse_cube(responses, "body")))
         cells = figures.response_figures(tally.rows).withColumn("metric_hash", F.crc32("metric"))
-        merge_newest(self.table, cells, figures.CELL, figures.RESPONSE_ORDER)
+        newest = dedup_by_key(cells, figures.CELL, figures.RESPONSE_ORDER)
+        merge_newest(self.table, newest, figures.CELL, figures.RESPONSE_ORDER)
         tally.report(f"census batch {batch_id}")
 
     def read(self) -> DataFrame:
