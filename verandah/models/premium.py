@@ -51,6 +51,7 @@ def agency_premiums(
     vectorizer = CountVectorizer(inputCol="effects", outputCol="features", vocabSize=_NO_LIMIT)
     encoder = vectorizer.fit(design)
     solver = "normal" if priors.count() <= direct_limit else "l-bfgs"
+    # With no tolerance, L-BFGS runs until doubles allow no better step, which it logs as a failure.
     regression = LinearRegression(
         weightCol="weight", fitIntercept=False, solver=solver, tol=0.0, maxIter=_NO_LIMIT
     )

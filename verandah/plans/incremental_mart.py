@@ -1,5 +1,7 @@
 """Keeping the property performance mart current without recomputing it from all history."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from verandah.operators.joins import join_on
 from verandah.operators.merge import stored_partitions_of
 from verandah.plans import gold
 from verandah.plans.warehouse import Warehouse
+from verandah.session import side_by_side
 from verandah.sources.scratch import materialize
 from verandah.sources.tables import PartitionedTable
 
@@ -61,8 +64,10 @@ class PerformanceMart:
         if batch_id not in self.ledger.partitions():
             entry = _effect(versions).withColumn("batch_id", F.lit(batch_id))
             self.ledger.replace_partitions(entry)
-        self.counted.replace_partitions(versions.select(*HISTORY_KEY, "new.*"))
+        remember = partial(self.counted.replace_partitions, versions.select(*HISTORY_KEY, "new.*"))
+        side_by_side(self.warehouse.spark, [remember, self._publish])
 
+    def _publish(self) -> None:
         totals = self.ledger.read().groupBy(*gold.PERFORMANCE_KEY).agg(*moments.added_totals())
         mart = gold.performance_from_totals(totals.where("count > 0"))
         gold.publish(self.warehouse, "property_performance", mart)
