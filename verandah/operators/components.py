@@ -20,7 +20,12 @@ def linked_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
     shared = memberships.groupBy(link).agg(F.min(node).alias("low"), F.max(node).alias("highest"))
     lowest = shared.where("low < highest").drop("highest")
     spokes = enrich(memberships, lowest, [link], "inner").selectExpr(f"`{node}` AS high", "low")
-    edges = materialize(spokes.where("high > low").distinct())
+    return connected_components(spokes, node)
+
+
+def connected_components(edges: DataFrame, node: str) -> DataFrame:
+    """`node` and `root` for every node that the edges, `high` to `low`, connect to a lower one."""
+    edges = materialize_step(edges.select("high", "low").where("high > low").distinct())
     while not _is_star_forest(edges):
         edges = materialize_step(_small_star(materialize(_large_star(edges))))
     return edges.selectExpr(f"high AS `{node}`", "low AS root")

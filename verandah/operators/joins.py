@@ -7,7 +7,8 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verandah.operators.skew import find_hot_keys
+from verandah.operators.shaping import unused_name
+from verandah.operators.skew import HotKeys, find_hot_keys
 from verandah.operators.tally import Tally
 from verandah.session import shuffle_partitions
 from verandah.sources.scratch import materialize
@@ -35,23 +36,30 @@ def join_on(
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    nulls_match: bool = False,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads the left side's hot keys over many tasks.
 
     Only the right rows of those keys are replicated. The salt is a row's input partition, which
     parts exact copies too and is the same when a lost task runs again. A stream's hot keys are
-    not known in advance, so all its keys are spread, over fewer tasks.
+    not known in advance, so all its keys are spread, over fewer tasks. A caller that has already
+    counted the keys passes `hot`, which saves a pass over the left side.
     """
     if left.isStreaming:
         salts = F.lit(_STREAM_SALTS)
-    elif hot := find_hot_keys(left, keys):
+    elif hot := (find_hot_keys(left, keys) if hot is None else hot):
         salts = F.when(hot.holds_row(), shuffle_partitions(left.sparkSession)).otherwise(1)
     else:
         return join_on(left, right, keys, how, nulls_match)
-    spread = left.withColumn("_salt", F.spark_partition_id() % salts)
-    replicated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_on(spread, replicated, [*keys, "_salt"], how, nulls_match).drop("_salt")
+    salt = unused_name("_salt", left, right)
+    spread = left.withColumn(salt, F.spark_partition_id() % salts)
+    replicated = right.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_on(spread, replicated, [*keys, salt], how, nulls_match).drop(salt)
 
 
 def enrich(

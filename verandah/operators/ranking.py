@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from verandah.operators.shaping import unused_name
+
 
 def keyed_window(keys: Sequence[str]) -> WindowSpec:
     """A window per key that sorts fast.
@@ -35,7 +37,8 @@ def top_per_key(
 def dedup_by_key(rows: DataFrame, keys: Sequence[str], newest: Sequence[str]) -> DataFrame:
     """The row of each key with the highest `newest` columns. Null keys are equal."""
     order = [F.desc_nulls_last(name) for name in newest]
-    return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
+    rank = unused_name("_rank", rows)
+    return top_per_key(rows, keys, order, 1, rank).drop(rank)
 
 
 def first_record_per_source(lines: DataFrame, source: str) -> DataFrame:

@@ -49,3 +49,11 @@ def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames, by column name. A column that a frame lacks is null."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
+
+
+def unused_name(wanted: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames has."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted

@@ -28,13 +28,15 @@ class HotKeys:
         return F.xxhash64(*self.keys).isin(*self.hashes)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> HotKeys:
     """The keys with more rows than `spark.verandah.hotKeyRows`, from one pass over the keys.
 
     Only the `MAX_HOT_KEYS` largest are returned; any other holds under a thousandth of the rows.
+    If the rows are already counted, `weight` is the column that says how many each stands for.
     """
     limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).count()
+    size = F.count("*") if weight is None else F.sum(weight)
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(size.alias("count"))
     largest = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     return HotKeys(tuple(keys), tuple(row["hash"] for row in largest))
 

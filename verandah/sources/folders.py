@@ -18,6 +18,22 @@ def folder_entries(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
+def change_extension(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that Spark has just written to a folder the extension of their real format."""
+    file_system, parent = _locate(spark, folder)
+    for name in folder_entries(spark, folder):
+        if name.endswith(old):
+            target = parent.suffix(f"/{name.removesuffix(old)}{new}")
+            if not file_system.rename(parent.suffix(f"/{name}"), target):
+                raise OSError(f"could not rename {folder}/{name}")
+
+
 def qualified(spark: SparkSession, folder: str) -> str:
     """The path with its file system's scheme, and made absolute."""
     file_system, path = _locate(spark, folder)

@@ -36,9 +36,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_step(rows: DataFrame) -> DataFrame:
-    """`materialize` for the state of a loop, as a table whose real size Spark can see.
+    """`materialize` as a compressed table, whose real size Spark can see.
 
     A checkpoint keeps the size that Spark estimated for it. Every self-join squares that number,
-    so after a dozen steps merely multiplying it would take longer than the job.
+    so after a dozen steps of a loop merely multiplying it would take longer than the job.
     """
     return store(rows, scratch_path(rows.sparkSession, "step"))
