@@ -81,7 +81,7 @@ def parse(html: str) -> tuple[list[Element], list[Text]]:
     def block_tag() -> str:
         return elements[elements[stack[-1]].block].tag
 
-    parts = [None] * 4 + _MARKUP.split(html.removeprefix("﻿"))
+    parts = [None] * 4 + _MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))
     for slash, name, attributes, text in zip(*(parts[i::5] for i in range(1, 5))):
         if name:
             tag = name.lower()
@@ -104,5 +104,5 @@ def parse(html: str) -> tuple[list[Element], list[Text]]:
 
 def _decoded(text: str) -> str:
     if "&#" in text:
-        text = _OVERLONG_REFERENCE.sub(lambda found: found[1] or "�", text)
+        text = _OVERLONG_REFERENCE.sub(lambda found: found[1] or "&#xFFFD;", text)
     return unescape(text)

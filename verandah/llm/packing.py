@@ -16,11 +16,10 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from verandah.llm.batches import arrow_schema, slices
 from verandah.llm.inputs import document_bytes
-from verandah.llm.tokens import ID_BYTES, Encoder, encodes_word_by_word, pack_ids
+from verandah.llm.tokens import ID_BYTES, Encoder, pack_ids
 
 # The length at which attention costs as much as the other layers: six times a width of 768.
 ATTENTION_PARITY = 4608
@@ -61,18 +60,15 @@ def pack(
     `sequence_id` and `offset`. A null or empty text is just the end id, and ties go to the smaller
     id. A pool holds about `pool_bytes` of text and leaves less than one sequence of padding.
     """
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
     context = documents.sparkSession.sparkContext
-    shared, by_word = context.broadcast(tokenizer), encodes_word_by_word(tokenizer)
+    tokenizer = context.broadcast(Encoder.load(tokenizer_file))
     texts = document_bytes(documents)
     # A document takes memory even if it is empty, so each counts some bytes more.
     total = texts.agg(F.sum(F.length("text") + 64)).first()[0]
     pools, schema = ceil((total or 1) / pool_bytes), arrow_schema(_PIECES)
 
     def pack_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(shared.value, by_word), pack_ids([end_id])
+        encoder, end = Encoder(*tokenizer.value), pack_ids([end_id])
         parts = (part for batch in batches for part in slices(batch))
         rows = (row for part in parts for row in zip(*(c.to_pylist() for c in part.columns)))
         for pool, members in groupby(rows, itemgetter(0)):

@@ -5,6 +5,7 @@ character class is a candidate, and is reported if the Shannon entropy of some w
 and the allow-list does not explain it. All work stays inside a row, so nothing is shuffled.
 """
 
+import codecs
 import math
 import re
 import string
@@ -237,7 +238,7 @@ def _masked(text: Column, spans: Column, marker: str) -> Column:
     def rewrite(parts: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             piece = F.substring(parts["wide"], 4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit("﻿".encode("utf-32-be")), piece), "UTF-32")
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
 
         def up_to(start: Column, i: Column) -> Column:
             resumed = F.coalesce(F.get(parts["ends"], i - 1), F.lit(0))

@@ -1,59 +1,81 @@
 """Turning texts into token ids, held as little-endian unsigned 32-bit integers."""
 
 import json
-import re
 import struct
+from collections.abc import Sequence
+from functools import cached_property
 
+import tiktoken
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
 
-_SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
-_REMEMBERED_WORDS = 400_000
-_LONGEST_REMEMBERED = 48
+# How a byte-level tokenizer splits a text before it merges bytes.
+_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_LONG_RUN = 1024
 
 
-def pack_ids(ids: list[int]) -> bytes:
+def pack_ids(ids: Sequence[int]) -> bytes:
     """The stored form of token ids."""
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def encodes_word_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether this is a plain byte-level BPE, none of whose tokens runs from a word into a space."""
-    setup = json.loads(tokenizer.to_str())
-    splitter = setup["pre_tokenizer"] or {}
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter["use_regex"]
-        and not splitter["add_prefix_space"]
-        and not setup["normalizer"]
-        and not setup["model"].get("dropout")
-        and not any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in setup["added_tokens"])
-    )
+def merge_ranks(definition: str) -> dict[bytes, int] | None:
+    """The id of each token's bytes, if this is a plain byte-level BPE numbered in merge order."""
+    setup = json.loads(definition)
+    model, splitter = setup["model"], setup["pre_tokenizer"] or {}
+    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+    if (
+        (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel")
+        or not splitter.get("use_regex", True)
+        or any([setup["normalizer"], splitter["add_prefix_space"], *map(model.get, options)])
+    ):
+        return None
+    # Visible bytes stand for themselves in a vocabulary, and the others for code points from 256.
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    shifted = dict(enumerate((byte for byte in range(256) if byte not in visible), 256))
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    tokens = [*map(chr, [*visible, *shifted]), *merged]
+    ids = [model["vocab"].get(token) for token in tokens]
+    if None in ids or ids[256:] != sorted(set(ids[256:])):
+        return None
+    return {token.translate(shifted).encode("latin-1"): n for token, n in zip(tokens, ids)}
 
 
-class Encoder(dict):
-    """Gives the tokenizer's ids for a text, without added special tokens.
+class Encoder:
+    """Gives the ids that a `tokenizers` definition gives a text, without adding special tokens.
 
-    With `by_word` it remembers the ids of the words that it has met, which is many times faster.
+    With its `merge_ranks`, ordinary texts get the same ids from `tiktoken`, three times as fast.
     """
 
-    def __init__(self, tokenizer: Tokenizer, by_word: bool) -> None:
-        super().__init__()
-        self._tokenizer, self._by_word = tokenizer, by_word
+    def __init__(self, definition: str, ranks: dict[bytes, int] | None, added: list[str]) -> None:
+        self._definition, self._added = definition, added
+        self._fast = ranks and tiktoken.Encoding(
+            "byte-level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
+        )
+
+    @staticmethod
+    def load(path: str) -> tuple:
+        """The arguments for an encoder of a tokenizer file, as plain data that can be broadcast."""
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        definition = tokenizer.to_str()
+        return definition, merge_ranks(definition), added
 
     def encode(self, text: str) -> bytes:
         """The ids of the whole text."""
-        first, *others = _SPACE_AFTER_WORD.split(text) if self._by_word else [text]
-        return self._ids(first) + b"".join(map(self.__getitem__, others))
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._ids(f" {word}")
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED:
-            self[word] = ids
-        return ids
-
-    def _ids(self, text: str) -> bytes:
-        return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
+        if self._fast and self._is_ordinary(text):
+            return pack_ids(self._fast.encode_ordinary(text))
+        return pack_ids(self._general.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+
+    @cached_property
+    def _general(self) -> Tokenizer:
+        return Tokenizer.from_str(self._definition)
+
+    def _is_ordinary(self, text: str) -> bool:
+        """No added token, and no word or gap so long that the fast engine would stall on it."""
+        ends = range(_LONG_RUN, len(text), _LONG_RUN)
+        broken_up = all(len(text[end - _LONG_RUN : end].split(None, 1)) == 2 for end in ends)
+        return broken_up and not any(token in text for token in self._added)

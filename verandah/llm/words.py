@@ -10,7 +10,7 @@ from xxhash import xxh3_64_intdigest
 _ASCII_GAPS = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 _OTHER_GAP = re.compile(r"[^\x00-\x7f](?<!\w)")
 # Japanese kana and Chinese characters, which are written without spaces.
-_WORD_SIGN = re.compile("[぀-ヿ㐀-鿿]")
+_WORD_SIGN = re.compile("[\u3040-\u30ff\u3400-\u9fff]")
 
 
 def words(text: bytes) -> list[bytes]:
