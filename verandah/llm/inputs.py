@@ -56,6 +56,4 @@ def document_bytes(documents: DataFrame) -> DataFrame:
 def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose `doc_id` is not among the unwanted, with all their columns."""
     kept = enrich(documents, unwanted.select("doc_id"), ["doc_id"], "left_anti")
-    place = [name.lower() for name in documents.columns].index("doc_id")
-    order = [*range(1, place + 1), 0, *range(place + 1, len(kept.columns))]
-    return kept.select(*(kept[i] for i in order))
+    return kept.select(*(f"`{name.replace('`', '``')}`" for name in documents.columns))
