@@ -1,13 +1,14 @@
 """Grading documents with an ordinal model over hashed text features.
 
-A text's features are which words it has, how often each kind of character follows each other, and
-how much it repeats itself. Spark hashes a bounded sample of the rated documents and screens their
-features; the model fitted to those is a few thousand numbers, with which every document is graded
-where it lies.
+A text's features are which words it has, how often it uses each word stem, how often each kind of
+character follows each other, and how much it repeats itself. Spark hashes a bounded sample of the
+rated documents and screens their features; the model fitted to those is a few thousand numbers,
+with which every document is graded where it lies.
 """
 
 import operator
 import string
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +22,8 @@ from verandah.llm.words import hashed, words
 from verandah.sources.scratch import materialize_step
 
 HASH_BITS = 22
+# Longer words that begin with the same bytes are taken for forms of one word.
+STEM_BYTES = 6
 
 # Bytes of no listed kind, such as those of other scripts, count as lower-case letters.
 _KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " \t", "\r\n")
@@ -68,9 +71,11 @@ def text_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     rates = pairs / max(len(text), 1)
     rates[-2] = sum(map(operator.eq, tokens, tokens[1:])) / max(len(tokens), 1)
     rates[-1] = (len(lines) - len(set(lines))) / max(len(lines), 1)
+    stems = Counter([token[:STEM_BYTES] for token in tokens if len(token) > STEM_BYTES])
     seen, vocabulary = np.flatnonzero(rates), hashed(dict.fromkeys(tokens))
-    features = np.concatenate([_RATES[seen], vocabulary]) & (2**HASH_BITS - 1)
-    return features, np.concatenate([_RATE_SCALE * np.sqrt(rates[seen]), np.ones(len(vocabulary))])
+    rates = np.append(rates[seen], np.fromiter(stems.values(), float) / max(len(tokens), 1))
+    features = np.concatenate([_RATES[seen], ~hashed(stems), vocabulary]) & (2**HASH_BITS - 1)
+    return features, np.append(_RATE_SCALE * np.sqrt(rates), np.ones(len(vocabulary)))
 
 
 def fit_model(
