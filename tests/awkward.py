@@ -72,12 +72,13 @@ _PLACES = [
 
 
 def write_awkward_captures(folder: Path, seed: int = 5) -> str:
-    """Write all six captured tables."""
+    """Write all the captured tables."""
     rng = random.Random(seed)
     feed = [_record(rng, record_id) for record_id in rng.sample(range(-50, 5_000), 1_500)]
     return write_captures(
         folder,
         listing_feed=feed + rng.choices(feed, k=100) + feed[:1] * 200,
+        listing_archive=feed,
         listing_store=_store(rng, feed),
         listing_lines=_lines(rng, feed),
         listing_responses=_listing_responses(rng, feed),

@@ -11,6 +11,7 @@ from verandah.listings.records import parse_lines
 
 VARIANTS = 3_000
 REPLACEMENTS = ["null", "true", "7", "-0.50", "1E2", '""', '"7"', '"{}"', "[]", "[1]", "{}", "[{}]"]
+REPLACEMENTS += ['["A", "B"]', '{"z":1.50,"a":[[[2, 3], 4]],"z":0}']
 VALUE = re.compile(r'(?<=[:\[] )(?:"[^"\\]*"|[-\d.]+|\{[^{}]*\}|\[[^\[\]]*\])|\{[^{}]*\}')
 
 
@@ -18,13 +19,39 @@ class Number(str):
     """A JSON number as it was written."""
 
 
+class Object(dict):
+    """A JSON object that knows how it was `written`."""
+
+
+class Array(list):
+    """A JSON array that knows how it was `written`."""
+
+
+def remembering(parse, kind):
+    def parse_and_remember(place, *rest):
+        value, end = parse(place, *rest)
+        value = kind(value)
+        value.written = place[0][place[1] - 1 : end]
+        return value, end
+
+    return parse_and_remember
+
+
 def load(text):
+    decoder = json.JSONDecoder(parse_int=Number, parse_float=Number)
+    decoder.parse_object = remembering(decoder.parse_object, Object)
+    decoder.parse_array = remembering(decoder.parse_array, Array)
+    decoder.scan_once = json.scanner.py_make_scanner(decoder)
     try:
-        return json.loads(text, parse_int=Number, parse_float=Number)
+        return decoder.decode(text)
     except ValueError:
         return None
 
 
+def as_text(value):
+    return json.dumps(value) if isinstance(value, bool) else getattr(value, "written", value)
+
+
 def at(value, *path):
     for step in path:
         if isinstance(step, str):
@@ -35,13 +62,18 @@ def at(value, *path):
 
 
 def damaged(text):
-    """Every prefix of the text, and copies with a character or a whole value replaced."""
+    """Every prefix of the text, and copies with a character or value replaced or a key repeated."""
     rng, values = random.Random(1), list(VALUE.finditer(text))
     texts = [text[:end] for end in range(len(text) + 1)]
     for _ in range(VARIANTS):
         place, value = rng.randrange(len(text)), rng.choice(values)
         texts.append(text[:place] + rng.choice([*'{}[]",:\\ 0.-', ""]) + text[place + 1 :])
         texts.append(text[: value.start()] + rng.choice(REPLACEMENTS) + text[value.end() :])
+    for key in re.finditer(r'"[\w:]+": ', text):
+        end = json.JSONDecoder().raw_decode(text, key.end())[1]
+        for again in (key[0] + value for value in REPLACEMENTS):
+            texts.append(f"{text[: key.start()]}{again}, {text[key.start() :]}")
+            texts.append(f"{text[:end]}, {again}{text[end:]}")
     return texts
 
 
@@ -49,21 +81,21 @@ def test_listing_lines(spark):
     def read(text):
         envelope = load(text)
         if not isinstance(envelope, dict):
-            return "malformed" if text.strip(" ") else "blank", None, None, False
+            return "malformed" if text.strip(" ") else "blank", None, None, None
         payload = envelope.get("payload")
         price, latitude = at(payload, "price"), at(payload, "geoLocation", "latitude")
         return (
             None if isinstance(payload, dict) else "no_payload",
             int(price) if isinstance(price, Number) and re.fullmatch(r"-?\d+", price) else None,
             float(latitude) if isinstance(latitude, Number) else None,
-            at(payload, "postcode") is not None,
+            as_text(at(payload, "postcode")),
         )
 
     place = {"latitude": -33.5, "longitude": 151.25}
     payload = {"agent": 'A "B"', "price": 950, "geoLocation": place, "x": [{}], "postcode": "0800"}
     texts = damaged(line(payload))
     parsed = parse_lines(frame(spark, zip(texts), "line string"))
-    found = parsed.selectExpr("line", "fault", "price", "latitude", "postcode IS NOT NULL")
+    found = parsed.select("line", "fault", "price", "latitude", "postcode")
     assert_same_rows(found, [(text, *read(text)) for text in texts])
 
 
@@ -90,3 +122,5 @@ def test_census_messages(spark):
     decoded = decoding.sound(decoding.decode_by_name(messages.parse_cube(bodies, "body")))
     expected = [row for text in texts for row in sound_observations(text)]
     assert_same_rows(decoded.select("text", "observation_key", "measure"), expected)
+    judged = bodies.select("text", messages.is_message(bodies["body"]))
+    assert_same_rows(judged, [(text, isinstance(at(load(text), "data"), dict)) for text in texts])

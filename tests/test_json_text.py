@@ -46,10 +46,12 @@ def objects():
 
 def test_only_one_complete_object_is_parsed(spark):
     good = ['{"a":"x"}', ' {\n"b": [1, {"a": 2}], "a": "x"}\r\n', '{"a":"y","a":"x"}']
+    good += ['{"a":"x","end_of_document":"x","flaw":1}']
     bad = [
         *['{"a":"x"} x', '{"a":"x"}{"a":"y"}', '{"a":"x"},{"a":"y"}', '{"a":"x"}]', '{"a":"x"}}'],
         *['{"a":"x"', '{"a":"x",}', "{'a':'x'}", '{a:"x"}', '{"b":NaN}', '{"b":01}', '{"b":"\t"}'],
         *['[{"a":"x"}]', '"{}"', "null", "1", "", " ", None],
+        *['{"a":"x"},{"end_of_document":true}]} x', '{}],"items":[{"a":"x"}'],
     ]
     parsed = evaluate(spark, lambda text: json_text.parse_object(text, "a: string"), good + bad)
     assert parsed == [("x",)] * len(good) + [None] * len(bad)
@@ -105,18 +107,26 @@ def test_member_types_follow_the_spelling(spark, objects):
         assert sorted(members) == sorted((k, TYPE_NAMES[type(v)]) for k, v in payload.items())
 
 
+def test_members_are_cut_out_as_written_at_any_depth(spark):
+    rng = random.Random(4)
+
+    def written(value):
+        return json.dumps(value, indent=rng.choice([None, 1]), ensure_ascii=rng.random() < 0.5)
+
+    objects = [{k: written(v) for k, v in random_object(rng, 5).items()} for _ in range(300)]
+    objects.append({"deep": "[1.50, " * 200 + "-0" + " ]" * 200, "after": "1E+3"})
+    texts = [" , ".join(f"{written(k)} :\t{v}" for k, v in item.items()) for item in objects]
+    texts = [f" {{ {text}\n}} " for text in texts] + ['{"a":{},"\\u0061":5}', "[{}]", '"{}"', "1"]
+    assert evaluate(spark, json_text.members, texts) == [*objects, {"a": "5"}, None, None, None]
+
+
 def test_quoting_keeps_spelling_and_never_mends_or_breaks_json(spark):
+    gap = " " * 100
     cases = {
-        '{"a":1.50,"b":1.50}': '{"a":"1.50","b":1.50}',
-        '{"a" : -1E+3}': '{"a" :"-1E+3"}',
-        '{"a":800}': '{"a":800}',
-        '{"a":01.5}': '{"a":01.5}',
-        '{"b":"\\"a\\":1.50"}': '{"b":"\\"a\\":1.50"}',
+        '{"0:1": [ 41.0, 2.0], "note": "x\\":[1.0"}': '{"0:1": ["41.0", 2.0], "note": "x\\":[1.0"}',
+        f'{{"0:0:"{gap}:{gap}[{gap}41.50],"b":1.50}}': f'{{"0:0:"{gap}:{gap}["41.50"],"b":1.50}}',
+        '{"a" : [-1E+3]}': '{"a" : ["-1E+3"]}',
+        '{"a":[800]}': '{"a":[800]}',
+        '{"a":[01.5]}': '{"a":[01.5]}',
     }
-    quoted = evaluate(spark, lambda text: json_text.quote_member_numbers(text, ["a"]), cases)
-    assert quoted == list(cases.values())
-
-    text = '{"0:1": [ 41.0, 2.0], "note": "x\\":[1.0"}'
-    assert evaluate(spark, json_text.quote_leading_numbers, [text]) == [
-        '{"0:1": ["41.0", 2.0], "note": "x\\":[1.0"}'
-    ]
+    assert evaluate(spark, json_text.quote_leading_numbers, cases) == list(cases.values())

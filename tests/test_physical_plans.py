@@ -40,7 +40,7 @@ def test_a_filter_on_the_week_is_applied_before_the_shuffle(spark, data_dir):
 def test_later_filters_do_not_parse_a_line_again(spark, data_dir):
     records = readable_records(parse_lines(read_capture(spark, data_dir, "listing_lines")))
     plan = physical_plan(records.where("postcode IS NOT NULL AND price > 0"))
-    assert sum("from_json(" in operator for operator in plan.splitlines()) == 1
+    assert sum("from_json(" in operator for operator in plan.split("+- ")) == 1
     assert "Exchange" not in plan and "Python" not in plan
 
 

@@ -112,7 +112,8 @@ def _message(member: str | None) -> Column:
 
 @cache
 def _cube() -> Column:
-    entries = json_text.distinct_entries(F.expr("get(_message.data.dataSets, 0).observations"))
+    observations = F.expr("map_entries(get(_message.data.dataSets, 0).observations)")
+    entries = json_text.distinct_entries(observations)
     cube = F.struct(
         F.expr("_message.meta.id AS message_id"),
         F.expr("_message.data.structure.name AS title"),

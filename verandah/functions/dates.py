@@ -22,6 +22,11 @@ def parse_iso_time(text: Column) -> Column:
     return F.when(matches(text, _ISO_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
+def iso_text(time: Column) -> Column:
+    """The inverse of `parse_iso_time`. Unlike `date_format`, it ignores the session's zone."""
+    return F.to_csv(F.struct(time), {"timestampNTZFormat": ISO_TIME_FORMAT})
+
+
 def period_start(time: Column | str, unit: str) -> Column:
     """The first day of the time's `week`, `month`, `quarter` or `year`. Weeks start on Monday."""
     return F.trunc(F.to_date(time), unit)

@@ -18,3 +18,22 @@ def once(value: Column) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with the value computed a single time however often the body uses it."""
     return F.get(F.transform(F.array(value), body), 0)
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The running sums or maxima of an array of integers, starting from 0.
+
+    Each pass doubles the reach. Appending one result at a time would take quadratic time.
+    """
+
+    def widen(partial: Column, step: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(
+            partial, lambda x, i: combine(x, F.coalesce(F.get(partial, i - reach), F.lit(0)))
+        )
+
+    def scan(start: Column) -> Column:
+        steps = F.sequence(F.lit(0), F.log2(F.size(start) + 1).cast("int"))
+        return F.aggregate(steps, start, widen)
+
+    return let(values, scan)

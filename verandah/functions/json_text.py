@@ -1,16 +1,18 @@
 """Strict reading and light editing of JSON text, with Spark's own parser.
 
-`from_json` alone is too forgiving for feeds that get cut off or concatenated: it ignores
-whatever follows the first value, accepts single quotes, and returns a quoted value and a bare
-one as the same text. The expressions here close those gaps.
+`from_json` alone is too forgiving for feeds that get cut off or concatenated: it ignores whatever
+follows the first value, accepts single quotes, returns a quoted value and a bare one as the same
+text, and respells what it returns. The expressions here close those gaps.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from verandah.functions.evaluation import let
+from verandah.functions.evaluation import let, running
 from verandah.functions.text import matches
 
 NUMBER_PATTERN = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
@@ -20,11 +22,16 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "flaw",
 }
-_END = "end_of_document"
+# Names the frame around a text that is parsed. No input can know it, and so none can forge it.
+_FRAME = f"frame_{uuid.uuid4().hex}"
 # What follows a string's opening quote, up to and including its closing one.
 _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_STRING = f'"{_STRING_REST}'
+_FLAT_CONTAINER = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING})*+[\]}}]'
+_SHALLOW_CONTAINER = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{_FLAT_CONTAINER})*+[\]}}]'
+_UP_TO_COMMA = rf'(?:[^",\[{{]++|{_STRING}|{_SHALLOW_CONTAINER}|[\[{{])++'
+_WHITE_SPACE = " \t\r\n"
 _MARK = "~"
-_GAP = r"\s{0,16}"
 # The numbers that the parser respells when it hands them over as text: all but plain integers.
 _RESPELT_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0"
 
@@ -34,62 +41,83 @@ def parse_flawless(text: Column, fields: str) -> Column:
 
     Any other text gives null. This takes a single parse.
     """
-    return let(_closed_item(text, f"{fields},"), lambda item: item.dropFields(_END))
+    return let(_closed_item(text, f"{fields},"), lambda item: item.dropFields(_FRAME))
 
 
-def parse_tolerantly(text: Column, fields: str) -> Column:
-    """Like `parse_flawless`, but an object or array that turns out to be none is merely null.
-
-    All other fields must be strings or variants, which accept any value. This is three times
-    as slow, so it suits the few texts that `parse_flawless` has refused.
-    """
-    kind = f"struct<{fields}>"
-    # A variant confines a wrong type to its own list element, but cannot hold a repeated key.
-    values = F.coalesce(
-        F.try_variant_get(F.try_parse_json(text), "$", kind), F.from_json(text, kind, _STRICT)
-    )
-    return F.when(_closed_item(text, "").isNotNull(), values)
+def is_object(text: Column) -> Column:
+    """Whether the text is one complete JSON object."""
+    return _closed_item(text, "").isNotNull()
 
 
 def parse_object(text: Column, fields: str) -> Column:
-    """The result of `parse_tolerantly`, at the speed of `parse_flawless` for most texts."""
-    return F.coalesce(parse_flawless(text, fields), parse_tolerantly(text, fields))
+    """Like `parse_flawless`, but an object or array that turns out to be none is merely null.
+
+    All other fields must be strings or variants, which accept any value. The few texts with such
+    a flaw are parsed again level by level, so that of a repeated key only the last is looked into.
+    """
+    kind = T.StructType.fromDDL(f"struct<{fields}>")
+    marked = F.when(is_object(text), _mark_values(_trimmed(text)))
+    return F.coalesce(parse_flawless(text, fields), _descend(marked, kind))
 
 
 def array_objects(text: Column) -> Column:
-    """The elements of one complete JSON array as compact text, null where they are no object.
+    """The elements of one complete JSON array as written, null where they are no object.
 
     Any other text gives null.
     """
-    elements = _array_elements(text)
-    # A string that holds JSON looks like an object once unquoted, until strings are marked.
-    told_apart = F.zip_with(
-        elements,
-        _array_elements(_mark_strings(text)),
-        lambda element, marked: F.when(marked.startswith("{"), element),
+    closed = F.concat(F.lit("["), text, F.lit(f',["{_FRAME}"]]'))
+
+    def elements(items: Column) -> Column:
+        complete = (F.array_size(items) == 2) & (F.get(items, 1) == F.array(F.lit(_FRAME)))
+        return F.when(complete, _parts(text, F.array_size(F.get(items, 0))))
+
+    written = let(F.from_json(closed, "array<array<string>>", _STRICT), elements)
+    return F.transform(written, lambda element: F.when(element.startswith("{"), element))
+
+
+def members(text: Column) -> Column:
+    """A map from each key of valid JSON to its last value as written; null if it is no object."""
+
+    def entry(member: Column) -> Column:
+        key = as_text(F.regexp_extract(member, rf"\A{_STRING}", 0))
+        value = F.regexp_extract(member, rf"(?s)\A{_STRING}\s*+:\s*+(.*+)", 1)
+        return F.struct(key.alias("key"), value.alias("value"))
+
+    entries = F.transform(_parts(text, F.array_size(F.json_object_keys(text))), entry)
+    return F.when(text.rlike(r"\A\s*+\{"), F.map_from_entries(distinct_entries(entries)))
+
+
+def as_text(value: Column) -> Column:
+    """What a JSON value means in a text field: a string's content, null, or else its own text."""
+    escaped = F.get(F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>"), 0)
+    content = F.when(value.contains("\\"), escaped).otherwise(F.trim(value, F.lit('"')))
+    return F.when(value.startswith('"'), content).when(value != "null", value)
+
+
+def value_type(value: Column, string_start: str = '"') -> Column:
+    """Whether a JSON value is a string, integer, decimal, boolean, object, array or null."""
+    return (
+        F.when(value.isNull() | (value == "null"), "null")
+        .when(value.startswith(string_start), "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .when(matches(value, "-?[0-9]+"), "integer")
+        .otherwise("decimal")
     )
-    objects = F.transform(elements, lambda element: F.when(element.startswith("{"), element))
-    return F.when(text.contains('"{') | text.contains('"\\u007'), told_apart).otherwise(objects)
 
 
 def member_types(text: Column, member: str) -> Column:
-    """`(key, type)` for each member of the object that a complete JSON object holds as `member`.
-
-    The type is string, integer, decimal, boolean, object, array or null.
-    """
-    name = _MARK + member
-    inner = parse_flawless(_mark_strings(text), f"`{name}`: map<string,string>")[name]
+    """`(key, type)` for each member of the object that a complete JSON object holds as `member`."""
+    inner = parse_object(_mark_values(text), f"`{member}`: map<string,string>")[member]
     return F.transform(
-        distinct_entries(inner),
-        lambda entry: F.struct(
-            F.substr(entry["key"], F.lit(len(_MARK) + 1)).alias("key"),
-            _marked_type(entry["value"]).alias("type"),
-        ),
+        distinct_entries(F.map_entries(inner)),
+        lambda e: F.struct(e["key"].alias("key"), value_type(e["value"], _MARK).alias("type")),
     )
 
 
-def distinct_entries(members: Column) -> Column:
-    """The `(key, value)` entries of a parsed JSON object; of a repeated key, the last counts."""
+def distinct_entries(parsed: Column) -> Column:
+    """Of an array of `(key, value)` entries, the last with each key."""
 
     def last_of_each(entries: Column) -> Column:
         places = F.transform(entries, lambda e, i: F.struct(e["key"].alias("key"), i.alias("at")))
@@ -103,33 +131,41 @@ def distinct_entries(members: Column) -> Column:
         repeats = F.array_size(F.array_distinct(entries["key"])) < F.array_size(entries)
         return F.when(repeats, last_of_each(entries)).otherwise(entries)
 
-    return let(F.map_entries(members), distinct)
+    return let(parsed, distinct)
 
 
 def may_be_respelt(parsed_text: Column) -> Column:
-    """Whether text from the parser looks like its own spelling of a number, such as `1.5`."""
-    return F.rlike(parsed_text, F.lit(r'\A(?:-?\d+\.\d|0\z|"-?Infinity)'))
+    """Whether text from the parser looks like its own spelling of a number, array or object."""
+    return F.rlike(parsed_text, F.lit(r'\A(?:-?\d+\.\d|0\z|"?-?Infinity|[\[{])'))
 
 
-def quote_member_numbers(text: Column, members: Sequence[str]) -> Column:
-    """Quote the numbers that the named members hold, so that `1.50` is not read as `1.5`."""
-    return _quote_numbers(text, ":", before=rf'"(?:{"|".join(members)})"{_GAP}')
+def quote_leading_numbers(text: Column) -> Column:
+    """Quote a number that begins an array, so that `1.50` is not read as `1.5`."""
+    opening = rf'(?:[^"\[]++|{_STRING}|\[(?!\s*+(?:{_RESPELT_NUMBER})))*+\['
+    return F.regexp_replace(text, rf"\G({opening})\s*+({_RESPELT_NUMBER})", '$1"$2"')
 
 
-def quote_leading_numbers(text: Column) -> Column:
-    """Like `quote_member_numbers`, for the first element of every array that a member holds."""
-    return _quote_numbers(text, "[", before=rf'\w"{_GAP}:{_GAP}')
+def with_members(text: Column, verbatim: Sequence[str] = (), **added: Column) -> Column:
+    """A valid JSON object on one line, with the `added` members in place of any of their names.
 
+    Values stay as written, but for line breaks. Where one of the members named `verbatim` has
+    those, it becomes a string, which keeps them.
+    """
 
-def with_members(compact_object: Column, **members: Column) -> Column:
-    """A compact JSON object with the given members set, replacing any of the same names."""
-    added = F.to_json(
-        F.struct(*(value.alias(name) for name, value in members.items())),
-        {"ignoreNullFields": "false"},
-    )
-    may_clash = compact_object.rlike(f'"(?:{"|".join(members)})":')
-    rest = F.when(may_clash, _without(compact_object, list(members))).otherwise(compact_object)
-    return _object_of(F.array_remove(F.array(_inside(rest), _inside(added)), ""))
+    def written(entry: Column) -> Column:
+        name, value = entry["key"], entry["value"]
+        is_broken = name.isin(list(verbatim)) & value.rlike(r"[\r\n]")
+        return _member(name, F.when(is_broken, literal(value)).otherwise(value))
+
+    stamps = F.struct(*(value.alias(name) for name, value in added.items()))
+    new = F.to_json(stamps, {"ignoreNullFields": "false"})
+    kept = F.filter(F.map_entries(members(text)), lambda entry: ~entry["key"].isin(*added))
+    clashing, nested = "|".join(added), "|".join(verbatim)
+    needs_edit = text.rlike(rf'"(?:(?:{clashing})"\s*+:|(?:{nested})"\s*+:\s*+[\[{{])')
+    # A name may also be spelt with escapes.
+    needs_edit |= text.contains("\\u00") & text.rlike(r"\\u00[4-7]")
+    old = F.when(needs_edit, F.array_join(F.transform(kept, written), ",")).otherwise(_inside(text))
+    return _object_of(F.array_remove(F.array(_trimmed(one_line(old)), _inside(new)), ""))
 
 
 def literal(value: Column) -> Column:
@@ -137,85 +173,99 @@ def literal(value: Column) -> Column:
     return _inside(F.to_json(F.array(value)))
 
 
-def object_of(*members: tuple[Column, Column]) -> Column:
+def object_of(*pairs: tuple[Column, Column]) -> Column:
     """A JSON object from pairs of a name and JSON text, for names that differ from row to row."""
-    return _object_of(F.array(*(_member(name, text) for name, text in members)))
+    return _object_of(F.array(*(_member(name, text) for name, text in pairs)))
 
 
 def one_line(text: Column) -> Column:
     """Valid JSON without its line breaks, which can only stand between tokens."""
-    return F.regexp_replace(text, r"[\r\n]+", " ")
+    return F.replace(F.replace(text, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
 
 
 def _closed_item(text: Column, fields: str) -> Column:
     """Parse the text as a list's first item. It is complete if the parser reaches the second."""
 
     def first_of_two(parsed: Column) -> Column:
-        items = parsed["items"]
-        whole = F.isnull(parsed["flaw"]) & (F.array_size(items) == 2) & F.get(items, 1)[_END]
+        items = parsed[_FRAME]
+        whole = F.isnull(parsed["flaw"]) & (F.array_size(items) == 2) & F.get(items, 1)[_FRAME]
         return F.when(whole, F.get(items, 0))
 
-    closed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":true}}]}}'))
-    schema = f"items array<struct<{fields} {_END}: boolean>>, flaw string"
+    closed = F.concat(F.lit(f'{{"{_FRAME}":['), text, F.lit(f',{{"{_FRAME}":true}}]}}'))
+    schema = f"{_FRAME} array<struct<{fields} {_FRAME}: boolean>>, flaw string"
     return let(F.from_json(closed, schema, _STRICT), first_of_two)
 
 
-def _array_elements(text: Column) -> Column:
-    closed = F.concat(F.lit("["), text, F.lit(f',["{_END}"]]'))
-    return let(
-        F.from_json(closed, "array<array<string>>", _STRICT),
-        lambda items: F.when(
-            (F.array_size(items) == 2) & (F.get(items, 1) == F.array(F.lit(_END))), F.get(items, 0)
-        ),
-    )
+def _descend(marked: Column, kind: T.DataType) -> Column:
+    """A value of valid JSON with marked strings, as the parser hands it over, read as that type."""
+    if isinstance(kind, T.ArrayType):
+        elements = F.from_json(F.when(marked.startswith("["), marked), "array<string>")
+        return F.transform(elements, lambda element: _descend(element, kind.elementType))
+    as_object = F.when(marked.startswith("{"), marked)
+    if isinstance(kind, T.MapType):
+        values = F.from_json(as_object, "map<string,string>")
+        return F.transform_values(values, lambda _, value: _descend(value, kind.valueType))
+    if isinstance(kind, T.StructType):
 
+        def typed(values: Column) -> Column:
+            fields = [_descend(values[f.name], f.dataType).alias(f.name) for f in kind]
+            return F.when(values.isNotNull(), F.struct(fields))
 
-def _quote_numbers(text: Column, opener: str, before: str) -> Column:
-    # Nearly every place fails on the opener or on the number, so the costly look back comes last.
-    number = rf"\s*+({_RESPELT_NUMBER})"
-    pattern = rf"\{opener}(?={number})(?<={before}\{opener}){number}"
-    return F.regexp_replace(text, pattern, f'{opener}"$1"')
+        texts = ", ".join(f"`{name}`: string" for name in (*kind.names, _FRAME))
+        return let(F.from_json(as_object, f"struct<{texts}>"), typed)
+    unmarked = F.regexp_replace(marked, _string_values(_MARK), "$1$2")
+    content = F.substr(marked, F.lit(len(_MARK) + 1))
+    if isinstance(kind, T.VariantType):
+        content, unmarked = content.cast(kind), F.try_parse_json(unmarked)
+    return F.when(marked.startswith(_MARK), content).otherwise(unmarked)
 
 
-def _mark_strings(text: Column) -> Column:
-    """Begin every string with a mark, which survives parsing and shows that it was quoted."""
-    return F.regexp_replace(text, rf'\G([^"]*+")({_STRING_REST})', f"$1{_MARK}$2")
+def _mark_values(text: Column) -> Column:
+    """Begin each string value with a mark, which survives parsing and shows that it was quoted."""
+    return F.regexp_replace(text, _string_values(""), f"$1{_MARK}$2")
 
 
-def _unmark_strings(text: Column) -> Column:
-    return F.regexp_replace(text, rf'\G([^"]*+"){_MARK}({_STRING_REST})', "$1$2")
+def _string_values(mark: str) -> str:
+    """Matches what leads up to each string that is no key, and the rest of it after the mark."""
+    return rf'\G((?:[^"]++|{_STRING}(?=\s*+:))*+"){mark}({_STRING_REST})'
 
 
-def _marked_type(value: Column) -> Column:
-    return (
-        F.when(value.isNull(), "null")
-        .when(value.startswith(_MARK), "string")
-        .when(value.startswith("{"), "object")
-        .when(value.startswith("["), "array")
-        .when(value.isin("true", "false"), "boolean")
-        .when(matches(value, "-?[0-9]+"), "integer")
-        .otherwise("decimal")
-    )
+def _parts(container: Column, count: Column) -> Column:
+    """The elements or members of valid JSON as written, given their number; null without it.
 
+    A pattern cuts at the commas outside strings and shallow containers. If that gives too many
+    pieces, those of deeper containers are joined again by counting brackets.
+    """
+
+    def depth_change(piece: Column) -> Column:
+        bare = F.regexp_replace(piece, _STRING, "")
+        return F.length(F.translate(bare, "]}", "")) - F.length(F.translate(bare, "[{", ""))
+
+    def whole(pieces: Column) -> Column:
+        depths = running(F.transform(pieces, depth_change), lambda a, b: a + b)
+        # Valid JSON holds no NUL, so it can stand for the commas that end a part.
+        commas = F.transform(depths, lambda depth: F.when(depth > 0, ",").otherwise("\0"))
+        ended = F.zip_with(pieces, commas, lambda piece, comma: F.concat(piece, comma))
+        rejoined = F.slice(F.split(F.array_join(ended, ""), "\0"), 1, count)
+        return F.when(F.array_size(pieces) == count, pieces).when(count.isNotNull(), rejoined)
+
+    pieces = F.regexp_extract_all(_trimmed(_inside(_trimmed(container))), F.lit(_UP_TO_COMMA), 0)
+    return F.transform(let(pieces, whole), _trimmed)
 
-def _without(compact_object: Column, names: Sequence[str]) -> Column:
-    def written(entry: Column) -> Column:
-        value = F.coalesce(entry["value"], F.lit("null"))
-        text = F.when(value.startswith(_MARK), literal(value)).otherwise(value)
-        return _member(entry["key"], text)
 
-    entries = F.map_entries(F.from_json(_mark_strings(compact_object), "map<string,string>"))
-    kept = F.filter(entries, lambda entry: ~entry["key"].isin([_MARK + name for name in names]))
-    return _unmark_strings(_object_of(F.transform(kept, written)))
+def _trimmed(text: Column) -> Column:
+    return F.trim(text, F.lit(_WHITE_SPACE))
 
 
 def _inside(bracketed: Column) -> Column:
-    return let(bracketed, lambda text: F.substr(text, F.lit(2), F.length(text) - 2))
+    # Counting bytes is much faster than counting characters.
+    cut = let(bracketed.cast("binary"), lambda data: F.substr(data, F.lit(2), F.length(data) - 2))
+    return cut.cast("string")
 
 
 def _member(name: Column, text: Column) -> Column:
     return F.concat(literal(name), F.lit(":"), text)
 
 
-def _object_of(members: Column) -> Column:
-    return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+def _object_of(parts: Column) -> Column:
+    return F.concat(F.lit("{"), F.array_join(parts, ","), F.lit("}"))

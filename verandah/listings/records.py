@@ -1,6 +1,5 @@
 """From the listing service's JSON to typed, flat records."""
 
-import re
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -9,20 +8,15 @@ from pyspark.sql import types as T
 
 from verandah import schemas
 from verandah.functions import json_text
-from verandah.functions.dates import ISO_TIME_FORMAT, parse_iso_time
+from verandah.functions.dates import iso_text, parse_iso_time
 from verandah.functions.evaluation import let, once
+from verandah.functions.text import matches
 from verandah.sources.landing import PAYLOAD, envelope
 
-
-def _camel_case(name: str) -> str:
-    first, *others = name.split("_")
-    return first + "".join(word.capitalize() for word in others)
-
-
 _FIELDS = schemas.LISTING_FIELDS | {"city": schemas.TEXT, "execution_time": schemas.TEXT}
 # Where each field stands in a payload.
 _PATHS = (
-    {name: _camel_case(name) for name in _FIELDS}
+    {name: schemas.camel_case(name) for name in _FIELDS}
     | {name: f"geoLocation.{name}" for name in schemas.COORDINATES}
     | {"execution_time": "execution_time"}
 )
@@ -41,7 +35,7 @@ def parse_lines(lines: DataFrame, member: str = PAYLOAD) -> DataFrame:
 
     `fault` is null for a readable line: one complete JSON object whose payload is an object.
     Otherwise it is `blank`, `malformed` or `no_payload`. A missing field, a mistyped number or
-    an unreadable time is null and spoils nothing else. A number in a text field keeps its spelling.
+    an unreadable time is null and spoils nothing else. A text field keeps any value as written.
     """
     typed = lines.withColumn("_envelope", _parsed_envelope(member)).selectExpr(
         *lines.columns,
@@ -63,9 +57,8 @@ def readable_records(parsed: DataFrame) -> DataFrame:
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Replace `body` with its `elements`, which is null unless it is one complete JSON array."""
-    body = F.col("body")
-    exact = responses.withColumn("body", json_text.quote_member_numbers(body, _TEXT_MEMBERS))
-    return exact.withColumn("elements", once(json_text.array_objects(body))).drop("body")
+    elements = once(json_text.array_objects(F.col("body")))
+    return responses.withColumn("elements", elements).drop("body")
 
 
 def ingest_array_responses(parsed: DataFrame, member: str = PAYLOAD) -> DataFrame:
@@ -83,16 +76,17 @@ def ingest_array_responses(parsed: DataFrame, member: str = PAYLOAD) -> DataFram
     )
     fetched_at = F.col("fetched_at")
     payload = json_text.with_members(
-        F.col("element"), city=F.trim("city"), execution_time=_iso_text(fetched_at)
+        F.col("element"), _TEXT_MEMBERS, city=F.trim("city"), execution_time=iso_text(fetched_at)
     )
     stamps = (F.col("response_id"), fetched_at, F.col("element_index"))
     line = envelope(payload, *stamps, member=member)
     return elements.where(F.isnotnull("element")).select(line.alias("line"))
 
 
-def _iso_text(time: Column) -> Column:
-    # Unlike `date_format`, this never passes through the session's time zone.
-    return F.to_csv(F.struct(time), {"timestampNTZFormat": ISO_TIME_FORMAT})
+def undeclared_members(member: str = PAYLOAD) -> Column:
+    """For a readable `line`, the payload's members that no schema declares, as JSON text."""
+    payload = let(json_text.members(F.col("line"))[member], json_text.members)
+    return F.map_filter(payload, lambda name, _: ~name.isin(*DECLARED_MEMBERS))
 
 
 @cache
@@ -108,19 +102,19 @@ def _parsed_envelope(member: str) -> Column:
 
     regular = let(json_text.parse_flawless(line, fields), unless_respelt)
 
-    # The few other lines are read again, with numbers as variants. A variant takes any JSON value
-    # and remembers what kind it was.
-    variants = re.sub(r":(bigint|int|double)\b", ":variant", fields)
-    quoted = json_text.quote_member_numbers(line, _TEXT_MEMBERS)
-    irregular = let(quoted, lambda text: json_text.parse_tolerantly(text, variants))
-    return once(F.coalesce(regular, let(irregular, lambda value: _typed(value, schema))))
+    # The few other lines are cut into their members' own texts, which are then typed one by one.
+    irregular = F.when(json_text.is_object(line), _typed(line, schema))
+    return once(F.coalesce(regular, irregular))
+
 
+def _typed(written: Column, kind: T.DataType) -> Column:
+    def fields(members: Column) -> Column:
+        values = (_typed(members[field.name], field.dataType).alias(field.name) for field in kind)
+        return F.when(F.isnotnull(members), F.struct(*values))
 
-def _typed(value: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.StructType):
-        fields = (_typed(value[field.name], field.dataType).alias(field.name) for field in kind)
-        return F.when(F.isnotnull(value), F.struct(*fields))
+        return let(json_text.members(written), fields)
     if kind == schemas.TEXT:
-        return value
-    accepted = "^(BIGINT|DECIMAL|DOUBLE)" if kind == schemas.DOUBLE else "^BIGINT"
-    return F.when(F.schema_of_variant(value).rlike(accepted), value.try_cast(kind))
+        return json_text.as_text(written)
+    number = json_text.NUMBER_PATTERN if kind == schemas.DOUBLE else "-?[0-9]+"
+    return F.when(matches(written, number), written.try_cast(kind))

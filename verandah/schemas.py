@@ -19,6 +19,12 @@ def layout(**fields: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
 
 
+def camel_case(name: str) -> str:
+    """A listing field's name as the service and the old silver layout spell it."""
+    first, *others = name.split("_")
+    return first + "".join(word.capitalize() for word in others)
+
+
 _HOME = {
     "id": LONG,
     "property_details_url": TEXT,
@@ -56,6 +62,17 @@ CAPTURES = {
         geo_location=layout(**COORDINATES),
         **_AGENCY,
     ),
+    "listing_archive": layout(
+        record_id=LONG,
+        landed_at=TIME,
+        **_FETCH,
+        property_details_url=TEXT,
+        result=TEXT,
+        price=LONG,
+        property_type=TEXT,
+        state=TEXT,
+        postcode=TEXT,
+    ),
     "listing_store": layout(record_id=LONG, **_FETCH, **_SILVER_FIELDS),
     "listing_lines": layout(line_id=LONG, file_path=TEXT, line=TEXT),
     "listing_responses": layout(response_id=LONG, city=TEXT, fetched_at=TIME, body=TEXT),
@@ -67,6 +84,16 @@ CAPTURES = {
 BRONZE_LISTINGS = layout(identifier=TEXT, **LISTING_FIELDS, **_FETCH, record_id=LONG, **_WEEK)
 SILVER_LISTINGS = layout(identifier=TEXT, **_SILVER_FIELDS, **_FETCH, record_id=LONG, **_WEEK)
 
+LEGACY_SILVER_LISTINGS = layout(
+    identifier=TEXT,
+    **{camel_case(name): kind for name, kind in _SILVER_FIELDS.items()},
+    city=TEXT,
+    execution_time=TEXT,
+    week_of_year=INT,
+)
+# The payload members that no schema declares, each with its value as JSON text.
+UNDECLARED = T.StructField("undeclared", T.MapType(TEXT, TEXT))
+
 SLIM_LISTINGS = layout(
     listing_sk=TEXT,
     id=TEXT,
