@@ -31,10 +31,13 @@ def test_listings_are_stamped_appended_and_reported(spark, tmp_path, caplog):
     first = run((7, " Melbourne", MONDAY, body), (8, "Sydney", MONDAY, body[:-1]))
     second = run((9, "Darwin", TUESDAY, "[{}]"), (10, "Sydney", TUESDAY, None))
 
-    common = {"responses": 2, "not_an_array": 1}
-    assert first == common | {"unknown_city": 0, "unknown_city_names": []}
-    assert second == common | {"unknown_city": 1, "unknown_city_names": ["Darwin"]}
-    assert "Darwin" in caplog.text
+    table = LandingZone(str(tmp_path)).unknown_cities
+    common = {"responses": 2, "not_an_array": 1, "unknown_city_table": table}
+    assert first == common | {"unknown_city": 0} and second == common | {"unknown_city": 1}
+    assert table in caplog.text
+    towns = [f"Town {number}" for number in range(30)]
+    run(*((20 + number, town, MONDAY, "[]") for number, town in enumerate(towns)))
+    assert_same_rows(spark.read.parquet(table).select("city"), zip(["Darwin", *towns]))
     payloads = {(e["record_id"], e["element_index"]): e["payload"] for e in landed(spark, tmp_path)}
     assert payloads == {
         (7, 1): own | {"city": "Melbourne", "execution_time": "2023-05-01T06:00:00.000000"},
@@ -42,13 +45,14 @@ def test_listings_are_stamped_appended_and_reported(spark, tmp_path, caplog):
     }
 
 
-def test_a_number_in_a_text_field_keeps_its_spelling_through_a_sync(spark, tmp_path):
-    response = (1, "Sydney", MONDAY, '[{"unitNumber": 1.50, "postcode": 800, "price": 1e6}]')
+def test_any_value_in_a_text_field_keeps_its_spelling_through_a_sync(spark, tmp_path):
+    values = ["1.50", "800", '["A", "B"]', '{"z":1.50,"a":2}', '[\r\n "A"\n]']
+    elements = (f'{{"unitNumber"{" " * 100}: {value}, "price": 1e6}}' for value in values)
+    response = (1, "Sydney", MONDAY, f"[{', '.join(elements)}]")
     responses = frame(spark, [response], schemas.CAPTURES["listing_responses"])
     sync.sync_listings(responses, LandingZone(str(tmp_path)))
-    landed_records = parse_lines(scan_lines(spark, str(tmp_path)))
-    fields = landed_records.select("unit_number", "postcode", "price")
-    assert as_tuples(fields) == [("1.50", "800", None)]
+    fields = parse_lines(scan_lines(spark, str(tmp_path))).select("unit_number", "price")
+    assert as_tuples(fields) == [(value, None) for value in values]
 
 
 def test_a_census_sync_replaces_only_the_metrics_with_a_message(spark, tmp_path):
@@ -113,7 +117,7 @@ def test_a_mistyped_field_is_null_and_spoils_no_other(spark):
     payload = """{
         "id": 9223372036854775807, "price": "950000", "bedrooms": 2.0, "bathrooms": {"a": [1]},
         "carspaces": 9223372036854775808, "geoLocation": [1, 2], "postcode": 800,
-        "unitNumber": 1.50, "streetNumber": 1e2, "agent": ["A"], "state": true, "Suburb": "x",
+        "unitNumber": 1.50, "streetNumber": 1e2, "agent": ["A", "B"], "state": true, "Suburb": "x",
         "result": "first", "result": "last", "execution_time": 20230501}"""
     row = parsed(spark, f'{{"payload": {payload}}}').drop("line").first().asDict()
     assert {name: value for name, value in row.items() if value is not None} == {
@@ -121,7 +125,7 @@ def test_a_mistyped_field_is_null_and_spoils_no_other(spark):
         "postcode": "800",
         "unit_number": "1.50",
         "street_number": "1e2",
-        "agent": '["A"]',
+        "agent": '["A", "B"]',
         "state": "true",
         "result": "last",
     }

@@ -75,7 +75,7 @@ def enrich(
     measured = Tally(lookup, size=F.sum(row_bytes))
     stored = materialize(measured.rows)
     limit = int(facts.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if (measured.result()["size"] or 0) <= limit:
+    if (measured.result(stored)["size"] or 0) <= limit:
         return facts.join(F.broadcast(stored), list(keys), how)
     return salted_join(facts, stored, keys, how)
 

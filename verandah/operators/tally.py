@@ -2,13 +2,11 @@
 
 import logging
 from collections.abc import Sequence
-from contextlib import suppress
 from threading import Thread
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
@@ -30,30 +28,34 @@ class Tally:
         self._observation = Observation()
         self.rows = rows.observe(self._observation, *self._aggregates)
 
-    def result(self) -> Report:
-        """The aggregates by name. Call it after an action has consumed `rows`."""
+    def result(self, stored: DataFrame | None = None) -> Report:
+        """The aggregates by name. Call it after an action has consumed `rows`.
+
+        Adaptive execution discards a stage that yields no rows together with its observations, and
+        an overloaded event queue may never deliver them. Then the rows are counted again, from
+        their `stored` copy if there is one.
+        """
         observed = {}
 
         def wait() -> None:
-            with suppress(Py4JJavaError):
+            try:
                 observed.update(self._observation.get)
+            except Py4JJavaError as error:
+                log.debug("an observation could not be read: %s", error.java_exception)
 
         waiting = Thread(target=wait, daemon=True)
         waiting.start()
         waiting.join(_PATIENCE_SECONDS)
-        # Adaptive execution discards a stage that yields no rows together with its observations,
-        # and an overloaded event queue may never deliver them. Then the rows are counted again.
-        return observed or self._unobserved.agg(*self._aggregates).first().asDict()
-
-    def report(self, job: str) -> Report:
-        """Log and return the result; as a warning if there were faults."""
-        counts = self.result()
+        if observed:
+            return observed
+        level = logging.WARNING if waiting.is_alive() else logging.INFO
+        log.log(level, "Spark delivered no counts for a job, so its rows are counted again")
+        rows = self._unobserved if stored is None else stored
+        return rows.agg(*self._aggregates).first().asDict()
+
+    def report(self, job: str, **details: Any) -> Report:
+        """Log and return the result and any details; as a warning if there were faults."""
+        counts = self.result() | details
         level = logging.WARNING if any(counts[name] for name in self._faults) else logging.INFO
         log.log(level, "%s: %s", job, ", ".join(f"{name}={n}" for name, n in counts.items()))
         return counts
-
-
-def commonest(value: Column, limit: int = 20) -> Column:
-    """An aggregate for reports: the most frequent non-null values, from a summary of fixed size."""
-    frequent = F.call_function("approx_top_k", value, F.lit(limit))
-    return F.array_compact(frequent["item"])

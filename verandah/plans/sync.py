@@ -13,7 +13,7 @@ from verandah.functions import json_text
 from verandah.functions.evaluation import once
 from verandah.listings.records import ingest_array_responses, parse_responses
 from verandah.operators.ranking import dedup_by_key
-from verandah.operators.tally import Report, Tally, commonest
+from verandah.operators.tally import Report, Tally
 from verandah.session import side_by_side
 from verandah.sources.landing import PAYLOAD, LandingZone, envelope, land_append, land_overwrite
 
@@ -24,7 +24,8 @@ def sync_listings(
     """Append one line per listing in the responses to the landing folder.
 
     Responses that are no JSON array land nothing. Those for other cities do land, since their
-    listings are real. Both are counted in the returned report.
+    listings are real. Both are counted in the returned report, and every response for another city
+    is added to the table `landing.unknown_cities`.
     """
     is_unknown = ~F.trim("city").isin(*cities)
     tally = Tally(
@@ -33,10 +34,14 @@ def sync_listings(
         responses=F.count("*"),
         not_an_array=F.count_if(F.isnull("elements")),
         unknown_city=F.count_if(is_unknown),
-        unknown_city_names=commonest(F.when(is_unknown, F.trim("city"))),
     )
-    land_append(ingest_array_responses(tally.rows, landing.payload), landing.listings)
-    return tally.report("listings sync")
+    offenders = responses.where(is_unknown).select("response_id", "city", "fetched_at")
+    writes = [
+        partial(land_append, ingest_array_responses(tally.rows, landing.payload), landing.listings),
+        partial(offenders.write.parquet, landing.unknown_cities, mode="append"),
+    ]
+    side_by_side(responses.sparkSession, writes)
+    return tally.report("listings sync", unknown_city_table=landing.unknown_cities)
 
 
 def ingest_document_responses(messages: DataFrame, member: str = PAYLOAD) -> DataFrame:

@@ -1,18 +1,20 @@
 """Landing folders: JSON-lines files in which every record sits in an envelope.
 
 Other tools deliver `*.jsonl` files; Spark names the ones that it lands `part-*.txt`. A delivered
-file may also be stored in parts, in a folder `file_path=<its path>`, and keeps its path then.
+file may also be stored in parts, in a folder `file_path=<its path>`, and keeps its path then. One
+that is too long for a folder name is replaced by its digest there, and kept in a table beside.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from verandah import schemas
 from verandah.functions.dates import as_instant
+from verandah.operators.joins import enrich
 from verandah.operators.shaping import empty_frame, stack
 from verandah.session import temporary_settings
 from verandah.sources.folders import folder_entries, folder_exists, listing_settings
@@ -21,6 +23,10 @@ PAYLOAD = "payload"
 
 _FILES = {"pathGlobFilter": "{*.jsonl,part-*.txt}", "recursiveFileLookup": "true", "lineSep": "\n"}
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Escaping may triple a value, and a folder name has room for 255 bytes.
+_LONGEST_NAME = 80
+_DIGEST = "sha256-"
+_LONG_PATHS = "long_paths"
 
 
 @dataclass(frozen=True)
@@ -43,6 +49,11 @@ class LandingZone:
         """Has one subfolder per metric, which every sync replaces."""
         return f"{self.root}/census"
 
+    @property
+    def unknown_cities(self) -> str:
+        """A Parquet table of the responses that were landed for a city outside the allow-list."""
+        return f"{self.root}/unknown_cities"
+
 
 def envelope(
     payload: Column, record_id: Column, emitted_at: Column, *extra: Column, member: str = PAYLOAD
@@ -59,25 +70,33 @@ def envelope(
 
 def land_append(lines: DataFrame, folder: str, by: Sequence[str] = ()) -> None:
     """Add the `line` column to the folder as new files, in subfolders named by `by`."""
-    lines.select(*by, "line").write.mode("append").partitionBy(*by).text(folder)
+    _by_folder(lines, by).mode("append").text(folder)
 
 
 def land_overwrite(lines: DataFrame, folder: str, by: str) -> None:
     """Replace the subfolder of every value of `by` that has lines, and leave the others alone."""
-    writer = lines.select(by, "line").write.mode("overwrite").partitionBy(by)
+    writer = _by_folder(lines, [by]).mode("overwrite")
     writer.option("partitionOverwriteMode", "dynamic").text(folder)
 
 
+def land_files(lines: DataFrame, folder: str, under: Sequence[str] = ()) -> None:
+    """Land lines so that each is read back with its own `file_path`, however long that is."""
+    names = lines.select(_folder_name("file_path").alias("name"), "file_path")
+    if not (long_paths := names.where("name != file_path")).isEmpty():
+        long_paths.distinct().write.mode("append").parquet(f"{folder}/{_LONG_PATHS}")
+    land_append(lines, folder, by=[*under, "file_path"])
+
+
 def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
     """`file_path` and `line` for every landed line under the folder."""
-    return _as_lines(spark.read.options(**_FILES).text(folder))
+    return _with_long_paths(_scan(spark, folder), folder)
 
 
 def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = 2**40) -> DataFrame:
     """`scan_lines` as a stream that reads each file once, working off a backlog in batches."""
     with temporary_settings(spark, listing_settings(spark)):
         files = spark.readStream.options(**_FILES, maxBytesPerTrigger=batch_bytes)
-        return _as_lines(files.text(folder))
+        return _with_long_paths(_as_lines(files.text(folder)), folder)
 
 
 def scan_metric_lines(spark: SparkSession, folder: str, metrics: Sequence[str]) -> DataFrame:
@@ -85,11 +104,12 @@ def scan_metric_lines(spark: SparkSession, folder: str, metrics: Sequence[str])
     if not folder_exists(spark, folder):
         raise FileNotFoundError(f"there is no landing folder {folder}")
     found = [
-        scan_lines(spark, f"{folder}/{entry}").withColumn("metric", F.lit(metric))
+        _scan(spark, f"{folder}/{entry}").withColumn("metric", F.lit(metric))
         for entry in folder_entries(spark, folder)
         if (metric := entry.removeprefix("metric=")) in metrics
     ]
-    return stack([empty_frame(spark, schemas.CAPTURES["census_landing"]), *found])
+    lines = stack([empty_frame(spark, schemas.CAPTURES["census_landing"]), *found])
+    return _with_long_paths(lines, folder)
 
 
 def scan_jsonl(
@@ -102,6 +122,31 @@ def scan_jsonl(
     return spark.read.options(**_FILES).json(folder, schema=schema)
 
 
+def _folder_name(column: str) -> Column:
+    value = F.col(column).cast("string")
+    is_reserved = value.startswith(_DIGEST) | (value == _EMPTY_PARTITION)
+    digest = F.concat(F.lit(_DIGEST), F.sha2(value, 256))
+    return F.when(is_reserved | (F.octet_length(value) > _LONGEST_NAME), digest).otherwise(value)
+
+
+def _by_folder(lines: DataFrame, by: Sequence[str]) -> DataFrameWriter:
+    named = lines.select(*(_folder_name(column).alias(column) for column in by), "line")
+    return named.write.partitionBy(*by)
+
+
+def _with_long_paths(lines: DataFrame, folder: str) -> DataFrame:
+    spark, table = lines.sparkSession, f"{folder}/{_LONG_PATHS}"
+    if not folder_exists(spark, table):
+        return lines
+    paths = spark.read.parquet(table).distinct().toDF("file_path", "long_path")
+    found = enrich(lines, paths, ["file_path"])
+    return found.withColumn("file_path", F.coalesce("long_path", "file_path")).drop("long_path")
+
+
+def _scan(spark: SparkSession, folder: str) -> DataFrame:
+    return _as_lines(spark.read.options(**_FILES).text(folder))
+
+
 def _as_lines(text: DataFrame) -> DataFrame:
     location = _unescape(F.col("_metadata.file_path"))
     whole_file = F.regexp_extract(location, f"/file_path=(?:{_EMPTY_PARTITION}|([^/]+))/", 1)
