@@ -18,6 +18,9 @@ from verandah.census.inputs import read_census
 from verandah.listings.history import URL, sales, with_last_disclosed_price
 from verandah.listings.inputs import read_sales
 from verandah.models import forecast, outcome, premium, price_index, queries, segments, valuation
+from verandah.models.equations import least_squares
+from verandah.models.ridge import fit_logistic, fit_ridge
+from verandah.sources.captures import read_feed
 
 CUT = date(2024, 1, 1)
 
@@ -37,8 +40,7 @@ def table(data_dir, definition):
         return database.sql(definitions.load(definition)).df()
 
 
-@pytest.mark.parametrize("direct_limit", [0, 1_500])
-def test_premiums_solve_the_penalised_least_squares_problem(spark, data_dir, direct_limit):
+def test_premiums_solve_the_penalised_least_squares_problem(spark, data_dir):
     sold = table(data_dir, "sales").dropna(subset=["agency_name", "postcode"])
     sold["agency"] = sold.agency_name.str.strip(" ").str.upper()
     sold = sold[sold.agency != ""]
@@ -50,10 +52,54 @@ def test_premiums_solve_the_penalised_least_squares_problem(spark, data_dir, dir
         (agency, count, math.exp(effects[f"agency_{agency}"]))
         for agency, count in Counter(sold.agency).items()
     ]
-    found = premium.agency_premiums(read_sales(spark, data_dir), direct_limit=direct_limit)
+    found = premium.agency_premiums(read_sales(spark, data_dir))
     assert_same_rows(found, expected, tolerance=1e-7)
 
 
+def test_equations_that_span_several_blocks_have_the_same_solution(spark):
+    rng, names = np.random.default_rng(1), "abcd"
+    design, labels, weights = rng.random((30, 4)), rng.random(30), rng.random(30)
+    rows = zip(([*zip(names, row)] for row in design), labels, weights)
+    columns = "terms array<struct<term: string, value: double>>, label double, weight double"
+    examples = frame(spark, rows, columns)
+    exact = np.linalg.solve(design.T * weights @ design + np.eye(4), design.T * weights @ labels)
+    assert_same_rows(least_squares(examples, 1.0, block_entries=7), zip(names, exact.tolist()))
+
+
+@pytest.fixture(scope="module")
+def homes():
+    """Made-up homes whose suburb all but follows from their postcode, which slows a naive fit."""
+    rng = np.random.default_rng(2)
+    postcode = rng.zipf(1.3, 2_000) % 400
+    rows = pd.DataFrame({"postcode": postcode, "suburb": postcode // 2, "area": rng.random(2_000)})
+    rows["label"] = 13 + np.sin(postcode) + rows.area + rng.normal(size=2_000)
+    dummies = pd.get_dummies(rows[["postcode", "suburb"]].astype(str))
+    return rows, dummies.assign(one=1).astype(float)
+
+
+def test_the_ridge_fit_is_exact_and_gives_each_category_its_own_effect(spark, homes):
+    rows, design = homes[0], homes[1].assign(area=homes[0].area)
+    normal = design.T @ design + np.diag(design.columns != "one")
+    exact = pd.Series(np.linalg.solve(normal, design.T @ rows.label), design.columns)
+    training = spark.createDataFrame(rows)
+    model = fit_ridge(training, ["postcode", "suburb"], {"area": F.col("area")}, shrinkage=1.0)
+
+    assert model.effects.count() == len(exact)
+    unseen = frame(spark, [(-1, None, 0.0, 0.0)], training.schema)
+    predicted = dict(as_tuples(model.predict(training.union(unseen)).select("label", "prediction")))
+    expected = dict(zip(rows.label, design @ exact)) | {0.0: exact["one"]}
+    assert predicted == pytest.approx(expected, abs=1e-7)
+
+
+def test_the_logistic_fit_leaves_no_slope(spark, homes):
+    rows, design = homes[0].assign(label=homes[0].label > 14), homes[1]
+    model = fit_logistic(spark.createDataFrame(rows), ["postcode", "suburb"], penalty=8.0)
+    found = {name.replace("=", "_"): effect for name, effect in as_tuples(model.effects)}
+    effects = pd.Series(found).rename({"intercept": "one"})[design.columns]
+    errors = 1 / (1 + np.exp(-design @ effects)) - rows.label
+    assert abs(design.T @ errors + 8.0 * effects * (design.columns != "one")).max() < 1e-3
+
+
 def test_the_index_is_the_least_squares_fit_of_all_pairs(spark, data_dir):
     pairs = table(data_dir, "repeat_sales")
     pairs = pairs[pairs.price_ratio.between(0.5, 2)]
@@ -153,16 +199,17 @@ def test_sold_listings_get_the_higher_probabilities(spark, samples, size, floor)
 
 
 def test_prices_and_later_results_do_not_reach_the_outcome_model(spark):
-    def probability(results, price, later_result):
+    def probability(results, price, later_result, logistic=False):
         rows = [
             record(f"u{i}", result=result, bedrooms=i % 2, price=price)
             for i, result in enumerate(results)
         ]
         rows.append(record("later", "2024-02-01", result=later_result, bedrooms=0, price=price))
-        return outcome.predict_outcomes(records(spark, rows), CUT).first().probability
+        return outcome.predict_outcomes(records(spark, rows), CUT, logistic).first().probability
 
     mixed = ["SOLD", "AUPI"] * 20
     assert 0.5 < probability(mixed, None, "SOLD") == pytest.approx(probability(mixed, 5, "AUPI"))
+    assert 0.5 < probability(mixed, None, "SOLD", logistic=True) < 1
     assert probability(["SOLD"], None, "AUPI") == 1.0
     assert probability([], None, "AUPI") is None
 
@@ -213,7 +260,28 @@ def test_the_forecast_follows_season_and_growth(spark):
 
 
 def test_the_forecast_beats_a_flat_one_on_held_out_weeks(spark, samples):
-    cities = queries.forecast_backtest(spark, str(samples / "sf0.1")).toPandas()
+    cities = forecast.backtest(read_feed(spark, str(samples / "sf0.1"))).toPandas()
     assert cities.weekly_error.sum() < cities.flat_error.sum() / 2
     assert cities.forecast_total.sum() == pytest.approx(cities.actual_total.sum(), rel=0.1)
     assert cities.range_coverage.mean() >= 0.7
+
+
+def test_the_forecast_holds_up_over_two_years_of_origins(spark, samples):
+    scored = queries.forecast_backtest(spark, str(samples / "sf0.1")).toPandas()
+    assert scored.origin.nunique() == 8
+    assert scored.weekly_error.sum() < scored.flat_error.sum()
+    assert scored.rate_error.sum() < 1.02 * scored.flat_rate_error.sum()
+    assert 0.7 <= scored.range_coverage.mean() <= 0.9
+
+
+def test_a_stray_date_or_an_outage_barely_moves_the_forecast(spark, samples):
+    def totals(feed):
+        return dict(as_tuples(forecast.forecast_sales(feed).groupBy("city").sum("forecast_sales")))
+
+    feed = read_feed(spark, str(samples / "sf0.1"))
+    strays = records(spark, [record("stray", "2030-01-01"), record("old", "1969-01-01")])
+    usual = totals(feed)
+    assert totals(feed.unionByName(strays)) == pytest.approx(usual)
+    for outage in (date(2023, 5, 8), date(2024, 2, 19)):
+        fetched = feed.where(~F.to_date("execution_time").between(outage, outage + timedelta(13)))
+        assert totals(fetched) == pytest.approx(usual, rel=0.05)

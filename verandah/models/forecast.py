@@ -2,10 +2,12 @@
 
 The market is strongly seasonal and the history is short, so a week's sales are forecast as those
 around the same week a year earlier, scaled by how the last quarter compares with its counterpart.
-Without a year of history the last quarter's mean is used. All windows have one row per week.
+Small cities lean on the whole market's forecast. Without a year of history the last quarter's mean
+is used. Weeks that were not fetched count as unknown, not as weeks without sales, and fetches with
+stray dates are ignored. All windows have one row per week or per city.
 """
 
-import math
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,8 +25,16 @@ YEAR = 52
 SEASON_WEIGHTS = {-2: 1, -1: 2, 0: 3, 1: 2, 2: 1}
 # Growth and clearance rate are diluted with this many ordinary listings, to steady small cities.
 PRIOR_LISTINGS = 50
+# A city with this many sales in a year relies on its own and on the market's forecast equally.
+PRIOR_SALES = 2_000
+# Fetches that lie further than this from all others are stray, unless they hold a day's worth.
+STRAY_GAP = timedelta(days=7)
 # Four in five values of a normal distribution lie within this many deviations of its mean.
 _Z_80 = 1.2816
+# Half of them lie within this many.
+_Z_50 = 0.6745
+
+_CITY = ["origin", "city"]
 
 
 def weekly_results(records: DataFrame) -> DataFrame:
@@ -43,109 +53,147 @@ def weekly_results(records: DataFrame) -> DataFrame:
 
 def forecast_sales(records: DataFrame, weeks: int = QUARTER) -> DataFrame:
     """Expected sales, an 80% range and the clearance rate, for the weeks after the last fetch's."""
-    results = materialize(weekly_results(records))
-    return _forecast(results, _last_fetch(records), weeks).drop("recent_mean")
+    results, last_day = _attested_results(records)
+    forecast = _forecast(results, [last_day] if last_day else [], weeks)
+    return forecast.drop("origin", "recent_mean", "recent_rate")
 
 
-def backtest(records: DataFrame, weeks: int = QUARTER) -> DataFrame:
-    """Per city, how a forecast made before the last finished weeks compares with what followed.
+def backtest(records: DataFrame, weeks: int = QUARTER, origins: int = 1) -> DataFrame:
+    """Per city and `origin`, how a forecast made on that day compares with what followed.
 
-    `flat_error` is what repeating the preceding quarter's mean would have been off by, and
-    `range_coverage` the share of weeks that fell inside the forecast's range.
+    The origins lie `weeks` apart, the last that long before the end of the last finished week.
+    The `flat` errors are those of repeating the preceding quarter, and `range_coverage` is the
+    share of weeks that fell inside the forecast's range. Weeks that are unknown are not scored.
     """
-    last_day = _last_fetch(records)
-    last_sunday = last_day - timedelta(days=last_day.isoweekday() % 7)
-    origin = last_sunday - timedelta(weeks=weeks)
-    results = materialize(weekly_results(records))
-    forecast = _forecast(results.where(F.col("week_start") <= origin), origin, weeks)
-    compared = forecast.join(results, ["city", "week_start"], "left").fillna({"sold": 0})
-    return compared.groupBy("city").agg(
+    results, last_day = _attested_results(records)
+    ends = [last_day - timedelta(days=last_day.isoweekday() % 7)] if last_day else []
+    days = [end - timedelta(weeks=weeks * (n + 1)) for end in ends for n in range(origins)]
+    actual = _calendar(results, ends, 0).select("city", "week_start", "reported", "sold").dropna()
+    compared = _forecast(results, days, weeks).join(actual, ["city", "week_start"])
+    return compared.groupBy("city", "origin").agg(
+        F.expr("count(*) AS scored_weeks"),
         F.expr("sum(sold) AS actual_total"),
         F.expr("sum(forecast_sales) AS forecast_total"),
         F.expr("avg(abs(forecast_sales - sold)) AS weekly_error"),
         F.expr("avg(abs(recent_mean - sold)) AS flat_error"),
         F.expr("avg(int(sold BETWEEN sales_low AND sales_high)) AS range_coverage"),
+        F.expr("avg(abs(forecast_clearance_rate - try_divide(sold, reported))) AS rate_error"),
+        F.expr("avg(abs(recent_rate - try_divide(sold, reported))) AS flat_rate_error"),
     )
 
 
-def _last_fetch(records: DataFrame) -> date:
-    return records.select(F.to_date(F.max("execution_time"))).first()[0] or date.today()
+def _attested_results(records: DataFrame) -> tuple[DataFrame, date | None]:
+    """The `weekly_results` without stray fetches at either end, and the last day that is left."""
+    day = F.to_date("execution_time")
+    sizes = sorted(records.where(F.year(day).between(1, 9998)).groupBy(day).count().collect())
+    runs: list[list[tuple[date, int]]] = []
+    for fetched, size in sizes:
+        if not runs or fetched - runs[-1][-1][0] > STRAY_GAP:
+            runs.append([])
+        runs[-1].append((fetched, size))
+    # The size of the day on which an average record was fetched, which stray days barely move.
+    usual = sum(size**2 for _, size in sizes) / max(1, sum(size for _, size in sizes))
+    days = [d for run in runs if 2 * sum(size for _, size in run) >= usual for d, _ in run]
+    first, last = min(days, default=None), max(days, default=None)
+    return materialize(weekly_results(records.where(day.between(first, last)))), last
+
+
+def _calendar(results: DataFrame, origins: Sequence[date], weeks: int) -> DataFrame:
+    """Each city's weeks up to each origin's horizon, with null counts where they are unknown.
+
+    A week is unknown if it is unfinished, if it is too empty to have been fetched, or if it
+    follows such a week and so holds its results too. A city with no other weeks keeps them.
+    """
+    city, market = Window.partitionBy(*_CITY), Window.partitionBy("origin", "week_start")
+    last_week = period_start("origin", "week")
+    dated = results.withColumn("origin", F.explode(F.lit(list(origins)).cast("array<date>")))
+    past = dated.where("week_start <= origin")
+    dense = (
+        past.groupBy(*_CITY)
+        .agg((F.datediff(F.min("week_start"), last_week) / 7).cast("int").alias("first"))
+        .withColumn("weeks_ahead", F.explode(F.sequence("first", F.lit(weeks))))
+        .withColumn("week_start", F.date_add(last_week, 7 * F.col("weeks_ahead")))
+        .join(past, [*_CITY, "week_start"], "left")
+        .withColumn("usual", F.sum("reported").over(city) / (1 - F.col("first")))
+        .withColumn("activity", F.sum("reported").over(market) / F.sum("usual").over(market))
+    )
+    # Hardly anything in the whole market, or nothing in a city where several were to be expected.
+    missed = F.expr("coalesce(activity < 0.02 OR reported IS NULL AND usual * activity > 3, true)")
+    after_missed = F.lag(missed, default=False).over(city.orderBy("week_start"))
+    judged = dense.withColumn("known", F.expr("week_start + 6 <= origin") & ~missed & ~after_missed)
+    counts = F.col("known") | (~F.bool_or("known").over(city) & F.isnotnull("reported"))
+    return judged.withColumns({n: F.when(counts, F.zeroifnull(n)) for n in ("reported", "sold")})
 
 
-def _forecast(results: DataFrame, last_day: date, weeks: int) -> DataFrame:
-    by_week = Window.partitionBy("city").orderBy("week_start")
+def _forecast(results: DataFrame, origins: Sequence[date], weeks: int) -> DataFrame:
+    city, market = Window.partitionBy(*_CITY), Window.partitionBy("origin", "week_start")
+    by_week = city.orderBy("week_start")
     neighbours = F.lag("sold").over(by_week) + F.lead("sold").over(by_week)
-    lagged = _calendar(results, last_day, weeks).withColumns(
+    # A second difference is free of the season's slope. This one is in units of Poisson noise.
+    bend = F.try_divide(2 * F.col("sold") - neighbours, F.sqrt(4 * F.col("sold") + neighbours))
+    lagged = _calendar(results, origins, weeks).withColumns(
         {
             "year_before": F.lag("sold", YEAR).over(by_week),
-            "season": _season(),
-            "bend": F.abs(2 * F.col("sold") - neighbours),
-            "is_recent": F.col("weeks_ahead") >= -QUARTER,
+            "season": _season("sold"),
+            "season_reported": _season("reported"),
+            "bend": F.abs(bend),
         }
     )
 
-    city = Window.partitionBy("city")
-
-    def diluted(column: str, condition: str, prior: Column | int = 1) -> Column:
-        recent = F.expr(f"sum(IF(is_recent AND {condition}, {column}, 0))").over(city)
-        return recent + PRIOR_LISTINGS * prior
-
-    known, paired = "sold IS NOT NULL", "sold + year_before IS NOT NULL"
-    # Growth that only part of a quarter attests is believed in proportion.
-    attested = F.expr(f"count_if(is_recent AND {paired})").over(city) / QUARTER
-    ratio = diluted("sold", paired) / diluted("year_before", paired)
-    growth = ratio ** F.least(attested, F.lit(1))
-    recent_mean = F.expr("avg(IF(is_recent, sold, NULL))").over(city)
-    usual_rate = F.sum("sold").over(city) / F.sum("reported").over(city)
-    # Counts scatter at least like a Poisson process, and more if successive weeks say so. A second
-    # difference is free of the season's slope and has six times the variance of one week.
-    variance = math.pi / 2 * F.avg("bend").over(city) ** 2 / 6
-    scatter = F.try_divide(variance, F.avg("sold").over(city))
-    fitted = lagged.withColumns(
+    def recent(column: str, condition: str = "true", span: int = QUARTER) -> Column:
+        return F.expr(f"IF(weeks_ahead >= -{span} AND sold >= 0 AND {condition}, {column}, NULL)")
+
+    def diluted(column: str, condition: str = "true", prior: Column | int = 1) -> Column:
+        return F.zeroifnull(F.sum(recent(column, condition)).over(city)) + PRIOR_LISTINGS * prior
+
+    paired = "year_before IS NOT NULL"
+    # Growth that only part of the quarter's known weeks attest is believed in proportion.
+    attested = F.zeroifnull(F.avg(recent(f"int({paired})")).over(city))
+    growth = (diluted("sold", paired) / diluted("year_before", paired)) ** attested
+    usual_rate = F.try_divide(F.sum("sold").over(city), F.sum("reported").over(city))
+    own = lagged.withColumns(
         {
-            "recent_mean": recent_mean,
-            "sales": F.coalesce(F.col("season") * growth, recent_mean),
-            "rate": diluted("sold", known, usual_rate) / diluted("reported", known),
-            "dispersion": F.greatest(scatter, F.lit(1)),
+            "own": F.col("season") * growth,
+            "size": F.avg(recent("sold", span=YEAR)).over(city),
+            "recent_mean": F.coalesce(F.avg(recent("sold")).over(city), F.avg("sold").over(city)),
+            "recent_rate": diluted("sold", prior=usual_rate) / diluted("reported"),
+            "scatter": F.greatest(F.median("bend").over(city) / _Z_50, F.lit(1)),
         }
     )
-    margin = f"{_Z_80} * sqrt(dispersion * sales)"
-    return fitted.where("weeks_ahead > 0").selectExpr(
-        "city",
+
+    size_of_market = F.sum(F.when(F.isnotnull("own"), F.col("size"))).over(market)
+    share_of_market = F.try_divide(F.col("size") * F.sum("own").over(market), size_of_market)
+    trust = YEAR * F.col("size") / (YEAR * F.col("size") + PRIOR_SALES)
+    blended = trust * F.col("own") + (1 - trust) * share_of_market
+    season_rate = F.try_divide(F.sum("season").over(market), F.sum("season_reported").over(market))
+    pooled = own.withColumns(
+        {"sales": F.coalesce(blended, "own", "recent_mean"), "season_rate": season_rate}
+    )
+
+    # The rate moves as the market's did a year earlier; half of that is put down to chance.
+    swing = (F.col("season_rate") - F.avg(recent("season_rate")).over(city)) / 2
+    rate = F.col("recent_rate") + F.zeroifnull(swing)
+    # The weeks that the forecast rests on scatter too, which adds this much variance.
+    borrowed = sum(w**2 for w in SEASON_WEIGHTS.values()) / sum(SEASON_WEIGHTS.values()) ** 2
+    margin = _Z_80 * F.col("scatter") * F.sqrt((1 + borrowed) * F.col("sales"))
+    return pooled.select(
+        *_CITY,
         "week_start",
         "weeks_ahead",
-        "sales AS forecast_sales",
-        f"greatest(sales - {margin}, 0) AS sales_low",
-        f"sales + {margin} AS sales_high",
-        "rate AS forecast_clearance_rate",
+        F.col("sales").alias("forecast_sales"),
+        F.greatest(F.col("sales") - margin, F.lit(0)).alias("sales_low"),
+        (F.col("sales") + margin).alias("sales_high"),
+        F.when(rate < 0, 0).when(rate > 1, 1).otherwise(rate).alias("forecast_clearance_rate"),
         "recent_mean",
-    )
+        "recent_rate",
+    ).where("weeks_ahead > 0")
 
 
-def _season() -> Column:
+def _season(count: str) -> Column:
     """The weighted mean of the known weeks around the same week a year earlier."""
-    by_week = Window.partitionBy("city").orderBy("week_start")
-    weeks = [(w, F.lag("sold", YEAR - gap).over(by_week)) for gap, w in SEASON_WEIGHTS.items()]
+    by_week = Window.partitionBy(*_CITY).orderBy("week_start")
+    weeks = [(w, F.lag(count, YEAR - gap).over(by_week)) for gap, w in SEASON_WEIGHTS.items()]
     return F.try_divide(
-        sum(weight * F.zeroifnull(sold) for weight, sold in weeks),
-        sum(weight * sold.isNotNull().cast("int") for weight, sold in weeks),
-    )
-
-
-def _calendar(results: DataFrame, last_day: date, weeks: int) -> DataFrame:
-    """Each city's weeks up to the horizon: zeros for quiet weeks, nulls for unfinished ones.
-
-    A city's first week always counts, so that there is something to go on.
-    """
-    last_week = F.lit(last_day - timedelta(days=last_day.weekday()))
-    first = (F.datediff(F.min("week_start"), last_week) / 7).cast("int").alias("first")
-    dense = (
-        results.groupBy("city")
-        .agg(first)
-        .withColumn("weeks_ahead", F.explode(F.sequence("first", F.lit(weeks))))
-        .withColumn("week_start", F.date_add(last_week, 7 * F.col("weeks_ahead")))
-        .join(results, ["city", "week_start"], "left")
+        sum(weight * F.zeroifnull(known) for weight, known in weeks),
+        sum(weight * known.isNotNull().cast("int") for weight, known in weeks),
     )
-    known = (F.date_add("week_start", 6) <= last_day) | F.expr("weeks_ahead = first")
-    counts = ("reported", "sold")
-    return dense.withColumns({name: F.when(known, F.zeroifnull(name)) for name in counts})

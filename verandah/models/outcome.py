@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from verandah.functions.dates import midnight
 from verandah.listings.history import URL, is_sold
-from verandah.models.ridge import HOME, Ridge
+from verandah.models.ridge import HOME, fit_logistic, fit_ridge
 from verandah.operators.shaping import require_not_null
 from verandah.sources.scratch import materialize
 
@@ -18,25 +18,30 @@ CATEGORIES = (*HOME, "state", "city", "postcode", "agency_id", "agency_name")
 SHRINKAGE = 40.0
 
 
-def predict_outcomes(listings: DataFrame, cut: date) -> DataFrame:
-    """Whether each listing from `cut` on `sold`, and the `probability` learnt from those before."""
+def predict_outcomes(listings: DataFrame, cut: date, logistic: bool = False) -> DataFrame:
+    """Whether each listing from `cut` on `sold`, and the `probability` learnt from those before.
+
+    By default one ridge fit is mapped onto the logistic curve. A full `logistic` regression takes
+    about five such fits; it ranks listings alike, and reproduces the earlier share of sales.
+    """
     reported = require_not_null(listings, "result").withColumn("sold", is_sold())
     outcomes = materialize(reported.select(URL, "execution_time", "sold", *CATEGORIES))
     is_earlier = F.col("execution_time") < midnight(cut)
-    training = outcomes.where(is_earlier).withColumn("label", F.col("sold").cast("double"))
-    model = Ridge(training, CATEGORIES, numbers={}, shrinkage=SHRINKAGE)
-    probability = _as_probability(F.col("prediction"), base_rate=model.mean)
-    later = model.predict(outcomes.where(~is_earlier))
-    return later.select(URL, "sold", probability.alias("probability"))
-
-
-def _as_probability(linear: Column, base_rate: float | None) -> Column:
-    """Map a linear estimate onto the logistic curve that has its value and slope at the base rate.
-
-    This is the first Newton step of a logistic regression, and keeps the result inside (0, 1).
-    """
+    training = outcomes.where(is_earlier).withColumnRenamed("sold", "label")
+    later = outcomes.where(~is_earlier)
+    base_rate = training.agg(F.avg(F.col("label").cast("double"))).first()[0]
     if base_rate in (None, 0.0, 1.0):
-        return linear
+        return later.select(URL, "sold", F.lit(base_rate).cast("double").alias("probability"))
     slope = base_rate * (1 - base_rate)
-    log_odds = math.log(base_rate / (1 - base_rate)) + (linear - base_rate) / slope
-    return 1 / (1 + F.exp(-log_odds))
+    if logistic:
+        model, log_odds = fit_logistic(training, CATEGORIES, SHRINKAGE * slope), F.col("prediction")
+    else:
+        model = fit_ridge(training, CATEGORIES, {}, SHRINKAGE)
+        log_odds = _tangent_log_odds(F.col("prediction"), base_rate)
+    probability = 1 / (1 + F.exp(-log_odds))
+    return model.predict(later).select(URL, "sold", probability.alias("probability"))
+
+
+def _tangent_log_odds(linear: Column, base_rate: float) -> Column:
+    """Map a linear estimate onto the logistic curve with its value and slope at the base rate."""
+    return math.log(base_rate / (1 - base_rate)) + (linear - base_rate) / (base_rate - base_rate**2)

@@ -1,25 +1,19 @@
 """What an agency adds to a price, apart from the price level of the postcodes it works in."""
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verandah.functions.text import non_blank
+from verandah.models.equations import least_squares, term
 from verandah.operators.shaping import require_not_null
 from verandah.sources.scratch import materialize
 
-_NO_LIMIT = 2**31 - 1
 
-
-def agency_premiums(
-    sales: DataFrame, penalty: float = 10.0, direct_limit: int = 1_500
-) -> DataFrame:
+def agency_premiums(sales: DataFrame, penalty: float = 10.0) -> DataFrame:
     """Each agency's `sale_count` and `premium`, the factor by which it lifts prices.
 
     Centred log prices are explained by one effect per agency and one per postcode. The effects
-    minimise the squared error plus `penalty` times their own squares. Up to `direct_limit`
-    effects are solved for in one pass; more are found iteratively, to about seven digits.
+    minimise the squared error plus `penalty` times their own squares.
     """
     named = sales.withColumn("agency_name", F.upper(non_blank("agency_name")))
     agency, postcode = F.expr("'agency ' || agency_name"), F.expr("'postcode ' || postcode")
@@ -30,31 +24,11 @@ def agency_premiums(
         .agg(F.count("*").alias("weight"), F.avg(F.log("price")).alias("log_price"))
     )
     agencies = cells.groupBy("agency_name").agg(F.sum("weight").alias("sale_count"))
-    mean, varies = cells.selectExpr(
-        "sum(weight * log_price) / sum(weight)", "min(log_price) < max(log_price)"
-    ).first()
-    if not varies:
-        return agencies.withColumn("premium", F.lit(1.0))
-
-    observed = cells.select(
-        F.array(agency, postcode).alias("effects"),
+    mean = cells.selectExpr("sum(weight * log_price) / sum(weight)").first()[0]
+    examples = cells.select(
+        F.array(term(agency), term(postcode)).alias("terms"),
         (F.col("log_price") - mean).alias("label"),
         "weight",
     )
-    # The penalty is one more weighted observation per effect, which says that it is 0.
-    priors = (
-        observed.select(F.explode("effects").alias("effect"))
-        .distinct()
-        .selectExpr("array(effect) AS effects", "0D AS label", f"double({penalty}) AS weight")
-    )
-    design = materialize(observed.unionByName(priors))
-    vectorizer = CountVectorizer(inputCol="effects", outputCol="features", vocabSize=_NO_LIMIT)
-    encoder = vectorizer.fit(design)
-    solver = "normal" if priors.count() <= direct_limit else "l-bfgs"
-    # With no tolerance, L-BFGS runs until doubles allow no better step, which it logs as a failure.
-    regression = LinearRegression(
-        weightCol="weight", fitIntercept=False, solver=solver, tol=0.0, maxIter=_NO_LIMIT
-    )
-    model = regression.fit(encoder.transform(design))
-    effects = model.transform(encoder.transform(agencies.withColumn("effects", F.array(agency))))
-    return effects.select(*agencies.columns, F.exp("prediction").alias("premium"))
+    effects = agencies.join(least_squares(examples, penalty), agency == F.col("term"))
+    return effects.select(*agencies.columns, F.exp("effect").alias("premium"))

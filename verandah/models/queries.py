@@ -10,7 +10,7 @@ from verandah.codes import MEDIAN_METRICS
 from verandah.listings.history import last_sightings, with_last_disclosed_price
 from verandah.listings.inputs import read_sales
 from verandah.models import forecast, outcome, premium, price_index, segments, valuation
-from verandah.sources.captures import read_feed
+from verandah.sources.captures import read_capture, read_feed
 
 TRAINING_CUT = date(2024, 1, 1)
 
@@ -31,9 +31,11 @@ def predict_sale_price(spark: SparkSession, data_dir: str, cut: date = TRAINING_
     return valuation.predict_prices(read_sales(spark, data_dir), census, cut)
 
 
-def predict_sale_outcome(spark: SparkSession, data_dir: str, cut: date = TRAINING_CUT) -> DataFrame:
+def predict_sale_outcome(
+    spark: SparkSession, data_dir: str, cut: date = TRAINING_CUT, logistic: bool = False
+) -> DataFrame:
     """Learn which listings before `cut` sold, and give each later one a probability."""
-    return outcome.predict_outcomes(last_sightings(read_feed(spark, data_dir)), cut)
+    return outcome.predict_outcomes(last_sightings(read_feed(spark, data_dir)), cut, logistic)
 
 
 def postcode_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +59,9 @@ def forecast_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_sales(read_feed(spark, data_dir))
 
 
-def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far off the forecast of 13 weeks ago was in each city, beside a flat forecast."""
-    return forecast.backtest(read_feed(spark, data_dir))
+def forecast_backtest(spark: SparkSession, data_dir: str, origins: int = 8) -> DataFrame:
+    """How far off the forecasts of the archive's last eight quarters were, beside flat ones."""
+    return forecast.backtest(read_capture(spark, data_dir, "listing_archive"), origins=origins)
 
 
 def _sold_with_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,67 +1,81 @@
-"""Ridge regression on categories and numbers, which the price and the outcome model share."""
+"""Ridge and logistic regression on categories and numbers, with a table of effects.
+
+Every category has an effect of its own. Its case and padding do not matter, null is a category
+like any other, and an unseen one has no effect.
+"""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from verandah.models.equations import INTERCEPT, least_squares, term
+from verandah.operators.joins import enrich
+from verandah.session import shuffle_partitions
+from verandah.sources.scratch import materialize
+
 HOME = ("property_type", "bedrooms", "bathrooms", "carspaces")
-# Categories are hashed into several times as many weights, so that few collide, up to a bound.
-WEIGHTS_PER_CATEGORY = 16
-MAX_WEIGHTS = 2**20
-MAX_ITERATIONS = 20
+# Newton's method ends once no log-odds moves by more; what is left is about the square of that.
+LOG_ODDS_TOLERANCE = 1e-3
 
+_HOPELESS_STEPS = 200
 
-class Ridge:
-    """A linear model of the column `label`, fitted on construction.
 
-    Case and padding of a category do not matter, null is a category of its own, and an unseen one
-    has no effect. A null number counts as an average one. `shrinkage` is the penalty on squared
-    weights: roughly, the number of average rows with which each category's own are diluted.
-    """
+@dataclass(frozen=True)
+class LinearModel:
+    """The expression that gives a row's `terms`, and the table of their `effects`."""
 
-    def __init__(
-        self,
-        training: DataFrame,
-        categories: Sequence[str],
-        numbers: Mapping[str, Column],
-        shrinkage: float,
-    ) -> None:
-        texts = {f"_{name}": F.expr(f"coalesce(lower(trim({name})), '')") for name in categories}
-        seen = training.agg(
-            sum(map(F.approx_count_distinct, texts.values())).alias("categories"),
-            F.expr("count(*) AS size"),
-            F.expr("avg(label) AS mean"),
-            F.expr("stddev(label) AS spread"),
-            F.expr("min(label) AS lowest"),
-            F.expr("max(label) AS highest"),
-            *(F.avg(value).alias(f"_{name}") for name, value in numbers.items()),
-        ).first()
-        self.mean, self.lowest, self.highest = seen.mean, seen.lowest, seen.highest
-        centred = {f"_{name}": value - (seen[f"_{name}"] or 0.0) for name, value in numbers.items()}
-        self._inputs = texts | centred
-        self._hasher = FeatureHasher(
-            numFeatures=min(WEIGHTS_PER_CATEGORY * (seen.categories + 64), MAX_WEIGHTS),
-            inputCols=list(self._inputs),
-            outputCol="features",
-        )
-        self._model = None
-        if seen.lowest != seen.highest:
-            # Spark penalises the mean squared error of a label that it scales to unit variance.
-            regression = LinearRegression(
-                regParam=shrinkage * seen.spread / seen.size,
-                standardization=False,
-                maxIter=MAX_ITERATIONS,
-            )
-            self._model = regression.fit(self._with_features(training))
+    terms: Column
+    effects: DataFrame
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add `prediction`, which is null only if there were no training rows."""
-        if self._model is None:
-            return rows.withColumn("prediction", F.lit(self.lowest).cast("double"))
-        return self._model.transform(self._with_features(rows)).select(*rows.columns, "prediction")
+        """Add `prediction` to distinct rows. It is null only if there were no training rows."""
+        looked_up = enrich(rows.select("*", F.inline(self.terms)), self.effects, ["term"])
+        return looked_up.groupBy(*rows.columns).agg(F.expr("sum(value * effect) AS prediction"))
+
+
+def fit_ridge(
+    training: DataFrame, categories: Sequence[str], numbers: Mapping[str, Column], shrinkage: float
+) -> LinearModel:
+    """The model of the column `label` with the least squared error. A null number counts as 0.
+
+    `shrinkage` is the penalty on squared effects: roughly, the number of average rows with which
+    each category's own are diluted.
+    """
+    terms = _terms(categories, numbers)
+    label, weight = F.col("label").cast("double"), F.lit(1.0).alias("weight")
+    examples = training.select(terms.alias("terms"), label, weight)
+    return LinearModel(terms, least_squares(examples, shrinkage))
+
+
+def fit_logistic(training: DataFrame, categories: Sequence[str], penalty: float) -> LinearModel:
+    """The log-odds of the boolean `label`, which must take both values, by Newton's method.
+
+    It minimises the log loss plus half of `penalty` times the squared effects. Each step is a
+    weighted ridge fit. Raises ArithmeticError if the steps do not settle.
+    """
+    terms = _terms(categories, {})
+    counted = training.groupBy(*categories).agg(
+        F.count("*").alias("trials"), F.count_if("label").alias("successes")
+    )
+    # Summing the equations multiplies the rows, so few of them already need all cores.
+    cells = materialize(counted).repartition(shuffle_partitions(training.sparkSession), *categories)
+    current = cells.withColumn("log_odds", F.lit(0.0))
+    chance = 1 / (1 + F.exp(-F.col("log_odds")))
+    weight = F.col("trials") * chance * (1 - chance)
+    label = F.col("log_odds") + (F.col("successes") - F.col("trials") * chance) / weight
+    for _ in range(_HOPELESS_STEPS):
+        examples = current.withColumns({"terms": terms, "label": label, "weight": weight})
+        model = LinearModel(terms, least_squares(examples, penalty))
+        stepped = materialize(model.predict(current))
+        if stepped.where(F.expr("abs(prediction - log_odds)") > LOG_ODDS_TOLERANCE).isEmpty():
+            return model
+        current = stepped.drop("log_odds").withColumnRenamed("prediction", "log_odds")
+    raise ArithmeticError("the logistic regression did not converge")
+
 
-    def _with_features(self, rows: DataFrame) -> DataFrame:
-        return self._hasher.transform(rows.withColumns(self._inputs))
+def _terms(categories: Sequence[str], numbers: Mapping[str, Column]) -> Column:
+    named = (F.expr(f"'{name}=' || coalesce(lower(trim({name})), '')") for name in categories)
+    measured = (term(name, F.zeroifnull(value)) for name, value in numbers.items())
+    return F.array(term(INTERCEPT), *map(term, named), *measured)

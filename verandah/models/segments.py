@@ -1,6 +1,8 @@
 """Demographic segments of postcodes, by k-means."""
 
-from pyspark.ml.clustering import KMeans
+import logging
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +13,15 @@ from verandah.listings.history import URL
 from verandah.operators.shaping import require_not_null
 from verandah.sources.scratch import materialize
 
-MAX_ITERATIONS = 100
-# Fitting stops once no centre moves by more than this many standard deviations.
-TOLERANCE = 0.01
-_SEEDS = range(5)
+log = logging.getLogger(__name__)
+
+# A fit runs until no centre moves by more than this many standard deviations.
+TOLERANCE = 1e-6
+# Further starts are tried while the segments leave more than this share of the variance.
+GOOD_FIT = 0.35
+
+_NO_LIMIT = 2**31 - 1
+_STARTS, _HOPELESS_STARTS = 5, 100
 
 
 def postcode_segments(census: DataFrame, count: int = 8) -> DataFrame:
@@ -29,22 +36,29 @@ def postcode_segments(census: DataFrame, count: int = 8) -> DataFrame:
     points = VectorAssembler(inputCols=columns, outputCol="figures").transform(complete)
     scaler = StandardScaler(inputCol="figures", outputCol="features", withMean=True)
     scaled = scaler.fit(points).transform(points)
-    # An unlucky start can leave a segment empty.
-    for seed in _SEEDS:
-        kmeans = KMeans(
-            k=possible,
-            seed=seed,
-            solver="row",
-            maxIter=MAX_ITERATIONS,
-            tol=TOLERANCE,
-            predictionCol="segment",
-        )
-        model = kmeans.fit(scaled)
-        if sum(size > 0 for size in model.summary.clusterSizes) == possible:
-            break
+    model = _best_start(scaled, possible, variance=len(columns) * (complete.count() - 1))
     return model.transform(scaled).select("postcode", "segment")
 
 
+def _best_start(points: DataFrame, count: int, variance: float) -> KMeansModel:
+    """The first good fit that leaves no segment empty, or else the best of several."""
+    options = {"solver": "row", "maxIter": _NO_LIMIT, "tol": TOLERANCE, "predictionCol": "segment"}
+    full = []
+    for seed in range(_HOPELESS_STARTS):
+        model = KMeans(k=count, seed=seed, **options).fit(points)
+        if sum(size > 0 for size in model.summary.clusterSizes) < count:
+            continue
+        if model.summary.trainingCost <= GOOD_FIT * variance:
+            return model
+        full.append(model)
+        if len(full) == _STARTS:
+            best = min(full, key=lambda fit: fit.summary.trainingCost)
+            left = best.summary.trainingCost / variance
+            log.warning("postcodes form no tight segments: %.2f of their variance is left", left)
+            return best
+    raise ArithmeticError(f"every start left one of {count} segments empty")
+
+
 def with_listing_counts(postcodes: DataFrame, records: DataFrame) -> DataFrame:
     """Add the number of distinct listings that each postcode has had."""
     counts = records.groupBy("postcode").agg(F.count_distinct(URL).alias("listing_count"))

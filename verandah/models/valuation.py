@@ -10,9 +10,10 @@ from verandah.codes import MEDIAN_METRICS
 from verandah.functions.dates import midnight, period_start
 from verandah.functions.text import upper_code
 from verandah.listings.history import URL, is_sold
-from verandah.models.ridge import HOME, Ridge
+from verandah.models.ridge import HOME, fit_ridge
 from verandah.operators.joins import enrich
 from verandah.operators.quantiles import exact_quantiles
+from verandah.session import shuffle_partitions
 from verandah.sources.scratch import materialize
 
 CATEGORIES = (*HOME, "state", "city", "postcode", "suburb")
@@ -30,11 +31,17 @@ def with_valuation(listings: DataFrame, census: DataFrame, is_training: Column)
     figures = postcode_figures(census.where("value > 0"), MEDIAN_METRICS)
     homes = listings.select(URL, "execution_time", "price", *CATEGORIES).fillna({"postcode": ""})
     described = materialize(enrich(homes, figures, ["postcode"]))
-    training = _without_typing_errors(described.where(is_training & (F.col("price") > 0)))
+    plausible = _without_typing_errors(described.where(is_training & (F.col("price") > 0)))
+    spread = plausible.repartition(shuffle_partitions(listings.sparkSession), URL)
+    training = materialize(spread.withColumn("label", F.log("price")))
     numbers = {metric.column: F.log(metric.column) for metric in MEDIAN_METRICS}
     numbers["year"] = F.unix_date(F.to_date("execution_time")) / 365.25
-    model = Ridge(training.withColumn("label", F.log("price")), CATEGORIES, numbers, SHRINKAGE)
-    log_value = F.least(F.greatest("prediction", F.lit(model.lowest)), F.lit(model.highest))
+    summary = training.agg(F.min("label"), F.max("label"), *map(F.avg, numbers.values()))
+    lowest, highest, *means = summary.first()
+    # Centring makes an unknown figure count as an average one.
+    centred = {name: value - (mean or 0.0) for (name, value), mean in zip(numbers.items(), means)}
+    model = fit_ridge(training, CATEGORIES, centred, SHRINKAGE)
+    log_value = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
     return model.predict(described).select(*described.columns, F.exp(log_value).alias("valuation"))
 
 
