@@ -7,11 +7,11 @@ from datetime import datetime, timedelta
 import pytest
 
 from tests.awkward import write_awkward_captures
-from tests.builders import record, write_captures
+from tests.builders import record, records, write_captures
 from tests.support import assert_same_rows, duckdb_over
 from verandah import definitions
 from verandah.analytics import queries, sketches
-from verandah.analytics.comparables import nearest_comparables
+from verandah.analytics.comparables import locate, nearest_comparables, search_spots
 from verandah.listings.inputs import read_sales
 
 
@@ -104,3 +104,24 @@ def test_the_widening_search_finds_what_all_pairs_would(spark, tmp_path, cell_ma
     data_dir = write_captures(tmp_path, listing_feed=[sale(number) for number in range(900)])
     found = nearest_comparables(read_sales(spark, data_dir), cell_mates=cell_mates)
     assert_same_rows(found, exactly(data_dir, definitions.load("nearest_comparable_sales")))
+
+
+def test_two_dense_clusters_take_about_linear_work(spark, tmp_path):
+    rng = random.Random(1)
+
+    def clusters(size):
+        return [
+            record(f"u{day} {number}", f"2023-05-0{day}", price=1, bedrooms=size)
+            | {"geo_location": (rng.gauss(north, 1e-4), rng.gauss(151, 1e-4))}
+            for day, north in ((1, -33.87), (2, -33.879))
+            for number in range(size)
+        ]
+
+    few, many = clusters(1_000), clusters(4_000)
+    spots = search_spots(locate(records(spark, few + many)), count=3, radius_m=2_000, days=180)
+    pairs = spots.select("bedrooms", "compared").toPandas().groupby("bedrooms").compared
+    assert pairs.sum()[4_000] < 6 * pairs.sum()[1_000] and pairs.max()[4_000] < 400
+
+    data_dir = write_captures(tmp_path, listing_feed=few)
+    found = queries.nearest_comparable_sales(spark, data_dir)
+    assert_same_rows(found, exactly(data_dir, definitions.load("nearest_comparable_sales")))

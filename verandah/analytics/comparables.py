@@ -1,18 +1,15 @@
 """The nearest recent sales of the same kind of home: an exact nearest-neighbour search.
 
 Pairing all sales within range of each other would grow with the square of the market's density.
-Four things keep the work close to linear instead:
-
-* Sales of one kind, place and day (a *spot*) have the same comparables, so they search once, and
-  only their first few URLs can be anyone's comparable.
-* A spot in a crowded area starts with a small radius on a fine grid, and searches further only
-  if it has not found enough.
-* Where many sales lie within half a metre, so that only URLs decide, the lowest are tried first.
-* A spot is joined only to those days of the grid cells around it that fall in its period.
+Instead, each sale descends a tree of cells, by branch and bound:
+
+* Sales of one kind, place and day (a *spot*) have the same comparables, so they search once.
+* The roots are cells of a coarse grid, for spans of days that lie wholly in the spot's period.
+* A cell offers only its lowest URLs. Its bounding box and its next URL then bound what the rest
+  could offer, and it is split only for the spots whose last comparable that bound would beat.
 """
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,17 +17,21 @@ from pyspark.sql import functions as F
 from verandah.functions import geo
 from verandah.listings.history import URL
 from verandah.operators.joins import enrich, salted_join
-from verandah.operators.ranking import summarise_by_key, top_per_key
-from verandah.operators.sequences import in_order, sum_before
+from verandah.operators.ranking import top_per_key
 from verandah.operators.shaping import require_not_null, stack
+from verandah.session import shuffle_partitions
 from verandah.sources.scratch import materialize, materialize_step
 
-CELL_MATES = 64
-_RADIUS_STEP = 4
-_DEPTH_STEP = 8
+CELL_MATES = 6
+# The lengths in days of the spans that a period is made up of, longest first.
+_SPANS = (36, 6, 1)
+# A cell is split into this many parts along the longest side of its bounding box.
+_SPLITS = 4
 
 _KIND = ["property_type", "bedrooms"]
 _SPOT = [*geo.AXES, *_KIND, "day"]
+_SALE = [URL, "price", *geo.AXES]
+_NEAREST = "array<struct<distance_m: int, comparable_url: string, comparable_price: bigint>>"
 
 
 def nearest_comparables(
@@ -42,136 +43,154 @@ def nearest_comparables(
 ) -> DataFrame:
     """Each sale's `count` nearest sales of the same type and bedrooms from the `days` before it.
 
-    Distances are rounded to metres, and ties go to the lower URL. `cell_mates` is the crowding at
-    which a search starts on a finer grid; it affects only the speed.
+    Distances are rounded to metres, and ties go to the lower URL. A cell with up to `cell_mates`
+    sales is compared as a whole; that affects only the speed.
     """
+    located = locate(sales)
+    found = search_spots(located, count, radius_m, days, cell_mates)
+    matched = salted_join(located.drop("price"), found, _SPOT, "inner")
+    return matched.select(URL, F.posexplode("nearest")).selectExpr(
+        URL, "pos + 1 AS nearness", "col.comparable_url", "col.comparable_price", "col.distance_m"
+    )
+
+
+def locate(sales: DataFrame) -> DataFrame:
+    """The sales of a known kind and place, with their position in metres and their `day`."""
     is_located = geo.is_located(F.col("latitude"), F.col("longitude"))
-    located = materialize(
+    return materialize(
         require_not_null(sales, *_KIND)
         .where(is_located)
         .withColumns(geo.position("latitude", "longitude"))
         .withColumn("day", F.unix_date(F.to_date("execution_time")))
         .select(*_SPOT, URL, "price")
     )
-    candidates = materialize(top_per_key(located, _SPOT, [URL], count, "place"))
-    spots = materialize(_starting_radii(candidates, radius_m, days, cell_mates))
-
-    smallest = spots.agg(F.coalesce(F.min("radius"), F.lit(radius_m))).first()[0]
-    finished, searching = [], spots.where(F.col("radius") == smallest).select(*_SPOT)
-    if smallest == 0:
-        finished, searching = _settle_ties(searching, candidates, days, count, cell_mates)
-    for radius, wider in pairwise(r for r in reversed(_radii(radius_m)) if r >= smallest):
-        searched = materialize(_search(searching, candidates, radius, days, count))
-        has_enough = F.array_size("nearest") == count
-        finished.append(searched.where(has_enough))
-        starting = spots.where(F.col("radius") == wider)
-        searching = stack([searched.where(~has_enough), starting]).select(*_SPOT)
-    finished.append(_search(searching, candidates, radius_m, days, count))
-
-    matched = salted_join(located.drop("price"), stack(finished), _SPOT, "inner")
-    return matched.select(URL, F.inline("nearest"))
-
-
-def _radii(radius: int) -> list[int]:
-    """The radius and its successive fractions, down to 0."""
-    return [radius, *(_radii(radius // _RADIUS_STEP) if radius else [])]
-
-
-def _starting_radii(candidates: DataFrame, radius: int, days: int, cell_mates: int) -> DataFrame:
-    """Each spot with the `radius` next below the smallest on whose grid its cell is crowded."""
-    on_all_grids = candidates.withColumn("grid", F.explode(F.lit(_radii(radius))))
-    period = F.expr(f"day DIV {days}")
-    placed = on_all_grids.withColumn("cell", F.xxhash64(_own_cell(F.col("grid")), period))
-    crowded = placed.groupBy("cell").count().where(F.col("count") > cell_mates)
-    finer = F.expr(f"IF(count IS NULL, {radius}, grid DIV {_RADIUS_STEP})")
-    spots = enrich(placed.where("place = 1"), crowded, ["cell"]).groupBy(*_SPOT)
-    return spots.agg(F.min(finer).alias("radius"))
-
-
-def _settle_ties(
-    spots: DataFrame, candidates: DataFrame, days: int, count: int, cell_mates: int
-) -> tuple[list[DataFrame], DataFrame]:
-    """Search at distance 0 among ever more of each cell's lowest URLs.
-
-    A spot is settled once it has found enough URLs that are lower than any left out around it.
-    Returns the results of those spots, and the other spots.
-    """
-    radius = F.lit(0)
-    placed = candidates.withColumn("cell", _own_cell(radius))
-    ranked = materialize(in_order(placed, ["cell"], [URL], rank=sum_before(F.lit(1))))
-    deepest = ranked.agg(F.max("rank")).first()[0] or 0
-    last_found = f"get(nearest, {count - 1}).comparable_url"
-    is_settled = F.expr(f"{last_found} IS NOT NULL AND coalesce({last_found} < left_out, true)")
-
-    settled, depth = [], max(cell_mates, count)
-    while depth <= deepest:
-        next_in_line = ranked.where(F.col("rank") == depth).select("cell", URL)
-        around = enrich(_cells_around(spots, radius), next_in_line, ["cell"], "inner")
-        left_out = around.groupBy(*_SPOT).agg(F.min(URL).alias("left_out"))
-        found = _search(spots, ranked.where(F.col("rank") < depth), 0, days, count)
-        searched = materialize_step(found.join(left_out, _SPOT, "left"))
-        settled.append(searched.where(is_settled))
-        spots, depth = searched.where(~is_settled).select(*_SPOT), depth * _DEPTH_STEP
-    return settled, spots
-
-
-def _search(
-    spots: DataFrame, candidates: DataFrame, radius: int, days: int, count: int
+
+
+def search_spots(
+    located: DataFrame, count: int, radius_m: int, days: int, cell_mates: int = CELL_MATES
 ) -> DataFrame:
-    """Each spot with the array of its `nearest` candidates within the radius, up to `count`."""
-    grid = F.lit(radius)
-    others = candidates.withColumn("cell", _own_cell(grid))
-    # A cell has at most one entry per calendar day in this set.
-    calendars = others.groupBy("cell").agg(F.collect_set("day").alias("sale_days"))
-    visits = enrich(_cells_around(spots, grid), calendars, ["cell"], "inner").selectExpr(
-        *_SPOT, "cell", "explode(sale_days) AS sale_day"
-    )
-    wanted = visits.where(f"day - sale_day BETWEEN 1 AND {days}").selectExpr(
-        *_SPOT, "xxhash64(cell, sale_day) AS visit"
-    )
-    offered = others.selectExpr(
-        *_KIND,
-        "xxhash64(cell, day) AS visit",
-        *(f"{axis} AS other_{axis}" for axis in geo.AXES),
-        f"{URL} AS comparable_url",
-        "price AS comparable_price",
-    )
-    distance = geo.surface_distance(*(F.expr(f"{axis} - other_{axis}") for axis in geo.AXES))
-    found = ["comparable_url", "comparable_price", "distance_m"]
-    pairs = (
-        wanted.join(offered, ["visit", *_KIND])
-        .withColumn("distance_m", F.floor(distance + 0.5).cast("int"))
-        .where(F.col("distance_m") <= radius)
-        .select(*_SPOT, *found)
+    """The spots near any sale of their period, with their `nearest`.
+
+    `compared` counts the distances to cells and to sales that a spot took.
+    """
+    candidates = materialize(top_per_key(located, _SPOT, [URL], count, "place"))
+    reach = radius_m + 0.501
+    placed = candidates.withColumn("area", _area([_index(F.col(a), reach) for a in geo.AXES]))
+    roots = F.explode(F.array(*(_root(F.col("day"), span) for span in _SPANS)))
+    members = placed.select(*_SALE, roots.alias("cell")).withColumn("parent", F.col("cell"))
+    searching = _starting_points(candidates.where("place = 1"), placed, reach, days)
+    finished = []
+    while True:
+        cells = materialize_step(_summaries(members, count, max(count, cell_mates)))
+        visited = materialize_step(_visit(searching, cells, count, radius_m))
+        finished.append(visited.where("size(pending) = 0"))
+        if (unfinished := visited.where("size(pending) > 0")).isEmpty():
+            return stack(finished).drop("pending")
+        wanted = unfinished.select(F.explode("pending").alias("cell")).distinct()
+        members = materialize_step(_split(members, cells.join(wanted, "cell")))
+        searching = _spread(unfinished)
+
+
+def _spread(spots: DataFrame) -> DataFrame:
+    """Deal out the spots, each of which is about to become many rows."""
+    return spots.repartition(shuffle_partitions(spots.sparkSession), *_SPOT)
+
+
+def _index(metres: Column, reach: float) -> Column:
+    return F.floor(metres / (2 * reach))
+
+
+def _area(indexes: Sequence[Column | str]) -> Column:
+    return F.xxhash64(*_KIND, *indexes)
+
+
+def _root(day: Column, span: int) -> Column:
+    return F.xxhash64("area", F.lit(span), F.floor(day / span))
+
+
+def _starting_points(spots: DataFrame, placed: DataFrame, reach: float, days: int) -> DataFrame:
+    """For each spot and area within its reach, the `pending` roots that cover its period."""
+
+    def in_period(day: Column) -> Column:
+        return (F.col("day") - day).between(1, days)
+
+    def longest_root(day: Column) -> Column:
+        starts = {span: F.floor(day / span) * span for span in _SPANS}
+        fits = {span: in_period(s) & in_period(s + span - 1) for span, s in starts.items()}
+        return F.coalesce(*(F.when(fits[span], _root(day, span)) for span in _SPANS))
+
+    around = _spread(spots)
+    for axis in geo.AXES:
+        low, high = (_index(F.col(axis) + side * reach, reach) for side in (-1, 1))
+        around = around.withColumn(f"index_{axis}", F.explode(F.sequence(low, high)))
+    around = around.select(*_SPOT, _area([f"index_{axis}" for axis in geo.AXES]).alias("area"))
+    # An area has at most one entry per calendar day in this set.
+    calendars = placed.groupBy("area").agg(F.collect_set("day").alias("sale_days"))
+    roots = F.transform(F.filter("sale_days", in_period), longest_root)
+    return enrich(around, calendars, ["area"], "inner").select(
+        *_SPOT,
+        F.array().cast(_NEAREST).alias("nearest"),
+        F.lit(0).alias("compared"),
+        F.array_distinct(roots).alias("pending"),
     )
-    best = top_per_key(pairs, _SPOT, ["distance_m", "comparable_url"], count, "nearness")
-    entries = best.select(*_SPOT, F.struct("nearness", *found).alias("entry"))
-    nearest = F.sort_array(F.collect_list("entry")).alias("nearest")
-    return summarise_by_key(stack([entries, spots]), _SPOT, nearest)
 
 
-def _cells_around(spots: DataFrame, radius: Column) -> DataFrame:
-    """Each spot once for every `cell` within its reach: two along each axis."""
-    indexes = {axis: f"index_{axis}" for axis in geo.AXES}
-    for axis, index in indexes.items():
-        low, high = (_cell_index(F.col(axis) + side * _reach(radius), radius) for side in (-1, 1))
-        spots = spots.withColumn(index, F.explode(F.sequence(low, high)))
-    return spots.select(*_SPOT, _cell(radius, list(indexes.values())).alias("cell"))
+def _summaries(members: DataFrame, count: int, cell_mates: int) -> DataFrame:
+    """Per cell: its bounding box, its `offers`, and the `next_url` if more could matter."""
+    lowest = top_per_key(members, ["cell"], [URL], cell_mates + 1, "rank").groupBy("cell")
+    listed = lowest.agg(F.sort_array(F.collect_list(F.struct(*_SALE))).alias("offers"))
+    boxes = members.groupBy("parent", "cell").agg(
+        F.struct(*(F.min(axis).alias(axis) for axis in geo.AXES)).alias("low"),
+        F.struct(*(F.max(axis).alias(axis) for axis in geo.AXES)).alias("high"),
+    )
+    is_crowded = F.size("offers") > cell_mates
+    return boxes.join(listed, "cell").withColumns(
+        {
+            "offers": F.when(is_crowded, F.slice("offers", 1, count)).otherwise(F.col("offers")),
+            "next_url": F.when(is_crowded & F.expr("low != high"), F.get("offers", count)[URL]),
+        }
+    )
 
 
-def _reach(radius: Column) -> Column:
-    """How far to look so as to see everything whose rounded distance is within the radius."""
-    return radius + 0.501
+def _visit(spots: DataFrame, cells: DataFrame, count: int, radius: int) -> DataFrame:
+    """Take the offers of the pending cells' parts, and leave pending those that may hold better."""
 
+    def metres(*offsets: Column) -> Column:
+        return F.floor(geo.surface_distance(*offsets) + 0.5).cast("int").alias("distance_m")
 
-def _cell_index(metres: Column, radius: Column) -> Column:
-    return F.floor(metres / (2 * _reach(radius)))
+    def offer(sale: Column) -> Column:
+        distance = metres(*(F.col(axis) - sale[axis] for axis in geo.AXES))
+        return F.struct(
+            distance, sale[URL].alias("comparable_url"), sale["price"].alias("comparable_price")
+        )
 
+    def may_beat_last(bound: Column) -> Column:
+        last = F.get("nearest", count - 1).dropFields("comparable_price")
+        return F.coalesce(bound.dropFields("cell") < last, bound["distance_m"] <= radius)
 
-def _cell(radius: Column, indexes: Sequence[Column | str]) -> Column:
-    """A key for a cell of the radius's grid. A collision only adds pairs that are then refused."""
-    return F.xxhash64(*_KIND, radius, *indexes)
+    to_box = metres(*(F.expr(f"greatest(low.{a} - {a}, {a} - high.{a}, 0)") for a in geo.AXES))
 
+    def bound(lowest_url: Column) -> Column:
+        return F.struct(to_box, lowest_url.alias("comparable_url"), "cell")
 
-def _own_cell(radius: Column) -> Column:
-    return _cell(radius, [_cell_index(F.col(axis), radius) for axis in geo.AXES])
+    parts = enrich(spots.withColumn("parent", F.explode("pending")), cells, ["parent"], "inner")
+    worthwhile = F.when(may_beat_last(bound(F.get("offers", 0)[URL])), F.col("offers"))
+    in_range = F.filter(F.transform("offers", offer), lambda found: found["distance_m"] <= radius)
+    visits = parts.withColumn("offers", worthwhile).groupBy(*_SPOT)
+    gathered = visits.agg(
+        F.array_union(F.first("nearest"), F.flatten(F.collect_list(in_range))).alias("nearest"),
+        (F.first("compared") + F.sum(1 + F.zeroifnull(F.array_size("offers")))).alias("compared"),
+        F.collect_list(F.when(F.isnotnull("next_url"), bound(F.col("next_url")))).alias("pending"),
+    )
+    best = gathered.withColumn("nearest", F.slice(F.sort_array("nearest"), 1, count))
+    return best.withColumn("pending", F.filter("pending", may_beat_last)["cell"])
+
+
+def _split(members: DataFrame, cells: DataFrame) -> DataFrame:
+    """The members of the cells, each in its part of its cell."""
+    side = F.greatest(*(F.expr(f"high.{axis} - low.{axis}") for axis in geo.AXES))
+    shares = (F.expr(f"{axis} - low.{axis}") / side for axis in geo.AXES)
+    indexes = (F.least(F.floor(share * _SPLITS), F.lit(_SPLITS - 1)) for share in shares)
+    boxed = enrich(members, cells.select("cell", "low", "high"), ["cell"], "inner")
+    part = F.xxhash64("cell", *indexes)
+    return boxed.select(*_SALE, part.alias("cell"), F.col("cell").alias("parent"))
