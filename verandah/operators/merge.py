@@ -4,10 +4,12 @@ Null keys match each other throughout; otherwise every run would insert their ro
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from verandah.operators.joins import join_on
 from verandah.operators.ranking import dedup_by_key
@@ -16,6 +18,8 @@ from verandah.operators.skew import find_hot_keys
 from verandah.sources.scratch import materialize
 from verandah.sources.tables import Partition, PartitionedTable
 
+_ACTION = T.StructField("action", T.StringType())
+
 
 class RepeatedKeyError(ValueError):
     """The source of a merge holds a key twice, so it is unclear which row should win."""
@@ -79,11 +83,17 @@ def merge_into(table: PartitionedTable, source: DataFrame, keys: Sequence[str])
 def merge_with_actions(
     table: PartitionedTable, source: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
-    """`merge_into`, returning every row of the merged table with its `action`."""
+    """`merge_into`, returning every row of the merged table with its `action`.
+
+    The action is stored in the rewritten files, where other readers of the table do not see it.
+    """
     merged, untouched = _merged_partitions(table, source, keys)
-    rewritten = materialize(merged)
-    table.replace_partitions(rewritten)
-    return rewritten.unionByName(_labelled(table.read_partitions(untouched), "kept"))
+    audited = replace(table, schema=T.StructType([*table.schema, _ACTION]), name=None)
+    audited.replace_partitions(merged)
+    rewritten = set(table.partitions()) - untouched
+    table.register(rewritten)
+    kept = _labelled(table.read_partitions(untouched), "kept")
+    return audited.read_partitions(rewritten).unionByName(kept).select(*audited.schema.names)
 
 
 def merge_newest(
@@ -93,11 +103,13 @@ def merge_newest(
 
     The outcome does not depend on the order in which sources arrive, or on how often.
     """
-    merged = arrived = materialize(cast_columns(source, table.schema))
-    if overlap := stored_partitions_of(arrived, table):
-        overlaps = F.col(table.partition_by).isin(*overlap)
-        rivals = stack([table.read_partitions(overlap), arrived.where(overlaps)])
-        merged = stack([dedup_by_key(rivals, keys, newest), arrived.where(~overlaps)])
+    merged = cast_columns(source, table.schema)
+    if table.partitions():
+        merged = arrived = materialize(merged)
+        if overlap := stored_partitions_of(arrived, table):
+            overlaps = F.col(table.partition_by).isin(*overlap)
+            rivals = stack([table.read_partitions(overlap), arrived.where(overlaps)])
+            merged = stack([dedup_by_key(rivals, keys, newest), arrived.where(~overlaps)])
     table.replace_partitions(merged)
 
 
@@ -120,8 +132,10 @@ def _merged_partitions(
     if period not in keys:
         raise ValueError(f"the merge keys must include the partition column {period}")
     arrived = materialize(cast_columns(source, table.schema))
-    key_sizes = arrived.groupBy(*keys).count()
-    largest_key = dict(key_sizes.groupBy(period).agg(F.max("count")).collect())
+    # Only hashes are shuffled to rule out repeats, and the keys themselves only if two hash alike.
+    largest_key = _largest_groups(arrived, period, F.xxhash64(*keys))
+    if max(largest_key.values(), default=0) > 1:
+        largest_key = _largest_groups(arrived, period, F.struct(*keys))
     if repeated := sorted(str(partition) for partition, size in largest_key.items() if size > 1):
         raise RepeatedKeyError(f"the source repeats keys in {period} {', '.join(repeated)}")
 
@@ -134,5 +148,9 @@ def _merged_partitions(
     return merged.unionByName(_labelled(arrived.where(~overlaps), "inserted")), stored - overlap
 
 
+def _largest_groups(rows: DataFrame, period: str, key: Column) -> dict[Partition, int]:
+    return dict(rows.groupBy(period, key).count().groupBy(period).agg(F.max("count")).collect())
+
+
 def _labelled(rows: DataFrame, action: str) -> DataFrame:
     return rows.withColumn("action", F.lit(action))

@@ -45,6 +45,11 @@ def added_totals() -> list[Column]:
     return [F.sum(name).alias(name) for name in TOTALS]
 
 
+def mean_of_totals() -> Column:
+    """The `exact_mean` of the values that a row of `TOTALS` sums up."""
+    return F.expr(f"double(sum_high * {BASE} + sum_low) / count")
+
+
 def with_mean_and_deviation(groups: DataFrame) -> DataFrame:
     """Add `mean` and the sample `deviation` (null for one value) to totals with a count above 0."""
     # Squares are taken around the mean's whole part, where they are small and nothing cancels.

@@ -4,6 +4,7 @@ They count and average listing-weeks, not homes. Rows are grouped by the state a
 printed in upper case, so `Nsw` and `NSW` give two rows that are both labelled `NSW`.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from verandah.operators.joins import enrich
 from verandah.operators.shaping import require_not_null
 from verandah.plans.warehouse import Warehouse
 from verandah.session import side_by_side
+from verandah.sources.scratch import materialize
 
 PERFORMANCE_KEY = ("state", "property_type", "bedrooms")
 
@@ -102,22 +104,39 @@ def publish(warehouse: Warehouse, mart: str, rows: DataFrame) -> None:
 
 
 def refresh(warehouse: Warehouse) -> None:
-    """Replace all six marts from the stored silver tables."""
+    """Replace all six marts from the stored silver tables.
+
+    Both marts by place come from one set of counts, and both price marts from one of totals.
+    """
     listings = warehouse.silver_listings().read()
     census = warehouse.table("silver", "census_combined").read()
-    builders = {
-        "listing_count": listing_count,
-        "agencies": agencies,
-        "status_results": status_results,
-        "average_price": average_price,
-        "property_performance": property_performance,
-        "property_details": partial(property_details, census_combined=census),
-    }
-
-    def build(mart: str) -> None:
-        publish(warehouse, mart, builders[mart](listings))
-
-    side_by_side(warehouse.spark, (partial(build, mart) for mart in builders))
+
+    def by_place() -> dict[str, DataFrame]:
+        counts = F.count("identifier").alias("count"), F.count("*").alias("rows")
+        outcomes = materialize(listings.groupBy(*_SORT_KEYS["status_results"]).agg(*counts))
+        postcodes = outcomes.groupBy("state", "postcode").agg(F.sum("rows").alias("listing_count"))
+        return {"status_results": _labelled(outcomes), "listing_count": _labelled(postcodes)}
+
+    def by_price() -> dict[str, DataFrame]:
+        finest = priced_results(listings).groupBy(*PERFORMANCE_KEY, "suburb")
+        totals = materialize(finest.agg(*moments.totals("price")))
+        suburbs, kinds = (
+            totals.groupBy(*_SORT_KEYS[mart]).agg(*moments.added_totals())
+            for mart in ("average_price", "property_performance")
+        )
+        means = _labelled(suburbs).withColumn("average_price", F.round(moments.mean_of_totals()))
+        return {"average_price": means, "property_performance": performance_from_totals(kinds)}
+
+    def build(marts: Callable[[], dict[str, DataFrame]]) -> None:
+        side_by_side(warehouse.spark, (partial(publish, warehouse, *m) for m in marts().items()))
+
+    builders = [
+        by_place,
+        by_price,
+        lambda: {"agencies": agencies(listings)},
+        lambda: {"property_details": property_details(listings, census)},
+    ]
+    side_by_side(warehouse.spark, (partial(build, marts) for marts in builders))
 
 
 def _labelled(mart: DataFrame) -> DataFrame:

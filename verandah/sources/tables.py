@@ -97,6 +97,9 @@ class Table:
         location = qualified(self.spark, self.location)
         if self.spark.catalog.tableExists(self.name):
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {{at}}", at=location)
+            known = self.spark.table(self.name).columns
+            if new := T.StructType([field for field in self.schema if field.name not in known]):
+                self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({new.toDDL()})")
             self.spark.catalog.refreshTable(self.name)
         else:
             self._create_database()
@@ -143,20 +146,30 @@ class PartitionedTable(Table):
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in the rows, and no others."""
+        before = set(self.partitions())
         _swap_in(self._writer(rows), self.path)
-        self.register()
+        self.register(set(self.partitions()) - before)
 
     def replace_partition(self, partition: Partition, rows: DataFrame) -> None:
         """Make the rows, which may be none, the content of one partition. Nothing is shuffled."""
         stored = T.StructType([f for f in self.schema if f.name != self.partition_by])
         cast_columns(rows, stored).write.mode("overwrite").parquet(self._folder(partition))
-        self.register()
+        self.register([partition])
 
-    def register(self) -> None:
-        """Let SQL see the table's current partitions under its name, if it has one."""
-        if self.name is not None:
-            self._declare(f"PARTITIONED BY ({self.partition_by})")
+    def register(self, added: Collection[Partition] | None = None) -> None:
+        """Let SQL see the table's current partitions under its name, if it has one.
+
+        If the catalog knows the table already, only those `added` are named to it, where given.
+        """
+        if self.name is None:
+            return
+        is_known = self.spark.catalog.tableExists(self.name)
+        self._declare(f"PARTITIONED BY ({self.partition_by})")
+        if added is None or not is_known:
             self.spark.catalog.recoverPartitions(self.name)
+        elif added:
+            clauses = " ".join(f"PARTITION ({self.partition_by} = '{value}')" for value in added)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives few files per partition, yet splits a large one over many tasks.
