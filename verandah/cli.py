@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from verandah.catalog import all_queries
 from verandah.listings.records import parse_lines, readable_records
 from verandah.operators.shaping import unwrap_envelope
-from verandah.plans import gold, maintenance, refresh, sync
+from verandah.plans import adoption, census_release, gold, maintenance, migration, refresh, sync
 from verandah.plans.warehouse import LISTINGS, Warehouse
 from verandah.session import start_session
 from verandah.sources.captures import read_documents
@@ -25,6 +25,8 @@ _OPTIONS = {
     "--landing": {"required": True, "help": "folder that holds listings/ and census/"},
     "--payload": {"default": PAYLOAD, "help": "envelope member that holds a landed record"},
     "--warehouse": {"required": True, "help": "folder that holds bronze/, silver/ and gold/"},
+    "--undeclared": {"action": "store_true", "help": "bronze keeps fields that no schema declares"},
+    "--source": {"required": True, "help": "folder that is taken over; it is only read"},
     "--checkpoint": {"required": True, "help": "folder in which the stream keeps its progress"},
     "--first": {"required": True, "type": date.fromisoformat, "help": "Monday of the first week"},
     "--last": {"required": True, "type": date.fromisoformat, "help": "Monday of the last week"},
@@ -34,7 +36,7 @@ _OPTIONS = {
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the captured responses, then refresh the warehouse."""
-    refresh.daily_run(*_responses(spark, args), _landing(args), Warehouse(spark, args.warehouse))
+    refresh.daily_run(*_responses(spark, args), _landing(args), _warehouse(spark, args))
 
 
 def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -44,41 +46,57 @@ def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh all 19 tables from the landing folders."""
-    refresh.refresh_warehouse(_landing(args), Warehouse(spark, args.warehouse))
+    refresh.refresh_warehouse(_landing(args), _warehouse(spark, args))
 
 
 def _listings(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh bronze and silver listings only."""
-    refresh.refresh_listings(_landing(args), Warehouse(spark, args.warehouse))
+    refresh.refresh_listings(_landing(args), _warehouse(spark, args))
 
 
 def _census(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh the bronze and silver census tables only."""
-    refresh.refresh_census(_landing(args), Warehouse(spark, args.warehouse))
+    refresh.refresh_census(_landing(args), _warehouse(spark, args))
 
 
 def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the six marts from silver."""
-    gold.refresh(Warehouse(spark, args.warehouse))
+    gold.refresh(_warehouse(spark, args))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fold newly landed listing files into silver, and stop when caught up."""
     lines = stream_lines(spark, _landing(args).listings)
-    job = SilverListings(Warehouse(spark, args.warehouse).silver_listings(), args.checkpoint)
+    job = SilverListings(_warehouse(spark, args).silver_listings(), args.checkpoint)
     job.catch_up(readable_records(parse_lines(lines, args.payload)))
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild a range of weeks in silver listings from bronze."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     history = warehouse.table("bronze", LISTINGS).read()
     maintenance.backfill(history, warehouse.silver_listings(), args.first, args.last)
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Remove repeated keys from silver listings."""
-    maintenance.repair(Warehouse(spark, args.warehouse).silver_listings())
+    maintenance.repair(_warehouse(spark, args).silver_listings())
+
+
+def _release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply the newest census responses, restating only the postcodes that changed."""
+    responses = read_documents(spark, args.data, "census_responses")
+    census_release.apply_release(responses, _warehouse(spark, args))
+
+
+def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make silver listings a converted copy of a table in the old layout."""
+    migration.migrate_silver(args.source, _warehouse(spark, args).silver_listings())
+
+
+def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compact another tool's listing files into a landing folder, quarantining bad lines."""
+    adoption.LandingAdoption(spark, args.landing, args.payload).adopt(args.source)
 
 
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -90,7 +108,7 @@ def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a statement over the warehouse's tables, such as gold.average_price."""
-    Warehouse(spark, args.warehouse).register()
+    _warehouse(spark, args).register()
     _deliver(spark.sql(args.statement), args.output)
 
 
@@ -103,6 +121,10 @@ def _responses(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]
     return [read_documents(spark, args.data, f"{feed}_responses") for feed in ("listing", "census")]
 
 
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, keeps_undeclared=getattr(args, "undeclared", False))
+
+
 def _landing(args: argparse.Namespace) -> LandingZone:
     return LandingZone(args.landing, args.payload)
 
@@ -126,17 +148,20 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     landing = ("--landing", "--payload")
-    add("daily", _daily, "--data", *landing, "--warehouse")
+    add("daily", _daily, "--data", *landing, "--warehouse", "--undeclared")
     add("sync", _sync, "--data", *landing)
-    add("refresh", _refresh, *landing, "--warehouse")
-    add("listings", _listings, *landing, "--warehouse")
+    add("refresh", _refresh, *landing, "--warehouse", "--undeclared")
+    add("listings", _listings, *landing, "--warehouse", "--undeclared")
     add("census", _census, *landing, "--warehouse")
     add("gold", _gold, "--warehouse")
     add("stream", _stream, *landing, "--warehouse", "--checkpoint")
     add("backfill", _backfill, "--warehouse", "--first", "--last")
     add("repair", _repair, "--warehouse")
+    add("release", _release, "--data", "--warehouse")
+    add("migrate", _migrate, "--source", "--warehouse")
+    add("adopt", _adopt, "--source", *landing)
     add("inspect", _inspect, *landing, "--output")
-    add("sql", _sql, "--warehouse", "--output").add_argument("statement")
+    add("sql", _sql, "--warehouse", "--undeclared", "--output").add_argument("statement")
     query = add("query", _query, "--data", "--output")
     query.add_argument("name", choices=all_queries(), metavar="name", help="see `verandah list`")
     commands.add_parser("list", help="Show the named queries.")

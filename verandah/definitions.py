@@ -22,5 +22,9 @@ def names() -> set[str]:
 
 def load(name: str) -> str:
     """The SQL text of a definition, with everything that it includes."""
-    text = _files()[name].read_text(encoding="utf-8")
+    return expand(_files()[name].read_text(encoding="utf-8"))
+
+
+def expand(text: str) -> str:
+    """SQL text with the definitions that it includes written out."""
     return re.sub(r"\{\{(\w+)\}\}", lambda included: load(included[1]), text)

@@ -15,18 +15,19 @@ from verandah import schemas
 from verandah.census.inputs import read_census
 from verandah.census.messages import catalogue, parse_cube
 from verandah.codes import MEDIAN_METRICS, METRICS
-from verandah.listings.history import HISTORY_KEY, URL, weekly_history
+from verandah.listings.history import HISTORY_KEY, URL, weekly_history, with_numeric_agency
 from verandah.listings.inputs import read_history, read_store
 from verandah.listings.records import parse_lines, readable_records
 from verandah.operators import views
+from verandah.operators.joins import enrich
 from verandah.operators.shaping import stack
-from verandah.plans import bronze, export, gold, maintenance, refresh, silver, sync
+from verandah.plans import bronze, census_release, export, gold, maintenance, refresh, silver, sync
 from verandah.plans.incremental_mart import PerformanceMart
 from verandah.plans.warehouse import LISTINGS, Warehouse
 from verandah.session import side_by_side
 from verandah.sources import replay
 from verandah.sources.captures import read_capture, read_documents, read_feed
-from verandah.sources.landing import PAYLOAD, LandingZone, land_append, scan_lines
+from verandah.sources.landing import PAYLOAD, LandingZone, land_append, land_files, scan_lines
 from verandah.sources.scratch import materialize, scratch_path
 from verandah.sources.tables import PartitionedTable
 
@@ -110,6 +111,17 @@ def bronze_listings_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table("bronze", LISTINGS).read().drop("record_id")
 
 
+def bronze_undeclared_fields(
+    spark: SparkSession, data_dir: str, member: str = PAYLOAD
+) -> DataFrame:
+    """Rebuild bronze listings with the fields that no schema declares, and list those fields."""
+    landing = LandingZone(scratch_path(spark, "landing"), member)
+    warehouse = Warehouse.scratch(spark, keeps_undeclared=True)
+    _restore_listing_files(spark, data_dir, landing)
+    bronze.load_listing_files(landing, warehouse)
+    return bronze.undeclared_fields(warehouse.table("bronze", LISTINGS).read())
+
+
 def bronze_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the landed census files into the five bronze tables, returned stacked."""
     warehouse = _with_bronze_census(Warehouse.scratch(spark), data_dir)
@@ -237,6 +249,26 @@ def gold_property_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published("property_details", mart)
 
 
+def apply_census_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the newest census responses to a stored warehouse; returns its property details."""
+    warehouse = Warehouse.scratch(spark)
+    listings, history = warehouse.silver_listings(), read_history(spark, data_dir)
+    silver_loads = [
+        lambda: listings.replace(with_numeric_agency(history)),
+        lambda: silver.load_census(_with_bronze_census(warehouse, data_dir)),
+    ]
+    side_by_side(spark, silver_loads)
+    census = warehouse.table("silver", "census_combined").read()
+    gold.publish(warehouse, "property_details", gold.property_details(listings.read(), census))
+
+    responses = read_documents(spark, data_dir, "census_responses")
+    affected = census_release.apply_release(responses, warehouse)
+    restated = affected.withColumn("restated", F.lit(True))
+    mart = warehouse.table("gold", "property_details").read()
+    marked = enrich(mart, restated, ["postcode"]).fillna({"restated": False})
+    return marked.select(*mart.columns, "restated")
+
+
 def incremental_property_performance(
     spark: SparkSession, data_dir: str, cuts: Sequence[date] = LOAD_CUTS
 ) -> DataFrame:
@@ -329,7 +361,7 @@ def _restore_listing_files(spark: SparkSession, data_dir: str, landing: LandingZ
 
 def _restore_census_files(spark: SparkSession, data_dir: str, landing: LandingZone) -> None:
     lines = read_capture(spark, data_dir, "census_landing")
-    replay.restore_files(lines, landing.census, under=["metric"])
+    land_files(lines, landing.census, under=["metric"])
 
 
 def _with_bronze_census(warehouse: Warehouse, data_dir: str) -> Warehouse:

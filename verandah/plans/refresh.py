@@ -28,8 +28,7 @@ def refresh_listings(
 def refresh_census(landing: LandingZone, warehouse: Warehouse) -> None:
     """Take the landed census files through bronze into silver."""
     bronze.load_census_files(landing, warehouse)
-    loads = (silver.load_census_metrics, silver.load_census_combined)
-    side_by_side(warehouse.spark, (partial(load, warehouse) for load in loads))
+    silver.load_census(warehouse)
 
 
 def refresh_silver(

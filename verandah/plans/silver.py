@@ -93,3 +93,9 @@ def load_census_combined(warehouse: Warehouse) -> None:
     """Replace the combined silver census table from bronze."""
     bronze = {m: warehouse.table("bronze", m.bronze_table).read() for m in MEDIAN_METRICS}
     warehouse.table("silver", "census_combined").replace(census_combined(bronze))
+
+
+def load_census(warehouse: Warehouse) -> None:
+    """Replace all six silver census tables from bronze."""
+    loads = (load_census_metrics, load_census_combined)
+    side_by_side(warehouse.spark, (partial(load, warehouse) for load in loads))

@@ -18,17 +18,22 @@ LISTINGS = "sales_listings"
 class Warehouse:
     """Tables stored at `<root>/<layer>/<table>` and named `<prefix><layer>.<table>`.
 
-    Warehouses that share a catalog need different prefixes.
+    Warehouses that share a catalog need different prefixes; one whose prefix is None stays out of
+    the catalog. With `keeps_undeclared`, bronze listings also store the payload members that no
+    schema declares, in the column `undeclared`.
     """
 
     spark: SparkSession
     root: str
-    prefix: str = ""
+    prefix: str | None = ""
+    keeps_undeclared: bool = False
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the shared folder, whose names clash with no other's."""
-        return cls(spark, scratch_path(spark, "warehouse"), f"run_{uuid.uuid4().hex[:12]}_")
+    def scratch(cls, spark: SparkSession, keeps_undeclared: bool = False) -> "Warehouse":
+        """An empty warehouse in the shared folder. Only a catalog that is in memory names it."""
+        is_lasting = spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+        prefix = None if is_lasting else f"run_{uuid.uuid4().hex[:12]}_"
+        return cls(spark, scratch_path(spark, "warehouse"), prefix, keeps_undeclared)
 
     def table(self, layer: str, name: str) -> Table:
         """One of the tables in `schemas.WAREHOUSE`."""
@@ -61,6 +66,9 @@ class Warehouse:
             for (layer, name), table in self.tables().items()
         )
 
-    def _location(self, layer: str, name: str) -> tuple[str, T.StructType, str]:
+    def _location(self, layer: str, name: str) -> tuple[str, T.StructType, str | None]:
         schema = schemas.WAREHOUSE[layer][name]
-        return f"{self.root}/{layer}/{name}", schema, f"{self.prefix}{layer}.{name}"
+        if self.keeps_undeclared and (layer, name) == ("bronze", LISTINGS):
+            schema = T.StructType([*schema, schemas.UNDECLARED])
+        known_as = None if self.prefix is None else f"{self.prefix}{layer}.{name}"
+        return f"{self.root}/{layer}/{name}", schema, known_as

@@ -13,9 +13,9 @@ from verandah.operators.ranking import first_record_per_source
 from verandah.sources.landing import PAYLOAD
 
 
-def observed_schema(lines: DataFrame) -> DataFrame:
+def observed_schema(lines: DataFrame, member: str = PAYLOAD) -> DataFrame:
     """Each payload member and JSON type that occurs, with how often and in which range of files."""
-    members = F.inline(json_text.member_types(F.col("line"), PAYLOAD))
+    members = F.inline(json_text.member_types(F.col("line"), member))
     seen = lines.select("file_path", members.alias("field_name", "json_type"))
     # Counting per file first keeps the bulk of the rows out of the sort that text extremes need.
     per_file = seen.groupBy("field_name", "json_type", "file_path").count()
@@ -27,15 +27,19 @@ def observed_schema(lines: DataFrame) -> DataFrame:
     return summary.withColumn("declared", F.col("field_name").isin(*DECLARED_MEMBERS))
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that cannot reach silver, each with the first `reason` that applies."""
-    checked = parse_lines(lines).selectExpr(
-        *lines.columns,
+def check_lines(lines: DataFrame, member: str = PAYLOAD) -> DataFrame:
+    """The parsed lines with the first `reason`, if any, for which they cannot reach silver."""
+    return parse_lines(lines, member).selectExpr(
+        "*",
         """CASE WHEN fault IS NOT NULL THEN fault
                 WHEN postcode IS NULL THEN 'no_postcode'
                 WHEN execution_time IS NULL THEN 'bad_time' END AS reason""",
     )
-    return checked.where(F.isnotnull("reason"))
+
+
+def rejected_lines(lines: DataFrame, member: str = PAYLOAD) -> DataFrame:
+    """The lines that cannot reach silver, each with its `reason`."""
+    return check_lines(lines, member).select(*lines.columns, "reason").where(F.isnotnull("reason"))
 
 
 def listing_response_audit(responses: DataFrame) -> DataFrame:
@@ -57,7 +61,9 @@ def listing_response_audit(responses: DataFrame) -> DataFrame:
     )
 
 
-def census_landing_inventory(lines: DataFrame, responses: DataFrame) -> DataFrame:
+def census_landing_inventory(
+    lines: DataFrame, responses: DataFrame, member: str = PAYLOAD
+) -> DataFrame:
     """Each landed census file with what it holds, its `role`, and whether it `is_stale`.
 
     Of a metric's files the warehouse reads only the `current` one, so a `leftover` that sorts
@@ -65,7 +71,7 @@ def census_landing_inventory(lines: DataFrame, responses: DataFrame) -> DataFram
     if the captured responses hold a newer message for its metric than it does.
     """
     stamped = lines.selectExpr("*", "from_json(line, 'emitted_at bigint').emitted_at AS emitted_at")
-    files = catalogue(parse_cube(stamped, "line", member=PAYLOAD)).groupBy("metric", "file_path")
+    files = catalogue(parse_cube(stamped, "line", member)).groupBy("metric", "file_path")
     contents = files.agg(
         F.count("*").alias("line_count"),
         F.count_if("is_message").alias("message_count"),
