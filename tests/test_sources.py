@@ -8,13 +8,16 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.builders import frame, land, line
+from tests.builders import frame, land, line, place_message, write_captures
 from tests.support import as_tuples, assert_same_rows, data_files
 from verandah import schemas
+from verandah.codes import AGE
 from verandah.operators.merge import RepeatedKeyError, merge_into, merge_newest
+from verandah.plans.queries import bronze_census
 from verandah.session import side_by_side, temporary_settings
-from verandah.sources import landing, replay, scratch
+from verandah.sources import landing, scratch
 from verandah.sources.tables import PartitionedTable, Table
+from verandah.streaming.queries import stream_landing_files
 
 SCHEMA = schemas.layout(key=schemas.TEXT, value=schemas.INT, week=schemas.DATE)
 KEYS = ["key", "week"]
@@ -144,11 +147,24 @@ def test_metric_folders_are_found_under_both_spellings(spark, tmp_path):
 
 def test_restored_files_keep_their_paths(spark, tmp_path):
     paths = ["a/b.jsonl", "a/b.jsonl", "../é %2F+:=*", "001", "_hidden", ""]
+    paths += ["/" * 80, "year=2023/é/" * 100, "sha256-0", "__HIVE_DEFAULT_PARTITION__"]
     lines = frame(spark, [(path, "text") for path in paths], "file_path string, line string")
-    replay.restore_files(lines, str(tmp_path))
+    landing.land_files(lines, str(tmp_path))
     assert_same_rows(landing.scan_lines(spark, str(tmp_path)), lines)
 
 
+def test_long_paths_still_decide_which_line_is_first_and_name_their_files(spark, tmp_path):
+    paths = [f"{'year=2023/' * 100}{number}.jsonl" for number in range(9)]
+    lines = [line(place_message([("Victoria", "3000", number)])) for number in range(9)]
+    data_dir = write_captures(
+        tmp_path,
+        census_landing=zip(paths, [AGE.name] * 9, reversed(lines)),
+        listing_lines=zip(range(9), paths, lines),
+    )
+    assert as_tuples(bronze_census(spark, data_dir).select("value")) == [(8,)]
+    assert_same_rows(stream_landing_files(spark, data_dir), [(path, 1, 0, 0) for path in paths])
+
+
 def test_envelopes_can_be_read_with_or_without_a_schema(spark, tmp_path):
     land(tmp_path, "a.jsonl", [line({"price": 5, "isNew": True})])
     inferred = landing.scan_jsonl(spark, str(tmp_path)).select("payload.*")

@@ -1,17 +1,19 @@
 """The streaming jobs across stops and restarts. Each delivery is read by a newly built job."""
 
+import json
 from datetime import date, datetime, timedelta
 
 import pytest
 
-from tests.builders import frame, land, line, record, records
+from tests.builders import frame, land, line, place_message, record, records
 from tests.support import as_tuples, assert_same_rows, data_files
+from verandah import schemas
 from verandah.listings.history import URL
 from verandah.sources.landing import stream_lines
 from verandah.sources.replay import replay_stream
 from verandah.streaming.event_time import MAX_DELAY, CityActivity, ListingSpells, SoldAfterFailing
 from verandah.streaming.routing import CensusEnrichment, LandingRouter
-from verandah.streaming.tables import CurrentListings, SilverListings
+from verandah.streaming.tables import CensusFigures, CurrentListings, SilverListings
 
 MONDAY = datetime(2023, 5, 1)
 TICK = timedelta(microseconds=1)
@@ -28,9 +30,9 @@ def folder(tmp_path):
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    def run(build_job, *deliveries):
-        parts = [records(spark, rows) for rows in deliveries]
-        replay_stream(parts, str(tmp_path / "inbox"), lambda stream: build_job().catch_up(stream))
+    def run(build_job, *deliveries, order=()):
+        parts, inbox = [records(spark, rows) for rows in deliveries], str(tmp_path / "inbox")
+        replay_stream(parts, inbox, lambda stream: build_job().catch_up(stream), order)
         return build_job().read()
 
     return run
@@ -165,3 +167,64 @@ def test_a_batch_that_failed_halfway_is_routed_exactly_once(spark, tmp_path, fol
     router.catch_up(stream_lines(spark, str(inbox)))
     tally = [(path.rpartition("/")[2], *counts) for path, *counts in as_tuples(router.read())]
     assert_same_rows(tally, [("a.jsonl", 2, 1, 1), ("b.jsonl", 0, 1, 0)])
+
+
+def test_a_router_takes_any_envelope_member(spark, folder):
+    router = LandingRouter(spark, folder, member="data")
+    lines = [("a", '{"data": {"price": 1}}'), ("a", line({}))]
+    router.apply(frame(spark, lines, "file_path string, line string"), batch_id=0)
+    assert as_tuples(router.read()) == [("a", 1, 1, 1)]
+
+
+@pytest.mark.parametrize(("job", "rows"), [(CityActivity, 5), (ListingSpells, 2)])
+def test_fetches_before_1970_are_not_lost(spark, folder, deliver, job, rows):
+    fetches = [record("u1", at) for at in ("1969-12-25", "1970-01-01", "2023-05-01")]
+    found = as_tuples(deliver(lambda: job(spark, folder), fetches))
+    assert len(found) == rows and min(row[1] for row in found).year == 1969
+
+
+def test_a_backlog_leaves_only_what_the_watermark_needs(spark, folder, deliver, monkeypatch):
+    monkeypatch.setattr("verandah.sources.replay._FEWEST_FILE_ROWS", 250)
+    backlog = [record(f"u{n}", day(n // 10)) for n in reversed(range(3_000))]
+    windows = deliver(lambda: CityActivity(spark, folder), backlog, order=["landed_at"])
+    assert sum(row.record_count for row in windows.collect()) == 2 * len(backlog)
+
+    def held_after(batch):
+        state = spark.read.format("statestore").options(batchId=batch, operatorId=1)
+        return state.load(CityActivity(spark, folder).checkpoint).count()
+
+    assert held_after(2) < 1_500 and held_after(3) == 80
+
+
+def test_a_small_batch_leaves_the_large_layer_alone(spark, folder):
+    job = CurrentListings(spark, folder)
+    job.apply(records(spark, [record(f"u{n}", price=0) for n in range(100)]), batch_id=0)
+    for batch_id in (1, 2):
+        job.apply(records(spark, [record("u7", day(batch_id), price=batch_id)]), batch_id)
+    assert job.table.read().count() == 102
+    prices = dict(as_tuples(job.read().select(URL, "last_known_price")))
+    assert prices == {f"u{n}": 0 for n in range(100)} | {"u7": 2}
+
+
+def test_matching_a_sale_reads_no_week_beyond_its_reach(spark, folder):
+    job = SoldAfterFailing(spark, folder)
+    job.apply(records(spark, [record("u1", day(n), result="AUPI") for n in (0, 100)]), batch_id=0)
+    for path in data_files(f"{job.moments.path}/week_start={MONDAY.date()}"):
+        path.write_text("made-up damage that fails any read")
+    job.apply(records(spark, [record("u1", day(110))]), batch_id=1)
+    assert as_tuples(job.read()) == [("u1", day(100), day(110), None)]
+
+
+def test_census_figures_follow_the_newest_fetch_whenever_it_arrives(spark, folder):
+    def response(number, *figures):
+        body = json.dumps(place_message([("Victoria", *figure) for figure in figures]))
+        rows = [(number, "rent", day(number), body), (99, "rent", day(99), "made-up failure")]
+        return frame(spark, rows, schemas.CAPTURES["census_responses"])
+
+    job = CensusFigures(spark, folder)
+    first = response(2, ("3000", 410.5), ("3000", 5), ("3001", 7))
+    older, newer = response(1, ("3000", 400), ("3002", 1)), response(3, ("3001", None))
+    for batch_id, batch in enumerate([first, older, newer, first]):
+        job.apply(batch, batch_id)
+    expected = [("3000", 410.5, 2), ("3001", None, 3), ("3002", 1.0, 1)]
+    assert_same_rows(job.read().select("postcode", "value", "response_id"), expected)

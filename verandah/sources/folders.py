@@ -1,5 +1,7 @@
 """Looking at folders on whichever file system the session is set up for."""
 
+import time
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -34,6 +36,18 @@ def change_extension(spark: SparkSession, folder: str, old: str, new: str) -> No
                 raise OSError(f"could not rename {folder}/{name}")
 
 
+def move_in_order(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files that Spark has just written, dating each later than the one before it."""
+    file_system, old = _locate(spark, source)
+    _, new = _locate(spark, target)
+    file_system.mkdirs(new)
+    names = sorted(name for name in folder_entries(spark, source) if name.startswith("part-"))
+    for millisecond, name in enumerate(names, time.time_ns() // 1_000_000):
+        if not file_system.rename(old.suffix(f"/{name}"), new.suffix(f"/{name}")):
+            raise OSError(f"could not move {source}/{name}")
+        file_system.setTimes(new.suffix(f"/{name}"), millisecond, -1)
+
+
 def qualified(spark: SparkSession, folder: str) -> str:
     """The path with its file system's scheme, and made absolute."""
     file_system, path = _locate(spark, folder)

@@ -2,12 +2,18 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verandah.functions.dates import midnight
-from verandah.sources.landing import land_append
+from verandah.sources.folders import move_in_order
+from verandah.sources.scratch import scratch_path
+
+# An ordered delivery is cut into this many batches of a file per core, as far as these sizes allow.
+_BATCHES = 64
+_FEWEST_FILE_ROWS, _MOST_FILE_ROWS = 6_000, 4_000_000
 
 
 def deliveries(rows: DataFrame, arrival: str, cuts: Sequence[date]) -> list[DataFrame]:
@@ -24,15 +30,35 @@ def snapshots(rows: DataFrame, arrival: str, cuts: Sequence[date]) -> list[DataF
     return [*(rows.where(F.col(arrival) < midnight(cut)) for cut in cuts), rows]
 
 
-def restore_files(lines: DataFrame, folder: str, under: Sequence[str] = ()) -> None:
-    """Land captured lines so that each is read back with its original `file_path`."""
-    land_append(lines, folder, by=[*under, "file_path"])
-
-
 def replay_stream(
-    parts: Sequence[DataFrame], inbox: str, catch_up: Callable[[DataFrame], None]
+    parts: Sequence[DataFrame],
+    inbox: str,
+    catch_up: Callable[[DataFrame], None],
+    order: Sequence[str] = (),
 ) -> None:
-    """Deliver each part to the inbox and let a streaming job catch up with it and stop."""
+    """Deliver each part to the inbox and let a streaming job catch up with it and stop.
+
+    With an `order`, the job gets a part in that order and in batches of bounded size, so that a
+    watermark moves and state expires while a backlog is worked off.
+    """
     for part in parts:
-        part.write.mode("append").parquet(inbox)
-        catch_up(part.sparkSession.readStream.schema(part.schema).parquet(inbox))
+        stream = part.sparkSession.readStream.schema(part.schema)
+        if order:
+            stream = stream.option("maxFilesPerTrigger", _deliver_in_order(part, inbox, order))
+        else:
+            part.write.mode("append").parquet(inbox)
+        catch_up(stream.parquet(inbox))
+
+
+def _deliver_in_order(part: DataFrame, inbox: str, order: Sequence[str]) -> int:
+    """Land the rows so that older files hold earlier ones; returns how many files make a batch."""
+    spark, rows = part.sparkSession, part.count()
+    cores = spark.sparkContext.defaultParallelism
+    file_rows = min(max(rows / (_BATCHES * cores), _FEWEST_FILE_ROWS), _MOST_FILE_ROWS)
+    files = cores * max(1, ceil(rows / (cores * file_rows)))
+    # The input partition parts a flood of one row's copies, and is the same when a task runs again.
+    ranges = part.withColumn("_source", F.spark_partition_id())
+    staging = scratch_path(spark, "delivery")
+    ranges.repartitionByRange(files, *order, "_source").drop("_source").write.parquet(staging)
+    move_in_order(spark, staging, inbox)
+    return cores

@@ -6,15 +6,15 @@ They take records in the order in which they landed, and ignore those that took
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verandah import schemas
-from verandah.functions.dates import as_instant, as_utc_reading, midnight
+from verandah.functions.dates import as_instant, as_utc_reading
 from verandah.functions.text import folded
-from verandah.listings.history import URL, is_sold
+from verandah.listings.history import URL, is_sold, with_week
 from verandah.operators.joins import enrich
-from verandah.operators.merge import merge_newest
+from verandah.operators.merge import merge_newest, partitions_of
 from verandah.operators.moments import exact_mean
 from verandah.operators.ranking import top_per_key
 from verandah.operators.sequences import in_order, previous
@@ -25,6 +25,8 @@ from verandah.sources.tables import PartitionedTable
 from verandah.streaming.runner import append_to_folder, for_each_batch, table_by_batch
 
 MAX_DELAY = timedelta(hours=168)
+# Spark's watermark starts in 1970 and drops all before, so event time runs whole weeks ahead.
+_HEAD_START = timedelta(weeks=500_000)
 
 
 def on_time(records: DataFrame) -> DataFrame:
@@ -36,7 +38,8 @@ def distinct_events(records: DataFrame) -> DataFrame:
     """Each record that is `on_time` once, with a watermark on its `event_time`."""
     # Spark drops a row that lies exactly on the watermark, hence the extra second.
     delay = f"{MAX_DELAY.total_seconds() + 1:.0f} seconds"
-    events = on_time(records).withColumn("event_time", as_instant(F.col("execution_time")))
+    event_time = as_instant(F.col("execution_time") + _HEAD_START)
+    events = on_time(records).withColumn("event_time", event_time)
     key = ["record_id", "event_time"]
     # A stream's deduplication has no map-side step, so a flood of one record's copies is first
     # thinned out per input partition, in many tasks.
@@ -69,7 +72,7 @@ class CityActivity:
             F.count_if(is_sold()).alias("sold_count"),
             exact_mean(F.when(is_sold(), F.col("price"))).alias("mean_sold_price"),
         )
-        start = F.to_date(as_utc_reading(F.col("window.start")))
+        start = F.to_date(_fetch_time("window.start"))
         changed = counts.withColumns({"window_start": start, "year": F.year(start)})
         for_each_batch(changed, self.checkpoint, self._store, mode="update")
 
@@ -111,8 +114,8 @@ class ListingSpells:
     def _described(self, sessions: DataFrame) -> DataFrame:
         return sessions.select(
             URL,
-            as_utc_reading(F.col("session_window.start")).alias("spell_start"),
-            (as_utc_reading(F.col("session_window.end")) - self.QUIET).alias("spell_end"),
+            _fetch_time("session_window.start").alias("spell_start"),
+            (_fetch_time("session_window.end") - self.QUIET).alias("spell_end"),
             F.col("count").alias("sightings"),
             F.col("max").alias("max_price"),
         )
@@ -123,21 +126,23 @@ class SoldAfterFailing:
 
     A stream-stream join would pair every sold sighting of a listing with every unsold one. Only
     the first match is wanted, and that always directly follows an unsold sighting, so each batch
-    looks at neighbours on the recent timeline of its listings instead.
+    looks at neighbours on the recent timeline of its listings instead. The timeline is stored by
+    week, and only the weeks within reach of the batch are read.
     """
 
     PATIENCE = timedelta(days=60)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.moments = table_by_batch(
-            spark,
-            f"{folder}/moments",
+        moment = schemas.layout(
             **{URL: TEXT},
             execution_time=TIME,
             unsold=BOOLEAN,
             sold_record=LONG,
             sold_price=LONG,
+            week_start=DATE,
         )
+        path = f"{folder}/moments"
+        self.moments = PartitionedTable(spark, path, moment, partition_by="week_start")
         self.matches = table_by_batch(
             spark,
             f"{folder}/matches",
@@ -162,14 +167,16 @@ class SoldAfterFailing:
                 "sold_price": F.col("price"),
             }
         )
-        self.moments.replace_partition(batch_id, _per_moment(sightings))
-        arrived = self.moments.read_partitions([batch_id])
-        first_day = arrived.select(F.min(F.to_date("execution_time"))).first()[0]
-        if first_day is None:
+        arrived = materialize(with_week(_per_moment(sightings)))
+        if not (weeks := partitions_of(arrived, self.moments)):
             return
+        # A batch that runs again adds its moments again, which changes no timeline.
+        self.moments.append(arrived)
 
-        since = midnight(first_day) - self.PATIENCE
-        recent = self.moments.read().where(F.col("execution_time") >= since)
+        reach = self.PATIENCE + timedelta(days=6)
+        stored = self.moments.partitions()
+        near = [old for old in stored if any(abs(old - week) <= reach for week in weeks)]
+        recent = self.moments.read_partitions(near)
         concerned = enrich(recent, arrived.select(URL).distinct(), [URL], "semi")
         timeline = materialize(_per_moment(concerned))
         last_unsold = previous(F.when(F.col("unsold"), F.col("execution_time")))
@@ -184,6 +191,10 @@ class SoldAfterFailing:
         return first.select(URL, "unsold_at", "sold_at", "sold_price")
 
 
+def _fetch_time(event_time: str) -> Column:
+    return as_utc_reading(F.col(event_time)) - _HEAD_START
+
+
 def _per_moment(rows: DataFrame) -> DataFrame:
     """Per listing and fetch, whether it was reported unsold, and its first report as sold."""
     return rows.groupBy(URL, "execution_time").agg(

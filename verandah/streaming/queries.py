@@ -18,7 +18,7 @@ from verandah.operators.skew import cluster_by
 from verandah.plans.warehouse import Warehouse
 from verandah.sources import replay
 from verandah.sources.captures import read_capture, read_feed
-from verandah.sources.landing import stream_lines
+from verandah.sources.landing import land_files, stream_lines
 from verandah.sources.scratch import scratch_path
 from verandah.sources.tables import store
 from verandah.streaming.event_time import CityActivity, ListingSpells, SoldAfterFailing
@@ -29,6 +29,7 @@ from verandah.streaming.tables import CensusFigures, CurrentListings, SilverList
 CUTS = (date(2023, 11, 15),)
 
 _SIGHTING = ("record_id", "landed_at", "execution_time", "result", "price")
+_LANDING_ORDER = ("landed_at", "record_id")
 
 
 def stream_listings(spark: SparkSession, data_dir: str, cuts: Sequence[date] = CUTS) -> DataFrame:
@@ -48,7 +49,7 @@ def stream_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     job = LandingRouter(spark, scratch_path(spark, "routed-lines"))
     early = F.col("file_path") < lines.agg(F.max("file_path")).first()[0]
     for delivery in (lines.where(early), lines.where(~early)):
-        replay.restore_files(cluster_by(delivery, ["file_path"]), landing)
+        land_files(cluster_by(delivery, ["file_path"]), landing)
         job.catch_up(stream_lines(spark, landing))
     return job.read()
 
@@ -68,7 +69,8 @@ def stream_city_activity(
 ) -> DataFrame:
     """Count each city's records and sales in sliding 14-day windows."""
     job = CityActivity(spark, scratch_path(spark, "city-activity"))
-    _replay(read_feed(spark, data_dir).select(*_SIGHTING, "city"), "landed_at", cuts, job.catch_up)
+    records = read_feed(spark, data_dir).select(*_SIGHTING, "city")
+    _replay(records, "landed_at", cuts, job.catch_up, order=_LANDING_ORDER)
     return job.read()
 
 
@@ -77,7 +79,8 @@ def stream_listing_spells(
 ) -> DataFrame:
     """Split each listing's sightings into spells that end after ten quiet days."""
     job = ListingSpells(spark, scratch_path(spark, "listing-spells"))
-    _replay(read_feed(spark, data_dir).select(*_SIGHTING, URL), "landed_at", cuts, job.catch_up)
+    records = read_feed(spark, data_dir).select(*_SIGHTING, URL)
+    _replay(records, "landed_at", cuts, job.catch_up, order=_LANDING_ORDER)
     return job.read()
 
 
@@ -112,7 +115,11 @@ def stream_census_figures(
 
 
 def _replay(
-    rows: DataFrame, arrival: str, cuts: Sequence[date], catch_up: Callable[[DataFrame], None]
+    rows: DataFrame,
+    arrival: str,
+    cuts: Sequence[date],
+    catch_up: Callable[[DataFrame], None],
+    order: Sequence[str] = (),
 ) -> None:
     inbox = scratch_path(rows.sparkSession, "inbox")
-    replay.replay_stream(replay.deliveries(rows, arrival, cuts), inbox, catch_up)
+    replay.replay_stream(replay.deliveries(rows, arrival, cuts), inbox, catch_up, order)

@@ -9,6 +9,7 @@ from verandah.listings.records import parse_lines
 from verandah.operators.joins import enrich
 from verandah.operators.shaping import require_not_null, stack
 from verandah.schemas import LONG, TEXT, TIME
+from verandah.sources.landing import PAYLOAD
 from verandah.sources.scratch import materialize
 from verandah.streaming.runner import append_to_folder, for_each_batch, table_by_batch
 
@@ -16,7 +17,9 @@ from verandah.streaming.runner import append_to_folder, for_each_batch, table_by
 class LandingRouter:
     """Parses each landed line once and stores it as either a record or a reject."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, member: str = PAYLOAD) -> None:
+        """`member` is the envelope member that holds a line's record."""
+        self.member = member
         self.records = table_by_batch(
             spark,
             f"{folder}/records",
@@ -38,7 +41,8 @@ class LandingRouter:
     def apply(self, lines: DataFrame, batch_id: int) -> None:
         """Route one batch."""
         rejected = F.isnotnull("fault")
-        parsed = materialize(parse_lines(lines).withColumn("line", F.when(rejected, F.col("line"))))
+        typed = parse_lines(lines, self.member)
+        parsed = materialize(typed.withColumn("line", F.when(rejected, F.col("line"))))
         self.records.replace_partition(batch_id, parsed.where(~rejected))
         self.rejects.replace_partition(batch_id, parsed.where(rejected))
 

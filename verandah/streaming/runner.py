@@ -14,8 +14,13 @@ from verandah.sources.tables import PartitionedTable
 BATCH_ID = "batch_id"
 
 _SETTINGS = {
-    # Expired state can wait for the next run's data; a batch of its own would double every run.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # State lies on disk instead of the heap, and a batch stores only what it has changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A run ends with a batch that only evicts what the watermark has passed.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
     # Merging sessions before the shuffle keeps a key with many rows from flooding one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }

@@ -1,5 +1,7 @@
 """Streams that keep a table current. No row is too late for them, and order does not matter."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +15,13 @@ from verandah.listings.history import (
     weekly_history,
     with_numeric_agency,
 )
-from verandah.operators.merge import merge_newest, partitions_of
+from verandah.operators.merge import merge_newest
 from verandah.operators.ranking import dedup_by_key, summarise_by_key
-from verandah.operators.shaping import require_not_null
+from verandah.operators.shaping import require_not_null, stack
 from verandah.schemas import DOUBLE, LONG, TEXT, TIME
 from verandah.sources.scratch import materialize
 from verandah.sources.tables import PartitionedTable
-from verandah.streaming.runner import BATCH_ID, for_each_batch, table_by_batch
+from verandah.streaming.runner import for_each_batch
 
 
 class SilverListings:
@@ -47,8 +49,9 @@ class SilverListings:
 class CurrentListings:
     """Each listing's latest state and last known price.
 
-    A listing stays in the partition of the batch that first brought it. Listings are active for
-    a few weeks, so a batch rewrites recent partitions and spares the rest.
+    The table is a stack of layers, each a partition with the summaries of a run of batches. A batch
+    becomes a new layer, and takes in those below that are not much larger. So layers stay few, and
+    a batch costs in proportion to its own size. A layer that was taken in is never read again.
     """
 
     _STATE = {
@@ -59,10 +62,13 @@ class CurrentListings:
         "agency_name": TEXT,
     }
     _PRICE = {"price_seen_at": TIME, "price_record": LONG, "last_known_price": LONG}
+    # A layer's number is its last batch times this, plus its first batch.
+    _LAST_BATCH = 10**9
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         columns = {URL: TEXT, "first_seen": TIME} | self._STATE | self._PRICE
-        self.table = table_by_batch(spark, f"{folder}/listings", **columns)
+        schema = schemas.layout(**columns, layer=LONG)
+        self.table = PartitionedTable(spark, f"{folder}/listings", schema, partition_by="layer")
         self.checkpoint = f"{folder}/checkpoint"
 
     def catch_up(self, records: DataFrame) -> None:
@@ -79,18 +85,24 @@ class CurrentListings:
             "IF(price IS NULL, NULL, execution_time) AS price_seen_at",
             "record_id AS price_record",
             "price AS last_known_price",
-            f"{batch_id}L AS {BATCH_ID}",
         )
-        merged = self._summarise(sightings)
-        if self.table.partitions():
+        merged, first_batch = self._summarise(sightings), batch_id
+        if below := self._layers(before=batch_id):
             arrived = materialize(merged)
-            touched = partitions_of(self.table.read().join(arrived, URL, "semi"), self.table)
-            merged = self._summarise(self.table.read_partitions(touched).unionByName(arrived))
-        self.table.replace_partitions(merged)
+            size, taken = arrived.count(), []
+            for layer in below:
+                # Counting reads no column, so it costs little even for a large layer.
+                if (rows := self.table.read_partitions([layer]).count()) > 2 * size:
+                    break
+                taken.append(layer)
+                size, first_batch = size + rows, layer % self._LAST_BATCH
+            merged = self._summarise(stack([self.table.read_partitions(taken), arrived]))
+        layer = batch_id * self._LAST_BATCH + first_batch
+        self.table.replace_partitions(merged.withColumn("layer", F.lit(layer)))
 
     def read(self) -> DataFrame:
         """One row per listing."""
-        return self.table.read_or_empty().select(
+        return self._summarise(self.table.read_partitions(self._layers())).select(
             URL,
             "first_seen",
             "last_seen",
@@ -101,6 +113,16 @@ class CurrentListings:
             "price_seen_at",
         )
 
+    def _layers(self, before: float = math.inf) -> list[int]:
+        """The layers that together hold all batches before one, from the newest."""
+        layers = []
+        for layer in reversed(self.table.partitions()):
+            last_batch, first_batch = divmod(layer, self._LAST_BATCH)
+            if last_batch < before:
+                layers.append(layer)
+                before = first_batch
+        return layers
+
     def _summarise(self, rows: DataFrame) -> DataFrame:
         """Reduce summaries of a listing to one. Both structs begin with their sighting order."""
         listings = summarise_by_key(
@@ -109,9 +131,8 @@ class CurrentListings:
             F.min("first_seen").alias("first_seen"),
             F.max(F.struct(*self._STATE)).alias("state"),
             F.max(F.struct(*self._PRICE)).alias("price"),
-            F.min(BATCH_ID).alias(BATCH_ID),
         )
-        return listings.select(URL, "first_seen", "state.*", "price.*", BATCH_ID)
+        return listings.select(URL, "first_seen", "state.*", "price.*")
 
 
 class CensusFigures:
