@@ -46,7 +46,8 @@ def test_planted_leaks_are_found_however_the_index_is_sharded(spark, shard_words
     rng = random.Random(2)
     question, answer, essay, unnamed = (prose(rng, n) for n in (30, 16, 300, 20))
     rows = [(1, question, answer), (1, question, answer), (2, essay, "yes"), (None, unnamed, None)]
-    items = frame(spark, [*rows, (3, None, ""), (4, "ba co", None)], "item_id long, question string, answer string")
+    rows += [(3, None, ""), (4, "ba co", None)]
+    items = frame(spark, rows, "item_id long, question string, answer string")
     edited = question.split()
     edited[14] = "changed"
     planted = {
@@ -61,7 +62,8 @@ def test_planted_leaks_are_found_however_the_index_is_sharded(spark, shard_words
     texts += [f"{prose(rng, 200_000)} {question}"]
     clean = [None, "", "ba co", " ".join(sorted(question.split())), " ".join(edited[:8])]
 
-    found = decontamination.find_matches(documents(spark, texts + clean), items, shard_words=shard_words)
+    corpus = documents(spark, texts + clean)
+    found = decontamination.find_matches(corpus, items, shard_words=shard_words)
     expected = [(i, *leak) for i, leak in enumerate([*planted.values(), (1, 1.0, 0.0)])]
     assert_same_rows(found.where("leaked").drop("score", "leaked"), expected)
 

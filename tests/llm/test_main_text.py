@@ -30,7 +30,7 @@ def alone(markup):
         ("<p>a &amp;lt; <b>b</b>c&nbsp;\n&#233;&#x1F600;<p> d<br>e", "a &lt; bc é😀\nd\ne"),
         ("""<P title="a > b" x='>'>1 < 2</p><ul><li>x<li>y</UL>z""", "1 < 2\nx\ny\nz"),
         (f"{FURNITURE}<article><h1>T</h1><p>a</p>{FURNITURE[30:]}<p>b</article>", "T\na\nb"),
-        ("<article><header><h1>T</h1>By me</header><div>a</div><div>bb</div></article>x", "T\na\nbb"),
+        ("<article><header><h1>T</h1>By</header><div>a</div><div>bb</div></article>x", "T\na\nbb"),
         ('<form><div class="x has-sidebar"><main><p>a</main><p>b</div></form>', "a"),
         ('<div><div class="part">aaaaaaaa</div><div class="part">b</div></div>c', "aaaaaaaa\nb"),
         ("<div><p>See <a href=x>this</a>.<p><a href=y>Link</a></div>", "See this.\nLink"),
@@ -53,7 +53,7 @@ def test_a_hosts_pages_overrule_one_that_misleads(spark, either_plan):
 
     def page(n, host, box, words, chatter):
         text = prose(rng, words)
-        body = f'<div class="{box} k{n}"><p>{text}</div><div class="zz"><p>{prose(rng, chatter)}</div>'
+        body = f'<div class="{box} k{n}"><p>{text}</div><div class="zz"><p>{prose(rng, chatter)}'
         return (n, host and f"http://{host}/{n}", body), (n, text, host == "a.example")
 
     cases = [page(n, "a.example", "xx" if n < 6 else "yy", 80, 5) for n in range(10)]

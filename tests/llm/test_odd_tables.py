@@ -77,7 +77,8 @@ def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
         return JOBS[name](spark, folders[data]).toArrow()
 
     own = (item for item in request.session.items if item.path == request.path)
-    selected = {tuple(map(i.callspec.params.get, ("name", "data"))) for i in own if "results" in i.fixturenames}
+    cases = (item.callspec.params for item in own if "results" in item.fixturenames)
+    selected = {(case["name"], case["data"]) for case in cases}
     with ThreadPoolExecutor(max_workers=4) as pool:
         yield {case: pool.submit(run, *case) for case in sorted(selected)}
         pool.shutdown(cancel_futures=True)
@@ -134,7 +135,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folders):
 
 @pytest.mark.parametrize(
     ("stage", "kept"),
-    [("simhash_near_dedup", [40]), ("benchmark_decontamination", [40, 41]), ("secret_scan", [40, 41])],
+    [
+        ("simhash_near_dedup", [40]),
+        ("benchmark_decontamination", [40, 41]),
+        ("secret_scan", [40, 41]),
+    ],
 )
 def test_later_stages_take_null_and_empty_texts_too(spark, folders, stage, kept):
     docs = read_table(spark, folders["odd"], "documents").where("n_chars = 0")

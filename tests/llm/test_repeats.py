@@ -26,7 +26,8 @@ def by_counting(texts, length):
 
 
 def test_the_cover_has_every_difference():
-    differences = {(a - b) % suffix_sort.PERIOD for a in suffix_sort.COVER for b in suffix_sort.COVER}
+    cover = suffix_sort.COVER
+    differences = {(a - b) % suffix_sort.PERIOD for a in cover for b in cover}
     assert len(differences) == suffix_sort.PERIOD
 
 
@@ -48,17 +49,19 @@ def test_buckets_follow_each_other_in_suffix_order(depth):
 
 def test_periodic_text_travels_in_few_segments():
     text = np.frombuffer(b"ab" * 500_000, np.uint8)
-    sizes = [size for found in anchors.segments(text, np.array([0, len(text)]), 200) for size in found[2]]
+    found = anchors.segments(text, np.array([0, len(text)]), 200)
+    sizes = [size for columns in found for size in columns[2]]
     assert sum(sizes) == len(text) - 199 and len(sizes) < 20
 
 
-@pytest.mark.parametrize(("length", "bucket_bytes"), [(200, 2**19), (200, 900), (8, 100), (65, 400)])
+@pytest.mark.parametrize("length, bucket_bytes", [(200, 2**19), (200, 900), (8, 100), (65, 400)])
 def test_exactly_the_repeated_bytes_go(spark, length, bucket_bytes):
     rng = random.Random(length)
     passage, copied = prose(rng, 120), prose(rng, 90)
     exact, short, parted = ("".join(rng.choices("0123456789", k=length - n)) for n in (0, 1, 0))
-    texts = [None, "", "x" * (length - 1), "y" * length, "z" * (length + 1), "\0" * 700, "né " * 400]
-    texts += [f"é{exact}é", f"©{exact}è", f"<{short}>", f"[{short}]", parted, parted[:4], parted[4:]]
+    texts = [None, "", "x" * (length - 1), "y" * length, "z" * (length + 1), "\0" * 700]
+    texts += ["né " * 400, f"é{exact}é", f"©{exact}è", f"<{short}>", f"[{short}]"]
+    texts += [parted, parted[:4], parted[4:]]
     texts += [copied] * 25 + [f"{prose(rng, 30)}{passage[n:]}{prose(rng, 30)}" for n in range(30)]
     texts += [f"{prose(rng, 25_000)} {passage}", f"{(twice := prose(rng, 60))} and {twice}"]
     with temporary_settings(spark, SKEW_SETTINGS if bucket_bytes == 900 else {}):

@@ -15,7 +15,11 @@ from verandah.llm import queries, secret_scan
 
 HEX, RANDOM = "9f3c0a71d2e84b56c7a1f0e93d5b", "Zk8q1VxR3mN7pTfW0aLc9YbE4uHs"
 FORMS = {
-    "assign": (r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    "assign": (
+        r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""",
+        2,
+        6,
+    ),
     "access": ("AKIA[A-Z0-9]+", 0, 20),
     "hex": ("[0-9a-f]+", 0, 24),
 }
@@ -37,7 +41,8 @@ def test_known_forms_are_found_where_python_finds_them(spark, tmp_path):
     pieces += ["abcde", HEX[:12], HEX, " ", "é"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(30))) for _ in range(400)]
     texts += [None, "", "token=token = abcdefgh", f"é token={HEX} " * 3_000]
-    result = queries.document_secrets(spark, write_corpus(tmp_path, documents=list(enumerate(texts))))
+    folder = write_corpus(tmp_path, documents=list(enumerate(texts)))
+    result = queries.document_secrets(spark, folder)
 
     for doc_id, *counts, digest, spans in as_tuples(result):
         expected = known_spans(texts[doc_id])
@@ -54,7 +59,8 @@ def test_sliding_counts_give_the_entropy_of_counting_afresh(spark):
 
     rng = random.Random(2)
     texts = ["".join(rng.choices("abcdefg"[: 1 + n % 7], k=1 + n % 40)) for n in range(200)]
-    found = documents(spark, texts).select("doc_id", secret_scan.peak_entropy(F.col("text"), "abcdefg", 6))
+    entropy = secret_scan.peak_entropy(F.col("text"), "abcdefg", 6)
+    found = documents(spark, texts).select("doc_id", entropy)
     assert_same_rows(found, enumerate(map(peak, texts)), tolerance=1e-8)
 
 
@@ -62,7 +68,7 @@ def test_entropy_adds_random_strings_unless_they_are_allowed(spark):
     cases = {
         f"é {RANDOM}.": [("entropy_mixed", 2, 30)],
         "a" * 500 + RANDOM: [("hex", 0, 500), ("entropy_mixed", 0, 528)],
-        HEX.upper()[:22]: [("entropy_hex", 0, 22), ("entropy_upper", 0, 22), ("entropy_mixed", 0, 22)],
+        HEX.upper()[:22]: [(f"entropy_{name}", 0, 22) for name in ("hex", "upper", "mixed")],
         f"sha256-{RANDOM}": [],
         "3f2b8c1e-9a7d-4e60-b5c4-d1a2f0e98b76": [],
         "org/quick-brown_Fox/jumpsOverLazyDogs2/2024": [],
@@ -79,7 +85,7 @@ def test_entropy_adds_random_strings_unless_they_are_allowed(spark):
 
 def test_redaction_replaces_each_stretch_once_and_nothing_else(spark):
     cases = {
-        f'😀 token = "{HEX}" and {RANDOM}\N{BYTE ORDER MARK}é': '😀 token = "#" and #\N{BYTE ORDER MARK}é',
+        f'😀 token = "{HEX}" and {RANDOM}\ufeffé': '😀 token = "#" and #\ufeffé',
         f"{HEX} {HEX}": "# #",
         f"secret={HEX}.tail": "secret=#",
         "é token=abcdef " * 20_000: "é token=# " * 20_000,

@@ -35,7 +35,7 @@ def components(fingerprints, distance):
 def test_documents_get_the_defined_fingerprints_and_groups(spark, tmp_path):
     rng = random.Random(1)
     long = prose(rng, 3_000)
-    texts = [None, "", " \t\x0b", "One", "one", "a B", "É x y", "é x y", "a\x1cb\N{NO-BREAK SPACE}c"]
+    texts = [None, "", " \t\x0b", "One", "one", "a B", "É x y", "é x y", "a\x1cb\xa0c"]
     texts += ["a b c d", "a a a a a b", long, f"{long} more", long.replace(" ", "\n\r")]
     texts += [prose(rng, rng.randrange(60)) for _ in range(40)]
     fingerprints = list(map(defined_fingerprint, texts))

@@ -43,7 +43,7 @@ def test_long_urls_that_share_all_their_tokens_give_one_rule(spark):
 
 def test_the_longest_listed_prefix_decides_and_else_the_mined_rules(spark, either_plan):
     cases = {
-        "https://WWW.Example.ORG/es/a?x#y": ("www.example.org", "/es/a", "example.org/es/", "block"),
+        "https://M.Example.ORG/es/a?x#y": ("m.example.org", "/es/a", "example.org/es/", "block"),
         "http://example.org/en/12": ("example.org", "/en/12", "example.org/en/1", "block"),
         "http://anexample.org/es/": ("anexample.org", "/es/", "org/", "allow"),
         "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
@@ -59,12 +59,14 @@ def test_the_longest_listed_prefix_decides_and_else_the_mined_rules(spark, eithe
     pages = frame(spark, enumerate(cases), "page_id long, url string")
     columns = "combination array<string>, support long, confidence double"
     mined = frame(spark, [(["path:cash", "host:win"], 9, 1.0)], columns)
-    judged = url_filter.judge_urls(pages, queries.LISTED_URLS, mined).drop("mined_rule", "confidence")
+    judged = url_filter.judge_urls(pages, queries.LISTED_URLS, mined)
+    judged = judged.drop("mined_rule", "confidence")
     assert_same_rows(judged, [(n, *verdict) for n, verdict in enumerate(cases.values())])
 
 
 def test_a_seed_word_labels_a_host_whatever_its_rating(spark):
     urls = ["http://a-casino.net/", "http://casino.net/", "http://a.net/casino", "http://b.net/"]
     ratings = frame(spark, [(0, False), (2, False), (3, None)], "page_id long, unwanted boolean")
-    labelled = url_filter.label_urls(frame(spark, enumerate(urls), "page_id long, url string"), ratings)
+    pages = frame(spark, enumerate(urls), "page_id long, url string")
+    labelled = url_filter.label_urls(pages, ratings)
     assert_same_rows(labelled, zip(urls, [True, True, False]))

@@ -22,7 +22,8 @@ def test_bitmap_arithmetic_gives_the_products_and_their_top_rows(largest, rows):
     query, row = bit_slices.top_rows(sums, bit_slices.to_bitmaps(eligible), 5)
 
     products = weights @ values.T
-    assert (bit_slices.read_values(sums, query, row) + constant[query] == products[query, row]).all()
+    read = bit_slices.read_values(sums, query, row) + constant[query]
+    assert (read == products[query, row]).all()
     for n, scores in enumerate(products):
         best = sorted(np.flatnonzero(eligible[n]), key=(-scores).__getitem__)[:5]
         assert list(row[query == n]) == sorted(best)

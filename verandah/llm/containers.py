@@ -15,13 +15,15 @@ FURNITURE_TAGS = frozenset(
     "video".split()
 )
 FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation "
+    "search".split()
 )
 FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs "
-    "comment comments consent cookie cookies disqus foot footer gdpr header masthead menu modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo related replies reply share "
-    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "comment comments consent cookie cookies disqus foot footer gdpr header masthead menu modal "
+    "nav navbar navigation newsletter notice pager pagination popup promo related replies reply "
+    "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
+    "widget".split()
 )
 # The words in class names or ids that mark an article.
 ARTICLE_WORDS = frozenset("article content entry main post story".split())

@@ -88,7 +88,7 @@ def _minimise(
         if step @ (change := trial[1] - slopes) > 0:
             history.append((step, change))
         point, (loss, slopes) = point + step, trial
-    raise ArithmeticError(f"the fit did not converge: a slope of {np.abs(slopes).max():.2g} is left")
+    raise ArithmeticError(f"the fit did not converge: a slope is still {np.abs(slopes).max():.2g}")
 
 
 def _solve_curvature(slopes: np.ndarray, history: deque) -> np.ndarray:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verandah.functions.evaluation import let
+from verandah.functions.evaluation import let, running
 from verandah.llm.inputs import or_empty
 
 
@@ -200,30 +200,13 @@ def _judged_matches(
     def locate(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
         steps = F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value))
-        spans = F.zip_with(values, _running(steps, lambda a, b: a + b), judge)
+        spans = F.zip_with(values, running(steps, lambda a, b: a + b), judge)
         found = F.when(F.size(values) > 0, F.array_compact(spans.cast(_SPANS)))
         return found.otherwise(F.array().cast(_SPANS))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
-def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """The running sums or maxima of a non-empty array of non-negative integers.
-
-    Each pass doubles the reach. Appending one result at a time would take quadratic time.
-    """
-
-    def widen(partial: Column, step: Column) -> Column:
-        reach = F.call_function("shiftleft", F.lit(1), step)
-        return F.transform(
-            partial, lambda x, i: combine(x, F.coalesce(F.get(partial, i - reach), F.lit(0)))
-        )
-
-    return let(
-        values, lambda v: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(v)).cast("int")), v, widen)
-    )
-
-
 def _masked(text: Column, spans: Column, marker: str) -> Column:
     secrets = F.sort_array(
         F.transform(spans, lambda s: F.struct(s["secret_start"].alias("start"), s["end"]))
@@ -232,7 +215,7 @@ def _masked(text: Column, spans: Column, marker: str) -> Column:
     parts = F.struct(
         F.encode(text, "UTF-32").alias("wide"),
         secrets["start"].alias("starts"),
-        _running(secrets["end"], lambda a, b: F.greatest(a, b)).alias("ends"),
+        running(secrets["end"], lambda a, b: F.greatest(a, b)).alias("ends"),
     )
 
     def rewrite(parts: Column) -> Column:

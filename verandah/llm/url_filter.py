@@ -155,7 +155,7 @@ def _frequent_combinations(baskets: DataFrame, needed: int, max_tokens: int) ->
     that many tokens, and only raises the counts of some.
     """
     last_group = F.greatest(F.ceil(F.size("ranked") / _GROUP_TOKENS), F.lit(max_tokens)).cast("int")
-    pieces = baskets.select("ranked", F.lit(0).alias("group"), F.slice("ranked", 1, 0).alias("items"))
+    pieces = baskets.selectExpr("ranked", "0 AS group", "slice(ranked, 1, 0) AS items")
     for later in reversed(range(max_tokens)):
         following = F.explode(F.sequence(F.col("group") + 1, last_group - later))
         group = F.slice("ranked", (F.col("group") - 1) * _GROUP_TOKENS + 1, _GROUP_TOKENS)
@@ -167,4 +167,5 @@ def _frequent_combinations(baskets: DataFrame, needed: int, max_tokens: int) ->
     tasks = shuffle_partitions(baskets.sparkSession)
     model = FPGrowth(minSupport=(needed - 0.5) / count, numPartitions=tasks).fit(transactions)
     tokens = F.transform(F.sort_array("items"), lambda item: F.substring_index(item, " ", -1))
-    return model.freqItemsets.where(F.size("items") <= max_tokens).select(tokens.alias("combination"))
+    short = model.freqItemsets.where(F.size("items") <= max_tokens)
+    return short.select(tokens.alias("combination"))
