@@ -47,6 +47,16 @@ def test_buckets_follow_each_other_in_suffix_order(depth):
     assert list(again) == [a == b for a, b in zip([None, *prefixes], prefixes)]
 
 
+def test_a_text_has_the_same_segments_whatever_precedes_it():
+    def segments_after(filler):
+        data = np.frombuffer(b"-" * filler + text, np.uint8)
+        found = anchors.segments(data, np.array([0, filler, len(data)]), 200)
+        return [row for columns in found for row in zip(*columns) if row[0] == 1]
+
+    text = prose(random.Random(1), 30_000).encode()
+    assert segments_after(0) == segments_after(777) == segments_after(70_000)
+
+
 def test_periodic_text_travels_in_few_segments():
     text = np.frombuffer(b"ab" * 500_000, np.uint8)
     found = anchors.segments(text, np.array([0, len(text)]), 200)

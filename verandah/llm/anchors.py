@@ -15,7 +15,8 @@ from verandah.llm.suffix_sort import at_every_byte
 
 SHORTEST_LENGTH = 8
 
-_PLACE_BITS = 16
+# So many suffixes are handled at once, which keeps the work in the processor's cache.
+_CHUNK = 65_536
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -27,8 +28,8 @@ def segments(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[tupl
     """
     anchor_words = max(1, length // 24)
     choices = length - 8 * anchor_words + 1
-    for first in range(0, len(data) - length + 1, 2**_PLACE_BITS):
-        words = at_every_byte(data[first : first + 2**_PLACE_BITS + length - 1], "<u8")
+    for first, end in _chunks(bounds, len(data) - length + 1):
+        words = at_every_byte(data[first : end + length - 1], "<u8")
         minimisers = _minimisers(words[: len(words) - 8 * (anchor_words - 1)], choices)
         cuts = run_starts(minimisers)
         edges = np.concatenate([bounds, bounds - length + 1]) - first
@@ -54,6 +55,16 @@ def segments(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[tupl
         )
 
 
+def _chunks(bounds: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Ranges that cut a text at the same places whatever precedes it, as a retried task must."""
+    first = 0
+    while first < limit:
+        last_bound = bounds[np.searchsorted(bounds, first + _CHUNK, side="right") - 1]
+        end = last_bound if last_bound > first else first + _CHUNK
+        yield first, end
+        first = end
+
+
 def _minimisers(words: np.ndarray, choices: int) -> np.ndarray:
     """For each run of `choices` consecutive words, the place of the first with the lowest hash."""
     lowest = words * _MULTIPLIER
