@@ -59,6 +59,7 @@ def test_sliding_counts_give_the_entropy_of_counting_afresh(spark):
 
     rng = random.Random(2)
     texts = ["".join(rng.choices("abcdefg"[: 1 + n % 7], k=1 + n % 40)) for n in range(200)]
+    texts += ["", *("a" * padding + "bcdefg" + "b" * 9 for padding in (16_380, 16_383, 16_384))]
     entropy = secret_scan.peak_entropy(F.col("text"), "abcdefg", 6)
     found = documents(spark, texts).select("doc_id", entropy)
     assert_same_rows(found, enumerate(map(peak, texts)), tolerance=1e-8)

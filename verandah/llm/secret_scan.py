@@ -69,6 +69,8 @@ ALLOW_LIST = (
 
 _SPANS = "array<struct<start:int,rank:int,kind:string,end:int,secret_start:int,entropy:double>>"
 _UNITS_PER_BIT = 1 << 32
+# A long candidate is scanned in overlapping stretches of so many windows, to bound memory.
+_STRETCH = 16_384
 
 
 def secret_spans(
@@ -140,8 +142,13 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
         places = F.transform(symbols, lambda _, i: i)
         return F.aggregate(places, empty, slide, lambda state: state["least"])
 
-    symbols = F.transform(F.split(value, ""), lambda char: F.instr(F.lit(alphabet), char) - 1)
-    return math.log2(window) - let(symbols, least_mass) / (window * _UNITS_PER_BIT)
+    def of_stretch(start: Column) -> Column:
+        characters = F.split(F.substring(value, start, _STRETCH + window - 1), "")
+        return let(F.transform(characters, lambda c: F.instr(F.lit(alphabet), c) - 1), least_mass)
+
+    starts = F.sequence(F.lit(1), F.length(value), F.lit(_STRETCH))
+    least = F.when(F.length(value) >= window, F.array_min(F.transform(starts, of_stretch)))
+    return math.log2(window) - least / (window * _UNITS_PER_BIT)
 
 
 def _window_state(counts: Column, mass: Column, least: Column) -> Column:
