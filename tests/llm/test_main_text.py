@@ -66,6 +66,15 @@ def test_a_hosts_pages_overrule_one_that_misleads(spark, either_plan):
     assert_same_rows(found.select("page_id", "text", "by_consensus"), expected)
 
 
+def test_an_unlabelled_box_that_every_article_has_is_left_out(spark):
+    rng = random.Random(2)
+    texts = [prose(rng, 60) for _ in range(4)] + [prose(rng, 60)] * 30
+    layout = '<div><h1>T</h1><div class="story">{}</div><div class="q">Read our paper</div></div>'
+    pages = [(n, "http://a.example/", layout.format(text)) for n, text in enumerate(texts)]
+    found = main_text.extract(frame(spark, pages, TABLES["pages"])).select("page_id", "text")
+    assert_same_rows(found, [(n, f"T\n{text}") for n, text in enumerate(texts)])
+
+
 def test_the_sample_pages_give_the_blocks_of_their_article_element(spark, samples):
     expected = []
     for page in sample_rows(samples / "sf0.01", "pages"):

@@ -1,6 +1,7 @@
 """Scoring the containers of one page by how much they look like its article."""
 
 import re
+from collections.abc import Collection
 from itertools import groupby
 from operator import attrgetter
 
@@ -28,6 +29,9 @@ FURNITURE_WORDS = frozenset(
 # The words in class names or ids that mark an article.
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
+# How much more a container's prose counts if it is an article, holds the headline, or is named so.
+ARTICLE_BONUS, HEADLINE_BONUS, NAME_BONUS = 4.0, 3.1, 1.5
+
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Names that describe a page or its state, not what the element is.
@@ -50,7 +54,7 @@ class Page:
         self._dropped = self._find_furniture()
         self._scores = self._score()
         self.paths: dict[int, int] = {}
-        hashes = [0] * len(self._elements)
+        hashes = self._path_of = [0] * len(self._elements)
         for n, element in enumerate(self._elements):
             hashes[n] = hashes[element.parent]
             if n in self._scores:
@@ -63,12 +67,25 @@ class Page:
         score, _, path = max((self._scores[n], n, path) for path, n in self.paths.items())
         return path if score > 0 else None
 
-    def text(self, path: int) -> str:
-        """The blocks of that path's container without furniture, one on each line."""
+    def digests(self) -> dict[int, int]:
+        """For each path, a number that stands for all the text in its containers."""
+        sums, digests = [0] * len(self._elements), dict.fromkeys(self.paths, 0)
+        for text in self._texts:
+            if not self._dropped[text.element]:
+                sums[text.element] += xxh3_64_intdigest(text.value.encode()) >> 32
+        for n in range(len(sums) - 1, -1, -1):
+            if n in self._scores:
+                digests[self._path_of[n]] += sums[n]
+            sums[self._elements[n].parent] += sums[n]
+        return digests
+
+    def text(self, path: int, without: Collection[int] = ()) -> str:
+        """The blocks of a path's container, one on each line, less furniture and some paths."""
         top = self.paths[path]
         inside = {top}
         for n in range(top + 1, len(self._elements)):
-            if self._elements[n].parent in inside:
+            is_left_out = n in self._scores and self._path_of[n] in without
+            if self._elements[n].parent in inside and not is_left_out:
                 inside.add(n)
         kept = (t for t in self._texts if t.element in inside and not self._dropped[t.element])
         blocks = ("".join(t.value for t in line) for _, line in groupby(kept, attrgetter("line")))
@@ -131,7 +148,8 @@ class Page:
                 continue
             tag, parent, share = elements[n].tag, elements[n].parent, 1.0
             if tag in CONTAINER_TAGS:
-                scores[n] = earned[n] * max(labels[n].promise, 2.1 if n and has_headline[n] else 1)
+                headline = HEADLINE_BONUS if n and has_headline[n] else 1.0
+                scores[n] = earned[n] * max(labels[n].promise, headline)
                 alike = siblings.get((parent, labels[n].classes), 0) > 1
                 plain_section = tag == "section" and not labels[n].classes
                 share = 1.0 if within_article[n] or alike or plain_section else 0.5
@@ -150,7 +168,7 @@ class _Label:
         tag = self.step = element.tag
         self.classes, self.hidden = "", False
         self.furniture, self.is_header = tag in FURNITURE_TAGS, tag == "header"
-        self.promise = 3.0 if tag == "article" else 1.5 if tag == "main" else 1.0
+        self.promise = ARTICLE_BONUS if tag == "article" else NAME_BONUS if tag == "main" else 1.0
         if element.attributes:
             found = _ATTRIBUTE.findall(element.attributes)
             self._read({name.lower(): "".join(value) for name, *value in reversed(found)})
@@ -167,5 +185,5 @@ class _Label:
             words = {word.lower() for name in names for word in _WORD.findall(name)}
             self.furniture |= not words.isdisjoint(FURNITURE_WORDS)
             self.is_header |= "header" in words
-            self.promise = max(self.promise, 1.0 if words.isdisjoint(ARTICLE_WORDS) else 1.5)
+            self.promise = max(self.promise, 1.0 if words.isdisjoint(ARTICLE_WORDS) else NAME_BONUS)
             self.step += "".join(sorted({_SERIAL.sub("N", name) for name in names}))

@@ -3,7 +3,8 @@
 One page can mislead, as when its comments outgrow a short article. So every page scores its
 containers and votes for the path of the best. A path wins if most of the host's pages that have it
 vote for it, which allows a winner for each of the host's templates. Pages are then read again, and
-take their text from the strongest winner that they have.
+take their text from the strongest winner that they have. Boxes inside it whose text hardly changes
+from article to article belong to the template, and are left out whatever they are called.
 """
 
 from collections.abc import Iterator
@@ -19,31 +20,47 @@ from verandah.operators.joins import enrich
 from verandah.sources.scratch import materialize_step
 
 
-def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.01) -> DataFrame:
-    """Per `host`, the hashes of its winning `paths`, from the strongest.
+def winning_paths(
+    pages: DataFrame, min_votes: int = 2, min_share: float = 0.01, min_reuse: int = 3
+) -> DataFrame:
+    """Per `host`, the hashes of its winning `paths` from the strongest, and of its `fixtures`.
 
     A winner needs `min_votes` votes, and `min_share` of all the host's, which bounds their number.
-    Pages without a host or without prose do not vote. Ties go to the path with more votes.
+    Ties go to the path with more votes. A fixture is on that share of the pages too, and each of
+    its texts accompanies `min_reuse` different articles. Pages without host or prose do not vote.
     """
 
-    def ballot(host: str, html: bytes) -> Iterator[tuple[str, int, bool]]:
+    def ballot(host: str, html: bytes) -> Iterator[tuple]:
         page = Page(html.decode(errors="replace"))
         if (best := page.best_path()) is not None:
-            yield from ((host, path, path == best) for path in page.paths)
+            texts = page.digests()
+            yield from ((host, path, path == best, texts[path], texts[best]) for path in texts)
 
     hosted = pages.select(url_host("url").alias("host"), utf8("html")).where("host != ''")
+    is_fixture = min_reuse * F.approx_count_distinct("text") <= F.approx_count_distinct("article")
     tally = materialize_step(
-        map_rows(hosted, ballot, "host string, path long, chosen boolean")
+        map_rows(hosted, ballot, "host string, path long, chosen boolean, text long, article long")
         .groupBy("host", "path")
-        .agg(F.count_if("chosen").alias("votes"), F.count("*").alias("pages"))
-        .where("votes > 0")
+        .agg(
+            F.count_if("chosen").alias("votes"),
+            F.count("*").alias("pages"),
+            is_fixture.alias("is_fixture"),
+        )
+        .where("votes > 0 OR is_fixture")
     )
     turnout = tally.groupBy("host").agg(F.sum("votes").alias("turnout"))
-    votes = F.col("votes")
-    majorities = tally.where((votes >= min_votes) & (2 * votes > F.col("pages")))
-    winners = enrich(majorities, turnout, ["host"]).where(votes >= min_share * F.col("turnout"))
-    ranked = F.sort_array(F.collect_list(F.struct(votes / F.col("pages"), votes, "path")), False)
-    return winners.groupBy("host").agg(ranked["path"].alias("paths"))
+    votes, having, quorum = F.col("votes"), F.col("pages"), min_share * F.col("turnout")
+    wins = (votes >= min_votes) & (votes >= quorum) & (2 * votes > having)
+    is_common_fixture = F.col("is_fixture") & (having >= quorum)
+    winners = F.collect_list(F.when(wins, F.struct(votes / having, votes, "path")))
+    return (
+        enrich(tally, turnout, ["host"])
+        .groupBy("host")
+        .agg(
+            F.sort_array(winners, asc=False)["path"].alias("paths"),
+            F.collect_list(F.when(is_common_fixture, F.col("path"))).alias("fixtures"),
+        )
+    )
 
 
 def extract(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
@@ -54,15 +71,16 @@ def extract(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
     space, and blocks are joined by line breaks. Null, empty and all-furniture pages give no text.
     """
 
-    def read(page_id: int, url: str, html: bytes, paths: list[int] | None) -> list[tuple]:
+    def read(page_id: int, url: str, html: bytes, paths: list, fixtures: list) -> list[tuple]:
         page = Page(html.decode(errors="replace"))
         agreed = next((path for path in paths or () if path in page.paths), None)
         path = page.best_path() if agreed is None else agreed
         if path is None:
             return [(page_id, url, "", None, False)]
-        return [(page_id, url, page.text(path), page.describe(path), agreed is not None)]
+        text = page.text(path, without=set(fixtures or ()))
+        return [(page_id, url, text, page.describe(path), agreed is not None)]
 
     hosted = pages.select("page_id", "url", utf8("html"), url_host("url").alias("host"))
     guided = enrich(hosted, winning_paths(pages) if winners is None else winners, ["host"])
     columns = "page_id long, url string, text string, container string, by_consensus boolean"
-    return map_rows(guided.select("page_id", "url", "html", "paths"), read, columns)
+    return map_rows(guided.select("page_id", "url", "html", "paths", "fixtures"), read, columns)

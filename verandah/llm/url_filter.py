@@ -20,9 +20,7 @@ from verandah.session import shuffle_partitions
 from verandah.sources.scratch import materialize_step
 
 # Words that mark a host as gambling, adult, drug-selling or advertising.
-SEED_WORDS = (
-    "casino", "poker", "bets", "adult", "porn", "xxx", "pills", "viagra", "ads", "spam",
-)
+SEED_WORDS = ("casino", "poker", "bets", "adult", "porn", "xxx", "pills", "viagra", "ads", "spam")
 
 _GROUP_TOKENS = 4
 _RULES = "combination array<string>, support long, confidence double"
