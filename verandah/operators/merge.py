@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,6 +15,8 @@ from verandah.operators.joins import join_on
 from verandah.operators.ranking import dedup_by_key
 from verandah.operators.shaping import cast_columns, flatten_struct, stack
 from verandah.operators.skew import find_hot_keys
+from verandah.operators.tally import Tally
+from verandah.session import side_by_side
 from verandah.sources.scratch import materialize
 from verandah.sources.tables import Partition, PartitionedTable
 
@@ -131,26 +133,31 @@ def _merged_partitions(
     period = table.partition_by
     if period not in keys:
         raise ValueError(f"the merge keys must include the partition column {period}")
-    arrived = materialize(cast_columns(source, table.schema))
-    # Only hashes are shuffled to rule out repeats, and the keys themselves only if two hash alike.
-    largest_key = _largest_groups(arrived, period, F.xxhash64(*keys))
-    if max(largest_key.values(), default=0) > 1:
-        largest_key = _largest_groups(arrived, period, F.struct(*keys))
-    if repeated := sorted(str(partition) for partition, size in largest_key.items() if size > 1):
+    typed = cast_columns(source, table.schema)
+    seen = Tally(typed, periods=F.collect_set(F.col(period).cast("string")))
+    arrived, stored = materialize(seen.rows), set(table.partitions())
+    periods = set(seen.result(arrived)["periods"])
+    overlap = {partition for partition in stored if str(partition) in periods}
+
+    def merged() -> DataFrame:
+        if not overlap:
+            return _labelled(arrived, "inserted")
+        overlaps = F.col(period).isin(*overlap)
+        matched = upsert(table.read_partitions(overlap), arrived.where(overlaps), keys)
+        return matched.unionByName(_labelled(arrived.where(~overlaps), "inserted"))
+
+    rows, _ = side_by_side(table.spark, [merged, partial(_refuse_repeats, arrived, keys, period)])
+    return rows, stored - overlap
+
+
+def _refuse_repeats(rows: DataFrame, keys: Sequence[str], period: str) -> None:
+    """Only hashes are shuffled to rule out repeats, and the keys themselves if two hash alike."""
+    if rows.groupBy(F.xxhash64(*keys)).count().where("count > 1").isEmpty():
+        return
+    repeats = rows.groupBy(*keys).count().where("count > 1").select(period).distinct()
+    if repeated := sorted(str(row[0]) for row in repeats.collect()):
         raise RepeatedKeyError(f"the source repeats keys in {period} {', '.join(repeated)}")
 
-    stored = set(table.partitions())
-    overlap = stored & largest_key.keys()
-    if not overlap:
-        return _labelled(arrived, "inserted"), stored
-    overlaps = F.col(period).isin(*overlap)
-    merged = upsert(table.read_partitions(overlap), arrived.where(overlaps), keys)
-    return merged.unionByName(_labelled(arrived.where(~overlaps), "inserted")), stored - overlap
-
-
-def _largest_groups(rows: DataFrame, period: str, key: Column) -> dict[Partition, int]:
-    return dict(rows.groupBy(period, key).count().groupBy(period).agg(F.max("count")).collect())
-
 
 def _labelled(rows: DataFrame, action: str) -> DataFrame:
     return rows.withColumn("action", F.lit(action))
