@@ -198,12 +198,12 @@ def test_a_backlog_leaves_only_what_the_watermark_needs(spark, folder, deliver,
 
 def test_a_small_batch_leaves_the_large_layer_alone(spark, folder):
     job = CurrentListings(spark, folder)
-    job.apply(records(spark, [record(f"u{n}", price=0) for n in range(100)]), batch_id=0)
+    job.apply(records(spark, [record(f"u{n}", price=0) for n in range(5_000)]), batch_id=0)
     for batch_id in (1, 2):
         job.apply(records(spark, [record("u7", day(batch_id), price=batch_id)]), batch_id)
-    assert job.table.read().count() == 102
+    assert job.table.read().count() == 5_002
     prices = dict(as_tuples(job.read().select(URL, "last_known_price")))
-    assert prices == {f"u{n}": 0 for n in range(100)} | {"u7": 2}
+    assert prices == {f"u{n}": 0 for n in range(5_000)} | {"u7": 2}
 
 
 def test_matching_a_sale_reads_no_week_beyond_its_reach(spark, folder):

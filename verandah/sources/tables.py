@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from verandah.operators.shaping import cast_columns, empty_frame
-from verandah.sources.folders import folder_entries, folder_exists, qualified
+from verandah.sources.folders import folder_entries, folder_exists, qualified, stored_bytes
 
 Partition = date | int
 
@@ -133,6 +133,10 @@ class PartitionedTable(Table):
         newest_first = reversed(self.partitions())
         return next((p for p in newest_first if not self.read_partitions([p]).isEmpty()), None)
 
+    def partition_bytes(self, partition: Partition) -> int:
+        """The size of the files of one of `partitions()`."""
+        return stored_bytes(self.spark, self._folder(partition))
+
     def read_partitions(self, stored: Collection[Partition]) -> DataFrame:
         """The rows of some of `partitions()`."""
         if not stored:

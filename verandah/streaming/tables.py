@@ -19,8 +19,9 @@ from verandah.operators.merge import merge_newest
 from verandah.operators.ranking import dedup_by_key, summarise_by_key
 from verandah.operators.shaping import require_not_null, stack
 from verandah.schemas import DOUBLE, LONG, TEXT, TIME
-from verandah.sources.scratch import materialize
-from verandah.sources.tables import PartitionedTable
+from verandah.sources.folders import stored_bytes
+from verandah.sources.scratch import scratch_path
+from verandah.sources.tables import PartitionedTable, store
 from verandah.streaming.runner import for_each_batch
 
 
@@ -88,14 +89,14 @@ class CurrentListings:
         )
         merged, first_batch = self._summarise(sightings), batch_id
         if below := self._layers(before=batch_id):
-            arrived = materialize(merged)
-            size, taken = arrived.count(), []
+            aside = scratch_path(self.table.spark, "batch")
+            arrived, taken = store(merged, aside), []
+            size = stored_bytes(self.table.spark, aside)
             for layer in below:
-                # Counting reads no column, so it costs little even for a large layer.
-                if (rows := self.table.read_partitions([layer]).count()) > 2 * size:
+                if (layer_size := self.table.partition_bytes(layer)) > 2 * size:
                     break
                 taken.append(layer)
-                size, first_batch = size + rows, layer % self._LAST_BATCH
+                size, first_batch = size + layer_size, layer % self._LAST_BATCH
             merged = self._summarise(stack([self.table.read_partitions(taken), arrived]))
         layer = batch_id * self._LAST_BATCH + first_batch
         self.table.replace_partitions(merged.withColumn("layer", F.lit(layer)))
