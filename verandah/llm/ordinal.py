@@ -25,6 +25,14 @@ class SparseRows(NamedTuple):
     width: int
 
 
+class _Evaluation(NamedTuple):
+    """A loss, its slope along each parameter, and a rough guess at how fast that changes."""
+
+    loss: float
+    slopes: np.ndarray
+    curvatures: np.ndarray
+
+
 def fit(
     features: SparseRows, classes: np.ndarray, penalty: float, tolerance: float = 1e-5
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -35,27 +43,29 @@ def fit(
     """
     row, column, value, width = features
     count = len(classes)
-    # The search runs on centred features, in units that even out the curvature.
-    means = np.bincount(column, value, width) / count
-    spread = np.bincount(column, np.square(value, dtype=float), width) - count * means**2
-    units = np.sqrt(count / (0.02 * spread + penalty / _SMOOTHING))
+    score = _multiplier(row, column, value, count)
+    gather = _multiplier(column, row, value, width)
+    # The search runs on centred features, which parts the weights from the thresholds.
+    means = gather(np.ones(count)) / count
+    spread = np.bincount(column, value**2, width) - count * means**2
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        weights = point[:width] * units
-        first = point[width] + means @ weights
-        return weights, np.cumsum([first, *np.exp(point[width + 1 :])])
+        first = point[width] + means @ point[:width]
+        return point[:width], np.cumsum([first, *np.exp(point[width + 1 :])])
 
-    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+    def objective(point: np.ndarray) -> _Evaluation:
         weights, thresholds = unpack(point)
-        scores = np.bincount(row, weights[column] * value, count)
-        loss, by_score, by_threshold = negative_log_likelihood(scores, thresholds, classes)
-        sizes = np.hypot(weights, _SMOOTHING)
-        by_weight = np.bincount(column, by_score[row] * value, width) + penalty * weights / sizes
-        by_gap = np.cumsum(by_threshold[::-1])[::-1] * [1, *np.diff(thresholds)]
-        slopes = np.concatenate([(by_weight + by_gap[0] * means) * units, by_gap])
-        return (loss + penalty * (sizes - _SMOOTHING).sum()) / count, slopes / count
+        loss, by_score, by_threshold = negative_log_likelihood(score(weights), thresholds, classes)
+        sizes, gaps = np.hypot(weights, _SMOOTHING), np.append(1, np.diff(thresholds))
+        by_gap = np.cumsum(by_threshold[::-1])[::-1] * gaps
+        by_weight = gather(by_score) + by_gap[0] * means + penalty * weights / sizes
+        doubt = np.abs(by_score).mean() + 1 / count
+        bends = doubt * spread + penalty * _SMOOTHING**2 / sizes**3
+        total = loss + penalty * (sizes - _SMOOTHING).sum()
+        curvatures = np.append(bends, doubt * count * gaps**2)
+        return _Evaluation(total, np.append(by_weight, by_gap), curvatures)
 
-    return unpack(_minimise(objective, np.zeros(width + classes.max()), tolerance))
+    return unpack(_minimise(objective, np.zeros(width + classes.max()), tolerance * count))
 
 
 def negative_log_likelihood(
@@ -72,33 +82,51 @@ def negative_log_likelihood(
     return (too_low + too_high - np.log(room)).sum(), -by_lower - by_upper, by_threshold
 
 
+def _multiplier(
+    target: np.ndarray, source: np.ndarray, value: np.ndarray, size: int
+) -> Callable[[np.ndarray], np.ndarray]:
+    """Multiplication by the matrix that has these values in the rows `target`, columns `source`."""
+    order = np.argsort(target, kind="stable")
+    source, value = source[order], value[order]
+    filled, starts = np.unique(target[order], return_index=True)
+
+    def multiply(vector: np.ndarray) -> np.ndarray:
+        products, result = vector.take(source), np.zeros(size)
+        products *= value
+        result[filled] = np.add.reduceat(products, starts)
+        return result
+
+    return multiply
+
+
 def _minimise(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, tolerance: float
+    objective: Callable[[np.ndarray], _Evaluation], point: np.ndarray, tolerance: float
 ) -> np.ndarray:
-    """Limited-memory BFGS with a backtracking line search."""
+    """Limited-memory BFGS, scaled by the curvatures, with a backtracking line search."""
     history = deque(maxlen=_REMEMBERED_STEPS)
-    loss, slopes = objective(point)
+    here = objective(point)
     for _ in range(_HOPELESS_STEPS):
-        if np.abs(slopes).max() <= tolerance:
+        if np.abs(here.slopes).max() <= tolerance:
             return point
-        step = -_solve_curvature(slopes, history)
+        step = -_solve_curvature(here, history)
         step /= max(1.0, np.abs(step).max())
-        while not (trial := objective(point + step))[0] <= loss + 1e-4 * (slopes @ step):
+        while not (trial := objective(point + step)).loss <= here.loss + 1e-4 * here.slopes @ step:
             step /= 2
-        if step @ (change := trial[1] - slopes) > 0:
+        if step @ (change := trial.slopes - here.slopes) > 0:
             history.append((step, change))
-        point, (loss, slopes) = point + step, trial
-    raise ArithmeticError(f"the fit did not converge: a slope is still {np.abs(slopes).max():.2g}")
+        point, here = point + step, trial
+    raise ArithmeticError("the ordinal fit did not converge")
 
 
-def _solve_curvature(slopes: np.ndarray, history: deque) -> np.ndarray:
-    result, shares = slopes.copy(), []
+def _solve_curvature(here: _Evaluation, history: deque) -> np.ndarray:
+    result, shares = here.slopes.copy(), []
     for step, change in reversed(history):
         shares.append((step @ result) / (step @ change))
         result -= shares[-1] * change
+    result /= here.curvatures
     if history:
         step, change = history[-1]
-        result *= (step @ change) / (change @ change)
+        result *= (step @ change) / (change @ (change / here.curvatures))
     for step, change in history:
         result += (shares.pop() - (change @ result) / (step @ change)) * step
     return result
