@@ -130,3 +130,20 @@ def test_quoting_keeps_spelling_and_never_mends_or_breaks_json(spark):
         '{"a":[01.5]}': '{"a":[01.5]}',
     }
     assert evaluate(spark, json_text.quote_leading_numbers, cases) == list(cases.values())
+
+
+def test_named_members_tell_a_string_from_a_bare_value_and_take_the_last(spark):
+    cases = {
+        '{"a":"1.50","b":1.50,"c":0}': (("1.50", None), (None, "1.50")),
+        '{"a":{"x":1}, "\\u0061" : "null", "b":[null, "\\""]}': (
+            ("null", None),
+            (None, '[null, "\\""]'),
+        ),
+        '{"a":"x","a":null,"B":true}': ((None, None), None),
+        " { } ": (None, None),
+        '[{"a":1}]': None,
+        "5": None,
+        None: None,
+    }
+    found = evaluate(spark, lambda text: json_text.named_members(text, ["a", "b"]), cases)
+    assert found == list(cases.values())

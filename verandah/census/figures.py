@@ -37,7 +37,7 @@ def decode_landing(
 def census_rows(decoded: DataFrame) -> DataFrame:
     """The sound observations as the warehouse keeps them: hashed, and cut to whole numbers."""
     whole_number = F.expr(
-        """IF(measure ILIKE '%e%',
+        """IF(measure LIKE ANY ('%e%', '%E%'),
               try_cast(value AS bigint),
               try_cast(substring_index(measure, '.', 1) AS bigint))"""
     )

@@ -30,6 +30,8 @@ _STRING = f'"{_STRING_REST}'
 _FLAT_CONTAINER = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING})*+[\]}}]'
 _SHALLOW_CONTAINER = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{_FLAT_CONTAINER})*+[\]}}]'
 _UP_TO_COMMA = rf'(?:[^",\[{{]++|{_STRING}|{_SHALLOW_CONTAINER}|[\[{{])++'
+# A member's key with its colon, and its value.
+_MEMBER = rf"(?s)\A({_STRING}\s*+:)\s*+(.*+)"
 _WHITE_SPACE = " \t\r\n"
 _MARK = "~"
 # The numbers that the parser respells when it hands them over as text: all but plain integers.
@@ -78,20 +80,29 @@ def array_objects(text: Column) -> Column:
 def members(text: Column) -> Column:
     """A map from each key of valid JSON to its last value as written; null if it is no object."""
 
-    def entry(member: Column) -> Column:
-        key = as_text(F.regexp_extract(member, rf"\A{_STRING}", 0))
-        value = F.regexp_extract(member, rf"(?s)\A{_STRING}\s*+:\s*+(.*+)", 1)
-        return F.struct(key.alias("key"), value.alias("value"))
+    def entry(key: Column, member: Column) -> Column:
+        return F.struct(key.alias("key"), F.regexp_extract(member, _MEMBER, 2).alias("value"))
 
-    entries = F.transform(_parts(text, F.array_size(F.json_object_keys(text))), entry)
-    return F.when(text.rlike(r"\A\s*+\{"), F.map_from_entries(distinct_entries(entries)))
+    entries = F.zip_with(F.json_object_keys(text), _written_members(text), entry)
+    return F.map_from_entries(distinct_entries(entries))
 
 
-def as_text(value: Column) -> Column:
-    """What a JSON value means in a text field: a string's content, null, or else its own text."""
-    escaped = F.get(F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>"), 0)
-    content = F.when(value.contains("\\"), escaped).otherwise(F.trim(value, F.lit('"')))
-    return F.when(value.startswith('"'), content).when(value != "null", value)
+def named_members(text: Column, names: Sequence[str]) -> Column:
+    """A struct of the last value that valid JSON has under each name; null if it is no object.
+
+    A string has its `content`. Any other value but null has its text as written, called `bare`.
+    """
+
+    def described(member: Column) -> Column:
+        key, value = (F.regexp_extract(member, _MEMBER, group) for group in (1, 2))
+        content = F.concat(F.lit('{"content":'), value, F.lit("}"))
+        bare = F.to_json(F.struct(value.alias("bare")))
+        is_string_or_null = member.endswith('"') | member.endswith("null")
+        return F.concat(key, F.when(is_string_or_null, content).otherwise(bare))
+
+    fields = ", ".join(f"`{name}`: struct<content: string, bare: string>" for name in names)
+    rewritten = _object_of(F.transform(_written_members(text), described))
+    return F.from_json(rewritten, f"struct<{fields}>")
 
 
 def value_type(value: Column, string_start: str = '"') -> Column:
@@ -230,6 +241,10 @@ def _string_values(mark: str) -> str:
     return rf'\G((?:[^"]++|{_STRING}(?=\s*+:))*+"){mark}({_STRING_REST})'
 
 
+def _written_members(text: Column) -> Column:
+    return _parts(text, F.array_size(F.json_object_keys(text)))
+
+
 def _parts(container: Column, count: Column) -> Column:
     """The elements or members of valid JSON as written, given their number; null without it.
 
@@ -241,11 +256,13 @@ def _parts(container: Column, count: Column) -> Column:
         bare = F.regexp_replace(piece, _STRING, "")
         return F.length(F.translate(bare, "]}", "")) - F.length(F.translate(bare, "[{", ""))
 
+    def with_comma(piece: Column, depth: Column) -> Column:
+        # Valid JSON holds no NUL, so it can stand for the commas that end a part.
+        return F.concat(piece, F.when(depth > 0, ",").otherwise("\0"))
+
     def whole(pieces: Column) -> Column:
         depths = running(F.transform(pieces, depth_change), lambda a, b: a + b)
-        # Valid JSON holds no NUL, so it can stand for the commas that end a part.
-        commas = F.transform(depths, lambda depth: F.when(depth > 0, ",").otherwise("\0"))
-        ended = F.zip_with(pieces, commas, lambda piece, comma: F.concat(piece, comma))
+        ended = F.zip_with(pieces, depths, with_comma)
         rejoined = F.slice(F.split(F.array_join(ended, ""), "\0"), 1, count)
         return F.when(F.array_size(pieces) == count, pieces).when(count.isNotNull(), rejoined)
 

@@ -10,7 +10,6 @@ from verandah import schemas
 from verandah.functions import json_text
 from verandah.functions.dates import iso_text, parse_iso_time
 from verandah.functions.evaluation import let, once
-from verandah.functions.text import matches
 from verandah.sources.landing import PAYLOAD, envelope
 
 _FIELDS = schemas.LISTING_FIELDS | {"city": schemas.TEXT, "execution_time": schemas.TEXT}
@@ -57,8 +56,7 @@ def readable_records(parsed: DataFrame) -> DataFrame:
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Replace `body` with its `elements`, which is null unless it is one complete JSON array."""
-    elements = once(json_text.array_objects(F.col("body")))
-    return responses.withColumn("elements", elements).drop("body")
+    return responses.withColumn("elements", _elements()).drop("body")
 
 
 def ingest_array_responses(parsed: DataFrame, member: str = PAYLOAD) -> DataFrame:
@@ -74,13 +72,7 @@ def ingest_array_responses(parsed: DataFrame, member: str = PAYLOAD) -> DataFram
         "fetched_at",
         F.posexplode("elements").alias("element_index", "element"),
     )
-    fetched_at = F.col("fetched_at")
-    payload = json_text.with_members(
-        F.col("element"), _TEXT_MEMBERS, city=F.trim("city"), execution_time=iso_text(fetched_at)
-    )
-    stamps = (F.col("response_id"), fetched_at, F.col("element_index"))
-    line = envelope(payload, *stamps, member=member)
-    return elements.where(F.isnotnull("element")).select(line.alias("line"))
+    return elements.where(F.isnotnull("element")).select(_landing_line(member).alias("line"))
 
 
 def undeclared_members(member: str = PAYLOAD) -> Column:
@@ -89,9 +81,24 @@ def undeclared_members(member: str = PAYLOAD) -> Column:
     return F.map_filter(payload, lambda name, _: ~name.isin(*DECLARED_MEMBERS))
 
 
+# Each of these is built once, since that takes as long as parsing tens of thousands of lines.
+@cache
+def _elements() -> Column:
+    return once(json_text.array_objects(F.col("body")))
+
+
+@cache
+def _landing_line(member: str) -> Column:
+    fetched_at = F.col("fetched_at")
+    payload = json_text.with_members(
+        F.col("element"), _TEXT_MEMBERS, city=F.trim("city"), execution_time=iso_text(fetched_at)
+    )
+    stamps = (F.col("response_id"), fetched_at, F.col("element_index"))
+    return envelope(payload, *stamps, member=member)
+
+
 @cache
 def _parsed_envelope(member: str) -> Column:
-    """Built once, since building it takes as long as parsing tens of thousands of lines."""
     line = F.col("line")
     schema = schemas.layout(record_id=schemas.LONG, element_index=schemas.INT, **{member: _PAYLOAD})
     fields = ", ".join(f"`{field.name}`:{field.dataType.simpleString()}" for field in schema)
@@ -103,18 +110,22 @@ def _parsed_envelope(member: str) -> Column:
     regular = let(json_text.parse_flawless(line, fields), unless_respelt)
 
     # The few other lines are cut into their members' own texts, which are then typed one by one.
-    irregular = F.when(json_text.is_object(line), _typed(line, schema))
+    irregular = F.when(json_text.is_object(line), _typed_object(line, schema))
     return once(F.coalesce(regular, irregular))
 
 
-def _typed(written: Column, kind: T.DataType) -> Column:
+def _typed_object(written: Column, kind: T.StructType) -> Column:
     def fields(members: Column) -> Column:
         values = (_typed(members[field.name], field.dataType).alias(field.name) for field in kind)
         return F.when(F.isnotnull(members), F.struct(*values))
 
+    return let(json_text.named_members(written, kind.names), fields)
+
+
+def _typed(value: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.StructType):
-        return let(json_text.members(written), fields)
+        return _typed_object(value["bare"], kind)
     if kind == schemas.TEXT:
-        return json_text.as_text(written)
-    number = json_text.NUMBER_PATTERN if kind == schemas.DOUBLE else "-?[0-9]+"
-    return F.when(matches(written, number), written.try_cast(kind))
+        return F.coalesce(value["content"], value["bare"])
+    # Of bare JSON values only numbers can be cast, and to an integer only those written as one.
+    return value["bare"].try_cast(kind.simpleString())
