@@ -16,6 +16,7 @@ from verandah.operators.merge import RepeatedKeyError, merge_into, merge_newest
 from verandah.plans.queries import bronze_census
 from verandah.session import side_by_side, temporary_settings
 from verandah.sources import landing, scratch
+from verandah.sources.folders import folder_entries
 from verandah.sources.tables import PartitionedTable, Table
 from verandah.streaming.queries import stream_landing_files
 
@@ -197,3 +198,11 @@ def test_jobs_side_by_side_all_finish_before_an_error_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, jobs)
     assert finished == [3]
+
+
+def test_a_folder_lists_its_names_as_they_are(spark, tmp_path):
+    assert folder_entries(spark, str(tmp_path)) == folder_entries(spark, f"{tmp_path}/none") == []
+    names = [" a, b ", "50%2F", "line\nbreak", "week=2023-01-02", "x?y#z"]
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert sorted(folder_entries(spark, str(tmp_path))) == names

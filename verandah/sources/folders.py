@@ -2,7 +2,7 @@
 
 import time
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -17,7 +17,11 @@ def folder_entries(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = _locate(spark, folder)
     if not file_system.exists(path):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(path)]
+    # The listing leaves the JVM as one text; entry by entry it would take four calls for each.
+    statuses = file_system.listStatus(path)
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    listing = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return [entry.rpartition("/")[2] for entry in listing.split("\0") if entry]
 
 
 def stored_bytes(spark: SparkSession, folder: str) -> int:
@@ -61,5 +65,10 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
 
 
 def _locate(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path = _java_class(spark, "org.apache.hadoop.fs.Path")(folder)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    """Found in one search of the class path, where a dotted attribute takes one for each part."""
+    return getattr(spark._jvm, name)
