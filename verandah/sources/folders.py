@@ -1,10 +1,17 @@
 """Looking at folders on whichever file system the session is set up for."""
 
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+from verandah.session import temporary_settings
+
+_listing = Lock()
+
 
 def folder_exists(spark: SparkSession, folder: str) -> bool:
     """Whether anything is stored under this path."""
@@ -64,6 +71,13 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
 
 
+@contextmanager
+def listing_in_one_wave(spark: SparkSession) -> Iterator[None]:
+    """Apply `listing_settings` to the reads opened in a block, for one thread at a time."""
+    with _listing, temporary_settings(spark, listing_settings(spark)):
+        yield
+
+
 def _locate(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
     path = _java_class(spark, "org.apache.hadoop.fs.Path")(folder)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

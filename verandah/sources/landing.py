@@ -16,8 +16,7 @@ from verandah import schemas
 from verandah.functions.dates import as_instant
 from verandah.operators.joins import enrich
 from verandah.operators.shaping import empty_frame, stack
-from verandah.session import temporary_settings
-from verandah.sources.folders import folder_entries, folder_exists, listing_settings
+from verandah.sources.folders import folder_entries, folder_exists, listing_in_one_wave
 
 PAYLOAD = "payload"
 
@@ -94,7 +93,7 @@ def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = 2**40) -> DataFrame:
     """`scan_lines` as a stream that reads each file once, working off a backlog in batches."""
-    with temporary_settings(spark, listing_settings(spark)):
+    with listing_in_one_wave(spark):
         files = spark.readStream.options(**_FILES, maxBytesPerTrigger=batch_bytes)
         return _with_long_paths(_as_lines(files.text(folder)), folder)
 

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from verandah.operators.shaping import cast_columns, empty_frame
-from verandah.sources.folders import folder_entries, folder_exists, qualified, stored_bytes
+from verandah.sources.folders import (
+    folder_entries,
+    folder_exists,
+    listing_in_one_wave,
+    qualified,
+    stored_bytes,
+)
 
 Partition = date | int
 
@@ -137,12 +143,18 @@ class PartitionedTable(Table):
         """The size of the files of one of `partitions()`."""
         return stored_bytes(self.spark, self._folder(partition))
 
+    def read(self) -> DataFrame:
+        """The rows of all partitions. Fails if the table is missing."""
+        with listing_in_one_wave(self.spark):
+            return super().read()
+
     def read_partitions(self, stored: Collection[Partition]) -> DataFrame:
         """The rows of some of `partitions()`."""
         if not stored:
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*(self._folder(partition) for partition in sorted(stored)))
+        with listing_in_one_wave(self.spark):
+            return reader.parquet(*(self._folder(partition) for partition in sorted(stored)))
 
     def replace(self, rows: DataFrame) -> None:
         """Discard all partitions and then write the rows, as when a table is first taken over."""
