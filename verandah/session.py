@@ -16,6 +16,10 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Keeps generated classes for later jobs, where Spark would keep only the last 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to its session, so sessions and streams can share one class loader.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
