@@ -36,7 +36,10 @@ _RATES = hashed(
     [*(f"{a[0]} {b[0]}".encode() for a in _KINDS for b in _KINDS), b"same word", b"same line"]
 )
 # Rates are small beside the 1 of a word that is present; this puts them on a par.
-_RATE_SCALE = 10
+_RATE_SCALE = 40
+# A stem's value levels off here. Without a limit, a text full of words that mark a middle grade
+# would overshoot that grade, and the fit would give them too little weight for ordinary texts.
+_STEM_LIMIT = 2
 
 
 @dataclass(frozen=True)
@@ -73,9 +76,10 @@ def text_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     rates[-1] = (len(lines) - len(set(lines))) / max(len(lines), 1)
     stems = Counter([token[:STEM_BYTES] for token in tokens if len(token) > STEM_BYTES])
     seen, vocabulary = np.flatnonzero(rates), hashed(dict.fromkeys(tokens))
-    rates = np.append(rates[seen], np.fromiter(stems.values(), float) / max(len(tokens), 1))
+    usage = np.fromiter(stems.values(), float) / max(len(tokens), 1)
+    values = [_RATE_SCALE * np.sqrt(rates[seen]), _STEM_LIMIT * np.tanh(_RATE_SCALE * usage)]
     features = np.concatenate([_RATES[seen], ~hashed(stems), vocabulary]) & (2**HASH_BITS - 1)
-    return features, np.append(_RATE_SCALE * np.sqrt(rates), np.ones(len(vocabulary)))
+    return features, np.concatenate([*values, np.ones(len(vocabulary))])
 
 
 def fit_model(
@@ -83,13 +87,13 @@ def fit_model(
     ratings: DataFrame,
     max_examples: int = 10_000,
     max_features: int = 4_096,
-    penalty: float = 1.0,
+    penalty: float = 0.5,
 ) -> QualityModel:
     """Fit the model to `ratings`, which has `doc_id` and an integer `grade`, higher being better.
 
     It learns from the `max_examples` rated documents whose ids hash lowest, and from the
-    `max_features` features that correlate most with their grades. Null grades are ignored, and a
-    document rated twice has its lower grade. If only one grade occurs, every text gets it.
+    `max_features` most telling features, but no more than one per example. Null grades are ignored,
+    and a document rated twice has its lower grade. If only one grade occurs, every text gets it.
     """
     texts = document_bytes(documents)
     lowest = ratings.groupBy("doc_id").agg(F.min(F.col("grade").cast("int")).alias("grade"))
@@ -107,7 +111,8 @@ def fit_model(
     if len(grades) < 2:
         return QualityModel(tuple(grades.tolist()))
     cells = examples.select("doc_id", "grade", F.inline(F.arrays_zip("feature", "value")))
-    telling = _telling_features(cells, len(known), float(grades[classes].mean()), max_features)
+    counts = dict(zip(grades.tolist(), np.bincount(classes).tolist()))
+    telling = _telling_features(cells, counts, min(max_features, len(known)))
     kept = cells.join(F.broadcast(telling), "feature").drop("grade").toArrow()
     kept = kept.sort_by([("doc_id", "ascending"), ("feature", "ascending")])
     features, columns = np.unique(kept["feature"].to_numpy(), return_inverse=True)
@@ -154,12 +159,20 @@ def drop_low_quality(
     return without_documents(documents, materialize_step(graded.where("NOT keep").select("doc_id")))
 
 
-def _telling_features(cells: DataFrame, examples: int, mean_grade: float, most: int) -> DataFrame:
-    """The features, of those in two documents or more, that best explain the grade on their own."""
-    value = F.col("value")
-    covariance = F.sum(value * (F.col("grade") - mean_grade))
-    variance = F.sum(value * value) - F.pow(F.sum(value), 2) / examples
-    strength = F.round(F.pow(covariance, 2) / (variance + 1), 6)
+def _telling_features(cells: DataFrame, counts: dict[int, int], most: int) -> DataFrame:
+    """The features, of those in two documents or more, that best part a grade from all above it.
+
+    Each step is measured by itself, so that an easy one does not drown the signs of a hard one.
+    """
+
+    def chi_square(grade: int) -> Column:
+        examples = sum(count for other, count in counts.items() if other >= grade)
+        share, value = counts[grade] / examples, F.when(F.col("grade") >= grade, F.col("value"))
+        covariance = F.sum(value * ((F.col("grade") == grade).cast("int") - share))
+        variance = F.sum(value * value) - F.pow(F.sum(value), 2) / examples
+        return F.pow(covariance, 2) / (variance + 1) / (share * (1 - share))
+
+    strength = F.round(F.array_max(F.array(*map(chi_square, sorted(counts)[:-1]))), 6)
     measured = cells.groupBy("feature").agg(strength.alias("strength"), F.count("*").alias("n"))
     ranked = measured.where("n > 1").orderBy(F.desc("strength"), "feature")
     return ranked.limit(most).select("feature")
