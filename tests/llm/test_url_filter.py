@@ -70,3 +70,14 @@ def test_a_seed_word_labels_a_host_whatever_its_rating(spark):
     pages = frame(spark, enumerate(urls), "page_id long, url string")
     labelled = url_filter.label_urls(pages, ratings)
     assert_same_rows(labelled, zip(urls, [True, True, False]))
+
+
+def test_rules_that_random_labels_could_give_are_pruned(spark):
+    rng = random.Random(2)
+    noise = [(f"http://h{n % 150}/p{n}", rng.random() < 0.5) for n in range(750)]
+    rows = [*noise, *((f"http://bad/q{n}", n > 0) for n in range(30))]
+    examples = frame(spark, rows, "url string, unwanted boolean")
+    assert url_filter.mine_rules(examples).count() > 1
+    pruned = url_filter.mine_rules(examples, max_chance=0.05)
+    assert_same_rows(pruned, [(["host:bad"], 29, 29 / 30)])
+    assert url_filter.mine_rules(examples.where("unwanted"), max_chance=0.05).isEmpty()

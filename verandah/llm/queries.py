@@ -82,7 +82,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = grades(spark, data_dir).select(
         F.col("doc_id").alias("page_id"), (F.col("grade") < CLEAN).alias("unwanted")
     )
-    mined = url_filter.mine_rules(url_filter.label_urls(pages, ratings))
+    mined = url_filter.mine_rules(url_filter.label_urls(pages, ratings), max_chance=0.05)
     return url_filter.judge_urls(pages, LISTED_URLS, mined)
 
 

@@ -46,6 +46,7 @@ def mine_rules(
     min_urls: int = 4,
     min_confidence: float = 0.9,
     max_tokens: int = 3,
+    max_chance: float | None = None,
 ) -> DataFrame:
     """The smallest combinations of up to `max_tokens` tokens that mark a URL as unwanted.
 
@@ -53,6 +54,10 @@ def mine_rules(
     least `min_urls` and `min_support` of all labelled) and `confidence` (their share of all that
     hold it). Rows with a null are ignored, and a repeated URL counts once, as unwanted if any of
     its rows says so. Of tokens that only ever occur together, the longest stands for all.
+
+    Among many combinations some pass by luck. With `max_chance`, a rule stays only if the chance
+    that random labels give it, times the number of combinations of its size, is at most that.
+    See Webb, "Layered Critical Values" (2008).
     """
     examples = materialize_step(
         labelled.select("url", "unwanted")
@@ -61,7 +66,8 @@ def mine_rules(
         .agg(F.max(F.col("unwanted").cast("long")).alias("unwanted"))
         .select(F.xxhash64("url").alias("url"), "unwanted", url_tokens("url").alias("tokens"))
     )
-    needed = max(min_urls, ceil(min_support * examples.count()), 1)
+    urls, base_rate = examples.agg(F.count("*"), F.avg("unwanted")).first()
+    needed = max(min_urls, ceil(min_support * urls), 1)
     baskets = materialize_step(_frequent_tokens(examples, needed))
     candidates = _frequent_combinations(baskets.where("unwanted = 1"), needed, max_tokens)
     if candidates is None:
@@ -75,6 +81,13 @@ def mine_rules(
         .agg(F.expr("sum(unwanted) AS support"), F.expr("sum(unwanted) / sum(urls) AS confidence"))
         .where((F.col("support") >= needed) & (F.col("confidence") >= min_confidence))
     )
+    if max_chance is not None:
+        tried = candidates.groupBy(F.size("combination").alias("size")).count()
+        rules = (
+            rules.join(materialize_step(tried), F.size("combination") == F.col("size"))
+            .where(_surprise(base_rate) >= F.log(F.col("count") / max_chance))
+            .drop(*tried.columns)
+        )
     wider = _matching(rules.select(F.col("combination").alias("tokens")), rules)
     redundant = wider.where("size(combination) < size(tokens)").selectExpr("tokens AS combination")
     return rules.join(redundant, "combination", "left_anti")
@@ -120,6 +133,15 @@ def _longest_fit(listed: Mapping[str, str]) -> Column:
     return choice
 
 
+def _surprise(base_rate: float) -> Column:
+    """Minus the log of Chernoff's bound on the chance that random labels give a rule."""
+    confidence, support = F.col("confidence"), F.col("support")
+    exceptions = support / confidence - support
+    against = F.when(confidence < 1, exceptions * F.log((1 - confidence) / (1 - base_rate)))
+    evidence = support * F.log(confidence / base_rate) + against.otherwise(0.0)
+    return F.when(confidence > base_rate, evidence).otherwise(0.0)
+
+
 def _matching(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row beside every rule whose `combination` is among the row's `tokens`."""
     index = rules.withColumn("token", F.col("combination")[0])
