@@ -21,7 +21,7 @@ from verandah.operators.merge import high_water_mark, since_high_water, upsert
 from verandah.operators.ordering import with_row_position
 from verandah.operators.quantiles import exact_quantiles, with_bands
 from verandah.operators.ranking import dedup_by_key, first_record_per_source
-from verandah.operators.skew import find_hot_keys
+from verandah.operators.skew import find_hot_keys, thin_copies
 from verandah.operators.tally import Tally
 from verandah.operators.views import sql_over_views
 from verandah.session import temporary_settings
@@ -284,3 +284,11 @@ def test_sql_sees_frames_by_name(spark):
     statement = "SELECT count(*) FROM few JOIN many USING (id)"
     counted = sql_over_views(spark, statement, few=spark.range(3), many=spark.range(1, 9))
     assert as_tuples(counted) == [(2,)]
+
+
+def test_thinning_leaves_a_flood_of_copies_one_row_per_batch(spark):
+    key = F.when(F.col("id") % 3 == 0, F.col("id")).when(F.col("id") % 3 == 1, -1)
+    rows = spark.range(30_000, numPartitions=3).select(key.alias("key"), F.lit("x").alias("_row"))
+    left = Counter(row.key for row in thin_copies(rows, ["key"]).collect())
+    assert left == dict.fromkeys(range(0, 30_000, 3), 1) | {-1: 3, None: 3}
+    assert thin_copies(rows.where("key < -1"), ["key"]).collect() == []

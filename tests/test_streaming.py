@@ -194,6 +194,8 @@ def test_a_backlog_leaves_only_what_the_watermark_needs(spark, folder, deliver,
         return state.load(CityActivity(spark, folder).checkpoint).count()
 
     assert held_after(2) < 1_500 and held_after(3) == 80
+    operators = spark.read.format("state-metadata").load(CityActivity(spark, folder).checkpoint)
+    assert operators.where("operatorName = 'dedupe'").count() == 1
 
 
 def test_a_small_batch_leaves_the_large_layer_alone(spark, folder):

@@ -1,8 +1,10 @@
 """Finding and spreading the keys that hold too many rows for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,3 +49,19 @@ def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     salt = F.when(hot.holds_row(), F.spark_partition_id())
     tasks = shuffle_partitions(rows.sparkSession)
     return rows.withColumn("_salt", salt).repartition(tasks, *keys, "_salt").drop("_salt")
+
+
+def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of each key in every Arrow batch, without a shuffle or state.
+
+    This is the map-side step that a stream's deduplication lacks: a flood of one row's copies
+    reaches it thousands of times smaller. Null keys are equal.
+    """
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table({key: batch[key] for key in keys} | {"_row": np.arange(len(batch))})
+            kept = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(kept["_row_min"].to_numpy())
+
+    return rows.mapInArrow(firsts, rows.schema)

@@ -19,6 +19,7 @@ from verandah.operators.moments import exact_mean
 from verandah.operators.ranking import top_per_key
 from verandah.operators.sequences import in_order, previous
 from verandah.operators.shaping import require_not_null
+from verandah.operators.skew import thin_copies
 from verandah.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, TEXT, TIME
 from verandah.sources.scratch import materialize
 from verandah.sources.tables import PartitionedTable
@@ -39,12 +40,9 @@ def distinct_events(records: DataFrame) -> DataFrame:
     # Spark drops a row that lies exactly on the watermark, hence the extra second.
     delay = f"{MAX_DELAY.total_seconds() + 1:.0f} seconds"
     event_time = as_instant(F.col("execution_time") + _HEAD_START)
-    events = on_time(records).withColumn("event_time", event_time)
-    key = ["record_id", "event_time"]
-    # A stream's deduplication has no map-side step, so a flood of one record's copies is first
-    # thinned out per input partition, in many tasks.
-    salted = events.withWatermark("event_time", delay).withColumn("salt", F.spark_partition_id())
-    return salted.dropDuplicates([*key, "salt"]).drop("salt").dropDuplicates(key)
+    thinned = thin_copies(on_time(records), ["record_id", "execution_time"])
+    events = thinned.withColumn("event_time", event_time).withWatermark("event_time", delay)
+    return events.dropDuplicates(["record_id", "event_time"])
 
 
 class CityActivity:
