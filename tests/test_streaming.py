@@ -198,6 +198,31 @@ def test_a_backlog_leaves_only_what_the_watermark_needs(spark, folder, deliver,
     assert operators.where("operatorName = 'dedupe'").count() == 1
 
 
+def long_backlog(spark):
+    """200,000 made-up sightings, a minute apart and five to a listing, each delivered twice."""
+    fetched = "TIMESTAMP_NTZ '2023-05-01' + make_dt_interval(0, 0, int(id DIV 2))"
+    return spark.range(400_000).selectExpr(
+        "id DIV 2 AS record_id",
+        f"{fetched} AS landed_at",
+        f"{fetched} AS execution_time",
+        "'SOLD' AS result",
+        "7L AS price",
+        "'Sydney' AS city",
+        f"'https://homes.example/' || (id DIV 10) AS {URL}",
+    )
+
+
+def last_batch(spark, job):
+    return spark.read.format("state-metadata").load(job.checkpoint).first().maxBatchId
+
+
+def test_windows_work_off_a_long_backlog_in_few_batches(spark, folder, tmp_path):
+    job = CityActivity(spark, folder)
+    replay_stream([long_backlog(spark)], str(tmp_path / "inbox"), job.catch_up, ["landed_at"])
+    assert sum(row.record_count for row in job.read().collect()) == 2 * 200_000
+    assert last_batch(spark, job) <= 4
+
+
 def test_a_small_batch_leaves_the_large_layer_alone(spark, folder):
     job = CurrentListings(spark, folder)
     job.apply(records(spark, [record(f"u{n}", price=0) for n in range(5_000)]), batch_id=0)

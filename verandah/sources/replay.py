@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verandah.functions.dates import midnight
+from verandah.session import shuffle_partitions, temporary_settings
 from verandah.sources.folders import move_in_order
 from verandah.sources.scratch import scratch_path
 
 # An ordered delivery is cut into this many batches of a file per core, as far as these sizes allow.
-_BATCHES = 64
-_FEWEST_FILE_ROWS, _MOST_FILE_ROWS = 6_000, 4_000_000
+# Planning and committing a batch costs each core as much as tens of thousands of rows do, and a
+# task holds its changes to the state in memory until that commit.
+_BATCHES = 4
+_FEWEST_FILE_ROWS, _MOST_FILE_ROWS = 100_000, 250_000
 
 
 def deliveries(rows: DataFrame, arrival: str, cuts: Sequence[date]) -> list[DataFrame]:
@@ -39,15 +42,20 @@ def replay_stream(
     """Deliver each part to the inbox and let a streaming job catch up with it and stop.
 
     With an `order`, the job gets a part in that order and in batches of bounded size, so that a
-    watermark moves and state expires while a backlog is worked off.
+    watermark moves and state expires while a backlog is worked off. Every batch commits every
+    partition of that state, so it gets no more partitions than a batch has files.
     """
     for part in parts:
-        stream = part.sparkSession.readStream.schema(part.schema)
+        spark, settings = part.sparkSession, {}
+        stream = spark.readStream.schema(part.schema)
         if order:
-            stream = stream.option("maxFilesPerTrigger", _deliver_in_order(part, inbox, order))
+            files = _deliver_in_order(part, inbox, order)
+            stream = stream.option("maxFilesPerTrigger", files)
+            settings["spark.sql.shuffle.partitions"] = str(min(shuffle_partitions(spark), files))
         else:
             part.write.mode("append").parquet(inbox)
-        catch_up(stream.parquet(inbox))
+        with temporary_settings(spark, settings):
+            catch_up(stream.parquet(inbox))
 
 
 def _deliver_in_order(part: DataFrame, inbox: str, order: Sequence[str]) -> int:

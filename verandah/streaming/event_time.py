@@ -42,7 +42,8 @@ def distinct_events(records: DataFrame) -> DataFrame:
     event_time = as_instant(F.col("execution_time") + _HEAD_START)
     thinned = thin_copies(on_time(records), ["record_id", "execution_time"])
     events = thinned.withColumn("event_time", event_time).withWatermark("event_time", delay)
-    return events.dropDuplicates(["record_id", "event_time"])
+    # With the time first, records that arrive together also lie together in the state.
+    return events.dropDuplicates(["event_time", "record_id"])
 
 
 class CityActivity:
