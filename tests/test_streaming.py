@@ -223,6 +223,14 @@ def test_windows_work_off_a_long_backlog_in_few_batches(spark, folder, tmp_path)
     assert last_batch(spark, job) <= 4
 
 
+def test_spells_work_off_a_long_backlog_in_few_batches(spark, folder, tmp_path):
+    job = ListingSpells(spark, folder)
+    replay_stream([long_backlog(spark)], str(tmp_path / "inbox"), job.catch_up, ["landed_at"])
+    assert as_tuples(job.read().groupBy("sightings", "max_price").count()) == [(5, 7, 40_000)]
+    assert last_batch(spark, job) <= 4
+    assert not list(tmp_path.rglob("*.changelog"))
+
+
 def test_a_small_batch_leaves_the_large_layer_alone(spark, folder):
     job = CurrentListings(spark, folder)
     job.apply(records(spark, [record(f"u{n}", price=0) for n in range(5_000)]), batch_id=0)

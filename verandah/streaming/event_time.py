@@ -96,9 +96,11 @@ class ListingSpells:
     def catch_up(self, records: DataFrame) -> None:
         """Process the stream's new records, store the spells that have closed, and stop."""
         spell = F.session_window("event_time", f"{self.QUIET.total_seconds():.0f} seconds")
+        # Spark sorts sightings to merge them; see `keyed_window` for the leading hash.
         spells = (
             distinct_events(require_not_null(records, URL))
-            .groupBy(URL, spell)
+            .withColumn("url_hash", F.xxhash64(URL))
+            .groupBy("url_hash", URL, spell)
             .agg(F.count("*").alias("count"), F.max("price").alias("max"))
         )
         append_to_folder(self._described(spells), self.checkpoint, self.closed)
