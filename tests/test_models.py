@@ -66,6 +66,27 @@ def test_equations_that_span_several_blocks_have_the_same_solution(spark):
     assert_same_rows(least_squares(examples, 1.0, block_entries=7), zip(names, exact.tolist()))
 
 
+def test_overlapping_categories_in_several_blocks_take_few_jobs(spark):
+    rng = np.random.default_rng(3)
+    agency = rng.zipf(1.3, 2_000) % 150
+    rows = pd.DataFrame({"id": agency, "name": agency, "city": agency % 5})
+    design = pd.get_dummies(rows.astype(str)).assign(intercept=1).astype(float)
+    labels = rng.random(2_000) + np.sin(agency)
+    terms = ([(name, 1.0) for name in design.columns[row > 0]] for row in design.to_numpy())
+    columns = "terms array<struct<term: string, value: double>>, label double, weight double"
+    examples = frame(spark, zip(terms, labels, np.ones(2_000)), columns)
+    normal = design.T @ design + 40 * np.diag(design.columns != "intercept")
+    exact = np.linalg.solve(normal, design.T @ labels)
+
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "several blocks")
+    try:
+        effects = least_squares(examples, 40.0, block_entries=1_000)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert_same_rows(effects, zip(design.columns, exact.tolist()), tolerance=1e-8)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("several blocks")) < 50
+
+
 @pytest.fixture(scope="module")
 def homes():
     """Made-up homes whose suburb all but follows from their postcode, which slows a naive fit."""

@@ -1,11 +1,11 @@
 """Penalised least squares with an effect for each of any number of named terms.
 
-One pass sums the normal equations into a table. They are solved by conjugate gradients, each step
-of which is preconditioned by solving bounded blocks of the equations inside tasks. Neither terms
-nor effects ever leave the executors.
+One pass sums the normal equations into a table. They are solved by conjugate gradients: inside one
+task while they fit a bounded block, and otherwise across as many blocks as they need. The terms
+never leave the executors, and of the effects only a bounded number do.
 """
 
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verandah.operators.joins import enrich
-from verandah.sources.scratch import materialize, materialize_step
+from verandah.models.block_solver import solve_in_blocks
+from verandah.sources.scratch import materialize
 
 # The one term that is not penalised.
 INTERCEPT = "intercept"
@@ -40,39 +40,10 @@ def least_squares(
     solves, and changes no result. Raises ArithmeticError if `TOLERANCE` cannot be reached.
     """
     equations = materialize(_normal_equations(examples, penalty))
-    blocks = max(1, ceil(equations.count() / block_entries))
-    matrix, right_side = equations.where("other IS NOT NULL"), equations.where("other IS NULL")
-    same_block = _block("term", blocks) == _block("other", blocks)
-
-    def preconditioned(residual: DataFrame) -> DataFrame:
-        own = matrix.where(same_block).unionByName(residual, allowMissingColumns=True)
-        return materialize(_solve_blocks(own.withColumn("block", _block("term", blocks))))
-
-    guess = preconditioned(right_side)
-    if blocks == 1:
-        # Nothing couples the block to another, so it has already met the tolerance.
-        return guess.withColumnRenamed("guess", "effect")
-
-    state = right_side.selectExpr("term", "0D AS effect", "value AS residual", "0D AS direction")
-    start = left = _total(state, "residual * residual")
-    last_gain = 1.0
-    for _ in range(_HOPELESS_STEPS):
-        if left <= TOLERANCE**2 * start:
-            return state.select("term", "effect")
-        state = state.join(guess, "term")
-        gain = _total(state, "residual * guess")
-        turned = F.col("guess") + gain / last_gain * F.col("direction")
-        state = materialize_step(_with_product(state.withColumn("direction", turned), matrix))
-        step = gain / _total(state, "direction * product")
-        state = state.select(
-            "term",
-            (F.col("effect") + step * F.col("direction")).alias("effect"),
-            (F.col("residual") - step * F.col("product")).alias("residual"),
-            "direction",
-        )
-        left, last_gain = _total(state, "residual * residual"), gain
-        guess = preconditioned(state.selectExpr("term", "residual AS value"))
-    raise ArithmeticError(f"least squares did not converge: {left / start:.2g} is left")
+    blocks = ceil(equations.count() / block_entries)
+    if blocks <= 1:
+        return materialize(_solve_one_block(equations))
+    return solve_in_blocks(equations, blocks, isqrt(block_entries), TOLERANCE, _HOPELESS_STEPS)
 
 
 def _normal_equations(examples: DataFrame, penalty: float) -> DataFrame:
@@ -91,22 +62,8 @@ def _normal_equations(examples: DataFrame, penalty: float) -> DataFrame:
     return half.select(mirrored, value.alias("value")).where("term IS NOT NULL")
 
 
-def _block(name: str, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(name), F.lit(blocks))
-
-
-def _total(state: DataFrame, expression: str) -> float:
-    return state.selectExpr(f"sum({expression})").first()[0]
-
-
-def _with_product(state: DataFrame, matrix: DataFrame) -> DataFrame:
-    along = enrich(matrix, state.selectExpr("term AS other", "direction"), ["other"], "inner")
-    products = along.groupBy("term").agg(F.expr("sum(value * direction) AS product"))
-    return state.join(products, "term")
-
-
-def _solve_blocks(equations: DataFrame) -> DataFrame:
-    """Each block's own solution, by conjugate gradients scaled by the diagonal."""
+def _solve_one_block(equations: DataFrame) -> DataFrame:
+    """The effects from equations that fit one task, by conjugate gradients scaled by the diagonal."""
 
     def solve(block: pa.Table) -> pa.Table:
         right_side, cells = block.filter(block["other"].is_null()), block.drop_null()
@@ -118,7 +75,7 @@ def _solve_blocks(equations: DataFrame) -> DataFrame:
         enough, last_gain = (TOLERANCE / 100) ** 2 * (residual @ residual), 1.0
         for _ in range(_HOPELESS_STEPS):
             if residual @ residual <= enough:
-                return pa.table({"term": terms, "guess": solution})
+                return pa.table({"term": terms, "effect": solution})
             gain = residual @ (residual / diagonal)
             direction = residual / diagonal + gain / last_gain * direction
             product = np.bincount(row, values * direction[column])
@@ -126,4 +83,5 @@ def _solve_blocks(equations: DataFrame) -> DataFrame:
             solution, residual = solution + step * direction, residual - step * product
         raise ArithmeticError("a block of the normal equations did not converge")
 
-    return equations.groupBy("block").applyInArrow(solve, "term string, guess double")
+    together = equations.withColumn("block", F.lit(0)).groupBy("block")
+    return together.applyInArrow(solve, "term string, effect double")
