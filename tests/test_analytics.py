@@ -8,7 +8,7 @@ import pytest
 
 from tests.awkward import write_awkward_captures
 from tests.builders import record, records, write_captures
-from tests.support import assert_same_rows, duckdb_over
+from tests.support import as_tuples, assert_same_rows, duckdb_over
 from verandah import definitions
 from verandah.analytics import queries, sketches
 from verandah.analytics.comparables import locate, nearest_comparables, search_spots
@@ -125,3 +125,38 @@ def test_two_dense_clusters_take_about_linear_work(spark, tmp_path):
     data_dir = write_captures(tmp_path, listing_feed=few)
     found = queries.nearest_comparable_sales(spark, data_dir)
     assert_same_rows(found, exactly(data_dir, definitions.load("nearest_comparable_sales")))
+
+
+@pytest.fixture(scope="module")
+def busy_suburb(tmp_path_factory):
+    """Made-up sales of one kind over a year, ever denser towards one address."""
+    rng = random.Random(2)
+
+    def sale(number):
+        spread = 10 ** rng.uniform(-6, -1.5)
+        place = (rng.gauss(-33.87, spread), rng.gauss(151.2, spread))
+        sold = datetime(2023, 1, 1) + timedelta(days=rng.randrange(365))
+        return record(f"u{number}", sold, price=number + 1, geo_location=place)
+
+    return write_captures(tmp_path_factory.mktemp("busy"), listing_feed=map(sale, range(2_000)))
+
+
+def test_a_dense_market_is_searched_in_one_pass(spark, busy_suburb):
+    located = locate(read_sales(spark, busy_suburb))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "dense market")
+    try:
+        assert len(as_tuples(search_spots(located, count=3, radius_m=2_000, days=180))) > 1_900
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("dense market")) < 20
+
+
+def test_a_crowded_area_loses_nothing_when_dealt_out_in_shares(spark, busy_suburb, either_plan):
+    located = locate(read_sales(spark, busy_suburb))
+    spots = search_spots(located, count=3, radius_m=2_000, days=180, share_rows=300)
+    found = (
+        located.join(spots, ["x", "y", "z", "day"])
+        .selectExpr("property_details_url AS url", "posexplode(nearest) AS (place, c)")
+        .selectExpr("url", "place + 1", "c.comparable_url", "c.comparable_price", "c.distance_m")
+    )
+    assert_same_rows(found, exactly(busy_suburb, definitions.load("nearest_comparable_sales")))

@@ -1,36 +1,46 @@
 """The nearest recent sales of the same kind of home: an exact nearest-neighbour search.
 
 Pairing all sales within range of each other would grow with the square of the market's density.
-Instead, each sale descends a tree of cells, by branch and bound:
+Instead, the market is cut into areas, each of which can be searched on its own:
 
 * Sales of one kind, place and day (a *spot*) have the same comparables, so they search once.
-* The roots are cells of a coarse grid, for spans of days that lie wholly in the spot's period.
-* A cell offers only its lowest URLs. Its bounding box and its next URL then bound what the rest
-  could offer, and it is split only for the spots whose last comparable that bound would beat.
+* An *area* is one kind of home in one cube of a grid and one period. A spot goes to its own area,
+  and a sale is offered to every area from which it is within reach.
+* A crowded area is dealt out in shares, so that no task holds more than a bounded number of rows.
+* Inside a task, each spot descends a tree of its area's offers, past all cells that cannot matter.
 """
 
-from collections.abc import Sequence
+import sys
+from functools import partial
+from math import ceil
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from verandah.analytics.cell_tree import nearest_sales
 from verandah.functions import geo
 from verandah.listings.history import URL
 from verandah.operators.joins import enrich, salted_join
 from verandah.operators.ranking import top_per_key
-from verandah.operators.shaping import require_not_null, stack
+from verandah.operators.shaping import require_not_null
 from verandah.session import shuffle_partitions
 from verandah.sources.scratch import materialize, materialize_step
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CELL_MATES = 6
-# The lengths in days of the spans that a period is made up of, longest first.
-_SPANS = (36, 6, 1)
-# A cell is split into this many parts along the longest side of its bounding box.
-_SPLITS = 4
+# About the most spots, and the most offers, in one share of an area.
+SHARE_ROWS = 100_000
+# A cube's side, in search radii. The larger it is, the fewer sales are offered to several cubes.
+_CUBE_RADII = 8
 
 _KIND = ["property_type", "bedrooms"]
+_POINT = [*geo.AXES, "day"]
 _SPOT = [*geo.AXES, *_KIND, "day"]
-_SALE = [URL, "price", *geo.AXES]
 _NEAREST = "array<struct<distance_m: int, comparable_url: string, comparable_price: bigint>>"
 
 
@@ -67,130 +77,101 @@ def locate(sales: DataFrame) -> DataFrame:
 
 
 def search_spots(
-    located: DataFrame, count: int, radius_m: int, days: int, cell_mates: int = CELL_MATES
+    located: DataFrame,
+    count: int,
+    radius_m: int,
+    days: int,
+    cell_mates: int = CELL_MATES,
+    share_rows: int = SHARE_ROWS,
 ) -> DataFrame:
-    """The spots near any sale of their period, with their `nearest`.
+    """The spots whose area is offered any sale, with their `nearest`.
 
-    `compared` counts the distances to cells and to sales that a spot took.
+    `compared` counts the distances to cells and to sales that a spot took. `share_rows` bounds
+    what a task holds, and changes no spot's `nearest`.
     """
-    candidates = materialize(top_per_key(located, _SPOT, [URL], count, "place"))
-    reach = radius_m + 0.501
-    placed = candidates.withColumn("area", _area([_index(F.col(a), reach) for a in geo.AXES]))
-    roots = F.explode(F.array(*(_root(F.col("day"), span) for span in _SPANS)))
-    members = placed.select(*_SALE, roots.alias("cell")).withColumn("parent", F.col("cell"))
-    searching = _starting_points(candidates.where("place = 1"), placed, reach, days)
-    finished = []
-    while True:
-        cells = materialize_step(_summaries(members, count, max(count, cell_mates)))
-        visited = materialize_step(_visit(searching, cells, count, radius_m))
-        finished.append(visited.where("size(pending) = 0"))
-        if (unfinished := visited.where("size(pending) > 0")).isEmpty():
-            return stack(finished).drop("pending")
-        wanted = unfinished.select(F.explode("pending").alias("cell")).distinct()
-        members = materialize_step(_split(members, cells.join(wanted, "cell")))
-        searching = _spread(unfinished)
-
-
-def _spread(spots: DataFrame) -> DataFrame:
-    """Deal out the spots, each of which is about to become many rows."""
-    return spots.repartition(shuffle_partitions(spots.sparkSession), *_SPOT)
-
-
-def _index(metres: Column, reach: float) -> Column:
-    return F.floor(metres / (2 * reach))
-
-
-def _area(indexes: Sequence[Column | str]) -> Column:
-    return F.xxhash64(*_KIND, *indexes)
-
-
-def _root(day: Column, span: int) -> Column:
-    return F.xxhash64("area", F.lit(span), F.floor(day / span))
-
-
-def _starting_points(spots: DataFrame, placed: DataFrame, reach: float, days: int) -> DataFrame:
-    """For each spot and area within its reach, the `pending` roots that cover its period."""
-
-    def in_period(day: Column) -> Column:
-        return (F.col("day") - day).between(1, days)
-
-    def longest_root(day: Column) -> Column:
-        starts = {span: F.floor(day / span) * span for span in _SPANS}
-        fits = {span: in_period(s) & in_period(s + span - 1) for span, s in starts.items()}
-        return F.coalesce(*(F.when(fits[span], _root(day, span)) for span in _SPANS))
-
-    around = _spread(spots)
-    for axis in geo.AXES:
-        low, high = (_index(F.col(axis) + side * reach, reach) for side in (-1, 1))
-        around = around.withColumn(f"index_{axis}", F.explode(F.sequence(low, high)))
-    around = around.select(*_SPOT, _area([f"index_{axis}" for axis in geo.AXES]).alias("area"))
-    # An area has at most one entry per calendar day in this set.
-    calendars = placed.groupBy("area").agg(F.collect_set("day").alias("sale_days"))
-    roots = F.transform(F.filter("sale_days", in_period), longest_root)
-    return enrich(around, calendars, ["area"], "inner").select(
-        *_SPOT,
-        F.array().cast(_NEAREST).alias("nearest"),
-        F.lit(0).alias("compared"),
-        F.array_distinct(roots).alias("pending"),
+    candidates = materialize_step(top_per_key(located, _SPOT, [URL], count, "place"))
+    placed = _in_areas(candidates, radius_m + 0.501, days)
+    counted = placed.groupBy("area").agg(
+        F.expr("count_if(is_spot) AS spots"), F.expr("count_if(NOT is_spot) AS offers")
+    )
+    areas = materialize(
+        counted.where("spots > 0 AND offers > 0")
+        .withColumn("spot_shares", F.ceil(F.col("spots") / share_rows))
+        .withColumn("offer_shares", F.ceil(F.col("offers") / share_rows))
+    )
+    rows = areas.selectExpr("sum(spots * offer_shares + offers * spot_shares)").first()[0] or 0
+    # Most areas are tiny, so many are searched at once, as a lot.
+    tasks = shuffle_partitions(located.sparkSession)
+    lots = max(tasks, ceil(rows / share_rows))
+    shared = _in_shares(enrich(placed, areas.drop("spots", "offers"), ["area"], "inner"))
+    dealt = shared.withColumn("lot", F.pmod("area", F.lit(lots))).repartition(tasks, "lot")
+
+    search = partial(_search_lot, count=count, radius_m=radius_m, days=days, cell_mates=cell_mates)
+    layout = located.selectExpr(*_SPOT, f"CAST(NULL AS {_NEAREST}) AS nearest", "0L AS compared")
+    found = dealt.groupBy("lot").applyInArrow(lambda lot: search(lot), layout.schema)
+    return found.groupBy(*_SPOT).agg(
+        F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, count).alias("nearest"),
+        F.sum("compared").alias("compared"),
     )
 
 
-def _summaries(members: DataFrame, count: int, cell_mates: int) -> DataFrame:
-    """Per cell: its bounding box, its `offers`, and the `next_url` if more could matter."""
-    lowest = top_per_key(members, ["cell"], [URL], cell_mates + 1, "rank").groupBy("cell")
-    listed = lowest.agg(F.sort_array(F.collect_list(F.struct(*_SALE))).alias("offers"))
-    boxes = members.groupBy("parent", "cell").agg(
-        F.struct(*(F.min(axis).alias(axis) for axis in geo.AXES)).alias("low"),
-        F.struct(*(F.max(axis).alias(axis) for axis in geo.AXES)).alias("high"),
-    )
-    is_crowded = F.size("offers") > cell_mates
-    return boxes.join(listed, "cell").withColumns(
-        {
-            "offers": F.when(is_crowded, F.slice("offers", 1, count)).otherwise(F.col("offers")),
-            "next_url": F.when(is_crowded & F.expr("low != high"), F.get("offers", count)[URL]),
-        }
+def _in_areas(candidates: DataFrame, reach: float, days: int) -> DataFrame:
+    """Each spot in its own `area`, and each sale in all those where a spot could want it."""
+
+    def cube(metres: Column) -> Column:
+        return F.floor(metres / (_CUBE_RADII * reach))
+
+    def period(day: Column) -> Column:
+        return F.floor(day / max(1, days))
+
+    own = [*(cube(F.col(axis)) for axis in geo.AXES), period(F.col("day"))]
+    spots = candidates.where("place = 1").select(*_SPOT, F.xxhash64(*_KIND, *own).alias("area"))
+    spans = {f"cube_{a}": (cube(F.col(a) - reach), cube(F.col(a) + reach)) for a in geo.AXES}
+    spans["period"] = (period(F.col("day") + 1), period(F.col("day") + days))
+    around = candidates.withColumn("price", F.col("price").cast("bigint"))
+    for name, (first, last) in spans.items():
+        around = around.withColumn(name, F.explode(F.sequence(first, last)))
+    offers = around.select(*_POINT, URL, "price", F.xxhash64(*_KIND, *spans).alias("area"))
+    return spots.withColumn("is_spot", F.lit(True)).unionByName(
+        offers.withColumn("is_spot", F.lit(False)), allowMissingColumns=True
     )
 
 
-def _visit(spots: DataFrame, cells: DataFrame, count: int, radius: int) -> DataFrame:
-    """Take the offers of the pending cells' parts, and leave pending those that may hold better."""
+def _in_shares(placed: DataFrame) -> DataFrame:
+    """Split each `area` so that every share of its spots meets every share of its offers once."""
 
-    def metres(*offsets: Column) -> Column:
-        return F.floor(geo.surface_distance(*offsets) + 0.5).cast("int").alias("distance_m")
+    def share(is_dealt: Column, keys: list[str], shares: str) -> Column:
+        one, every = F.pmod(F.xxhash64(*keys), shares), F.sequence(F.lit(0), F.col(shares) - 1)
+        return F.explode(F.when(is_dealt, F.array(one)).otherwise(every))
 
-    def offer(sale: Column) -> Column:
-        distance = metres(*(F.col(axis) - sale[axis] for axis in geo.AXES))
-        return F.struct(
-            distance, sale[URL].alias("comparable_url"), sale["price"].alias("comparable_price")
-        )
+    return (
+        placed.withColumn("spot_share", share(F.col("is_spot"), _POINT, "spot_shares"))
+        .withColumn("offer_share", share(~F.col("is_spot"), [URL], "offer_shares"))
+        .withColumn("area", F.xxhash64("area", "spot_share", "offer_share"))
+        .select("area", "is_spot", *_SPOT, URL, "price")
+    )
 
-    def may_beat_last(bound: Column) -> Column:
-        last = F.get("nearest", count - 1).dropFields("comparable_price")
-        return F.coalesce(bound.dropFields("cell") < last, bound["distance_m"] <= radius)
 
-    to_box = metres(*(F.expr(f"greatest(low.{a} - {a}, {a} - high.{a}, 0)") for a in geo.AXES))
+def _search_lot(lot: pa.Table, count: int, radius_m: int, days: int, cell_mates: int) -> pa.Table:
+    """Each spot's `nearest` among the offers that share its area."""
 
-    def bound(lowest_url: Column) -> Column:
-        return F.struct(to_box, lowest_url.alias("comparable_url"), "cell")
+    def points(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return np.column_stack([rows[name].to_numpy() for name in _POINT]), rows["area"].to_numpy()
 
-    parts = enrich(spots.withColumn("parent", F.explode("pending")), cells, ["parent"], "inner")
-    worthwhile = F.when(may_beat_last(bound(F.get("offers", 0)[URL])), F.col("offers"))
-    in_range = F.filter(F.transform("offers", offer), lambda found: found["distance_m"] <= radius)
-    visits = parts.withColumn("offers", worthwhile).groupBy(*_SPOT)
-    gathered = visits.agg(
-        F.array_union(F.first("nearest"), F.flatten(F.collect_list(in_range))).alias("nearest"),
-        (F.first("compared") + F.sum(1 + F.zeroifnull(F.array_size("offers")))).alias("compared"),
-        F.collect_list(F.when(F.isnotnull("next_url"), bound(F.col("next_url")))).alias("pending"),
+    offers = lot.filter(pc.invert(lot["is_spot"])).sort_by(URL)
+    spots = lot.filter(pc.and_(lot["is_spot"], pc.is_in(lot["area"], offers["area"].unique())))
+    metres = numbers = np.zeros((0, count), np.int64)
+    compared = np.zeros(0, np.int64)
+    if len(spots):
+        metres, numbers, compared = nearest_sales(
+            *points(offers), *points(spots), count, radius_m, days, cell_mates
+        )
+    in_range = metres <= radius_m
+    chosen = offers.select([URL, "price"]).take(numbers[in_range])
+    comparables = pa.StructArray.from_arrays(
+        [metres[in_range].astype(np.int32), *(field.combine_chunks() for field in chosen.columns)],
+        ["distance_m", "comparable_url", "comparable_price"],
     )
-    best = gathered.withColumn("nearest", F.slice(F.sort_array("nearest"), 1, count))
-    return best.withColumn("pending", F.filter("pending", may_beat_last)["cell"])
-
-
-def _split(members: DataFrame, cells: DataFrame) -> DataFrame:
-    """The members of the cells, each in its part of its cell."""
-    side = F.greatest(*(F.expr(f"high.{axis} - low.{axis}") for axis in geo.AXES))
-    shares = (F.expr(f"{axis} - low.{axis}") / side for axis in geo.AXES)
-    indexes = (F.least(F.floor(share * _SPLITS), F.lit(_SPLITS - 1)) for share in shares)
-    boxed = enrich(members, cells.select("cell", "low", "high"), ["cell"], "inner")
-    part = F.xxhash64("cell", *indexes)
-    return boxed.select(*_SALE, part.alias("cell"), F.col("cell").alias("parent"))
+    nearest = pa.ListArray.from_arrays(np.append(0, in_range.sum(axis=1).cumsum()), comparables)
+    results = {"nearest": nearest, "compared": compared}
+    return pa.table({name: spots[name] for name in _SPOT} | results)
