@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 from verandah import schemas
@@ -57,6 +58,17 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def metered(rows: DataFrame, reads: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to `reads` whenever a job reads it."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 def data_files(folder: str | Path) -> set[Path]:
     """The data files under a local folder. Rewriting one gives it a new name."""
     return set(Path(folder).rglob("part-*"))

@@ -4,12 +4,14 @@ import re
 
 import pytest
 
+from tests.builders import frame
 from tests.support import physical_plan
 from verandah.census import decoding
 from verandah.census.messages import parse_cube
 from verandah.listings.inputs import read_history
 from verandah.listings.records import parse_lines, readable_records
 from verandah.plans import gold
+from verandah.quality.landing_checks import observed_schema
 from verandah.sources.captures import read_capture
 
 
@@ -44,6 +46,13 @@ def test_later_filters_do_not_parse_a_line_again(spark, data_dir):
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_the_fields_of_counted_lines_are_summed_up_without_a_sort(spark):
+    columns = "line string, copies long, first_file string, last_file string"
+    lines = frame(spark, [("{}", 2, "a.jsonl", "b.jsonl")], columns)
+    plan = physical_plan(observed_schema(lines, counted=True))
+    assert plan.count("Exchange") == 1 and not re.search(r"\bSort", plan)
+
+
 @pytest.mark.parametrize(
     "decode", [decoding.decode_by_name, decoding.decode_by_position, decoding.decode_all_dimensions]
 )

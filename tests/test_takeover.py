@@ -7,7 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from tests.builders import frame, land, line, place_message, record, records
-from tests.support import as_tuples, assert_same_rows, data_files, duckdb_over
+from tests.support import as_tuples, assert_same_rows, data_files, duckdb_over, metered
 from verandah import definitions, schemas
 from verandah.cli import main
 from verandah.codes import AGE, RENT
@@ -15,7 +15,8 @@ from verandah.listings.history import URL, weekly_history
 from verandah.plans import bronze, census_release, migration, queries, refresh, silver
 from verandah.plans.adoption import LandingAdoption
 from verandah.plans.warehouse import LISTINGS
-from verandah.sources.landing import LandingZone
+from verandah.quality.landing_checks import observed_schema
+from verandah.sources.landing import LandingZone, scan_lines
 
 
 def test_an_old_table_is_converted_cleared_of_repeats_and_loaded_on(spark, tmp_path, warehouse):
@@ -67,6 +68,48 @@ def test_a_foreign_folder_is_compacted_and_can_be_loaded(spark, tmp_path, wareho
     assert bronze.load_listing_files(adoption.landing, warehouse)["with_postcode"] == 1
 
 
+def test_a_foreign_folder_is_read_once(spark, tmp_path, monkeypatch):
+    lines = [line({"postcode": "2000", "execution_time": "2023-05-03T06:00:00"}), line({}), ""]
+    land(tmp_path, "foreign/a.jsonl", lines)
+    reads = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(
+        "verandah.plans.adoption.scan_lines", lambda *place: metered(scan_lines(*place), reads)
+    )
+    LandingAdoption(spark, str(tmp_path / "adopted")).adopt(str(tmp_path / "foreign"))
+    assert reads.value == len(lines)
+
+
+def test_the_field_report_covers_every_copy_of_good_and_rejected_lines(spark, tmp_path):
+    good = line({"postcode": "2000", "execution_time": "2023-05-03T06:00:00"})
+    rejected = '{"payload": {"postcode": null, "": 1, "": 1.5}}'
+    land(tmp_path, "foreign/a.jsonl", [good, good, "", good[:-1]])
+    land(tmp_path, "foreign/b.jsonl", [rejected, line({"postcode": "3000"})])
+    land(tmp_path, "foreign/c.jsonl", [good, line(None), line({})])
+    land(tmp_path, "foreign/d.jsonl", [rejected, good[:-1]])
+    land(tmp_path, "foreign/file_path=__HIVE_DEFAULT_PARTITION__/e.jsonl", [line({"x": []})])
+    source, adoption = str(tmp_path / "foreign"), LandingAdoption(spark, str(tmp_path / "adopted"))
+    adoption.adopt(source)
+
+    a, b, c, d = (f"file:{source}/{name}.jsonl" for name in "abcd")
+    expected = [
+        ("postcode", "string", 4, a, c, True),
+        ("execution_time", "string", 3, a, c, True),
+        ("postcode", "null", 2, b, d, True),
+        ("", "decimal", 2, b, d, False),
+        ("x", "array", 1, "", "", False),
+    ]
+    assert_same_rows(adoption.fields.read(), expected)
+    assert_same_rows(observed_schema(scan_lines(spark, source)), expected)
+
+
+def test_a_foreign_folder_without_lines_has_no_fields(spark, tmp_path):
+    land(tmp_path, "foreign/a.jsonl", [])
+    adoption = LandingAdoption(spark, str(tmp_path / "adopted"))
+    report = adoption.adopt(str(tmp_path / "foreign"))
+    assert (report["landed"], report["quarantined"], report["repeats"]) == (0, 0, 0)
+    assert adoption.fields.read().isEmpty() and adoption.read().isEmpty()
+
+
 def test_bronze_can_start_to_keep_undeclared_fields(spark, tmp_path, warehouse):
     extras = '"Price": 1.50, "tags": [[1, 2], {}], "a.b": "", "no": 1, "no": null, "\\u0078": {}'
     winner = f'{{"record_id": 2, "payload": {{"postcode": "2000", {extras}}}}}'

Scan the foreign folder once in adopt_landing_folder

Symptom: Taking over a landing folder read all its files twice, and the field report parsed every copy of a repeated line.
Evidence: With 257,171 lines, two stages each scanned the same 172 MB of text, one to deduplicate and one to report fields; the report then gathered a row per file, field and type in the largest task.
Fix: Deduplication also keeps each line's last file, sorting by a short hash instead of the digest to make room for it, and the field report is summed from the stored distinct lines, weighted by their copies.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 903 -> 803 s, shuffle 2.84 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 3.77 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 3654 -> 3378 s, shuffle 16.59 -> 15.75 GB, spill 0.00 -> 0.00 GB, read 31.99 -> 22.00 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 1 GB of input CPU 919 -> 862 s, shuffle 2.84 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 3.77 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verandah.functions.dates import period_start
+from verandah.operators.ranking import summarise_by_key
 from verandah.operators.shaping import stack
 from verandah.operators.tally import Report, Tally
 from verandah.quality.landing_checks import check_lines, observed_schema
 from verandah.schemas import BOOLEAN, LONG, TEXT, layout
-from verandah.session import side_by_side
+from verandah.session import side_by_side, temporary_settings
 from verandah.sources.landing import PAYLOAD, LandingZone, land_overwrite, scan_lines
 from verandah.sources.scratch import materialize
 from verandah.sources.tables import Table
 
+# By default a task sorts its rows once it has met 128 groups, and wide payloads have more fields.
+_MANY_FIELDS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "10000"}
+
 
 class LandingAdoption:
     """Compacts a foreign folder into a landing zone at `root`, with three tables beside it.
@@ -37,8 +41,12 @@ class LandingAdoption:
         """Land each distinct good line of the folder once, by week. The folder is only read."""
         member, is_good = self.landing.payload, F.isnull("reason")
         lines = scan_lines(self.spark, folder)
-        distinct = lines.groupBy(F.sha2("line", 256).alias("digest"), "line").agg(
-            F.count("*").alias("copies"), F.min("file_path").alias("first_file")
+        distinct = summarise_by_key(
+            lines,
+            ["line"],
+            F.count("*").alias("copies"),
+            F.min("file_path").alias("first_file"),
+            F.max("file_path").alias("last_file"),
         )
         week = period_start("execution_time", "week").alias("week_start")
         tally = Tally(
@@ -50,13 +58,15 @@ class LandingAdoption:
         )
         checked = materialize(tally.rows)
         by_week = checked.where(is_good).hint("rebalance", "week_start")
+        origins = checked.where(is_good).withColumn("digest", F.sha2("line", 256))
         writes = [
             partial(land_overwrite, by_week, self.landing.listings, by="week_start"),
-            partial(self.origins.replace, checked.where(is_good)),
+            partial(self.origins.replace, origins),
             partial(self.quarantine.replace, checked.where(~is_good)),
-            partial(self.fields.replace, observed_schema(lines, member)),
+            partial(self.fields.replace, observed_schema(checked, member, counted=True)),
         ]
-        side_by_side(self.spark, writes)
+        with temporary_settings(self.spark, _MANY_FIELDS):
+            side_by_side(self.spark, writes)
         return tally.report("landing adoption", field_report=self.fields.location)
 
     def read(self) -> DataFrame:

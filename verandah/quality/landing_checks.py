@@ -12,19 +12,29 @@ from verandah.operators.joins import enrich
 from verandah.operators.ranking import first_record_per_source
 from verandah.sources.landing import PAYLOAD
 
+_FIELD = ("field_name", "json_type")
 
-def observed_schema(lines: DataFrame, member: str = PAYLOAD) -> DataFrame:
-    """Each payload member and JSON type that occurs, with how often and in which range of files."""
-    members = F.inline(json_text.member_types(F.col("line"), member))
-    seen = lines.select("file_path", members.alias("field_name", "json_type"))
-    # Counting per file first keeps the bulk of the rows out of the sort that text extremes need.
-    per_file = seen.groupBy("field_name", "json_type", "file_path").count()
-    summary = per_file.groupBy("field_name", "json_type").agg(
-        F.sum("count").alias("line_count"),
-        F.min("file_path").alias("first_file"),
-        F.max("file_path").alias("last_file"),
+
+def observed_schema(lines: DataFrame, member: str = PAYLOAD, counted: bool = False) -> DataFrame:
+    """Each payload member and JSON type that occurs, with how often and in which range of files.
+
+    Lines that are already `counted` have `copies`, `first_file` and `last_file` for a `file_path`.
+    """
+    members = F.inline(json_text.member_types(F.col("line"), member)).alias(*_FIELD)
+    if counted:
+        seen = lines.select("copies", "first_file", "last_file", members)
+    else:
+        per_file = lines.select("file_path", members).groupBy(*_FIELD, "file_path").count()
+        seen = per_file.selectExpr(
+            *_FIELD, "count AS copies", "file_path AS first_file", "file_path AS last_file"
+        )
+    return seen.groupBy(*_FIELD).agg(
+        F.sum("copies").alias("line_count"),
+        F.min("first_file").alias("first_file"),
+        F.max("last_file").alias("last_file"),
+        # Beside a `mode`, Spark keeps text extremes in a hash map; alone, they sort every row.
+        F.mode(F.col("field_name").isin(*DECLARED_MEMBERS)).alias("declared"),
     )
-    return summary.withColumn("declared", F.col("field_name").isin(*DECLARED_MEMBERS))
 
 
 def check_lines(lines: DataFrame, member: str = PAYLOAD) -> DataFrame:
