@@ -6,11 +6,12 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from tests.builders import frame, land, line, place_message, record, records
-from tests.support import as_tuples, assert_same_rows, data_files
+from tests.support import as_tuples, assert_same_rows, data_files, metered
 from verandah import schemas
 from verandah.listings.history import URL
 from verandah.sources.landing import stream_lines
 from verandah.sources.replay import replay_stream
+from verandah.sources.scratch import materialize
 from verandah.streaming.event_time import MAX_DELAY, CityActivity, ListingSpells, SoldAfterFailing
 from verandah.streaming.routing import CensusEnrichment, LandingRouter
 from verandah.streaming.tables import CensusFigures, CurrentListings, SilverListings
@@ -54,6 +55,34 @@ def test_silver_takes_late_rows_and_reads_each_delivery_once(spark, warehouse, f
     assert_same_rows(spark.table(job().table.name).select(URL, "price"), expected)
 
 
+def test_silver_takes_no_pass_to_find_a_batchs_weeks(
+    spark, warehouse, folder, deliver, monkeypatch
+):
+    reads = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(
+        "verandah.operators.merge.materialize", lambda rows: metered(materialize(rows), reads)
+    )
+    first, second = [record("u1", day(0))], [record("u2", day(1)), record("u3", day(7))]
+    silver = deliver(lambda: SilverListings(warehouse.silver_listings(), folder), first, second)
+    assert_same_rows(silver.select(URL), zip(["u1", "u2", "u3"]))
+    # Once for the weeks that are merged, and once for those that are new.
+    assert reads.value == 2 * len(second)
+
+
+def test_silver_merges_null_keys_copies_and_unusable_batches(warehouse, folder, deliver):
+    keyless = record(None, day(2), result=None, price=3)
+    timeless = record("u2", day(0), execution_time=None)
+    silver = deliver(
+        lambda: SilverListings(warehouse.silver_listings(), folder),
+        [record("u1", day(0), price=1), record(None, day(1), result=None, price=2)],
+        [],
+        [timeless, record("u1", day(3), postcode=None)],
+        [keyless, keyless, timeless, record(None, day(7), result=None, price=4)],
+        [keyless],
+    )
+    assert_same_rows(silver.select(URL, "price"), [("u1", 1), (None, 3), (None, 4)])
+
+
 def test_current_listings_go_by_fetch_time_not_arrival(spark, folder, deliver):
     def job():
         return CurrentListings(spark, folder)

@@ -107,22 +107,32 @@ def merge_newest(
     """
     merged = cast_columns(source, table.schema)
     if table.partitions():
-        merged = arrived = materialize(merged)
-        if overlap := stored_partitions_of(arrived, table):
+        seen = Tally(merged, partitions=F.collect_set(table.partition_by))
+        merged = arrived = materialize(seen.rows)
+        if overlap := stored_partitions_of(arrived, table, seen):
             overlaps = F.col(table.partition_by).isin(*overlap)
             rivals = stack([table.read_partitions(overlap), arrived.where(overlaps)])
             merged = stack([dedup_by_key(rivals, keys, newest), arrived.where(~overlaps)])
     table.replace_partitions(merged)
 
 
-def stored_partitions_of(rows: DataFrame, table: PartitionedTable) -> set[Partition]:
+def stored_partitions_of(
+    rows: DataFrame, table: PartitionedTable, seen: Tally | None = None
+) -> set[Partition]:
     """Those of `partitions_of` the rows that the table already has."""
     stored = set(table.partitions())
-    return stored & partitions_of(rows, table) if stored else stored
+    return stored & partitions_of(rows, table, seen) if stored else stored
 
 
-def partitions_of(rows: DataFrame, table: PartitionedTable) -> set[Partition]:
-    """The partitions of the table into which the rows fall."""
+def partitions_of(
+    rows: DataFrame, table: PartitionedTable, seen: Tally | None = None
+) -> set[Partition]:
+    """The partitions of the table into which the rows fall.
+
+    A caller that tallied their `partitions` while storing them passes `seen`, which saves a pass.
+    """
+    if seen is not None:
+        return set(seen.result(rows)["partitions"])
     return {row[0] for row in rows.select(table.partition_by).distinct().collect()}
 
 
