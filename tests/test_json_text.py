@@ -107,6 +107,23 @@ def test_member_types_follow_the_spelling(spark, objects):
         assert sorted(members) == sorted((k, TYPE_NAMES[type(v)]) for k, v in payload.items())
 
 
+def test_member_types_survive_strings_that_end_in_a_colon(spark):
+    payloads = [{"a": "1", "b": "Contact: "}, {"a:": "1", "b": 1}, {"a": [":"], "b": ':"'}]
+    texts = [json.dumps({"payload": item}, separators=(",", " :\t")) for item in payloads]
+    broken = [None, "", '{"payload":{"a":"x:}}', '{"payload":{"a":\x0b"x"}}']
+    found = evaluate(spark, lambda text: json_text.member_types(text, "payload"), texts + broken)
+    expected = [[(k, TYPE_NAMES[type(v)]) for k, v in item.items()] for item in payloads]
+    assert found == expected + [None] * len(broken)
+
+
+def test_member_types_of_ordinary_texts_need_no_full_marking(spark, monkeypatch):
+    refused = F.raise_error("marked in full").cast("string")
+    monkeypatch.setattr(json_text, "_mark_values", lambda _: refused)
+    texts = ['{"payload": {"url": "https://homes.example", "id":"7", "price":7}}']
+    found = evaluate(spark, lambda text: json_text.member_types(text, "payload"), texts)
+    assert found == [[("url", "string"), ("id", "string"), ("price", "integer")]]
+
+
 def test_members_are_cut_out_as_written_at_any_depth(spark):
     rng = random.Random(4)
 

Mark string values cheaply for the field report of adopt_landing_folder

Symptom: Reporting the payloads' fields took nearly half of the CPU of taking over a folder.
Evidence: With 257,171 lines its stage took 52 of 107-120 task CPU seconds; a pattern stepped through every key and string of each line before the JSON parser did so again.
Fix: member_types marks each quote that follows a colon, and uses the full pattern only where that does not parse; the types are the same, also in infer_landing_schema.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 903 -> 803 s, shuffle 2.84 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 3.77 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 3654 -> 3378 s, shuffle 16.59 -> 15.75 GB, spill 0.00 -> 0.00 GB, read 31.99 -> 22.00 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 1 GB of input CPU 919 -> 862 s, shuffle 2.84 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 3.77 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -120,7 +120,11 @@ def value_type(value: Column, string_start: str = '"') -> Column:
 
 def member_types(text: Column, member: str) -> Column:
     """`(key, type)` for each member of the object that a complete JSON object holds as `member`."""
-    inner = parse_object(_mark_values(text), f"`{member}`: map<string,string>")[member]
+    fields = f"`{member}`: map<string,string>"
+    # Marking each quote that follows a colon is much cheaper than telling values from keys. Where
+    # such a quote ends a string, the mark breaks the JSON, and the text is marked in full instead.
+    regular = parse_flawless(F.regexp_replace(text, r':\s*+"', f"$0{_MARK}"), fields)
+    inner = F.coalesce(regular, parse_object(_mark_values(text), fields))[member]
     return F.transform(
         distinct_entries(F.map_entries(inner)),
         lambda e: F.struct(e["key"].alias("key"), value_type(e["value"], _MARK).alias("type")),
